@@ -6,12 +6,13 @@ record is invalid is lost, even if a lesser record would have passed.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
 from cabtally.functions import checks, trip_columns
 from cabtally.functions.names import other_columns, quoted
+from cabtally.functions.reuse import reusable
 from cabtally.operators.dedup import deduplicate, mark_survivors
 from cabtally.operators.ordering import Ordering
 from cabtally.rules import DEFAULT_RULES, CleaningRules
@@ -66,19 +67,23 @@ def keep_valid_trips(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 
 def enrich(df: DataFrame) -> DataFrame:
     """Append duration, speed and the calendar columns of the pickup."""
+    minutes, others = _derived_columns()
+    return df.withColumn(c.MINUTES, minutes).withColumns(others)
+
+
+@reusable
+def _derived_columns() -> tuple[Column, dict[str, Column]]:
+    """The duration apart from the rest, since the speed is computed from it."""
     pickup = F.col(c.PICKUP)
     hour = trip_columns.pickup_hour(pickup)
-    minutes = trip_columns.trip_duration_minutes(pickup, F.col(c.DROPOFF))
-    return df.withColumn(c.MINUTES, minutes).withColumns(
-        {
-            c.SPEED: trip_columns.average_speed_mph(F.col(c.DISTANCE), F.col(c.MINUTES)),
-            c.HOUR: hour,
-            c.WEEKDAY: trip_columns.pickup_day_of_week(pickup),
-            c.DATE: trip_columns.pickup_date(pickup),
-            c.DAY_PART: trip_columns.silver_time_of_day(hour),
-            c.WEEKEND: trip_columns.is_weekend(pickup),
-        }
-    )
+    return trip_columns.trip_duration_minutes(pickup, F.col(c.DROPOFF)), {
+        c.SPEED: trip_columns.average_speed_mph(F.col(c.DISTANCE), F.col(c.MINUTES)),
+        c.HOUR: hour,
+        c.WEEKDAY: trip_columns.pickup_day_of_week(pickup),
+        c.DATE: trip_columns.pickup_date(pickup),
+        c.DAY_PART: trip_columns.silver_time_of_day(hour),
+        c.WEEKEND: trip_columns.is_weekend(pickup),
+    }
 
 
 def drop_outliers(enriched: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

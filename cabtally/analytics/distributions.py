@@ -54,11 +54,9 @@ def route_duration_percentiles(silver: DataFrame) -> DataFrame:
 def tipping_by_payment(silver: DataFrame, codes: DataFrame) -> DataFrame:
     """How often and how much riders tip, by payment type and short, medium or long distance."""
     miles = F.col(c.DISTANCE)
+    band = F.when(miles < 2, "short").when(miles < 10, "medium").otherwise("long")
     trips = silver.where(has_usable_tip()).withColumns(
-        {
-            "distance_band": F.when(miles < 2, "short").when(miles < 10, "medium").otherwise("long"),
-            "ratio": F.col(c.TIP) / F.col(c.FARE),
-        }
+        {"distance_band": band, "ratio": F.col(c.TIP) / F.col(c.FARE)}
     )
     groups = [c.PAYMENT, "distance_band"]
     totals = trips.groupBy(groups).agg(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
+from cabtally.analytics.zones import trip_ends
 from cabtally.functions.clock import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
@@ -39,13 +40,13 @@ def peak_concurrent_trips(silver: DataFrame) -> DataFrame:
         .agg(F.sum("trips").alias("trips"))
     )
     hour = slot_number(F.col("at"), MICROS_PER_HOUR)
-    peak_at = from_micros(-F.col("peak.earliness"))
+    peak_at = from_micros(-F.col("peak.earliness")).alias("peak_at")
     return (
         running_totals(changes, ["day"], ["at"], ["trips"], hour)
         .groupBy("day")
         .agg(F.expr("max(struct(trips_so_far AS peak_trips, -at AS earliness)) AS peak"))
         .where("peak.peak_trips > 0")
-        .select(F.to_date(peak_at).alias("service_date"), "peak.peak_trips", peak_at.alias("peak_at"))
+        .select(F.to_date(peak_at).alias("service_date"), "peak.peak_trips", peak_at)
     )
 
 
@@ -86,20 +87,15 @@ def next_pickup_wait(silver: DataFrame) -> DataFrame:
 
     No cab that stayed in the zone can have waited less. Both are null if no pickup follows.
     """
-    trips = silver.select(*c.TRIP_KEY)
-    ends = [
-        F.struct(to_micros(time).alias("at"), F.col(zone).alias("zone"), F.lit(starts).alias("starts"))
-        for zone, time, starts in ((c.ORIGIN, c.PICKUP, True), (c.DESTINATION, c.DROPOFF, False))
-    ]
     instants = (
-        trips.select(F.inline(F.array(ends)))
-        .groupBy("at", "zone")
+        trip_ends(silver)
+        .groupBy("at", c.ZONE)
         .agg(F.bool_or("starts").alias("pickup"), F.bool_and("starts").alias("only_pickups"))
     )
     hour = slot_number(F.col("at"), MICROS_PER_HOUR)
-    answers = next_mark(instants, ["zone"], "at", "pickup", hour, "next").where("NOT only_pickups")
-    arrivals = trips.withColumns({"at": to_micros(c.DROPOFF), "zone": F.col(c.DESTINATION)})
-    return join_on(arrivals, answers, ["at", "zone"]).select(
+    answers = next_mark(instants, [c.ZONE], "at", "pickup", hour, "next").where("NOT only_pickups")
+    arrivals = silver.withColumns({"at": to_micros(c.DROPOFF), c.ZONE: F.col(c.DESTINATION)})
+    return join_on(arrivals, answers, ["at", c.ZONE]).select(
         *c.TRIP_KEY,
         from_micros(F.col("next")).alias("next_pickup"),
         F.expr(f"(next - at) / {MICROS_PER_SECOND} AS wait_seconds"),

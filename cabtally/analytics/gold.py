@@ -1,7 +1,7 @@
 """The seven gold tables, computed from silver trips.
 
-Nothing is rounded, and refunds count as trips and lower sums and means. Six of the tables are
-roll-ups of :func:`base_totals`; while that is cached, Spark answers them without reading silver.
+Nothing is rounded, and refunds count as trips and lower sums and means. All tables but the popular
+routes can be given :func:`base_totals` in place of silver, so that one scan serves six.
 """
 
 from collections.abc import Callable
@@ -14,20 +14,18 @@ from cabtally.functions.trip_columns import gold_time_of_day, is_weekend, pickup
 from cabtally.operators.ordering import top_k
 from cabtally.rules import TOP_ROUTES
 
-# Figures over trips that can be combined again across groups.
-_TOTALS = {
-    "trips": "count(*)",
-    "revenue": f"sum({c.TOTAL})",
-    "fares": f"sum({c.FARE})",
-    "miles": f"sum({c.DISTANCE})",
-    "minutes": f"sum({c.MINUTES})",
-    "tips": f"sum({c.TIP})",
-    "known_tips": f"count({c.TIP})",
-    "earliest": f"min({c.PICKUP})",
-    "latest": f"max({c.PICKUP})",
+# Additive figures, as a single trip contributes them.
+_SUMS = {
+    "trips": "1L",
+    "revenue": c.TOTAL,
+    "fares": c.FARE,
+    "miles": c.DISTANCE,
+    "minutes": c.MINUTES,
+    "tips": c.TIP,
+    "known_tips": f"int({c.TIP} IS NOT NULL)",
 }
 
-# The published measures in terms of those totals. Of their inputs, only tips can be null in silver.
+# The published measures in terms of those sums. Of their inputs, only tips can be null in silver.
 _MEASURES = {
     "total_trips": "zeroifnull(sum(trips))",
     "trip_count": "sum(trips)",
@@ -44,8 +42,26 @@ _MEASURES = {
 _COMMON = ("total_trips", "total_revenue", "avg_fare")
 
 
-def _totals(silver: DataFrame, *keys: Column | str) -> DataFrame:
-    return silver.groupBy(*keys).agg(*(F.expr(f"{sql} AS {x}") for x, sql in _TOTALS.items()))
+def _totals(df: DataFrame) -> DataFrame:
+    """Base totals as they are, and silver trips as totals of one trip each."""
+    if "known_tips" in df.columns:
+        return df
+    figures = _SUMS | {"earliest": c.PICKUP, "latest": c.PICKUP}
+    keys = (c.DATE, c.HOUR, c.VENDOR, *c.ROUTE)
+    return df.selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in figures.items()))
+
+
+def _combined(silver: DataFrame, *keys: Column | str) -> DataFrame:
+    figures = [f"sum({x}) AS {x}" for x in _SUMS] + ["min(earliest) earliest", "max(latest) latest"]
+    return _totals(silver).groupBy(*keys).agg(*map(F.expr, figures))
+
+
+def _weekend() -> Column:
+    return is_weekend(F.col(c.DATE)).alias(c.WEEKEND)
+
+
+def _day_part() -> Column:
+    return gold_time_of_day(F.col(c.HOUR)).alias(c.DAY_PART)
 
 
 def _measures(*names: str) -> list[Column]:
@@ -54,42 +70,42 @@ def _measures(*names: str) -> list[Column]:
 
 def base_totals(silver: DataFrame) -> DataFrame:
     """Totals per day, hour and provider. Their number does not grow with the trips per day."""
-    return _totals(silver, c.DATE, c.HOUR, c.VENDOR)
+    return _combined(silver, c.DATE, c.HOUR, c.VENDOR)
 
 
 def daily_metrics(silver: DataFrame) -> DataFrame:
     """Trips, revenue and means for each pickup day that has trips, in date order."""
-    days = base_totals(silver).groupBy(pickup_day_start(F.col(c.DATE)).alias(c.DATE))
+    days = _totals(silver).groupBy(pickup_day_start(F.col(c.DATE)).alias(c.DATE))
     return days.agg(*_measures(*_COMMON, "avg_distance", "avg_duration_min")).orderBy(c.DATE)
 
 
 def hourly_metrics(silver: DataFrame) -> DataFrame:
     """Trips, revenue and mean fare for each hour of the day, across all dates, in hour order."""
-    return base_totals(silver).groupBy(c.HOUR).agg(*_measures(*_COMMON)).orderBy(c.HOUR)
+    return _totals(silver).groupBy(c.HOUR).agg(*_measures(*_COMMON)).orderBy(c.HOUR)
 
 
 def popular_routes(silver: DataFrame, k: int = TOP_ROUTES) -> DataFrame:
     """The ``k`` directed routes with the most trips; ties go to the smaller zone ids."""
-    routes = _totals(silver, *c.ROUTE).groupBy(*c.ROUTE)
+    routes = _totals(silver).groupBy(*c.ROUTE)
     figures = routes.agg(*_measures("trip_count", "avg_fare", "avg_distance"))
     return top_k(figures, [F.desc("trip_count"), *c.ROUTE], k)
 
 
 def weekend_comparison(silver: DataFrame) -> DataFrame:
     """Weekend trips against weekday trips."""
-    classes = base_totals(silver).groupBy(is_weekend(F.col(c.DATE)).alias(c.WEEKEND))
+    classes = _totals(silver).groupBy(_weekend())
     return classes.agg(*_measures(*_COMMON, "avg_distance", "avg_tip"))
 
 
 def time_of_day_metrics(silver: DataFrame) -> DataFrame:
     """Trips by gold's day parts, which are not those of silver's column of the same name."""
-    parts = base_totals(silver).groupBy(gold_time_of_day(F.col(c.HOUR)).alias(c.DAY_PART))
+    parts = _totals(silver).groupBy(_day_part())
     return parts.agg(*_measures(*_COMMON, "avg_distance"))
 
 
 def vendor_metrics(silver: DataFrame) -> DataFrame:
     """The providers side by side, busiest first. The null provider is one of them."""
-    vendors = base_totals(silver).groupBy(c.VENDOR)
+    vendors = _totals(silver).groupBy(c.VENDOR)
     figures = vendors.agg(*_measures(*_COMMON, "avg_distance", "avg_tip"))
     return figures.orderBy(F.desc("total_trips"), c.VENDOR)
 
@@ -97,7 +113,7 @@ def vendor_metrics(silver: DataFrame) -> DataFrame:
 def overall_summary(silver: DataFrame) -> DataFrame:
     """One row of totals and means, with the first and last pickup."""
     means = ("avg_distance", "avg_duration", "avg_tip")
-    return base_totals(silver).agg(*_measures(*_COMMON, *means, "earliest_trip", "latest_trip"))
+    return _totals(silver).agg(*_measures(*_COMMON, *means, "earliest_trip", "latest_trip"))
 
 
 # The gold tables by stored name, in build order.
@@ -118,11 +134,10 @@ def metrics_cube(silver: DataFrame) -> DataFrame:
     ``rollup_level`` adds 4, 2 and 1 for each of the three that is left out, which tells a subtotal
     from the null provider. Trips are totalled per route first, so the cube multiplies few rows.
     """
-    parted = silver.withColumn(c.DAY_PART, gold_time_of_day(F.col(c.HOUR)))
     dimensions = (c.VENDOR, c.WEEKEND, c.DAY_PART)
     names = (*_COMMON, "avg_distance", "avg_tip")
     return (
-        _totals(parted, *dimensions, *c.ROUTE)
+        _combined(silver, c.VENDOR, _weekend(), _day_part(), *c.ROUTE)
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rollup_level"),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cabtally import columns as c
 from cabtally.operators.communities import refine_communities
-from cabtally.operators.graphs import page_rank, shortest_paths
+from cabtally.operators.graphs import shortest_paths
+from cabtally.operators.page_rank import page_rank
 from cabtally.operators.quantiles import MEDIAN, exact_quantiles
 from cabtally.sources.scratch import materialize
 
@@ -26,8 +27,8 @@ def fastest_paths(silver: DataFrame, min_trips: int = 3) -> DataFrame:
     A leg is a route with at least ``min_trips`` trips and takes their median duration. Times are
     added as whole hundredths of a minute, so equal sums really tie.
     """
-    between_zones = silver.where(F.col(c.ORIGIN) != F.col(c.DESTINATION))
-    medians = exact_quantiles(between_zones, c.ROUTE, c.MINUTES, {"median": MEDIAN}, few_values=True)
+    crossing = silver.where(F.col(c.ORIGIN) != F.col(c.DESTINATION))
+    medians = exact_quantiles(crossing, c.ROUTE, c.MINUTES, {"median": MEDIAN}, few_values=True)
     legs = materialize(
         medians.where(F.col("value_count") >= min_trips)
         .selectExpr(*c.ROUTE, "bigint(rint(median * 100))", "median")

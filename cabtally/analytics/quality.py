@@ -10,7 +10,7 @@ from cabtally.functions.clock import month_label, month_start
 from cabtally.functions.names import other_columns, quoted
 from cabtally.operators.joins import rows_of_keys
 from cabtally.operators.ordering import select_columns
-from cabtally.operators.profiling import examples
+from cabtally.operators.profiling import with_examples
 from cabtally.rules import DEFAULT_RULES, STAGES, CleaningRules
 
 # What is shown of an implausible trip.
@@ -42,13 +42,13 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 
 def quality_report(enriched: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """One row counting implausible trips, in all and by limit, with up to ten ``examples``."""
-    issue = F.col("issue")
-    return enriched.withColumn("issue", checks.is_outlier(rules)).agg(
+    rows, examples = with_examples(enriched, checks.is_outlier(rules), OUTLIER_FIGURES)
+    return rows.agg(
         F.count("*").alias("rows_before"),
-        F.count_if(issue).alias("issues"),
-        F.count_if(~issue).alias("rows_after"),
+        F.count_if(checks.is_outlier(rules)).alias("issues"),
+        F.count_if(~checks.is_outlier(rules)).alias("rows_after"),
         *(F.count_if(broken).alias(name) for name, broken in checks.broken_limits(rules).items()),
-        examples(issue, OUTLIER_FIGURES).alias("examples"),
+        examples,
     )
 
 

@@ -21,6 +21,16 @@ def route_totals(silver: DataFrame, *further_keys: str) -> DataFrame:
     )
 
 
+def trip_ends(silver: DataFrame) -> DataFrame:
+    """Two rows per trip: the zone and instant (``at``, in microseconds) it ``starts`` and ends."""
+    ends = F.stack(
+        F.lit(2),
+        *(F.col(c.ORIGIN), to_micros(c.PICKUP), F.lit(True)),
+        *(F.col(c.DESTINATION), to_micros(c.DROPOFF), F.lit(False)),
+    )
+    return silver.select(ends).toDF(c.ZONE, "at", "starts")
+
+
 def with_borough(df: DataFrame, zones: DataFrame, zone: str, output: str) -> DataFrame:
     """Add the borough of column ``zone``; ``Unknown`` if the lookup has none. Works on streams."""
     boroughs = zones.select(F.col(c.ZONE).alias(zone), F.col("borough").alias(output))
@@ -105,14 +115,10 @@ def route_concentration(silver: DataFrame) -> DataFrame:
 
 def hourly_net_flow(silver: DataFrame) -> DataFrame:
     """Dropoffs minus pickups for each zone and clock hour, and their sum since midnight."""
-    ends = [
-        F.struct(F.col(zone).alias(c.ZONE), F.col(time).alias("time"), F.lit(starts).alias("starts"))
-        for zone, time, starts in ((c.ORIGIN, c.PICKUP, True), (c.DESTINATION, c.DROPOFF, False))
-    ]
     day_so_far = Window.partitionBy(c.ZONE, F.to_date("hour_start")).orderBy("hour_start")
     return (
-        silver.select(F.inline(F.array(ends)))
-        .groupBy(c.ZONE, slot_number(to_micros("time"), MICROS_PER_HOUR).alias("hour_start"))
+        trip_ends(silver)
+        .groupBy(c.ZONE, slot_number(F.col("at"), MICROS_PER_HOUR).alias("hour_start"))
         .agg(F.count_if("starts").alias("pickups"), F.count_if(~F.col("starts")).alias("dropoffs"))
         .withColumn("hour_start", from_micros(F.col("hour_start") * MICROS_PER_HOUR))
         .withColumn("net_inflow", F.expr("dropoffs - pickups"))

@@ -1,13 +1,15 @@
 """Each cleaning rule as one named predicate, shared by the filters, the audits and the streams."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.columns import DISTANCE, DROPOFF, MINUTES, MONEY, PICKUP, SPEED, VENDOR
+from cabtally.functions.names import quoted
+from cabtally.functions.reuse import reusable
 from cabtally.rules import DEFAULT_RULES, CleaningRules
 
 
@@ -21,13 +23,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
-def is_complete(df: DataFrame, required: Iterable[str]) -> Column:
+def is_complete(df: DataFrame, required: Sequence[str]) -> Column:
     """No required column is null or NaN. ``df`` tells which columns can hold NaN."""
     floating = {name.lower() for name, kind in df.dtypes if kind in ("float", "double")}
-    return all_of(
-        F.isnotnull(name) & ~F.isnan(name) if name.lower() in floating else F.isnotnull(name)
-        for name in required
-    )
+    tests = [f"{quoted(name)} IS NOT NULL" for name in required]
+    tests += [f"NOT isnan({quoted(name)})" for name in required if name.lower() in floating]
+    return F.expr(" AND ".join(tests) or "true")
 
 
 def all_money_positive() -> Column:
@@ -45,6 +46,7 @@ def is_other_vendor(rules: CleaningRules = DEFAULT_RULES) -> Column:
     return F.col(VENDOR) != rules.refund_vendor
 
 
+@reusable
 def is_valid(rules: CleaningRules = DEFAULT_RULES) -> Column:
     """The cab moved, time ran forward, and no amount is negative unless it may be a refund.
 
@@ -65,6 +67,7 @@ def broken_limits(rules: CleaningRules = DEFAULT_RULES) -> dict[str, Column]:
     }
 
 
+@reusable
 def is_outlier(rules: CleaningRules = DEFAULT_RULES) -> Column:
     """The enriched trip breaks at least one limit."""
     return any_of(broken_limits(rules).values())

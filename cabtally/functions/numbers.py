@@ -32,7 +32,7 @@ def cents(dollars: Column | str) -> Column:
 def round_hundredths(value: Column) -> Column:
     """``round(value, 2)`` for values of at least zero, several times faster.
 
-    Spark rounds a double half-up by printing it and parsing the text as a decimal. The printed
+    To round a double half-up, Spark prints it and parses the text as a decimal. The printed
     form reaches a midpoint such as 1.005 exactly when the double reaches the double nearest to
     that midpoint, so one comparison gives the same answer.
     """

@@ -54,7 +54,7 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
     trips = materialize(
         silver.select(
             *c.TRIP_KEY,
-            *(F.rint(finite(x.value) * _STEPS).cast("int").alias(name) for name, x in signals.items()),
+            *(_in_steps(x.value).alias(name) for name, x in signals.items()),
             *(fingerprint(*x.peers).alias(f"{name}_peers") for name, x in signals.items()),
         ),
         "signals",
@@ -85,6 +85,10 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
     )
 
 
+def _in_steps(value: Column) -> Column:
+    return F.rint(value * _STEPS).try_cast("int")
+
+
 def _norms(trips: DataFrame, names: list[str]) -> DataFrame:
     """Median and spread of each signal, per large enough peer group and (null peers) citywide."""
     readings = ", ".join(f"struct({name} AS value, {name}_peers AS peers)" for name in names)

@@ -1,12 +1,11 @@
 """Predicting how long a trip takes from what is known when it starts."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
-from cabtally.models.features import distance_band, is_held_out, one_hot, traffic_hour
+from cabtally.models.features import distance_band, is_held_out, traffic_hour
+from cabtally.operators.regression import fit_effects
 from cabtally.reporting import report
 from cabtally.sources.scratch import materialize
 
@@ -17,7 +16,7 @@ _DEFAULT_PACE = 5.0
 
 # A trip counts as at most e**2 times slower or faster than usual, so that meters left running
 # cannot drag the fit.
-_MAX_LOG_RATIO = 2.0
+_LIMIT = 2.0
 
 # Every effect is pulled towards zero as if by this many ordinary trips.
 _PRIOR_TRIPS = 2.0
@@ -39,38 +38,19 @@ def predict_durations(silver: DataFrame) -> DataFrame:
         ),
         "trips",
     )
-    training = trips.where(~is_held_out()).withColumn("pace", F.expr(f"actual_minutes / {c.DISTANCE}"))
-    count, pace = training.agg(F.count("*"), F.percentile_approx("pace", 0.5, 1000)).first()
-    baseline = F.col(c.DISTANCE) * (pace or _DEFAULT_PACE)
-    test = trips.where(is_held_out())
-    if count:
-        test = _fit(training, count, pace).transform(test)
-    factor = F.exp("prediction") if count else F.lit(1.0)
-    predicted = test.withColumn("predicted_minutes", baseline * factor)
-
-    def median_error(minutes):
-        return F.percentile_approx(F.abs(minutes - F.col("actual_minutes")), 0.5, 1000)
-
+    training, test = trips.where(~is_held_out()), trips.where(is_held_out())
+    pace = F.col("actual_minutes") / F.col(c.DISTANCE)
+    usual_pace = training.agg(F.percentile_approx(pace, 0.5, 1000)).first()[0] or _DEFAULT_PACE
+    log_ratio = F.greatest(F.least(F.log(pace / usual_pace), F.lit(_LIMIT)), F.lit(-_LIMIT))
+    predict = fit_effects(training, _FACTORS, log_ratio, _PRIOR_TRIPS)
+
+    baseline = F.col(c.DISTANCE) * usual_pace
+    predicted = predict(test).withColumn("predicted_minutes", baseline * F.exp("prediction"))
     errors = predicted.agg(
-        median_error(F.col("predicted_minutes")).alias("model"),
-        median_error(baseline).alias("baseline"),
+        *(
+            F.percentile_approx(F.abs(minutes - F.col("actual_minutes")), 0.5, 1000).alias(name)
+            for name, minutes in (("model", F.col("predicted_minutes")), ("baseline", baseline))
+        )
     )
     report("Median absolute error in minutes on held-out trips", errors.first().asDict())
     return predicted.select(*c.TRIP_KEY, "actual_minutes", "predicted_minutes")
-
-
-def _fit(training: DataFrame, count: int, pace: float) -> PipelineModel:
-    """Trips with equal factors become one weighted row, which gives the same least squares."""
-    log_ratio = F.log(F.col("pace") / pace)
-    bounded = F.greatest(F.least(log_ratio, F.lit(_MAX_LOG_RATIO)), F.lit(-_MAX_LOG_RATIO))
-    cells = training.groupBy(*_FACTORS).agg(
-        F.avg(bounded).alias("label"), F.count("*").alias("trips")
-    )
-    regression = LinearRegression(
-        weightCol="trips",
-        solver="l-bfgs",
-        regParam=_PRIOR_TRIPS / count,
-        standardization=False,
-        tol=1e-3,
-    )
-    return Pipeline(stages=[one_hot(_FACTORS), regression]).fit(cells)

@@ -1,8 +1,5 @@
 """What the trip-level models share: the hold-out split and categorical features."""
 
-from collections.abc import Iterable
-
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,11 +23,3 @@ def traffic_hour() -> Column:
 def distance_band() -> Column:
     """The distance in steps of about a fifth."""
     return magnitude_band(c.DISTANCE, per_doubling=4)
-
-
-def one_hot(factors: Iterable[str]) -> FeatureHasher:
-    """Encodes ``factors`` as ``features``. Hashing needs no pass and takes null or unseen values."""
-    names = list(factors)
-    return FeatureHasher(
-        inputCols=names, categoricalCols=names, outputCol="features", numFeatures=1 << 15
-    )

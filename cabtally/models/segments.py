@@ -33,11 +33,12 @@ def segment_trips(silver: DataFrame, segments: int = 6) -> DataFrame:
     points = paid.withColumns(
         {x: (F.log(x) - mean) / spread for x, (mean, spread) in zip(_AXES, scales)}
     ).withColumn("count", F.lit(1))
-    cells = points.groupBy(*((F.rint(F.col(x) * _GRID) / _GRID).alias(x) for x in _AXES)).count()
+    cell = [(F.rint(F.col(x) * _GRID) / _GRID).alias(x) for x in _AXES]
+    cells = materialize(points.groupBy(cell).count(), "cells")
 
     # The three measures rise together, so the search starts along the diagonal.
     start = [(4.2 * ((i + 0.5) / segments - 0.5),) * len(_AXES) for i in range(segments)]
-    coarse = [cluster.mean for cluster in k_means(materialize(cells, "cells"), _AXES, "count", start)]
+    coarse = [cluster.mean for cluster in k_means(cells, _AXES, "count", start)]
     clusters = k_means(points, _AXES, "count", coarse + start[len(coarse) :], unsettled=0.02)
     if not clusters:
         return paid.select(*c.TRIP_KEY, F.lit(1).alias("segment_no"))

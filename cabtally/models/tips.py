@@ -1,32 +1,33 @@
 """The chance that a rider who pays by card leaves a tip. Cash tips are not recorded."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
 from cabtally.analytics.distributions import has_usable_tip
 from cabtally.functions.numbers import magnitude_band
-from cabtally.models.features import is_held_out, one_hot
+from cabtally.models.features import is_held_out
+from cabtally.operators.regression import fit_effects
 from cabtally.reporting import report
 from cabtally.sources.scratch import materialize
 
 CARD = 1
 
-_CATEGORIES = (c.VENDOR, c.ORIGIN, c.DESTINATION, c.RATE_CODE, c.HOUR, c.DAY_PART, c.WEEKEND)
+_CATEGORIES = (c.VENDOR, c.ORIGIN, c.RATE_CODE, c.HOUR, c.WEEKEND)
 _BANDED = (c.FARE, c.SPEED)
 
-# The precision of the normal prior on every effect; it keeps rare zones near the average.
-_PRIOR_PRECISION = 6.0
+# Every effect is pulled towards zero as if by this many average trips.
+_PRIOR_TRIPS = 20.0
+
+# No prediction comes closer than this to certainty.
+_DOUBT = 0.02
 
 
 def predict_tipping(silver: DataFrame) -> DataFrame:
     """Learn from the training trips, and give each held-out card trip its ``tip_probability``.
 
-    A logistic regression on provider, zones, tariff, time, fare and speed; it sees neither the tip
-    nor the total.
+    Provider, origin, tariff, time, fare and speed each shift the usual share of tippers by some
+    points, fitted for the least squared error. The model sees neither the tip nor the total.
     """
     bands = {f"{name}_band": magnitude_band(name, per_doubling=2) for name in _BANDED}
     trips = materialize(
@@ -34,22 +35,17 @@ def predict_tipping(silver: DataFrame) -> DataFrame:
         .withColumns(bands | {"tipped": F.col(c.TIP) > 0})
         .select(*dict.fromkeys(c.TRIP_KEY + _CATEGORIES), *bands, "tipped"),
         "trips",
-    ).withColumn("label", F.col("tipped").cast("double"))
+    )
     training, test = trips.where(~is_held_out()), trips.where(is_held_out())
-    count, share = training.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.5))).first()
-
-    probability = F.lit(share)
-    if count and 0 < share < 1:
-        regression = LogisticRegression(
-            regParam=_PRIOR_PRECISION / count, standardization=False, tol=1e-3
-        )
-        model = Pipeline(stages=[one_hot([*_CATEGORIES, *bands]), regression]).fit(training)
-        test, probability = model.transform(test), vector_to_array("probability")[1]
-    predicted = test.withColumn("tip_probability", probability)
+    tipped = F.col("tipped").cast("double")
+    share = training.agg(F.coalesce(F.avg(tipped), F.lit(0.5))).first()[0]
+    predict = fit_effects(training, [*_CATEGORIES, *bands], tipped - share, _PRIOR_TRIPS)
 
+    chance = F.greatest(F.least(F.col("prediction") + share, F.lit(1 - _DOUBT)), F.lit(_DOUBT))
+    predicted = predict(test).withColumn("tip_probability", chance)
     errors = predicted.agg(
-        F.avg((F.col("tip_probability") - F.col("label")) ** 2).alias("model"),
-        F.avg((F.col("label") - share) ** 2).alias("baseline"),
+        F.avg((F.col("tip_probability") - tipped) ** 2).alias("model"),
+        F.avg((tipped - share) ** 2).alias("baseline"),
     )
     report("Mean squared error of the tip probability on held-out trips", errors.first().asDict())
     return predicted.select(*c.TRIP_KEY, "tipped", "tip_probability")

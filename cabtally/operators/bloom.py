@@ -18,7 +18,7 @@ BITS_PER_KEY = 6
 
 
 def build_filter(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The filter of the keys in ``df``: rows of ``word``, ``bits`` and a constant ``word_count``."""
+    """The filter of the keys: rows of ``word``, ``bits`` and a constant ``word_count``."""
     word_count = max(1, math.ceil(df.count() / KEYS_PER_WORD))
     words = _placed(df, key, word_count).groupBy("word").agg(F.bit_or("_mask").alias("bits"))
     return words.withColumn("word_count", F.lit(word_count).cast("long"))

@@ -74,7 +74,9 @@ def _squared_distances(axes: Sequence[str], centres: Sequence[Point]) -> str:
     return f"array({', '.join(map(squared_distance, centres))})"
 
 
-def _farthest_point(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> Point | None:
+def _farthest_point(
+    points: DataFrame, axes: Sequence[str], centres: Sequence[Point]
+) -> Point | None:
     """None if every point coincides with a centre, up to the error of computing a mean."""
     gaps = points.selectExpr(f"array_min({_squared_distances(axes, centres)}) AS gap", *axes)
     gap, *point = gaps.orderBy(F.desc("gap"), *axes).first()

@@ -1,12 +1,10 @@
 """Graph algorithms as repeated joins. Edges are rows of ``source`` and ``target``."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.operators.joins import join_on
-from cabtally.sources.scratch import materialize, settle
+from cabtally.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,43 +49,6 @@ def _is_all_stars(links: DataFrame) -> bool:
     return degrees.where("inner_node").isEmpty()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The ``score`` of each ``node`` under a walk that follows edges in proportion to ``weight``.
-
-    From a node without edges the walker always jumps. Iteration stops when the scores change by
-    less than ``tolerance`` in total.
-    """
-    edges = materialize(edges, "edges")
-    ends = edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (node, weight)")
-    nodes = settle(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
-    count = nodes.count()
-    scores = nodes.withColumn("score", F.lit(1 / max(count, 1)))
-    if not count:
-        return scores.drop("outflow")
-    # A weightless loop at every node keeps it in the result and carries its earlier values along.
-    steps = edges.selectExpr("source", "target", "weight").union(
-        nodes.selectExpr("node", "node", "0")
-    )
-    walking = F.expr("sum(IF(outflow > 0, score, 0))")
-    share = scores.agg(walking).first()[0]
-    # The change shrinks by at least the damping factor in every pass.
-    for _ in range(math.ceil(math.log(tolerance / 2, damping)) + 1):
-        jump = (1 - damping * share) / count
-        scores = settle(
-            steps.join(scores, F.expr("source = node"))
-            .groupBy(F.expr("target AS node"))
-            .agg(
-                F.expr("max(IF(source = target, outflow, NULL)) AS outflow"),
-                F.expr("max(IF(source = target, score, NULL)) AS before"),
-                F.expr("sum(IF(weight > 0, score * weight / outflow, 0)) AS inflow"),
-            )
-        ).withColumn("score", F.expr(f"{jump!r}D + {damping!r}D * inflow"))
-        share, change = scores.agg(walking, F.expr("sum(abs(score - before))")).first()
-        if change < tolerance:
-            break
-    return scores.select("node", "score")
-
-
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total ``cost``, then the fewest ``hops``, between all connected pairs of nodes.
 
@@ -97,10 +58,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     paths = edges.where("source != target").selectExpr("source", "target", "cost", "1 AS hops")
     paths = materialize(paths, "paths")
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
     reach = 1
     while not (longest := paths.where(f"hops = {reach}")).isEmpty():
+        # The join multiplies rows, so even a small input is spread over all cores.
         extended = (
-            longest.alias("head")
+            longest.repartition(tasks, "source")
+            .alias("head")
             .join(paths.alias("tail"), F.expr("head.target = tail.source"))
             .where("head.source != tail.target")
             .selectExpr(

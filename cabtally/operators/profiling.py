@@ -1,7 +1,6 @@
 """Shape, schema and per-column statistics of any table. Each reads a column at most once."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +12,8 @@ from cabtally.functions.numbers import fingerprint, finite
 # 2**14 registers per sketch: at most 8 KiB, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
-_STATISTICS = (
-    "column_name string, value_count bigint, mean_value double, stddev_value double, "
-    "min_value double, max_value double, min_text string, max_text string"
-)
+# Values kept per level of a quantile sketch; positions are off by 0.02% of the rows at most, or so.
+QUANTILE_SKETCH_SIZE = 16384
 
 
 def table_schema(df: DataFrame) -> DataFrame:
@@ -42,11 +39,7 @@ def null_counts(df: DataFrame, with_shape: bool = False) -> DataFrame:
 
 def column_fill(df: DataFrame) -> DataFrame:
     """One row per ``column_name`` with the table's ``row_count`` and its ``non_null_count``."""
-    return _row_per_column(
-        df,
-        df.columns,
-        lambda name: F.expr(f"struct(count(*) AS row_count, count({name}) AS non_null_count)"),
-    )
+    return _row_per_column(df, df.columns, "count(*) AS row_count, count({0}) AS non_null_count")
 
 
 def nonzero_null_counts(df: DataFrame) -> DataFrame:
@@ -62,57 +55,52 @@ def describe_columns(df: DataFrame) -> DataFrame:
 
 def column_statistics(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, minimum and maximum: a row per numeric or text column."""
-
-    def of_numbers(name: str) -> Column:
-        value = f"double({name})"
-        return F.expr(
-            f"struct(count({value}) AS value_count, avg({value}) AS mean_value, "
-            f"stddev({value}) AS stddev_value, "
-            f"min({value}) AS min_value, max({value}) AS max_value)"
+    numeric = _columns_of_type(df, NumericType)
+    values = F.array([F.expr(f"double({quoted(name)})") for name in numeric]).cast("array<double>")
+    # One narrow aggregate over all cells beats a wide one, whose code is too long for the JVM to
+    # compile. A row of nulls makes every column appear even if the table is empty.
+    blank = F.array_repeat(F.lit(None).cast("double"), len(numeric))
+    of_numbers = (
+        df.select(F.posexplode(values))
+        .union(df.sparkSession.tvf.posexplode(blank))
+        .groupBy("pos")
+        .agg(
+            F.lit(numeric).cast("array<string>")[F.col("pos")].alias("column_name"),
+            F.count("col").alias("value_count"),
+            F.avg("col").alias("mean_value"),
+            F.stddev("col").alias("stddev_value"),
+            F.min("col").alias("min_value"),
+            F.max("col").alias("max_value"),
+            F.expr("string(NULL) AS min_text"),
+            F.expr("string(NULL) AS max_text"),
         )
-
-    def of_text(name: str) -> Column:
-        return F.expr(
-            f"struct(count({name}) AS value_count, "
-            f"min({name}) AS min_text, max({name}) AS max_text)"
-        )
-
-    # Text is aggregated apart, because it would force the numbers off Spark's fast hash aggregate.
-    parts = [
-        _row_per_column(df, names, figures)
-        for kind, figures in ((NumericType, of_numbers), (StringType, of_text))
-        if (names := _columns_of_type(df, kind))
-    ]
-    layout = df.sparkSession.range(0).selectExpr(
-        *("CAST(NULL AS {1}) AS {0}".format(*field.split()) for field in _STATISTICS.split(", "))
+        .drop("pos")
+    )
+    if not (text := _columns_of_type(df, StringType)):
+        return of_numbers
+    of_text = _row_per_column(
+        df, text, "count({0}) AS value_count, min({0}) AS min_text, max({0}) AS max_text"
     )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, layout)
+    return of_numbers.unionByName(of_text, allowMissingColumns=True)
 
 
-def five_number_summary(df: DataFrame, accuracy: int = 4000) -> DataFrame:
+def five_number_summary(df: DataFrame) -> DataFrame:
     """Minimum, quartiles and maximum of the finite values of each double column.
 
-    The quartiles are values that occur, at a position within about n / ``accuracy`` of the true one.
+    The quartiles come from a KLL sketch. They are values that occur, but may vary between runs.
     """
-
-    def figures(name: str) -> Column:
-        value = finite(name)
-        return F.struct(
-            F.count(value).alias("value_count"),
-            F.min(value).alias("min_value"),
-            F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy).alias("quartiles"),
-            F.max(value).alias("max_value"),
-        )
-
-    return _row_per_column(df, _columns_of_type(df, DoubleType), figures).selectExpr(
-        "column_name",
-        "value_count",
-        "min_value",
-        "quartiles[0] AS q1_value",
-        "quartiles[1] AS median_value",
-        "quartiles[2] AS q3_value",
-        "max_value",
+    names = _columns_of_type(df, DoubleType)
+    summaries = _row_per_column(
+        df.select(*(finite(quoted(name)).alias(name) for name in names)),
+        names,
+        "count({0}) AS value_count, min({0}) AS min_value, max({0}) AS max_value, "
+        f"kll_sketch_agg_double({{0}}, {QUANTILE_SKETCH_SIZE}) AS sketch",
+    )
+    quartiles = (
+        f"IF(value_count > 0, kll_sketch_get_quantile_double(sketch, {share}D), NULL) AS {name}"
+        for name, share in (("q1_value", 0.25), ("median_value", 0.5), ("q3_value", 0.75))
     )
+    return summaries.selectExpr("column_name", "value_count", "min_value", *quartiles, "max_value")
 
 
 def distinct_estimates(df: DataFrame, combinations: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -124,23 +112,23 @@ def distinct_estimates(df: DataFrame, combinations: Mapping[str, Sequence[str]])
     return _row_per_column(
         hashes,
         hashes.columns,
-        lambda name: F.expr(
-            f"struct(count({name}) AS value_count, "
-            f"hll_sketch_estimate(hll_sketch_agg({name}, {SKETCH_PRECISION})) AS approx_distinct)"
-        ),
+        "count({0}) AS value_count, "
+        f"hll_sketch_estimate(hll_sketch_agg({{0}}, {SKETCH_PRECISION})) AS approx_distinct",
     )
 
 
-def examples(condition: Column, columns: Sequence[str], most: int = 10) -> Column:
-    """An aggregate holding up to ``most`` rows that meet ``condition``, in constant memory.
+def with_examples(
+    df: DataFrame, condition: Column, columns: Sequence[str], most: int = 10
+) -> tuple[DataFrame, Column]:
+    """Let a pass that counts something also bring back up to ``most`` specimens.
 
-    It lets a pass that counts something also bring back specimens. Each of ``most`` slots keeps
-    the first row that hashes to it.
+    Returns ``df`` with a helper column ``_slot``, and an aggregate over it: an array in which each
+    slot keeps the ``columns`` of the first row that meets ``condition`` and hashes to that slot.
     """
-    row = F.struct(*columns)
-    slot = F.when(condition, F.pmod(F.xxhash64(*columns), F.lit(most)))
-    kept = [F.first(F.when(slot == index, row), ignorenulls=True) for index in range(most)]
-    return F.array_compact(F.array(kept))
+    slotted = df.withColumn("_slot", F.when(condition, F.pmod(F.xxhash64(*columns), F.lit(most))))
+    row = f"struct({', '.join(map(quoted, columns))})"
+    kept = ", ".join(f"first(IF(_slot = {slot}, {row}, NULL), true)" for slot in range(most))
+    return slotted, F.expr(f"array_compact(array({kept})) AS examples")
 
 
 def _shape(df: DataFrame) -> list[str]:
@@ -151,10 +139,9 @@ def _columns_of_type(df: DataFrame, kind: type[DataType]) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, kind)]
 
 
-def _row_per_column(
-    df: DataFrame, names: Sequence[str], figures: Callable[[str], Column]
-) -> DataFrame:
-    """Aggregate a struct of ``figures`` for each column in one pass, and turn them into rows."""
-    by_name = F.map_from_arrays(F.lit(list(names)), F.array([figures(quoted(x)) for x in names]))
+def _row_per_column(df: DataFrame, names: Sequence[str], figures: str) -> DataFrame:
+    """Aggregate ``figures``, SQL with ``{0}`` for the column, in one pass; a row per column."""
+    structs = [F.expr(f"struct({figures.format(quoted(name))})") for name in names]
+    by_name = F.map_from_arrays(F.lit(list(names)), F.array(structs))
     entries = df.agg(by_name.alias("columns")).select(F.explode("columns"))
     return entries.selectExpr("key AS column_name", "value.*")

@@ -1,8 +1,9 @@
 """Running aggregates over groups that are too large for one task.
 
 A plain window sends a whole group to one task. Here the caller names a slice: a coarse value,
-such as the hour of a time, that never decreases along the ordering. Windows then run within each
-slice, and only one summary row per slice is looked at group-wide.
+such as the hour of a time, that never decreases along the ordering. Only one summary row per slice
+is looked at group-wide. It then goes in front of its slice as a seed that carries in the rest of
+the group, and the window runs within each slice.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtally.operators.joins import join_on
 from cabtally.operators.ordering import Ordering
 
 
@@ -21,36 +21,32 @@ def running_totals(
     amounts: Sequence[str],
     slice_by: Column | None,
 ) -> DataFrame:
-    """Add two sums for each non-null column ``x`` of ``amounts``.
+    """Add two sums for each column ``x`` of ``amounts``.
 
     ``x_so_far`` runs through this row and its ties; ``x_overall`` covers the whole group.
     ``slice_by`` may be None where groups are known to be small.
     """
+    group = Window.partitionBy(*group_by)
     if slice_by is None:
-        group = Window.partitionBy(*group_by)
         so_far = {f"{x}_so_far": F.sum(x).over(group.orderBy(*order_by)) for x in amounts}
         return df.withColumns(so_far | {f"{x}_overall": F.sum(x).over(group) for x in amounts})
 
     sliced = df.withColumn("_slice", slice_by)
-    slice_key = [*group_by, "_slice"]
-    group = Window.partitionBy(*group_by)
+    slice_key = ["_slice", *group_by]
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    summaries = (
+    seeds = (
         sliced.groupBy(slice_key)
         .agg(*(F.sum(x).alias(x) for x in amounts))
         .select(
             *slice_key,
-            *(F.zeroifnull(F.sum(x).over(earlier)).alias(f"{x}_so_far") for x in amounts),
+            *(F.sum(x).over(earlier).alias(x) for x in amounts),
             *(F.sum(x).over(group).alias(f"{x}_overall") for x in amounts),
         )
     )
-    inside = Window.partitionBy(slice_key).orderBy(*order_by)
-    local = {f"_local_{x}": F.sum(x).over(inside) for x in amounts}
-    return (
-        join_on(sliced.withColumns(local), summaries, slice_key)
-        .withColumns({f"{x}_so_far": F.expr(f"{x}_so_far + _local_{x}") for x in amounts})
-        .drop("_slice", *local)
-    )
+    inside = Window.partitionBy(slice_key).orderBy("_real", *order_by)
+    so_far = {f"{x}_so_far": F.sum(x).over(inside) for x in amounts}
+    overall = {f"{x}_overall": F.max(f"{x}_overall").over(inside) for x in amounts}
+    return _with_seeds(sliced, seeds, so_far | overall)
 
 
 def next_mark(
@@ -66,22 +62,23 @@ def next_mark(
     ``output`` is the least position at or after the row's own among its group's rows for which
     ``is_mark`` holds, however far away, or null if there is none.
     """
-    sliced = df.withColumn("_slice", slice_by)
-    slice_key = [*group_by, "_slice"]
-    first_mark = F.min(F.when(F.col(is_mark), F.col(position)))
+    sliced = df.withColumns({"_slice": slice_by, output: F.when(F.col(is_mark), F.col(position))})
+    slice_key = ["_slice", *group_by]
     later = (
         Window.partitionBy(*group_by)
         .orderBy(F.desc("_slice"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    summaries = (
+    seeds = (
         sliced.groupBy(slice_key)
-        .agg(first_mark.alias("_first"))
-        .select(*slice_key, F.min("_first").over(later).alias("_beyond"))
-    )
-    inside = Window.partitionBy(slice_key).orderBy(F.desc(position))
-    return (
-        join_on(sliced.withColumn(output, first_mark.over(inside)), summaries, slice_key)
-        .withColumn(output, F.coalesce(output, "_beyond"))
-        .drop("_slice", "_beyond")
+        .agg(F.min(output).alias(output))
+        .withColumn(output, F.min(output).over(later))
     )
+    inside = Window.partitionBy(slice_key).orderBy("_real", F.desc(position))
+    return _with_seeds(sliced, seeds, {output: F.min(output).over(inside)})
+
+
+def _with_seeds(sliced: DataFrame, seeds: DataFrame, windows: dict[str, Column]) -> DataFrame:
+    """Evaluate ``windows`` with the seeds mixed in, whose null ``_real`` sorts them first."""
+    mixed = sliced.withColumn("_real", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
+    return mixed.withColumns(windows).where("_real").drop("_real", "_slice")

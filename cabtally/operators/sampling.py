@@ -34,7 +34,7 @@ def stratified_sample(
     winning_lots = (
         running_totals(lots, [stratum], ["_lot"], ["n"], slice_by=None)
         .withColumn("size", F.expr(f"(n_overall + {one_in - 1}) div {one_in}"))
-        .selectExpr(*lot_key, "size - (n_so_far - n) AS _places", "n_overall / size AS sample_weight")
+        .selectExpr(*lot_key, "size + n - n_so_far AS _places", "n_overall / size AS sample_weight")
         .where("_places > 0")
     )
     place = F.row_number().over(Window.partitionBy(lot_key).orderBy("_ticket", *identity))

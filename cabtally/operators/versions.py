@@ -16,8 +16,9 @@ def version_history(
     tracked: Sequence[str],
     slices: int | None = None,
 ) -> DataFrame:
-    """The records that change a ``tracked`` value, with ``version_no``, ``valid_from``, ``valid_to``.
+    """The records that change a ``tracked`` value, numbered by ``version_no``.
 
+    Each holds from ``valid_from``, its own time, to ``valid_to``, that of the next version.
     A key's records are ordered by ``time``, then ``tie_break``. Null equals null and NaN equals
     NaN, so a redelivered record never opens a version.
 

@@ -18,7 +18,8 @@ FIRST_DELIVERY = "initial"
 
 def build_labelled_bronze(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace bronze with a table that has one folder per delivery, ``raw`` being the first."""
-    warehouse.replace(BRONZE, raw.withColumn(DELIVERY, F.lit(FIRST_DELIVERY)), DELIVERY)
+    warehouse.drop(BRONZE, ARCHIVE_QUARANTINE)
+    warehouse.overwrite_partition(BRONZE, raw, DELIVERY, FIRST_DELIVERY)
 
 
 def backfill_archive(
@@ -27,23 +28,20 @@ def backfill_archive(
     """Convert ``archive`` and add it to bronze, quarantining what cannot be read.
 
     Returns the added rows as read back. Running it again under the same ``delivery`` label adds
-    nothing twice.
+    nothing twice. A bronze table without labels is rewritten once to get them.
     """
     if delivery == FIRST_DELIVERY:
         raise ValueError(f"the label {delivery!r} belongs to the rows that bronze started with")
-    if warehouse.exists(BRONZE) and warehouse.partition_column(BRONZE) != DELIVERY:
-        raise ValueError("bronze is not stored by delivery; run build_labelled_bronze first")
-    converted = convert_archive(archive, codes)
-
-    def store(table: str, rows: DataFrame) -> None:
-        if warehouse.exists(table):
-            warehouse.overwrite_partition(table, rows, delivery)
-        else:
-            warehouse.replace(table, rows.withColumn(DELIVERY, F.lit(delivery)), DELIVERY)
-
+    converted, unreadable = convert_archive(archive, codes), unreadable_records(archive)
+    if warehouse.partition_column(BRONZE) != DELIVERY:
+        warehouse.update(
+            BRONZE,
+            compute=lambda: warehouse.read(BRONZE).withColumn(DELIVERY, F.lit(FIRST_DELIVERY)),
+            publish=lambda rows: warehouse.replace(BRONZE, rows, DELIVERY),
+        )
     together(
         warehouse.spark,
-        lambda: store(BRONZE, converted),
-        lambda: store(ARCHIVE_QUARANTINE, unreadable_records(archive)),
+        lambda: warehouse.overwrite_partition(BRONZE, converted, DELIVERY, delivery),
+        lambda: warehouse.overwrite_partition(ARCHIVE_QUARANTINE, unreadable, DELIVERY, delivery),
     )
     return warehouse.read(BRONZE).where(F.col(DELIVERY) == delivery).drop(DELIVERY)

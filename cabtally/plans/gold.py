@@ -1,6 +1,6 @@
 """The gold layer: seven small tables for dashboards."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
@@ -17,32 +17,35 @@ from cabtally.reporting import report
 from cabtally.sources.warehouse import Warehouse
 
 DAILY = "daily_metrics"
+ROUTES = "popular_routes"
 
 
 def build_gold(warehouse: Warehouse) -> None:
     """Drop and rebuild all gold tables from stored silver, which is scanned only twice."""
-    with shared_silver(warehouse) as silver:
-        builds = (partial(build_gold_table, warehouse, table, silver) for table in GOLD_TABLES)
-        together(warehouse.spark, *builds)
+    with gold_builder(warehouse) as build:
+        together(warehouse.spark, *(partial(build, table) for table in GOLD_TABLES))
 
 
-def build_gold_table(warehouse: Warehouse, table: str, silver: DataFrame | None = None) -> None:
-    """Drop and rebuild one gold table; a failure leaves the others as they were."""
-    rows = GOLD_TABLES[table](warehouse.read(SILVER) if silver is None else silver)
+def build_gold_table(warehouse: Warehouse, table: str, source: DataFrame | None = None) -> None:
+    """Drop and rebuild one gold table, by default from stored silver; the others stay as is."""
+    rows = GOLD_TABLES[table](warehouse.read(SILVER) if source is None else source)
     warehouse.drop(table)
     warehouse.replace(table, rows)
 
 
 @contextmanager
-def shared_silver(warehouse: Warehouse) -> Iterator[DataFrame]:
-    """Stored silver, with the totals that six gold tables start from cached for the duration."""
+def gold_builder(warehouse: Warehouse) -> Iterator[Callable[[str], None]]:
+    """A function that rebuilds a gold table by name, from totals that are cached meanwhile."""
     silver = warehouse.read(SILVER)
-    report("Silver loaded", {"rows": silver.count()})
-    report("Silver schema", dict(silver.dtypes))
     totals = base_totals(silver).persist()
+
+    def build(table: str) -> None:
+        build_gold_table(warehouse, table, silver if table == ROUTES else totals)
+
     try:
-        totals.count()
-        yield silver
+        report("Silver loaded", {"rows": totals.agg(F.sum("trips")).first()[0] or 0})
+        report("Silver schema", dict(silver.dtypes))
+        yield build
     finally:
         totals.unpersist()
 

@@ -31,7 +31,10 @@ def build_mergeable_silver(
 ) -> None:
     """Replace silver with a table that :func:`merge_into_silver` can keep current."""
     warehouse.drop(SILVER, BLOCKERS)
-    merge_into_silver(warehouse, raw, rules)
+    failing = cleaning.rejected(cleaning.with_verdict(raw.where(F.isnotnull(c.PICKUP)), rules))
+    # Silver comes last, so that its presence vouches for the blockers.
+    _add_blockers(warehouse, cleaning.best_records(failing))
+    warehouse.replace(SILVER, cleaning.clean_trips(raw, rules), partition_by=c.DATE)
 
 
 def merge_into_silver(
@@ -39,25 +42,22 @@ def merge_into_silver(
 ) -> list[date | None]:
     """Insert, update and delete trips so that silver equals a rebuild from all records so far.
 
-    The order of deliveries has no effect, and one that is merged again changes no file. Returns
-    the pickup days of the records.
+    The order of deliveries has no effect, and one that is merged again changes no file. Columns
+    that silver lacks are ignored. Returns the pickup days of the records.
     """
-    if warehouse.exists(SILVER) and warehouse.partition_column(SILVER) != c.DATE:
+    if warehouse.partition_column(SILVER) != c.DATE:
         raise ValueError("silver is not stored by day; run build_mergeable_silver first")
     dated = records.where(F.isnotnull(c.PICKUP))
     days = days_of(dated, c.PICKUP)
 
     def contest() -> DataFrame:
-        entrants = dated.withColumn("_new", F.lit(True))
-        if warehouse.exists(SILVER):
-            trips = warehouse.read(SILVER).where(on_days(c.DATE, days)).drop(*c.DERIVED)
-            months = list({day.replace(day=1) for day in days})
-            blockers = warehouse.read(BLOCKERS).where(
-                on_days(c.MONTH, months) & on_days(c.PICKUP, days)
-            )
-            stored = trips.union(select_columns(blockers, trips.columns))
-            entrants = stored.withColumn("_new", F.lit(False)).unionByName(entrants)
+        trips = warehouse.read(SILVER).where(on_days(c.DATE, days)).drop(*c.DERIVED)
+        in_months = on_days(c.MONTH, sorted({day.replace(day=1) for day in days}))
+        blockers = warehouse.read(BLOCKERS).where(in_months & on_days(c.PICKUP, days))
+        stored = trips.union(select_columns(blockers, trips.columns))
         # As the last column, the flag is the last tie-breaker: a mere copy loses to the stored row.
+        incoming = dated.to(stored.schema).withColumn("_new", F.lit(True))
+        entrants = stored.withColumn("_new", F.lit(False)).union(incoming)
         return cleaning.with_verdict(cleaning.best_records(entrants), rules)
 
     warehouse.update(SILVER, contest, lambda winners: _publish_winners(warehouse, winners))
@@ -73,16 +73,17 @@ def _publish_winners(warehouse: Warehouse, winners: DataFrame) -> None:
     blockers = cleaning.rejected(winners.where("_new")).drop("_new")
 
     def write_trips() -> None:
-        if warehouse.exists(SILVER):
-            for day in (row[c.DATE] for row in changed if not row.has_trips):
-                warehouse.overwrite_partition(SILVER, trips.limit(0), day)
+        for day in (row[c.DATE] for row in changed if not row.has_trips):
+            warehouse.overwrite_partition(SILVER, trips.limit(0), c.DATE, day)
         days = [row[c.DATE] for row in changed]
         warehouse.overwrite_partitions(SILVER, trips.where(on_days(c.DATE, days)), c.DATE)
 
-    def write_blockers() -> None:
-        warehouse.append(BLOCKERS, blockers.withColumn(c.MONTH, month_start(c.PICKUP)), c.MONTH)
+    if changed:
+        together(warehouse.spark, write_trips, lambda: _add_blockers(warehouse, blockers))
 
-    together(warehouse.spark, write_trips, write_blockers)
+
+def _add_blockers(warehouse: Warehouse, records: DataFrame) -> None:
+    warehouse.append(BLOCKERS, records.withColumn(c.MONTH, month_start(c.PICKUP)), c.MONTH)
 
 
 def build_latest_records(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -107,7 +108,10 @@ def upsert_corrections(warehouse: Warehouse, feed: DataFrame) -> None:
         )
         return deduplicate(both, c.SHUFFLE_KEY, [F.desc(c.RECEIVED), F.desc(c.RECORD_ID)])
 
-    warehouse.update(LATEST, newest, lambda rows: warehouse.overwrite_partitions(LATEST, rows, c.DATE))
+    def publish(rows: DataFrame) -> None:
+        warehouse.overwrite_partitions(LATEST, rows, c.DATE)
+
+    warehouse.update(LATEST, newest, publish)
 
 
 def build_trip_history(warehouse: Warehouse, feed: DataFrame) -> None:

@@ -28,7 +28,7 @@ def reconcile_layers(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias(f"{table}_rows"), F.sum(cents(c.TOTAL)).alias(f"{table}_cents")
         )
 
-    gold = warehouse.read(DAILY).selectExpr(f"date({c.DATE}) AS {c.DATE}", "total_trips AS gold_trips")
+    gold = warehouse.read(DAILY).select(F.to_date(c.DATE), "total_trips").toDF(c.DATE, "gold_trips")
     layers = per_day(BRONZE)
     for layer in (per_day(SILVER), gold):
         layers = layers.unionByName(layer, allowMissingColumns=True)

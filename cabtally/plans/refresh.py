@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabtally import columns as c
 from cabtally.analytics.gold import GOLD_TABLES
 from cabtally.plans.bronze import BRONZE, build_bronze
-from cabtally.plans.gold import build_gold_table, shared_silver
+from cabtally.plans.gold import ROUTES, gold_builder
 from cabtally.plans.silver import SILVER, build_silver
 from cabtally.rules import DEFAULT_RULES, CleaningRules
 from cabtally.sources.warehouse import Warehouse
@@ -25,6 +25,7 @@ def full_refresh(
     location: str | None = None,
     *,
     rules: CleaningRules = DEFAULT_RULES,
+    table_format: str = "parquet",
     resume: bool = False,
     stop_after: str = BUILD_ORDER[-1],
 ) -> Warehouse:
@@ -34,7 +35,7 @@ def full_refresh(
     earlier attempt with the same source and rules completed are left untouched. ``stop_after``
     names the last table to build in this attempt.
     """
-    warehouse = Warehouse(spark, namespace, location)
+    warehouse = Warehouse(spark, namespace, location, table_format)
     inputs = [source, repr(rules)]
     journal = warehouse.note(_JOURNAL) if resume else {}
     if journal.get("inputs") != inputs:
@@ -59,9 +60,9 @@ def full_refresh(
         build_silver(warehouse, rules)
         record(SILVER)
     if gold_tables := [table for table in pending if table in GOLD_TABLES]:
-        with shared_silver(warehouse) as silver:
+        with gold_builder(warehouse) as build:
             for table in gold_tables:
-                build_gold_table(warehouse, table, silver)
+                build(table)
                 record(table)
     return warehouse
 
@@ -79,7 +80,7 @@ def _describe(warehouse: Warehouse, table: str, attempt: int) -> DataFrame:
     trips, revenue = {
         BRONZE: ("count(*)", "NULL"),
         SILVER: ("count(*)", f"sum({c.TOTAL})"),
-        "popular_routes": ("sum(trip_count)", "NULL"),
+        ROUTES: ("sum(trip_count)", "NULL"),
     }.get(table, ("sum(total_trips)", "sum(total_revenue)"))
     return rows.agg(
         F.lit("gold" if table in GOLD_TABLES else table).alias("layer"),

@@ -1,4 +1,4 @@
-"""The silver layer, rebuilt from raw records: in full, with a quarantine, or one month at a time."""
+"""Rebuilding the silver layer: in full, with a quarantine, or one month at a time."""
 
 import re
 
@@ -12,7 +12,7 @@ from cabtally.analytics.quality import OUTLIER_FIGURES
 from cabtally.functions.clock import month_label
 from cabtally.functions.names import quoted
 from cabtally.operators.ordering import select_columns
-from cabtally.operators.profiling import examples
+from cabtally.operators.profiling import with_examples
 from cabtally.plans.bronze import BRONZE
 from cabtally.reporting import report, report_rows, show
 from cabtally.rules import DEFAULT_RULES, STAGES, CleaningRules
@@ -33,7 +33,9 @@ def build_silver(warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES) ->
     bronze = warehouse.read(BRONZE)
     observation = Observation()
     judged = cleaning.with_verdict(cleaning.best_records(bronze), rules)
-    warehouse.replace(SILVER, cleaning.accepted(judged.observe(observation, *_figures(bronze))))
+    rows, examples = with_examples(judged, F.col(cleaning.STAGE) == "outlier", OUTLIER_FIGURES)
+    observed = rows.observe(observation, *_figures(bronze), examples)
+    warehouse.replace(SILVER, cleaning.accepted(select_columns(observed, judged.columns)))
 
     remaining = bronze.count()
     report("Bronze loaded", {"rows": remaining, "columns": len(bronze.columns)})
@@ -57,14 +59,13 @@ def _figures(bronze: DataFrame) -> list[Column]:
         F.count("*").alias("keys"),
         F.expr(f"array({nulls}) AS nulls"),
         *(F.count_if(stage == name).alias(name) for name in STAGES[1:]),
-        examples(stage == "outlier", OUTLIER_FIGURES).alias("examples"),
     ]
 
 
 def build_silver_with_quarantine(
     warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> None:
-    """Replace silver, and the quarantine with every other raw row and the stage that rejected it."""
+    """Replace silver, and quarantine every other raw row with the stage that rejected it."""
     judged = cleaning.judge_all(raw, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         warehouse.replace(SILVER, cleaning.accepted(judged))
@@ -93,4 +94,4 @@ def reload_month(
     if warehouse.partition_column(SILVER) != c.MONTH:
         raise ValueError("silver is not stored by month; run build_monthly_silver first")
     records = raw.where(F.trunc(F.to_date(c.PICKUP), "month") == F.to_date(F.lit(f"{month}-01")))
-    warehouse.overwrite_partition(SILVER, cleaning.clean_trips(records, rules), month)
+    warehouse.overwrite_partition(SILVER, cleaning.clean_trips(records, rules), c.MONTH, month)

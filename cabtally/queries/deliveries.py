@@ -34,7 +34,7 @@ def silver_incremental_merge(
     merges.build_mergeable_silver(warehouse, raw)
     is_early = F.col(c.RECEIVED) < F.lit(second_batch_from).cast("timestamp_ntz")
     for batch in (feed.where(is_early), feed.where(~is_early)):
-        merges.merge_into_silver(warehouse, select_columns(batch, raw.columns))
+        merges.merge_into_silver(warehouse, batch)
     return warehouse.read(SILVER)
 
 

@@ -10,7 +10,7 @@ from cabtally.analytics.cleaning import clean_trips, narrow
 from cabtally.operators.profiling import column_fill, table_schema
 from cabtally.plans import refresh
 from cabtally.plans.bronze import BRONZE, build_bronze
-from cabtally.plans.gold import DAILY, build_gold, build_gold_table
+from cabtally.plans.gold import DAILY, ROUTES, build_gold, build_gold_table
 from cabtally.plans.reconciliation import reconcile_layers
 from cabtally.plans.silver import QUARANTINE, SILVER, build_silver, build_silver_with_quarantine
 from cabtally.queries.inputs import load, silver_trips, table_path
@@ -46,9 +46,8 @@ def bronze_replace_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         schema = table_schema(bronze)
         # Counted now, since the next load replaces the files.
         described = schema.join(settle(column_fill(bronze)), "column_name")
-        descriptions.append(
-            described.selectExpr(f"{load_no} AS load_no", *schema.columns, "row_count", "non_null_count")
-        )
+        columns = [*schema.columns, "row_count", "non_null_count"]
+        descriptions.append(described.select(F.lit(load_no).alias("load_no"), *columns))
     return reduce(DataFrame.union, descriptions)
 
 
@@ -74,7 +73,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     build_gold(warehouse)
 
     def listing(table: str) -> DataFrame:
-        is_routes = table == "popular_routes"
+        is_routes = table == ROUTES
         return warehouse.read(table).selectExpr(
             f"'{table}' AS table_name",
             f"string({_GROUP_LABELS[table]}) AS group_label",
@@ -97,7 +96,7 @@ def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh partway through gold, resume it, and list which attempt wrote each table."""
     target = Warehouse.scratch(spark)
     job = (spark, table_path(data_dir, "trips"), target.namespace, target.location)
-    refresh.full_refresh(*job, stop_after="popular_routes")
+    refresh.full_refresh(*job, stop_after=ROUTES)
     refresh.full_refresh(*job, resume=True)
     return refresh.inventory(target).select("table_name", "attempt", "row_count", "total_revenue")
 

@@ -40,8 +40,9 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_routes_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated routes served per day, week, month and overall, from stored daily sketches."""
+    trips = silver_trips(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace("route_sketches", sketches.daily_route_sketches(silver_trips(spark, data_dir)))
+    warehouse.replace("route_sketches", sketches.daily_route_sketches(trips))
     return sketches.routes_by_period(warehouse.read("route_sketches"))
 
 

@@ -11,8 +11,9 @@ ${p}enriched AS (
   SELECT *,
     -- Going through text rounds the double's shortest decimal form.
     CASE WHEN trip_duration_minutes > 0
-      THEN round(TRY_CAST((trip_distance / (trip_duration_minutes / 60))::VARCHAR
-                          AS DECIMAL(38, 20)), 2)::DOUBLE
+      THEN coalesce(round(TRY_CAST((trip_distance / (trip_duration_minutes / 60))::VARCHAR
+                                   AS DECIMAL(38, 20)), 2)::DOUBLE,
+                    trip_distance / (trip_duration_minutes / 60))
       ELSE 0 END AS average_speed_mph,
     hour(tpep_pickup_datetime)::INTEGER AS pickup_hour,
     (dayofweek(tpep_pickup_datetime) + 1)::INTEGER AS pickup_day_of_week,

@@ -7,15 +7,15 @@ WITH labelled AS (
          WHEN pickup_hour BETWEEN 12 AND 17 THEN 'Afternoon'
          WHEN pickup_hour BETWEEN 18 AND 21 THEN 'Evening'
          ELSE 'Night' END AS time_of_day,
-    coalesce(vendorid::VARCHAR, 'null') AS vendor_metrics,
-    'all' AS summary
+    coalesce(vendorid::VARCHAR, 'null') AS vendor_metrics
   FROM silver
 )
 SELECT table_name, group_label, count(*) AS total_trips, sum(total_amount) AS total_revenue,
   avg(fare_amount) AS avg_fare
 FROM labelled UNPIVOT (group_label FOR table_name IN (
-  daily_metrics, hourly_metrics, weekend_comparison, time_of_day, vendor_metrics, summary))
+  daily_metrics, hourly_metrics, weekend_comparison, time_of_day, vendor_metrics))
 GROUP BY ALL
+UNION ALL SELECT 'summary', 'all', count(*), sum(total_amount), avg(fare_amount) FROM labelled
 UNION ALL (
   SELECT 'popular_routes', pulocationid || '-' || dolocationid, count(*), NULL, avg(fare_amount)
   FROM labelled

@@ -1,6 +1,6 @@
 WITH numbers AS (
   SELECT COLUMNS(* EXCLUDE (tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag))::DOUBLE
-  FROM trips
+  FROM (FROM trips UNION ALL BY NAME SELECT NULL AS vendorid)
 )
 SELECT column_name, count(x) AS value_count, avg(x) AS mean_value,
   CASE WHEN count(x) > 1 AND NOT bool_and(isfinite(x)) THEN 'NaN'::DOUBLE

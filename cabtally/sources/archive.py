@@ -26,10 +26,14 @@ def convert_archive(archive: DataFrame, codes: DataFrame) -> DataFrame:
         c.RATE_CODE: _whole_number(c.RATE_CODE),
         c.PAYMENT: F.col("_code"),
     }
+    current = [
+        values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in schemas.TRIPS
+    ]
     return (
         archive.where(_fault().isNull())
         .join(payment_codes, _folded(c.PAYMENT) == F.col("_label"), "left")
-        .select([values.get(x.name, F.lit(None)).cast(x.dataType).alias(x.name) for x in schemas.TRIPS])
+        .select(current)
     )
 
 

@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that catalog and writers agree on it."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Store a small JSON document, replacing an earlier one."""
     system, target = _locate(spark, path)

@@ -27,8 +27,10 @@ def replace_table(
     ``table_format`` may be any source installed on the cluster, such as ``delta``. With a ``path``
     the write also succeeds when the catalog has forgotten a table whose files remain.
     """
-    options = {"overwriteSchema": "true"} | ({"path": path} if path else {})
-    df.write.saveAsTable(name, table_format, "overwrite", partition_by, **options)
+    writer = df.write.options(overwriteSchema="true", partitionOverwriteMode="static")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name, table_format, "overwrite", partition_by)
 
 
 def overwrite_table(df: DataFrame, name: str, path: str | None = None) -> None:

@@ -1,17 +1,18 @@
-"""A catalog namespace of Parquet tables that jobs can rebuild, extend and update safely."""
+"""A catalog namespace of tables that jobs can rebuild, extend and update safely."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cabtally.functions.names import quoted
-from cabtally.sources.files import read_note, write_note
+from cabtally.sources.files import absolute, read_note, write_note
 from cabtally.sources.scratch import scratch_folder
 from cabtally.sources.tables import drop_tables, replace_table, scan_table
 
@@ -19,16 +20,24 @@ from cabtally.sources.tables import drop_tables, replace_table, scan_table
 class Warehouse:
     """The tables of one namespace, each in its own folder beneath ``location``.
 
-    Beside each table lies a note with its schema, written only once the table is whole. So a
+    Beside each table lies a note with its layout, written only once the table is whole. So a
     half-written table is never read, and a new session finds the tables again even if its catalog
     does not last. Each table may have one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        location: str | None = None,
+        table_format: str = "parquet",
+    ):
         self.spark = spark
         self.namespace = namespace
+        self.table_format = table_format
         create = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)"
         if location:
+            location = absolute(spark, location)
             spark.sql(f"{create} LOCATION :folder", args={"name": namespace, "folder": location})
         else:
             spark.sql(create, args={"name": namespace})
@@ -46,6 +55,8 @@ class Warehouse:
 
     def path(self, table: str) -> str:
         """The folder that holds the table's files."""
+        if not table.isidentifier() or table.startswith("_"):
+            raise ValueError(f"not a plain table name: {table!r}")
         return f"{self.location}/{table}"
 
     def note(self, name: str) -> dict[str, Any]:
@@ -54,7 +65,8 @@ class Warehouse:
 
     def set_note(self, name: str, content: dict[str, Any]) -> None:
         """Replace the document of that name."""
-        write_note(self.spark, f"{self.location}/_notes/{name}.json", content)
+        if content or self.note(name):
+            write_note(self.spark, f"{self.location}/_notes/{name}.json", content)
 
     def exists(self, table: str) -> bool:
         """Whether the table has been written in full and not dropped since."""
@@ -78,11 +90,7 @@ class Warehouse:
 
     def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Replace the table's rows and schema, creating it if it is absent."""
-        self._set_layout(table, {})
-        rows = _gathered(df, partition_by)
-        replace_table(rows, self.catalog_name(table), "parquet", self.path(table), partition_by)
-        schema = df.schema.toNullable().jsonValue()
-        self._set_layout(table, {"schema": schema, "partition_by": partition_by})
+        self._create(table, _gathered(df, partition_by), partition_by)
 
     def append(self, table: str, df: DataFrame, partition_by: str) -> None:
         """Add rows to a partitioned table, creating it if it is absent."""
@@ -92,9 +100,14 @@ class Warehouse:
         """Replace the partitions that ``df`` has rows for; other folders are not touched."""
         self._write_partitions(table, df, partition_by, "overwrite")
 
-    def overwrite_partition(self, table: str, df: DataFrame, value: date | str) -> None:
-        """Replace one named partition with the rows of ``df``, even if there are none."""
-        column = self.partition_column(table)
+    def overwrite_partition(
+        self, table: str, df: DataFrame, column: str, value: date | str
+    ) -> None:
+        """Replace the one partition where ``column`` is ``value``, even by no rows at all."""
+        if not self.exists(table):
+            self._create(table, df.withColumn(column, F.lit(value)), column)
+            return
+        self._require_partitioning(table, column)
         self.spark.sql(
             f"INSERT OVERWRITE TABLE IDENTIFIER(:name) PARTITION ({quoted(column)} = :value) "
             "SELECT * FROM {rows}",
@@ -102,17 +115,17 @@ class Warehouse:
             rows=df.to(self.read(table).drop(column).schema),
         )
 
-    def add_columns(self, table: str, fields: Iterable[StructField]) -> None:
+    def add_columns(self, table: str, fields: Collection[StructField]) -> None:
         """Add those of ``fields`` that the table lacks. Stored rows read them as null."""
-        layout = self._layout(table)
-        schema = StructType.fromJson(layout["schema"])
-        known = {name.lower() for name in schema.names}
-        added = [field for field in fields if field.name.lower() not in known]
-        if added:
-            drop_tables(self.spark, [self.catalog_name(table)])
-            layout["schema"] = StructType(schema.fields + added).toNullable().jsonValue()
-            self._set_layout(table, layout)
-            self._register(table, layout)
+        layout, name = self._layout(table), self.catalog_name(table)
+        schema = self.read(table).schema
+        # Catalog and note are each compared by itself, in case a run stopped between the two.
+        if added := _lacking(scan_table(self.spark, name).schema, fields):
+            alter = f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})"
+            self.spark.sql(alter, args={"name": name})
+        wider = StructType([*schema, *_lacking(schema, fields)]).jsonValue()
+        if wider != layout["schema"]:
+            self.set_note(f"tables/{table}", layout | {"schema": wider})
 
     def update(
         self, table: str, compute: Callable[[], DataFrame], publish: Callable[[DataFrame], None]
@@ -139,40 +152,54 @@ class Warehouse:
     def drop(self, *tables: str) -> None:
         """Drop tables; a missing one is no error. Their files stay until they are rebuilt."""
         for table in tables:
-            for name in filter(self.note, (f"pending/{table}", f"tables/{table}")):
-                self.set_note(name, {})
+            self.set_note(f"pending/{table}", {})
+            self.set_note(f"tables/{table}", {})
         drop_tables(self.spark, map(self.catalog_name, tables))
 
     def _layout(self, table: str) -> dict[str, Any]:
         return self.note(f"tables/{table}")
 
-    def _set_layout(self, table: str, layout: dict[str, Any]) -> None:
+    def _create(self, table: str, df: DataFrame, partition_by: str | None) -> None:
+        folder, schema = self.path(table), df.schema.toNullable().jsonValue()
+        self.set_note(f"tables/{table}", {})
+        replace_table(df, self.catalog_name(table), self.table_format, folder, partition_by)
+        layout = {"schema": schema, "format": self.table_format, "partition_by": partition_by}
         self.set_note(f"tables/{table}", layout)
+        # The table is whole again, so whatever was staged for it is obsolete.
+        self.set_note(f"pending/{table}", {})
 
     def _register(self, table: str, layout: dict[str, Any]) -> None:
         columns = StructType.fromJson(layout["schema"]).toDDL()
         column = layout["partition_by"]
         partitioning = f"PARTITIONED BY ({quoted(column)})" if column else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING {layout['format']} "
             f"{partitioning} LOCATION :folder",
             args={"name": self.catalog_name(table), "folder": self.path(table)},
         )
         if column:
             self.spark.catalog.recoverPartitions(self.catalog_name(table))
 
+    def _require_partitioning(self, table: str, column: str) -> None:
+        if self.partition_column(table) != column:
+            raise ValueError(f"{self.catalog_name(table)} is not partitioned by {column}")
+
     def _write_partitions(self, table: str, df: DataFrame, partition_by: str, mode: str) -> None:
         if not self.exists(table):
             self.replace(table, df, partition_by)
             return
-        if self.partition_column(table) != partition_by:
-            raise ValueError(f"{self.catalog_name(table)} is not partitioned by {partition_by}")
+        self._require_partitioning(table, partition_by)
         rows = _gathered(df.to(self.read(table).schema), partition_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), mode, partition_by)
+        writer.save(self.path(table), self._layout(table)["format"], mode, partition_by)
         self.spark.catalog.recoverPartitions(self.catalog_name(table))
 
 
 def _gathered(df: DataFrame, partition_by: str | None) -> DataFrame:
     """Bring each partition's rows together for few, large files; Spark splits a heavy one."""
     return df.hint("rebalance", partition_by) if partition_by else df
+
+
+def _lacking(schema: StructType, fields: Collection[StructField]) -> StructType:
+    known = {name.lower() for name in schema.names}
+    return StructType([field for field in fields if field.name.lower() not in known]).toNullable()

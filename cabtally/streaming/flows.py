@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -35,7 +36,9 @@ class Flow:
     sink: Callable[[DataFrame], object]
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType, **options: str
+) -> DataFrame:
     """The Parquet files that arrive anywhere beneath ``folder``, as a stream."""
     reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
     return reader.parquet(folder)

@@ -4,15 +4,17 @@ These jobs hold no streaming state. What they must remember is in the tables the
 which a batch reads only the days it touches, so no record is ever too late.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
 from cabtally import schemas
 from cabtally.plans.gold import refresh_daily_metrics
-from cabtally.plans.merges import merge_into_silver
+from cabtally.plans.merges import build_mergeable_silver, merge_into_silver
 from cabtally.plans.silver import SILVER
-from cabtally.plans.upserts import append_new
+from cabtally.plans.upserts import append_new, days_of
 from cabtally.sources.warehouse import Warehouse
 from cabtally.streaming.flows import Flow
 
@@ -32,7 +34,7 @@ def land_feed(feed: DataFrame, warehouse: Warehouse) -> list[Flow]:
 def maintain_silver(feed: DataFrame, warehouse: Warehouse) -> list[Flow]:
     """Merge each batch into silver, which then equals a rebuild from all records so far."""
     records = feed.select(schemas.TRIPS.names)
-    return [Flow(SILVER, records, lambda batch: merge_into_silver(warehouse, batch))]
+    return [Flow(SILVER, records, lambda batch: _absorb(warehouse, batch))]
 
 
 def maintain_daily_gold(feed: DataFrame, warehouse: Warehouse) -> list[Flow]:
@@ -42,7 +44,15 @@ def maintain_daily_gold(feed: DataFrame, warehouse: Warehouse) -> list[Flow]:
     """
 
     def store(batch: DataFrame) -> None:
-        days = merge_into_silver(warehouse, batch)
+        days = _absorb(warehouse, batch)
         refresh_daily_metrics(warehouse, warehouse.read(SILVER), days)
 
     return [Flow("silver_and_daily", feed.select(schemas.TRIPS.names), store)]
+
+
+def _absorb(warehouse: Warehouse, batch: DataFrame) -> list[date | None]:
+    """Bring a batch into silver, which the first batch creates, and return its pickup days."""
+    if warehouse.exists(SILVER):
+        return merge_into_silver(warehouse, batch)
+    build_mergeable_silver(warehouse, batch)
+    return days_of(batch, c.PICKUP)

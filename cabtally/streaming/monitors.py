@@ -52,16 +52,18 @@ def publish_hourly_receipts(
     )
     late = records.where(is_late).withColumn(c.RECEIVED_DATE, F.to_date(c.RECEIVED))
 
+    def publish(changed: DataFrame) -> None:
+        upsert(warehouse, HOURLY_RECEIPTS, changed, ["hour_start"])
+
     def set_aside(batch: DataFrame) -> None:
         append_new(warehouse, LATE_RECORDS, batch, [c.RECORD_ID], c.RECEIVED_DATE)
 
-    return [
-        Flow(HOURLY_RECEIPTS, hours, lambda x: upsert(warehouse, HOURLY_RECEIPTS, x, ["hour_start"])),
-        Flow(LATE_RECORDS, late, set_aside),
-    ]
+    return [Flow(HOURLY_RECEIPTS, hours, publish), Flow(LATE_RECORDS, late, set_aside)]
 
 
-def monitor_quality(feed: DataFrame, warehouse: Warehouse, horizon: str | None = None) -> list[Flow]:
+def monitor_quality(
+    feed: DataFrame, warehouse: Warehouse, horizon: str | None = None
+) -> list[Flow]:
     """Keep, per hour of receipt and provider, the rows delivered and how the records fare.
 
     Each record is judged by itself, without the duplicate stage.
