@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's or with each other, regardless of row order."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -38,3 +40,21 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def tuples(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, sorted with nulls first."""
+    rows = (df.select(*columns) if columns else df).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(x is not None, x) for x in row])
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan; once ``df`` has been collected, as it finally ran."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def data_files(folder: str) -> dict[str, int]:
+    """When each data file beneath a folder was written, by its path within the folder."""
+    folder = folder.removeprefix("file:")
+    files = Path(folder).rglob("*.parquet")
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in files}
