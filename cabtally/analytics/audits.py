@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from cabtally import columns as c
 from cabtally.functions import checks
-from cabtally.functions.clock import MICROS_PER_HOUR, from_micros, slot_number, to_micros
 from cabtally.functions.names import other_columns, quoted
 from cabtally.functions.numbers import cents, finite, is_finite
 from cabtally.operators.dedup import duplicate_keys
 from cabtally.operators.joins import rows_of_keys
-from cabtally.operators.running import running_totals
 from cabtally.rules import DEFAULT_RULES, CleaningRules
 
 
@@ -111,44 +109,3 @@ def unknown_codes(raw: DataFrame, zones: DataFrame, codes: DataFrame) -> DataFra
         .union(zones.select(F.explode(F.lit(list(c.ROUTE))), c.ZONE))
     )
     return used.join(listed, ["column_name", "code_value"], "left_anti")
-
-
-def reporting_gaps(raw: DataFrame, min_hours: int = 6) -> DataFrame:
-    """Stretches of over ``min_hours`` in which a provider reported no pickup.
-
-    ``other_rows`` counts the other providers' records meanwhile, which tells an outage from a
-    quiet city. It is read off one running count of all records, as the provider adds none itself.
-    """
-    instants = (
-        raw.dropna(subset=[c.VENDOR, c.PICKUP])
-        .groupBy(to_micros(c.PICKUP).alias("at"), c.VENDOR)
-        .agg(F.count("*").alias("n"))
-        .withColumn("hour", slot_number(F.col("at"), MICROS_PER_HOUR))
-    )
-    # A gap cannot begin and end within one clock hour, so each hour's ends are all that matter.
-    hours = (
-        running_totals(instants, [], ["at"], ["n"], F.col("hour"))
-        .withColumn("tied", F.expr("sum(n) OVER (PARTITION BY hour, at)"))
-        .groupBy(c.VENDOR, "hour")
-        .agg(
-            F.min("at").alias("first_at"),
-            F.max("at").alias("last_at"),
-            F.expr("min(n_so_far - tied) AS rows_before"),
-            F.max("n_so_far").alias("rows_through"),
-        )
-    )
-    previous = f"OVER (PARTITION BY {c.VENDOR} ORDER BY hour)"
-    steps = hours.selectExpr(
-        c.VENDOR,
-        f"lag(last_at) {previous} AS start",
-        "first_at AS end",
-        f"rows_before - lag(rows_through) {previous} AS other_rows",
-    )
-    length = F.col("end") - F.col("start")
-    return steps.where(length > min_hours * MICROS_PER_HOUR).select(
-        c.VENDOR,
-        from_micros(F.col("start")).alias("gap_start"),
-        from_micros(F.col("end")).alias("gap_end"),
-        (length / MICROS_PER_HOUR).alias("gap_hours"),
-        "other_rows",
-    )

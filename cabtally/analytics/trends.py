@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cabtally import columns as c
 from cabtally.functions.clock import month_label, month_start
+from cabtally.functions.numbers import cents
 
 
 def _trips_and_revenue():
@@ -82,3 +83,17 @@ def weekday_hour_demand(silver: DataFrame) -> DataFrame:
             F.expr("60 * sum(miles) / sum(minutes) AS traffic_mph"),
         )
     )
+
+
+def revenue_breakdown(silver: DataFrame) -> DataFrame:
+    """Each month's billed cents by ``component``, with what the parts leave ``unexplained``."""
+    months = silver.groupBy(month_start(c.DATE).alias("month")).agg(
+        *(F.zeroifnull(F.sum(cents(name))).alias(name) for name in (*c.BILL_PARTS, c.TOTAL))
+    )
+    rest = (F.col(c.TOTAL) - sum(map(F.col, c.BILL_PARTS))).alias("unexplained")
+    return months.unpivot(["month", c.TOTAL], [*c.BILL_PARTS, rest], "component", "cents").select(
+        month_label("month").alias(c.MONTH),
+        "component",
+        "cents",
+        F.try_divide("cents", c.TOTAL).alias("revenue_share"),
+    )

@@ -73,6 +73,17 @@ def borough_flows(silver: DataFrame, zones: DataFrame) -> DataFrame:
     return flows.withColumn("origin_share", _share("total_trips", "pickup_borough"))
 
 
+def airport_traffic(silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Cabs leaving and reaching each airport by hour of the day, to size its taxi rank.
+
+    Where ``net_inflow`` is negative, that many cabs had to drive out empty.
+    """
+    hour = F.pmod(slot_number(F.col("at"), MICROS_PER_HOUR), F.lit(24)).cast("int")
+    hours = trip_ends(silver).groupBy(c.ZONE, hour.alias("hour_of_day")).agg(*_traffic())
+    airports = zones.where(F.col("service_zone") == "Airport").select(c.ZONE, "zone_name")
+    return airports.join(hours, c.ZONE)
+
+
 def top_destinations(silver: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most frequent destinations from each zone, on weekdays and at weekends."""
     origin = [c.ORIGIN, c.WEEKEND]
@@ -119,12 +130,18 @@ def hourly_net_flow(silver: DataFrame) -> DataFrame:
     return (
         trip_ends(silver)
         .groupBy(c.ZONE, slot_number(F.col("at"), MICROS_PER_HOUR).alias("hour_start"))
-        .agg(F.count_if("starts").alias("pickups"), F.count_if(~F.col("starts")).alias("dropoffs"))
+        .agg(*_traffic())
         .withColumn("hour_start", from_micros(F.col("hour_start") * MICROS_PER_HOUR))
-        .withColumn("net_inflow", F.expr("dropoffs - pickups"))
         .withColumn("day_net_inflow", F.sum("net_inflow").over(day_so_far))
     )
 
 
+def _traffic() -> list[Column]:
+    """Aggregates over :func:`trip_ends`."""
+    pickups, dropoffs = F.count_if("starts"), F.count_if(~F.col("starts"))
+    net_inflow = dropoffs - pickups
+    return [pickups.alias("pickups"), dropoffs.alias("dropoffs"), net_inflow.alias("net_inflow")]
+
+
 def _share(amount: str, *group_by: str) -> Column:
     return F.col(amount) / F.sum(amount).over(Window.partitionBy(*group_by))

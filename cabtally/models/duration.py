@@ -25,7 +25,7 @@ _PRIOR_TRIPS = 2.0
 def predict_durations(silver: DataFrame) -> DataFrame:
     """Learn from the training trips, and give each held-out trip its ``predicted_minutes``.
 
-    Minutes per mile are modelled as the median pace times one factor each for the origin, the
+    Minutes per mile are modelled as the usual pace times one factor each for the origin, the
     destination, the hour and the length of the trip: a ridge regression on the logarithm.
     """
     trips = materialize(
@@ -40,16 +40,20 @@ def predict_durations(silver: DataFrame) -> DataFrame:
     )
     training, test = trips.where(~is_held_out()), trips.where(is_held_out())
     pace = F.col("actual_minutes") / F.col(c.DISTANCE)
-    usual_pace = training.agg(F.percentile_approx(pace, 0.5, 1000)).first()[0] or _DEFAULT_PACE
-    log_ratio = F.greatest(F.least(F.log(pace / usual_pace), F.lit(_LIMIT)), F.lit(-_LIMIT))
+    usual, median_pace = training.agg(
+        F.coalesce(F.avg(F.log(pace)), F.log(F.lit(_DEFAULT_PACE))),
+        F.percentile_approx(pace, 0.5, 1000),
+    ).first()
+    log_ratio = F.greatest(F.least(F.log(pace) - usual, F.lit(_LIMIT)), F.lit(-_LIMIT))
     predict = fit_effects(training, _FACTORS, log_ratio, _PRIOR_TRIPS)
 
-    baseline = F.col(c.DISTANCE) * usual_pace
-    predicted = predict(test).withColumn("predicted_minutes", baseline * F.exp("prediction"))
+    miles = F.col(c.DISTANCE)
+    model, baseline = miles * F.exp(F.col("prediction") + usual), miles * median_pace
+    predicted = predict(test).withColumn("predicted_minutes", model)
     errors = predicted.agg(
         *(
             F.percentile_approx(F.abs(minutes - F.col("actual_minutes")), 0.5, 1000).alias(name)
-            for name, minutes in (("model", F.col("predicted_minutes")), ("baseline", baseline))
+            for name, minutes in (("model", model), ("baseline", baseline))
         )
     )
     report("Median absolute error in minutes on held-out trips", errors.first().asDict())

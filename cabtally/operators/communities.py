@@ -17,9 +17,9 @@ def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e-
     """Each integer ``node`` with its ``community``, named after its least member.
 
     ``edges`` has ``source``, ``target`` and ``weight``; direction and loops are ignored. ``start``
-    gives nodes a first ``label``; those without one start together. A start that is no better than
-    chance is replaced by one community per node. Modularity then only rises, until no move of a
-    node and no merge of two communities adds more than ``min_gain``.
+    gives nodes a first ``label``; those without one start together. If that is no better than
+    chance, a start with every node by itself is tried too. Modularity only rises, until no move of
+    a node and no merge of two communities adds more than ``min_gain``.
     """
     both_ways = edges.where("source != target").selectExpr(
         "stack(2, source, target, target, source) AS (source, target)", "weight"
@@ -32,14 +32,13 @@ def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e-
     numbers: dict[object, int] = {}
     division = _Division(links, {row.node: row.degree for row in nodes})
     division.labels = {row.node: numbers.setdefault(row.label, len(numbers)) for row in nodes}
-    if nodes and division.modularity() <= min_gain:
-        division.labels = {row.node: index for index, row in enumerate(nodes)}
-    while nodes and (changes := division.best_changes(min_gain)):
-        moves = [change for change in changes if change.node is not None]
-        if moves:
-            division.move(moves, min_gain)
-        else:
-            division.merge(changes)
+    if nodes:
+        at_start = division.modularity()
+        if at_start <= min_gain:
+            afresh = _Division(links, division.degrees)
+            afresh.improve(min_gain)
+            division = afresh if afresh.modularity() > at_start else division
+        division.improve(min_gain)
     least_member = F.min("node").over(Window.partitionBy("label"))
     return division.as_frame().select("node", least_member.alias("community"))
 
@@ -54,7 +53,15 @@ class _Division:
         self.links = links
         self.degrees = degrees
         self.total = float(sum(degrees.values()))
-        self.labels: dict[int, int] = {}
+        self.labels = {node: index for index, node in enumerate(degrees)}
+
+    def improve(self, min_gain: float) -> None:
+        """Move nodes, and merge communities when no move helps, until nothing gains enough."""
+        while changes := self.best_changes(min_gain):
+            if moves := [change for change in changes if change.node is not None]:
+                self.move(moves, min_gain)
+            else:
+                self.merge(changes)
 
     def volumes(self) -> Counter:
         """The summed degree of each community."""

@@ -9,6 +9,7 @@ from cabtally import columns as c
 from cabtally.analytics.audits import negative_money_rows, positive_money_count
 from cabtally.functions.checks import is_other_vendor
 from cabtally.operators.dedup import duplicate_keys, first_duplicate_rows
+from cabtally.operators.ordering import preview
 from cabtally.operators.profiling import column_statistics, null_counts
 from cabtally.plans.concurrency import together
 from cabtally.reporting import report, show
@@ -36,7 +37,7 @@ def audit_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
         partial(_audit_duplicates, raw, rules),
         partial(show, "Shape and null counts", null_counts(raw, with_shape=True)),
         partial(show, "Column statistics", column_statistics(raw), len(raw.columns)),
-        partial(show, "Sample records", raw),
+        partial(show, "Sample records", preview(raw)),
         partial(show, "Records with positive fare, tip and total", positive_money_count(raw)),
         partial(show, "Unexplained negative amounts", negative.groupBy().count()),
         partial(show, "Sample of unexplained negative amounts", negative),

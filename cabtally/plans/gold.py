@@ -1,7 +1,6 @@
 """The gold layer: seven small tables for dashboards."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -14,6 +13,7 @@ from cabtally.plans.concurrency import together
 from cabtally.plans.silver import SILVER
 from cabtally.plans.upserts import on_days, rewrite
 from cabtally.reporting import report
+from cabtally.sources.scratch import materialize
 from cabtally.sources.warehouse import Warehouse
 
 DAILY = "daily_metrics"
@@ -22,8 +22,8 @@ ROUTES = "popular_routes"
 
 def build_gold(warehouse: Warehouse) -> None:
     """Drop and rebuild all gold tables from stored silver, which is scanned only twice."""
-    with gold_builder(warehouse) as build:
-        together(warehouse.spark, *(partial(build, table) for table in GOLD_TABLES))
+    build = gold_builder(warehouse)
+    together(warehouse.spark, *(partial(build, table) for table in GOLD_TABLES))
 
 
 def build_gold_table(warehouse: Warehouse, table: str, source: DataFrame | None = None) -> None:
@@ -33,21 +33,13 @@ def build_gold_table(warehouse: Warehouse, table: str, source: DataFrame | None
     warehouse.replace(table, rows)
 
 
-@contextmanager
-def gold_builder(warehouse: Warehouse) -> Iterator[Callable[[str], None]]:
-    """A function that rebuilds a gold table by name, from totals that are cached meanwhile."""
+def gold_builder(warehouse: Warehouse) -> Callable[[str], None]:
+    """Total up stored silver once, and return a function that rebuilds a gold table by name."""
     silver = warehouse.read(SILVER)
-    totals = base_totals(silver).persist()
-
-    def build(table: str) -> None:
-        build_gold_table(warehouse, table, silver if table == ROUTES else totals)
-
-    try:
-        report("Silver loaded", {"rows": totals.agg(F.sum("trips")).first()[0] or 0})
-        report("Silver schema", dict(silver.dtypes))
-        yield build
-    finally:
-        totals.unpersist()
+    report("Silver loaded", {"rows": silver.count()})
+    report("Silver schema", dict(silver.dtypes))
+    totals = materialize(base_totals(silver), "totals")
+    return lambda table: build_gold_table(warehouse, table, silver if table == ROUTES else totals)
 
 
 def refresh_daily_metrics(

@@ -60,10 +60,10 @@ def full_refresh(
         build_silver(warehouse, rules)
         record(SILVER)
     if gold_tables := [table for table in pending if table in GOLD_TABLES]:
-        with gold_builder(warehouse) as build:
-            for table in gold_tables:
-                build(table)
-                record(table)
+        build = gold_builder(warehouse)
+        for table in gold_tables:
+            build(table)
+            record(table)
     return warehouse
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtally import columns as c
-from cabtally.analytics import audits, cleaning, near_duplicates, quality, refunds
+from cabtally.analytics import audits, cleaning, near_duplicates, providers, quality, refunds
 from cabtally.operators import dedup
 from cabtally.queries.inputs import load, silver_trips
 from cabtally.reporting import report, report_rows, show
@@ -29,6 +29,17 @@ def audit_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def first_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the first 100 such records, for a quick look without sorting them all."""
+    raw = load(spark, data_dir)
+    return dedup.first_duplicate_rows(raw, dedup.duplicate_keys(raw, c.TRIP_KEY), c.TRIP_KEY, 100)
+
+
+def positive_money_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records have a fare, tip and total that are all above zero."""
+    return audits.positive_money_count(load(spark, data_dir))
+
+
 def audit_money_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-positive and negative records per provider, to see who sends negative amounts."""
     signs = settle(audits.money_signs(load(spark, data_dir)))
@@ -68,6 +79,16 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cleaning_funnel(load(spark, data_dir))
 
 
+def drop_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning stopped after its second stage: each trip's best record, if it is complete."""
+    return cleaning.drop_missing_required(cleaning.best_records(load(spark, data_dir)))
+
+
+def keep_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning stopped after its third stage: valid, enriched trips, outliers still among them."""
+    return cleaning.valid_records(cleaning.best_records(load(spark, data_dir)))
+
+
 def _valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.valid_records(cleaning.best_records(cleaning.narrow(load(spark, data_dir))))
 
@@ -103,7 +124,17 @@ def unknown_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of over six hours without a provider's trips, and how busy the others were."""
-    return audits.reporting_gaps(load(spark, data_dir))
+    return providers.reporting_gaps(load(spark, data_dir))
+
+
+def vendor_thin_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a provider sent far fewer records than its usual share: partial outages."""
+    return providers.thin_days(load(spark, data_dir))
+
+
+def vendor_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the dropoff each provider's trips first reach the feed."""
+    return providers.feed_delays(load(spark, data_dir, "trip_feed"))
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:

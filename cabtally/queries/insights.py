@@ -27,6 +27,11 @@ def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.weekday_hour_demand(silver_trips(spark, data_dir))
 
 
+def monthly_revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue is fares, tips, tolls, taxes and surcharges."""
+    return trends.revenue_breakdown(silver_trips(spark, data_dir, *c.BILL_PARTS))
+
+
 def fare_outliers_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares far outside the usual range of their route."""
     return distributions.fare_outliers_by_route(silver_trips(spark, data_dir))
@@ -63,6 +68,11 @@ def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.borough_flows(silver_trips(spark, data_dir), load(spark, data_dir, "zones"))
 
 
+def airport_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups against dropoffs at each airport, by hour of the day."""
+    return zones.airport_traffic(silver_trips(spark, data_dir), load(spark, data_dir, "zones"))
+
+
 def top_destinations_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent destinations from each zone, on weekdays and at weekends."""
     return zones.top_destinations(silver_trips(spark, data_dir))

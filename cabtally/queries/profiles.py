@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cabtally import columns as c
 from cabtally.analytics import sketches
 from cabtally.analytics.cleaning import best_records
+from cabtally.functions.numbers import fingerprint
 from cabtally.operators import profiling
 from cabtally.operators.bloom import build_filter, probe_filter
+from cabtally.operators.ordering import select_columns, top_k
 from cabtally.operators.sampling import stratified_sample
+from cabtally.plans.silver import PREVIEW_COLUMNS
 from cabtally.queries.inputs import load, silver_trips
 from cabtally.sources.warehouse import Warehouse
 
@@ -17,6 +20,17 @@ def profile_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_statistics(load(spark, data_dir))
 
 
+def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same statistics as five wide rows of text, for reading by eye."""
+    return profiling.describe_columns(load(spark, data_dir))
+
+
+def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten clean trips with their main derived columns, the same ten on every run."""
+    drawn = top_k(silver_trips(spark, data_dir), [fingerprint(*c.TRIP_KEY)], 10)
+    return select_columns(drawn, PREVIEW_COLUMNS)
+
+
 def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the raw trips and the nulls in each column, as one row."""
     return profiling.null_counts(load(spark, data_dir), with_shape=True)

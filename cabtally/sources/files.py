@@ -1,6 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -41,13 +42,13 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new, unique name. It alone is removed when the application ends."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     system, target = _locate(spark, path)
-    if system.exists(target):
-        raise FileExistsError(path)
     system.mkdirs(target)
     system.deleteOnExit(target)
+    return path
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,7 +1,6 @@
 """Intermediate results that must outlive any one executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -18,9 +17,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.gettempdir()
-    folder = f"{root.rstrip('/')}/cabtally-{label}-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, folder)
-    return folder
+    return make_temporary_folder(spark, root, f"cabtally-{label}")
 
 
 def materialize(df: DataFrame, label: str = "rows") -> DataFrame:

@@ -43,6 +43,20 @@ def test_statistics_treat_nan_as_a_value_and_skip_dates(odd):
     assert ("max", "é") in tuples(profiling.describe_columns(odd.select("text")))
 
 
+def test_quick_looks_agree_with_the_full_results(spark, awkward_dir):
+    described = profiles.describe_columns(spark, awkward_dir).where("summary = 'count'").first()
+    counts = tuples(profiles.profile_column_statistics(spark, awkward_dir))
+    assert all(described[name] == str(count) for name, count, *_ in counts)
+
+    preview = profiles.silver_preview(spark, awkward_dir)
+    trips = silver_trips(spark, awkward_dir).select(preview.columns)
+    assert preview.intersectAll(trips).count() == 10
+
+    first = audits.first_duplicate_rows(spark, awkward_dir).select(*c.TRIP_KEY)
+    every = audits.audit_duplicate_rows(spark, awkward_dir).select(*c.TRIP_KEY)
+    assert first.collect() == every.take(100)
+
+
 def test_quartiles_hold_their_positions_once_the_sketch_is_full(spark):
     count = 500_000
     values = spark.range(count).selectExpr("double(id * 7919 % 500000) AS x", "double('nan') AS y")
