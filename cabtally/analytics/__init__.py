@@ -1 +1 @@
-"""Lazy DataFrame-to-DataFrame analyses of trip records. None of them writes a table."""
+"""Analyses of trip records, from DataFrame to DataFrame. They write nothing but scratch data."""

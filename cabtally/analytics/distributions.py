@@ -12,6 +12,7 @@ from cabtally.operators.correlation import correlations
 from cabtally.operators.joins import join_on
 from cabtally.operators.quantiles import MEDIAN, exact_quantiles
 from cabtally.operators.running import running_totals
+from cabtally.sources.scratch import materialize
 
 
 def has_usable_tip() -> Column:
@@ -27,10 +28,11 @@ def fare_outliers_by_route(silver: DataFrame, min_trips: int = 5, fence: int = 3
     paid = silver.where(is_positive(c.FARE)).select(*c.TRIP_KEY, c.FARE)
     quartiles = {"q1_fare": Fraction(1, 4), "q3_fare": Fraction(3, 4)}
     q1, q3, fare = cents("q1_fare"), cents("q3_fare"), cents(c.FARE)
-    fences = (
+    fences = materialize(
         exact_quantiles(paid, c.ROUTE, c.FARE, quartiles)
         .where(F.col("value_count") >= min_trips)
-        .withColumns({"low": q1 - fence * (q3 - q1), "high": q3 + fence * (q3 - q1)})
+        .withColumns({"low": q1 - fence * (q3 - q1), "high": q3 + fence * (q3 - q1)}),
+        "fences",
     )
     side = F.when(fare > F.col("high"), "high").when(fare < F.col("low"), "low")
     return (

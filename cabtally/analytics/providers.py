@@ -14,43 +14,55 @@ from cabtally.functions.clock import (
     slot_number,
     to_micros,
 )
+from cabtally.operators.joins import join_on
 from cabtally.operators.quantiles import MEDIAN, exact_quantiles
 from cabtally.operators.running import running_totals
+from cabtally.sources.scratch import materialize
 
 
 def reporting_gaps(raw: DataFrame, min_hours: int = 6) -> DataFrame:
     """Stretches of over ``min_hours`` (at least one) in which a provider reported no pickup.
 
     ``other_rows`` counts the other providers' records meanwhile, which tells an outage from a
-    quiet city. It is read off one running count of all records, as the provider adds none itself.
+    quiet city. As the provider adds none itself, it is the difference between two readings of one
+    running count of all records.
     """
-    instants = (
-        raw.dropna(subset=[c.VENDOR, c.PICKUP])
-        .groupBy(to_micros(c.PICKUP).alias("at"), c.VENDOR)
-        .agg(F.count("*").alias("n"))
-        .withColumn("hour", slot_number(F.col("at"), MICROS_PER_HOUR))
-    )
+    at = to_micros(c.PICKUP)
+    pickups = raw.dropna(subset=[c.VENDOR, c.PICKUP]).select(c.VENDOR, at.alias("at"))
+    hour = slot_number(F.col("at"), MICROS_PER_HOUR).alias("hour")
+
     # A gap cannot begin and end within one clock hour, so each hour's ends are all that matter.
-    hours = (
-        running_totals(instants, [], ["at"], ["n"], F.col("hour"))
-        .withColumn("tied", F.sum("n").over(Window.partitionBy("at")))
+    previous = F.lag(F.max("at")).over(Window.partitionBy(c.VENDOR).orderBy("hour"))
+    gaps = materialize(
+        pickups.select("*", hour)
         .groupBy(c.VENDOR, "hour")
-        .agg(
-            F.min("at").alias("first_at"),
-            F.max("at").alias("last_at"),
-            F.expr("min(n_so_far - tied) AS rows_before"),
-            F.max("n_so_far").alias("rows_through"),
+        .agg(previous.alias("start"), F.min("at").alias("end"))
+        .where(F.col("end") - F.col("start") > min_hours * MICROS_PER_HOUR)
+        .drop("hour"),
+        "gaps",
+    )
+    readings = gaps.selectExpr("*", "stack(2, start, -1, end - 1, 1) AS (at, sign)")
+
+    # Only hours with a reading are counted instant by instant; every other hour is a single row.
+    read_hours = readings.select(hour, F.lit(True).alias("is_read")).distinct()
+    instant = F.when(F.col("is_read"), F.col("at")).otherwise(F.col("hour") * MICROS_PER_HOUR)
+    timeline = (
+        join_on(pickups.select("at", hour), read_hours, ["hour"], "left")
+        .groupBy(instant.alias("at"))
+        .agg(F.count("*").alias("n"))
+        .unionByName(readings, allowMissingColumns=True)
+    )
+    return (
+        running_totals(timeline, [], ["at"], ["n"], hour)
+        .where("sign IS NOT NULL")
+        .groupBy(
+            c.VENDOR,
+            from_micros(F.col("start")).alias("gap_start"),
+            from_micros(F.col("end")).alias("gap_end"),
+            ((F.col("end") - F.col("start")) / MICROS_PER_HOUR).alias("gap_hours"),
         )
+        .agg(F.expr("sum(sign * n_so_far) AS other_rows"))
     )
-    in_order = Window.partitionBy(c.VENDOR).orderBy("hour")
-    start, end = F.lag("last_at").over(in_order), F.col("first_at")
-    return hours.select(
-        c.VENDOR,
-        from_micros(start).alias("gap_start"),
-        from_micros(end).alias("gap_end"),
-        ((end - start) / MICROS_PER_HOUR).alias("gap_hours"),
-        (F.col("rows_before") - F.lag("rows_through").over(in_order)).alias("other_rows"),
-    ).where(F.col("gap_hours") > min_hours)
 
 
 def thin_days(raw: DataFrame, deviations: float = 3) -> DataFrame:

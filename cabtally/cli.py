@@ -73,14 +73,22 @@ def _backfill(args: argparse.Namespace) -> None:
 
 
 def _merge(args: argparse.Namespace) -> None:
-    """Merge late records into silver, and refresh the days they touch in daily gold."""
+    """Merge late records into silver, and bring gold up to date."""
     warehouse = _warehouse(args)
     records = scan_parquet(warehouse.spark, args.records)
-    if warehouse.partition_column(SILVER) != c.DATE:
-        build_mergeable_silver(warehouse, warehouse.read(BRONZE))
+    _make_mergeable(warehouse)
     days = merge_into_silver(warehouse, records)
-    refresh_daily_metrics(warehouse, warehouse.read(SILVER), days)
-    report("Merge", {"days": len(days)})
+    report("Merged", {"days": len(days)})
+    if args.daily_only:
+        refresh_daily_metrics(warehouse, warehouse.read(SILVER), days)
+    else:
+        build_gold(warehouse)
+
+
+def _make_mergeable(warehouse: Warehouse) -> None:
+    """The first merge after a refresh lays silver out by day."""
+    if warehouse.exists(BRONZE) and warehouse.partition_column(SILVER) != c.DATE:
+        build_mergeable_silver(warehouse, warehouse.read(BRONZE))
 
 
 def _reconcile(args: argparse.Namespace) -> None:
@@ -97,6 +105,8 @@ def _stream(args: argparse.Namespace) -> None:
             raise SystemExit(f"{args.job} needs --zones")
         job = partial(job, zones=scan_parquet(_session(), args.zones))
     warehouse = _warehouse(args)
+    if job in (layers.maintain_silver, layers.maintain_daily_gold):
+        _make_mergeable(warehouse)
     parts = job(flows.read_arrivals(warehouse.spark, args.folder, schemas.FEED), warehouse)
     if not args.every:
         flows.catch_up(parts, warehouse)
@@ -145,7 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("codes", help="Parquet file or folder of the code lists")
     backfill.add_argument("--label", default="archive", help="names this delivery within bronze")
 
-    command("merge", _merge).add_argument("records", help="Parquet file or folder of late records")
+    merge = command("merge", _merge)
+    merge.add_argument("records", help="Parquet file or folder of late records")
+    merge.add_argument("--daily-only", action="store_true", help="refresh just the touched days")
 
     command("reconcile", _reconcile)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cabtally.functions.numbers import fingerprint
 from cabtally.operators.joins import join_on
 from cabtally.operators.running import running_totals
+from cabtally.sources.scratch import materialize
 
 # How many lots the range of tickets that can be expected to win is cut into.
 _LOTS = 4096
@@ -31,11 +32,12 @@ def stratified_sample(
     )
     lot_key = [stratum, "_lot"]
     lots = entered.groupBy(lot_key).agg(F.count("*").alias("n"))
-    winning_lots = (
+    winning_lots = materialize(
         running_totals(lots, [stratum], ["_lot"], ["n"], slice_by=None)
         .withColumn("size", F.expr(f"(n_overall + {one_in - 1}) div {one_in}"))
         .selectExpr(*lot_key, "size + n - n_so_far AS _places", "n_overall / size AS sample_weight")
-        .where("_places > 0")
+        .where("_places > 0"),
+        "lots",
     )
     place = F.row_number().over(Window.partitionBy(lot_key).orderBy("_ticket", *identity))
     return (

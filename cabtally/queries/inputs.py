@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtally.analytics.cleaning import clean_trips, narrow
+from cabtally.columns import TRIP_KEY
+from cabtally.sources.scratch import materialize
 from cabtally.sources.tables import scan_parquet
 
 
@@ -19,3 +21,9 @@ def load(spark: SparkSession, data_dir: str, table: str = "trips") -> DataFrame:
 def silver_trips(spark: SparkSession, data_dir: str, *wanted: str) -> DataFrame:
     """Clean trips with their key, distance, fare, tip, total, derived columns and ``wanted``."""
     return clean_trips(narrow(load(spark, data_dir), *wanted))
+
+
+def stored_trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The key and ``columns`` of clean trips, stored once for analyses that read them twice."""
+    trips = silver_trips(spark, data_dir, *columns)
+    return materialize(trips.select(*TRIP_KEY, *columns), "trips")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabtally import columns as c
 from cabtally.analytics import distributions, fleet, gold, network, trends, zones
-from cabtally.queries.inputs import load, silver_trips
+from cabtally.queries.inputs import load, silver_trips, stored_trips
 
 
 def metrics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def monthly_revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_outliers_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares far outside the usual range of their route."""
-    return distributions.fare_outliers_by_route(silver_trips(spark, data_dir))
+    return distributions.fare_outliers_by_route(stored_trips(spark, data_dir, c.FARE))
 
 
 def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:

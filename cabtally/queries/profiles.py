@@ -11,7 +11,7 @@ from cabtally.operators.bloom import build_filter, probe_filter
 from cabtally.operators.ordering import select_columns, top_k
 from cabtally.operators.sampling import stratified_sample
 from cabtally.plans.silver import PREVIEW_COLUMNS
-from cabtally.queries.inputs import load, silver_trips
+from cabtally.queries.inputs import load, silver_trips, stored_trips
 from cabtally.sources.warehouse import Warehouse
 
 
@@ -76,7 +76,7 @@ def approx_known_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted one-percent sample of clean trips that covers every pickup zone."""
-    trips = silver_trips(spark, data_dir).select(*c.TRIP_KEY, c.DISTANCE, c.FARE, c.TOTAL)
+    trips = stored_trips(spark, data_dir, c.DISTANCE, c.FARE, c.TOTAL)
     warehouse = Warehouse.scratch(spark)
     warehouse.replace("trip_sample", stratified_sample(trips, c.ORIGIN, c.TRIP_KEY, one_in=100))
     return warehouse.read("trip_sample")

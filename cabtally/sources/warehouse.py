@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Callable, Collection
 from datetime import date
@@ -47,7 +48,15 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse on shared storage that lasts until the application ends."""
-        return cls(spark, f"cabtally_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        namespace = f"cabtally_{uuid.uuid4().hex}"
+
+        def forget() -> None:
+            if SparkSession.getActiveSession():
+                spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
+
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(forget)
+        return cls(spark, namespace, scratch_folder(spark, "warehouse"))
 
     def catalog_name(self, table: str) -> str:
         """The name under which SQL users find the table."""

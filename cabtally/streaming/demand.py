@@ -12,7 +12,7 @@ from cabtally.analytics.zones import with_borough
 from cabtally.functions.clock import week_start
 from cabtally.operators.ordering import top_k_per_group
 from cabtally.plans.upserts import rewrite, upsert
-from cabtally.rules import TOP_ROUTES
+from cabtally.rules import DEFAULT_RULES, TOP_ROUTES, CleaningRules
 from cabtally.sources.warehouse import Warehouse
 from cabtally.streaming.flows import Flow, first_seen
 
@@ -22,9 +22,14 @@ PICKUP_SLOTS = "zone_pickup_slots"
 BUSY_SPELLS = "zone_busy_spells"
 
 
-def rank_weekly_routes(records: DataFrame, warehouse: Warehouse, k: int = TOP_ROUTES) -> list[Flow]:
+def rank_weekly_routes(
+    records: DataFrame,
+    warehouse: Warehouse,
+    k: int = TOP_ROUTES,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> list[Flow]:
     """Keep each week's ``k`` routes with the most plausible trips, ranked."""
-    trips = first_seen(plausible_records(records).select(*c.TRIP_KEY), c.TRIP_KEY)
+    trips = first_seen(plausible_records(records, rules).select(*c.TRIP_KEY), c.TRIP_KEY)
     route_week = ["week_start", *c.ROUTE]
     counts = (
         trips.withColumn("week_start", week_start(c.PICKUP))

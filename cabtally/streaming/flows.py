@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cabtally import columns as c
+from cabtally.operators.dedup import thin_out
 from cabtally.sources.warehouse import Warehouse
 
 # State can hold an entry per trip, so it is kept on disk instead of the heap, and each batch
@@ -52,6 +53,7 @@ def first_seen(records: DataFrame, key: Sequence[str], horizon: str | None = Non
     and records stamped longer ago are dropped. Pickup times never drive a watermark, since one
     stray date in the future would make every real record late.
     """
+    records = thin_out(records, key)
     if horizon is None:
         return records.dropDuplicates(list(key))
     stamped = records.withColumn("_received", F.col(c.RECEIVED).cast("timestamp"))

@@ -15,6 +15,7 @@ from cabtally.plans.gold import refresh_daily_metrics
 from cabtally.plans.merges import build_mergeable_silver, merge_into_silver
 from cabtally.plans.silver import SILVER
 from cabtally.plans.upserts import append_new, days_of
+from cabtally.rules import DEFAULT_RULES, CleaningRules
 from cabtally.sources.warehouse import Warehouse
 from cabtally.streaming.flows import Flow
 
@@ -31,28 +32,32 @@ def land_feed(feed: DataFrame, warehouse: Warehouse) -> list[Flow]:
     return [Flow(FEED_BRONZE, dated, store)]
 
 
-def maintain_silver(feed: DataFrame, warehouse: Warehouse) -> list[Flow]:
+def maintain_silver(
+    feed: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES
+) -> list[Flow]:
     """Merge each batch into silver, which then equals a rebuild from all records so far."""
     records = feed.select(schemas.TRIPS.names)
-    return [Flow(SILVER, records, lambda batch: _absorb(warehouse, batch))]
+    return [Flow(SILVER, records, lambda batch: _absorb(warehouse, batch, rules))]
 
 
-def maintain_daily_gold(feed: DataFrame, warehouse: Warehouse) -> list[Flow]:
+def maintain_daily_gold(
+    feed: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES
+) -> list[Flow]:
     """Like :func:`maintain_silver`, and then recompute the daily figures of the days touched.
 
     Recomputing a day, rather than adding to it, takes back trips that were corrected since.
     """
 
     def store(batch: DataFrame) -> None:
-        days = _absorb(warehouse, batch)
+        days = _absorb(warehouse, batch, rules)
         refresh_daily_metrics(warehouse, warehouse.read(SILVER), days)
 
     return [Flow("silver_and_daily", feed.select(schemas.TRIPS.names), store)]
 
 
-def _absorb(warehouse: Warehouse, batch: DataFrame) -> list[date | None]:
+def _absorb(warehouse: Warehouse, batch: DataFrame, rules: CleaningRules) -> list[date | None]:
     """Bring a batch into silver, which the first batch creates, and return its pickup days."""
     if warehouse.exists(SILVER):
-        return merge_into_silver(warehouse, batch)
-    build_mergeable_silver(warehouse, batch)
+        return merge_into_silver(warehouse, batch, rules)
+    build_mergeable_silver(warehouse, batch, rules)
     return days_of(batch, c.PICKUP)

@@ -15,7 +15,7 @@ from cabtally.analytics.refunds import REVERSAL_HOURS, money_movements, pair_rev
 from cabtally.functions.clock import hour_start
 from cabtally.functions.numbers import cents
 from cabtally.plans.upserts import append_new, on_days, upsert
-from cabtally.rules import STAGES
+from cabtally.rules import DEFAULT_RULES, STAGES, CleaningRules
 from cabtally.sources.warehouse import Warehouse
 from cabtally.streaming.flows import Flow, first_seen
 
@@ -27,7 +27,11 @@ REVERSALS = "reversals"
 
 
 def publish_hourly_receipts(
-    feed: DataFrame, warehouse: Warehouse, grace_hours: int = 2, horizon: str | None = None
+    feed: DataFrame,
+    warehouse: Warehouse,
+    grace_hours: int = 2,
+    horizon: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> list[Flow]:
     """Keep records and cents per pickup hour, apart for those received after the hour closed.
 
@@ -36,7 +40,7 @@ def publish_hourly_receipts(
     """
     hour = hour_start(c.PICKUP).alias("hour_start")
     is_late = F.col(c.RECEIVED) > hour + F.make_dt_interval(hours=F.lit(1 + grace_hours))
-    records = plausible_records(feed).drop(*c.DERIVED)
+    records = plausible_records(feed, rules).drop(*c.DERIVED)
     amounts = records.select(
         c.RECORD_ID, c.RECEIVED, hour, is_late.alias("late"), cents(c.TOTAL).alias("cents")
     )
@@ -62,14 +66,17 @@ def publish_hourly_receipts(
 
 
 def monitor_quality(
-    feed: DataFrame, warehouse: Warehouse, horizon: str | None = None
+    feed: DataFrame,
+    warehouse: Warehouse,
+    horizon: str | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> list[Flow]:
     """Keep, per hour of receipt and provider, the rows delivered and how the records fare.
 
     Each record is judged by itself, without the duplicate stage.
     """
     key = ["hour_start", c.VENDOR]
-    verdicts = with_verdict(feed).select(
+    verdicts = with_verdict(feed, rules).select(
         c.RECORD_ID, c.RECEIVED, c.VENDOR, F.coalesce(STAGE, F.lit("passed")).alias("verdict")
     )
     # Every row enters without a verdict, and each record's first copy once more with its verdict.
