@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
-from cabtally.analytics.cleaning import STAGE, best_records, clean_trips, narrow, with_verdict
+from cabtally.analytics.cleaning import STAGE, best_records, narrow, plausible_records, with_verdict
 from cabtally.functions import checks
 from cabtally.functions.clock import month_label, month_start
 from cabtally.functions.names import other_columns, quoted
@@ -86,19 +86,21 @@ def rebuild_diff(
 ) -> DataFrame:
     """The silver trips that a rebuild with the ``later`` records would add, remove or change.
 
-    Only pickup days that the later records touch can differ, so only those are cleaned twice.
+    Only pickup days that the later records touch can differ, so only those are cleaned.
     """
     later = select_columns(later, raw.columns)
     day = F.to_date(c.PICKUP).alias("_day")
     touched = rows_of_keys(raw.select("*", day), later.groupBy(day).count(), ["_day"]).drop("_day")
     details = other_columns(raw, c.TRIP_KEY)
 
-    def version(records: DataFrame, side: str) -> DataFrame:
-        return clean_trips(records, rules).select(
+    def version(winners: DataFrame, side: str) -> DataFrame:
+        return plausible_records(winners, rules).select(
             F.struct(*c.SHUFFLE_KEY).alias("key"), F.struct(*map(quoted, details)).alias(side)
         )
 
-    both = version(touched, "old").join(version(touched.union(later), "new"), "key", "full")
+    before = best_records(touched)
+    after = best_records(before.union(later))
+    both = version(before, "old").join(version(after, "new"), "key", "full")
     differing = (
         F.when(F.expr(f"NOT (old.{quoted(name)} <=> new.{quoted(name)})"), name) for name in details
     )

@@ -79,7 +79,7 @@ def build_monthly_silver(
 ) -> None:
     """Replace silver with a table that has one folder per pickup month."""
     trips = cleaning.clean_trips(raw, rules).withColumn(c.MONTH, month_label(c.DATE))
-    warehouse.replace(SILVER, trips, partition_by=c.MONTH)
+    warehouse.replace(SILVER, trips, partition_by=c.MONTH, gather=False)
 
 
 def reload_month(

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import atexit
+import re
+import secrets
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 from typing import Any
 
@@ -92,14 +95,22 @@ class Warehouse:
             raise LookupError(f"{self.catalog_name(table)} has not been built")
         if not self.spark.catalog.tableExists(self.catalog_name(table)):
             self._register(table, layout)
+        elif layout.get("catalog_may_lag"):
+            self.spark.catalog.recoverPartitions(self.catalog_name(table))
         stored = scan_table(self.spark, self.catalog_name(table))
         if not layout["partition_by"]:
             return stored
         return stored.selectExpr(*(quoted(field["name"]) for field in layout["schema"]["fields"]))
 
-    def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Replace the table's rows and schema, creating it if it is absent."""
-        self._create(table, _gathered(df, partition_by), partition_by)
+    def replace(
+        self, table: str, df: DataFrame, partition_by: str | None = None, gather: bool = True
+    ) -> None:
+        """Replace the table's rows and schema, creating it if it is absent.
+
+        With only a handful of partitions, turning ``gather`` off saves the shuffle that keeps every
+        task from writing a small file to each.
+        """
+        self._create(table, _gathered(df, partition_by) if gather else df, partition_by)
 
     def append(self, table: str, df: DataFrame, partition_by: str) -> None:
         """Add rows to a partitioned table, creating it if it is absent."""
@@ -113,16 +124,14 @@ class Warehouse:
         self, table: str, df: DataFrame, column: str, value: date | str
     ) -> None:
         """Replace the one partition where ``column`` is ``value``, even by no rows at all."""
+        if not re.fullmatch(r"[\w.-]+", str(value), re.ASCII):
+            raise ValueError(f"not a plain partition value: {value!r}")
         if not self.exists(table):
             self._create(table, df.withColumn(column, F.lit(value)), column)
             return
-        self._require_partitioning(table, column)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE IDENTIFIER(:name) PARTITION ({quoted(column)} = :value) "
-            "SELECT * FROM {rows}",
-            args={"name": self.catalog_name(table), "value": str(value)},
-            rows=df.to(self.read(table).drop(column).schema),
-        )
+        rows = df.to(self.read(table).drop(column).schema)
+        with self._changing_partitions(table, column) as table_format:
+            rows.write.save(f"{self.path(table)}/{column}={value}", table_format, "overwrite")
 
     def add_columns(self, table: str, fields: Collection[StructField]) -> None:
         """Add those of ``fields`` that the table lacks. Stored rows read them as null."""
@@ -189,19 +198,28 @@ class Warehouse:
         if column:
             self.spark.catalog.recoverPartitions(self.catalog_name(table))
 
-    def _require_partitioning(self, table: str, column: str) -> None:
-        if self.partition_column(table) != column:
+    @contextmanager
+    def _changing_partitions(self, table: str, column: str) -> Iterator[str]:
+        """Gives the table's format, and sees to it that the catalog learns of new folders."""
+        layout = self._layout(table)
+        if layout["partition_by"] != column:
             raise ValueError(f"{self.catalog_name(table)} is not partitioned by {column}")
+        self.set_note(f"tables/{table}", layout | {"catalog_may_lag": True})
+        yield layout["format"]
+        self.spark.catalog.recoverPartitions(self.catalog_name(table))
+        self.set_note(f"tables/{table}", layout | {"catalog_may_lag": False})
 
     def _write_partitions(self, table: str, df: DataFrame, partition_by: str, mode: str) -> None:
         if not self.exists(table):
             self.replace(table, df, partition_by)
             return
-        self._require_partitioning(table, partition_by)
         rows = _gathered(df.to(self.read(table).schema), partition_by)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path(table), self._layout(table)["format"], mode, partition_by)
-        self.spark.catalog.recoverPartitions(self.catalog_name(table))
+        # A killed job leaves its tasks' files in a pending folder named by the attempt id. Under
+        # the same id, this job would commit them along with its own.
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **attempt)
+        with self._changing_partitions(table, partition_by) as table_format:
+            writer.save(self.path(table), table_format, mode, partition_by)
 
 
 def _gathered(df: DataFrame, partition_by: str | None) -> DataFrame:

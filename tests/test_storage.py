@@ -92,6 +92,28 @@ def test_upserts_and_appends_are_harmless_to_repeat(warehouse, dated):
     assert tuples(warehouse.read("each")) == [(None, 1), (None, 3), (MAY_1, 2)]
 
 
+def test_task_output_left_by_a_killed_append_is_not_committed_by_the_next(warehouse, dated):
+    append_new(warehouse, "t", dated((MAY_1, 1)), ["n"], "day")
+    leftover = f"{warehouse.path('t')}/_temporary/0/task_202401010000_0001_m_000000"
+    dated((MAY_2, 2)).write.parquet(leftover, partitionBy="day")
+
+    append_new(warehouse, "t", dated((MAY_2, 2)), ["n"], "day")
+    assert tuples(warehouse.read("t")) == [(MAY_1, 1), (MAY_2, 2)]
+
+
+def test_an_append_that_died_before_telling_the_catalog_is_seen(warehouse, dated, monkeypatch):
+    def die(_):
+        raise OSError("power cut")
+
+    append_new(warehouse, "t", dated((MAY_1, 1)), ["n"], "day")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse.spark.catalog, "recoverPartitions", die)
+        append_new(warehouse, "t", dated((MAY_2, 2)), ["n"], "day")
+
+    append_new(warehouse, "t", dated((MAY_2, 2)), ["n"], "day")
+    assert tuples(warehouse.read("t")) == [(MAY_1, 1), (MAY_2, 2)]
+
+
 def test_a_note_that_was_cut_short_counts_as_absent(warehouse, tmp_path):
     # Deliberately corrupted text, made up for the test.
     (tmp_path / "warehouse" / "_notes").mkdir()
