@@ -1,6 +1,8 @@
 """Arithmetic on doubles that may be null, NaN or infinite."""
 
+import json
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,3 +55,8 @@ def magnitude_band(value: Column | str, per_doubling: int = 32) -> Column:
 def fingerprint(*values: Column | str, seed: int = 0) -> Column:
     """A 64-bit hash of several values that tells ``(null, 1)`` from ``(1, null)``."""
     return F.xxhash64(F.lit(seed), *values, *map(F.isnull, values))
+
+
+def array_literal(values: Iterable[float], element_type: str) -> Column:
+    """A constant array of finite numbers, in one call to the JVM where ``lit`` takes one each."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -45,16 +45,13 @@ def predict_durations(silver: DataFrame) -> DataFrame:
         F.percentile_approx(pace, 0.5, 1000),
     ).first()
     log_ratio = F.greatest(F.least(F.log(pace) - usual, F.lit(_LIMIT)), F.lit(-_LIMIT))
-    predict = fit_effects(training, _FACTORS, log_ratio, _PRIOR_TRIPS)
-
-    miles = F.col(c.DISTANCE)
-    model, baseline = miles * F.exp(F.col("prediction") + usual), miles * median_pace
-    predicted = predict(test).withColumn("predicted_minutes", model)
-    errors = predicted.agg(
-        *(
-            F.percentile_approx(F.abs(minutes - F.col("actual_minutes")), 0.5, 1000).alias(name)
-            for name, minutes in (("model", model), ("baseline", baseline))
-        )
+    effects = fit_effects(training, _FACTORS, log_ratio, _PRIOR_TRIPS)
+    predicted = test.withColumn("predicted_minutes", F.col(c.DISTANCE) * F.exp(effects + usual))
+
+    errors = predicted.select(
+        F.abs(F.col("predicted_minutes") - F.col("actual_minutes")).alias("model"),
+        F.abs(F.col(c.DISTANCE) * median_pace - F.col("actual_minutes")).alias("baseline"),
     )
-    report("Median absolute error in minutes on held-out trips", errors.first().asDict())
+    medians = errors.agg(*(F.percentile_approx(x, 0.5, 1000).alias(x) for x in errors.columns))
+    report("Median absolute error in minutes on held-out trips", medians.first().asDict())
     return predicted.select(*c.TRIP_KEY, "actual_minutes", "predicted_minutes")

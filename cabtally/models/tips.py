@@ -39,10 +39,10 @@ def predict_tipping(silver: DataFrame) -> DataFrame:
     training, test = trips.where(~is_held_out()), trips.where(is_held_out())
     tipped = F.col("tipped").cast("double")
     share = training.agg(F.coalesce(F.avg(tipped), F.lit(0.5))).first()[0]
-    predict = fit_effects(training, [*_CATEGORIES, *bands], tipped - share, _PRIOR_TRIPS)
+    effects = fit_effects(training, [*_CATEGORIES, *bands], tipped - share, _PRIOR_TRIPS)
 
-    chance = F.greatest(F.least(F.col("prediction") + share, F.lit(1 - _DOUBT)), F.lit(_DOUBT))
-    predicted = predict(test).withColumn("tip_probability", chance)
+    chance = F.greatest(F.least(effects + share, F.lit(1 - _DOUBT)), F.lit(_DOUBT))
+    predicted = test.withColumn("tip_probability", chance)
     errors = predicted.agg(
         F.avg((F.col("tip_probability") - tipped) ** 2).alias("model"),
         F.avg((tipped - share) ** 2).alias("baseline"),

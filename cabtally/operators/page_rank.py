@@ -1,6 +1,5 @@
 """Weighted PageRank by power iteration, with the edges always distributed."""
 
-import json
 import math
 
 import numpy as np
@@ -8,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabtally.functions.numbers import array_literal
 from cabtally.sources.scratch import SMALL_ROWS, materialize
 
 
@@ -52,8 +52,8 @@ def _iterate_vector(
         by_target = steps.groupBy("place")
         scores = np.full(count, 1 / count)
         for _ in range(passes):
-            vector = f"from_json('{json.dumps(scores.tolist())}', 'array<double>')"
-            inflows = by_target.agg(F.expr(f"sum(share * {vector}[from_place])"))
+            source_score = array_literal(scores.tolist(), "double")[F.col("from_place")]
+            inflows = by_target.agg(F.sum(F.col("share") * source_score))
             walked = np.zeros(count)
             for place, inflow in inflows.collect():
                 walked[place] = damping * inflow

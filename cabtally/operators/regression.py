@@ -1,7 +1,8 @@
 """Least squares on categorical factors."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -9,41 +10,51 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabtally.functions.numbers import array_literal
 from cabtally.sources.scratch import materialize
 
 
 def fit_effects(
     training: DataFrame, factors: Sequence[str], target: Column, prior_rows: float
-) -> Callable[[DataFrame], DataFrame]:
+) -> Column:
     """Fit ``target`` as a constant plus one effect for each level of each of the ``factors``.
 
     Every effect is pulled towards zero as if by ``prior_rows`` average rows (ridge regression).
-    Null is a level like any other, and an unseen level has no effect. Returns a function that adds
-    the column ``prediction`` to rows with the same factors; without training rows it predicts 0.
+    Null is a level like any other, and an unseen level has no effect. Returns the prediction as a
+    plain expression over the factors; without training rows it is 0.
 
     Rows with equal factors become one weighted row first, which gives the same solution. MLlib
     then solves the normal equations in one pass, or iterates if there are thousands of levels.
     """
-    levels = {f"_level_{x}": F.expr(f"coalesce(string({x}), 'null')") for x in factors}
+    levels = [F.xxhash64(name).alias(name) for name in factors]
     cells = materialize(
-        training.groupBy(*factors).agg(F.avg(target).alias("label"), F.count("*").alias("rows")),
+        training.groupBy(levels).agg(F.avg(target).alias("label"), F.count("*").alias("rows")),
         "cells",
-    ).withColumns(levels)
+    )
     count, mean, square = cells.selectExpr(
         "sum(rows)", "sum(rows * label) / sum(rows)", "sum(rows * label * label) / sum(rows)"
     ).first()
     if not count or square - mean**2 <= 1e-12 * square:
-        return lambda df: df.withColumn("prediction", F.lit(mean or 0.0))
+        return F.lit(mean or 0.0)
     # MLlib applies the penalty to the mean loss, after dividing it by the label's deviation.
     penalty = prior_rows / count * math.sqrt(square - mean**2)
 
     indexes, vectors = ([f"_{kind}_{x}" for x in factors] for kind in ("index", "vector"))
     stages = [
-        StringIndexer(inputCols=list(levels), outputCols=indexes, handleInvalid="keep"),
-        # The last index stands for unseen levels; the encoder turns it into a vector of zeros.
+        StringIndexer(inputCols=list(factors), outputCols=indexes, handleInvalid="keep"),
+        # The last index stands for unseen levels; the encoder leaves it out.
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
         VectorAssembler(inputCols=vectors, outputCol="features"),
         LinearRegression(weightCol="rows", regParam=penalty, standardization=False),
     ]
-    model = Pipeline(stages=stages).fit(cells)
-    return lambda df: model.transform(df.withColumns(levels)).select(*df.columns, "prediction")
+    indexer, *_, regression = Pipeline(stages=stages).fit(cells).stages
+
+    prediction = F.lit(regression.intercept)
+    coefficients = iter(regression.coefficients.toArray().tolist())
+    for name, labels in zip(factors, indexer.labelsArray):
+        effects = F.map_from_arrays(
+            array_literal(map(int, labels), "bigint"),
+            array_literal(islice(coefficients, len(labels)), "double"),
+        )
+        prediction += F.coalesce(F.try_element_at(effects, F.xxhash64(name)), F.lit(0.0))
+    return prediction

@@ -33,7 +33,7 @@ def build_mergeable_silver(
     warehouse.drop(SILVER, BLOCKERS)
     failing = cleaning.rejected(cleaning.with_verdict(raw.where(F.isnotnull(c.PICKUP)), rules))
     # Silver comes last, so that its presence vouches for the blockers.
-    _add_blockers(warehouse, cleaning.best_records(failing))
+    _add_blockers(warehouse, cleaning.best_records(failing.drop(cleaning.STAGE)))
     warehouse.replace(SILVER, cleaning.clean_trips(raw, rules), partition_by=c.DATE)
 
 
@@ -70,7 +70,7 @@ def _publish_winners(warehouse: Warehouse, winners: DataFrame) -> None:
     )
     changed = collect_small(per_day.where("changed"), "days")
     trips = cleaning.accepted(winners).drop("_new")
-    blockers = cleaning.rejected(winners.where("_new")).drop("_new")
+    blockers = cleaning.rejected(winners.where("_new")).drop("_new", cleaning.STAGE)
 
     def write_trips() -> None:
         for day in (row[c.DATE] for row in changed if not row.has_trips):

@@ -41,8 +41,9 @@ def test_effects_are_the_ridge_solution_also_after_an_observation(spark):
     targets = [y for *_, y in rows]
     effects = np.linalg.solve(design.T @ design + np.diag([0] + [3] * 7), design.T @ targets)
 
-    predict = fit_effects(table(spark, rows, "a long, b long, y double"), "ab", F.col("y"), 3)
-    found = tuples(predict(table(spark, [(None, 0), (2, 3), (77, 77)], "a long, b long")))
+    prediction = fit_effects(table(spark, rows, "a long, b long, y double"), "ab", F.col("y"), 3)
+    unseen = table(spark, [(None, 0), (2, 3), (77, 77)], "a long, b long")
+    found = tuples(unseen.select("*", prediction))
     expected = [effects[[0, 1, 4]].sum(), effects[[0, 3, 7]].sum(), effects[0]]
     assert [row[2] for row in found] == pytest.approx(expected)
 
