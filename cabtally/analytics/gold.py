@@ -1,7 +1,7 @@
 """The seven gold tables, computed from silver trips.
 
-Nothing is rounded, and refunds count as trips and lower sums and means. All tables but the popular
-routes can be given :func:`base_totals` in place of silver, so that one scan serves six.
+Nothing is rounded, and refunds count as trips and lower sums and means. In place of silver, the
+popular routes can be given :func:`daily_route_totals` and the other six :func:`base_totals`.
 """
 
 from collections.abc import Callable
@@ -19,18 +19,19 @@ _SUMS = {
     "trips": "1L",
     "revenue": c.TOTAL,
     "fares": c.FARE,
+    "known_fares": f"int({c.FARE} IS NOT NULL)",
     "miles": c.DISTANCE,
     "minutes": c.MINUTES,
     "tips": c.TIP,
     "known_tips": f"int({c.TIP} IS NOT NULL)",
 }
 
-# The published measures in terms of those sums. Of their inputs, only tips can be null in silver.
+# The published measures in terms of those sums. A valid trip always has miles and minutes.
 _MEASURES = {
     "total_trips": "zeroifnull(sum(trips))",
     "trip_count": "sum(trips)",
     "total_revenue": "sum(revenue)",
-    "avg_fare": "sum(fares) / sum(trips)",
+    "avg_fare": "try_divide(sum(fares), sum(known_fares))",
     "avg_distance": "sum(miles) / sum(trips)",
     "avg_duration": "sum(minutes) / sum(trips)",
     "avg_duration_min": "sum(minutes) / sum(trips)",
@@ -73,6 +74,11 @@ def base_totals(silver: DataFrame) -> DataFrame:
     return _combined(silver, c.DATE, c.HOUR, c.VENDOR)
 
 
+def daily_route_totals(silver: DataFrame) -> DataFrame:
+    """Totals per day and route."""
+    return _combined(silver, c.DATE, *c.ROUTE)
+
+
 def daily_metrics(silver: DataFrame) -> DataFrame:
     """Trips, revenue and means for each pickup day that has trips, in date order."""
     days = _totals(silver).groupBy(pickup_day_start(F.col(c.DATE)).alias(c.DATE))

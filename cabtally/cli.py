@@ -11,7 +11,7 @@ from cabtally import columns as c
 from cabtally import schemas
 from cabtally.plans.backfill import backfill_archive
 from cabtally.plans.bronze import BRONZE
-from cabtally.plans.gold import build_gold, refresh_daily_metrics
+from cabtally.plans.gold import build_gold, refresh_gold
 from cabtally.plans.merges import build_mergeable_silver, merge_into_silver
 from cabtally.plans.reconciliation import reconcile_layers
 from cabtally.plans.refresh import full_refresh, inventory
@@ -79,10 +79,7 @@ def _merge(args: argparse.Namespace) -> None:
     _make_mergeable(warehouse)
     days = merge_into_silver(warehouse, records)
     report("Merged", {"days": len(days)})
-    if args.daily_only:
-        refresh_daily_metrics(warehouse, warehouse.read(SILVER), days)
-    else:
-        build_gold(warehouse)
+    refresh_gold(warehouse, warehouse.read(SILVER), days)
 
 
 def _make_mergeable(warehouse: Warehouse) -> None:
@@ -155,9 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("codes", help="Parquet file or folder of the code lists")
     backfill.add_argument("--label", default="archive", help="names this delivery within bronze")
 
-    merge = command("merge", _merge)
-    merge.add_argument("records", help="Parquet file or folder of late records")
-    merge.add_argument("--daily-only", action="store_true", help="refresh just the touched days")
+    command("merge", _merge).add_argument("records", help="Parquet file or folder of late records")
 
     command("reconcile", _reconcile)
 

@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabtally.functions.numbers import fingerprint
 from cabtally.operators.ordering import top_k
 from cabtally.sources.scratch import materialize
 
 # The most keys that are sent to every executor: some tens of megabytes as a hash table.
 BROADCAST_KEYS = 250_000
 
+# Any key outside the 10,000 heaviest holds less than a ten-thousandth of the rows.
+HEAVY_KEYS = 10_000
+
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null equals null. The key columns appear once.
@@ -28,13 +32,17 @@ def rows_of_keys(
 ) -> DataFrame:
     """The rows of ``df`` whose key is in ``counted_keys``, which has each key's row ``count``.
 
-    Few keys are broadcast. Of many, only the heaviest are, so their rows stay where they were
-    read; every key left for the shuffle then holds a tiny share of the rows.
+    Few keys are broadcast. Of many, only the heaviest are, and their rows are scattered instead of
+    sent to meet their key; every other key holds a tiny share of the rows.
     """
     keys = materialize(counted_keys, "keys")
     if keys.count() <= broadcast_keys:
         return join_on(df, F.broadcast(keys), key, "left_semi")
-    heavy_keys = min(broadcast_keys, 10_000)
-    heaviest = F.broadcast(top_k(keys, [F.desc("count"), *key], heavy_keys))
-    light_rows = join_on(join_on(df, heaviest, key, "left_anti"), keys, key, "left_semi")
-    return join_on(df, heaviest, key, "left_semi").unionByName(light_rows)
+
+    heaviest = top_k(keys, [F.desc("count"), *key], min(broadcast_keys, HEAVY_KEYS))
+    heavy = F.broadcast(heaviest.select(*key, F.lit(True).alias("_heavy")))
+    listed = keys.select(fingerprint(*key).alias("_lane"), *key, F.lit(True).alias("_listed"))
+    lane = F.when(F.col("_heavy"), F.spark_partition_id()).otherwise(fingerprint(*key))
+    laned = join_on(df, heavy, key, "left").withColumn("_lane", lane)
+    found = join_on(laned, listed, ["_lane", *key], "left").where("_heavy OR _listed")
+    return found.drop("_lane", "_heavy", "_listed")

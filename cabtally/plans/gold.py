@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
-from cabtally.analytics.gold import GOLD_TABLES, base_totals, daily_metrics
+from cabtally.analytics.gold import GOLD_TABLES, base_totals, daily_metrics, daily_route_totals
 from cabtally.plans.concurrency import together
 from cabtally.plans.silver import SILVER
 from cabtally.plans.upserts import on_days, rewrite
@@ -19,6 +19,21 @@ from cabtally.sources.warehouse import Warehouse
 DAILY = "daily_metrics"
 ROUTES = "popular_routes"
 
+# Totals by day that incremental refreshes keep. Whatever else changes gold drops them.
+HOUR_TOTALS = "gold_hour_totals"
+ROUTE_TOTALS = "gold_route_totals"
+
+# How a row of each gold table is named when all seven are listed together.
+_GROUP_LABELS = {
+    "daily_metrics": f"date({c.DATE})",
+    "hourly_metrics": c.HOUR,
+    "popular_routes": f"concat_ws('-', {c.ORIGIN}, {c.DESTINATION})",
+    "weekend_comparison": c.WEEKEND,
+    "time_of_day": c.DAY_PART,
+    "vendor_metrics": f"coalesce(string({c.VENDOR}), 'null')",
+    "summary": "'all'",
+}
+
 
 def build_gold(warehouse: Warehouse) -> None:
     """Drop and rebuild all gold tables from stored silver, which is scanned only twice."""
@@ -38,10 +53,33 @@ def gold_builder(warehouse: Warehouse) -> Callable[[str], None]:
     silver = warehouse.read(SILVER)
     report("Silver loaded", {"rows": silver.count()})
     report("Silver schema", dict(silver.dtypes))
+    warehouse.drop(HOUR_TOTALS, ROUTE_TOTALS)
     totals = materialize(base_totals(silver), "totals")
     return lambda table: build_gold_table(warehouse, table, silver if table == ROUTES else totals)
 
 
+def refresh_gold(warehouse: Warehouse, silver: DataFrame, days: Sequence[date | None]) -> None:
+    """Bring all gold tables up to date after the trips of some days changed.
+
+    Only the first call reads all of ``silver``; it stores totals by day. Later calls replace the
+    totals of ``days`` and derive the tables from the totals.
+    """
+    touched = on_days(c.DATE, days)
+
+    def current(table: str, totals_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        fresh = totals_of(silver.where(touched))
+        rewrite(warehouse, table, totals_of(silver), lambda old: old.where(~touched).union(fresh))
+        return warehouse.read(table)
+
+    hours, routes = together(
+        warehouse.spark,
+        partial(current, HOUR_TOTALS, base_totals),
+        partial(current, ROUTE_TOTALS, daily_route_totals),
+    )
+    sources = dict.fromkeys(GOLD_TABLES, hours) | {ROUTES: routes}
+    together(warehouse.spark, *(partial(build_gold_table, warehouse, *x) for x in sources.items()))
+
+
 def refresh_daily_metrics(
     warehouse: Warehouse, silver: DataFrame, days: Sequence[date | None]
 ) -> None:
@@ -55,4 +93,20 @@ def refresh_daily_metrics(
     def combine(stored: DataFrame) -> DataFrame:
         return stored.where(~touched).withColumn("refreshed", F.lit(False)).unionByName(fresh)
 
+    warehouse.drop(HOUR_TOTALS, ROUTE_TOTALS)
     rewrite(warehouse, DAILY, fresh, combine)
+
+
+def gold_overview(warehouse: Warehouse) -> DataFrame:
+    """Trips, revenue and mean fare of every stored row of the seven gold tables."""
+
+    def listing(table: str) -> DataFrame:
+        return warehouse.read(table).selectExpr(
+            f"'{table}' AS table_name",
+            f"string({_GROUP_LABELS[table]}) AS group_label",
+            "trip_count AS total_trips" if table == ROUTES else "total_trips",
+            "double(NULL) AS total_revenue" if table == ROUTES else "total_revenue",
+            "avg_fare",
+        )
+
+    return reduce(DataFrame.union, map(listing, GOLD_TABLES))

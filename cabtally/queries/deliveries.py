@@ -10,7 +10,7 @@ from cabtally.analytics.quality import rebuild_diff
 from cabtally.operators.ordering import select_columns
 from cabtally.plans import merges
 from cabtally.plans.backfill import backfill_archive, build_labelled_bronze
-from cabtally.plans.gold import DAILY, refresh_daily_metrics
+from cabtally.plans.gold import DAILY, gold_overview, refresh_daily_metrics, refresh_gold
 from cabtally.plans.silver import SILVER, build_monthly_silver, reload_month
 from cabtally.plans.upserts import days_of
 from cabtally.queries.inputs import load
@@ -68,6 +68,16 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DAILY)
 
 
+def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold, merge the feed, and update all seven tables from the days touched."""
+    warehouse = Warehouse.scratch(spark)
+    merges.build_mergeable_silver(warehouse, narrow(load(spark, data_dir)))
+    refresh_gold(warehouse, warehouse.read(SILVER), days=[])
+    days = merges.merge_into_silver(warehouse, load(spark, data_dir, "trip_feed"))
+    refresh_gold(warehouse, warehouse.read(SILVER), days)
+    return gold_overview(warehouse)
+
+
 def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest reported record of every trip, with the columns that the feed adds."""
     warehouse = Warehouse.scratch(spark)

@@ -5,29 +5,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally import columns as c
 from cabtally.analytics.cleaning import clean_trips, narrow
 from cabtally.operators.profiling import column_fill, table_schema
 from cabtally.plans import refresh
 from cabtally.plans.bronze import BRONZE, build_bronze
-from cabtally.plans.gold import DAILY, ROUTES, build_gold, build_gold_table
+from cabtally.plans.gold import DAILY, ROUTES, build_gold, build_gold_table, gold_overview
 from cabtally.plans.reconciliation import reconcile_layers
 from cabtally.plans.silver import QUARANTINE, SILVER, build_silver, build_silver_with_quarantine
 from cabtally.queries.inputs import load, silver_trips, table_path
 from cabtally.sources.scratch import settle
 from cabtally.sources.warehouse import Warehouse
 
-# How a row of each gold table is named when all seven are listed together.
-_GROUP_LABELS = {
-    "daily_metrics": f"date({c.DATE})",
-    "hourly_metrics": c.HOUR,
-    "popular_routes": f"concat_ws('-', {c.ORIGIN}, {c.DESTINATION})",
-    "weekend_comparison": c.WEEKEND,
-    "time_of_day": c.DAY_PART,
-    "vendor_metrics": f"coalesce(string({c.VENDOR}), 'null')",
-    "summary": "'all'",
-}
-
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile and audit the raw trips, then land them unchanged as bronze."""
@@ -71,18 +59,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(SILVER, silver_trips(spark, data_dir))
     build_gold(warehouse)
-
-    def listing(table: str) -> DataFrame:
-        is_routes = table == ROUTES
-        return warehouse.read(table).selectExpr(
-            f"'{table}' AS table_name",
-            f"string({_GROUP_LABELS[table]}) AS group_label",
-            "trip_count AS total_trips" if is_routes else "total_trips",
-            "double(NULL) AS total_revenue" if is_routes else "total_revenue",
-            "avg_fare",
-        )
-
-    return reduce(DataFrame.union, map(listing, _GROUP_LABELS))
+    return gold_overview(warehouse)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,9 @@ from cabtally.sources.files import absolute, read_note, write_note
 from cabtally.sources.scratch import scratch_folder
 from cabtally.sources.tables import drop_tables, replace_table, scan_table
 
+# Formats whose partitions are plain folders, which can be changed one at a time.
+_PLAIN_FORMATS = ("parquet", "orc")
+
 
 class Warehouse:
     """The tables of one namespace, each in its own folder beneath ``location``.
@@ -178,6 +181,8 @@ class Warehouse:
         return self.note(f"tables/{table}")
 
     def _create(self, table: str, df: DataFrame, partition_by: str | None) -> None:
+        if partition_by and self.table_format not in _PLAIN_FORMATS:
+            raise ValueError(f"partitioned tables must be in one of the formats {_PLAIN_FORMATS}")
         folder, schema = self.path(table), df.schema.toNullable().jsonValue()
         self.set_note(f"tables/{table}", {})
         replace_table(df, self.catalog_name(table), self.table_format, folder, partition_by)

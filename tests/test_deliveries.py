@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from cabtally import columns as c
 from cabtally import schemas
 from cabtally.analytics.cleaning import clean_trips
-from cabtally.analytics.gold import daily_metrics
+from cabtally.analytics.gold import GOLD_TABLES, daily_metrics
 from cabtally.plans import merges
 from cabtally.plans.backfill import ARCHIVE_QUARANTINE, backfill_archive
 from cabtally.plans.bronze import BRONZE
-from cabtally.plans.gold import DAILY, refresh_daily_metrics
+from cabtally.plans.gold import DAILY, refresh_daily_metrics, refresh_gold
 from cabtally.plans.silver import SILVER, build_monthly_silver, reload_month
 from cabtally.sources.archive import convert_archive, unreadable_records
 from tests.comparison import assert_same_rows, data_files, tuples
@@ -94,6 +94,16 @@ def test_a_refreshed_day_without_trips_disappears(spark, warehouse):
         ]
 
 
+def test_gold_follows_silver_from_the_touched_days_alone(spark, warehouse):
+    before, after = (clean_trips(frame(spark, rows)) for rows in (HISTORY, HISTORY + LATE))
+    days = [date(2024, 1, day) for day in (2, 3, 4, 5)]
+
+    refresh_gold(warehouse, before, [])
+    refresh_gold(warehouse, after.where(F.col(c.DATE).isin(days)), days)
+    for name, build in GOLD_TABLES.items():
+        assert_same_rows(warehouse.read(name), build(after))
+
+
 def test_reloading_a_month_can_empty_it_and_touches_no_other(spark, warehouse):
     history = [trip(), trip(at(days=40))]
     build_monthly_silver(warehouse, frame(spark, history))

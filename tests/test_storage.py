@@ -128,6 +128,20 @@ def test_a_table_name_cannot_point_at_another_folder(spark, warehouse, name):
         warehouse.replace(name, spark.range(1))
 
 
+def test_a_lasting_catalog_forgets_scratch_tables_at_exit(spark, monkeypatch):
+    def setting(name, *default, real=spark.conf.get):
+        return "hive" if name == "spark.sql.catalogImplementation" else real(name, *default)
+
+    at_exit = []
+    monkeypatch.setattr(spark.conf, "get", setting)
+    monkeypatch.setattr("atexit.register", at_exit.append)
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace("t", spark.range(1))
+
+    at_exit.pop()()
+    assert not spark.catalog.databaseExists(warehouse.namespace)
+
+
 def test_scratch_data_goes_to_the_shared_folder_unless_it_is_small(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     small, large = (scratch.settle(spark.range(10), small_rows) for small_rows in (10, 9))
