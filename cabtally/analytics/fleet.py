@@ -1,14 +1,13 @@
 """Questions about silver trips along the time axis, answered at full timestamp precision.
 
-Trips are first counted per distinct instant, and windows never span more than an hour or two of
-one zone or day, so neither a busy airport nor a busy day lands in a single task.
+Windows only ever span a thin slice of time, so neither a busy airport nor a busy day lands in a
+single task.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
-from cabtally.analytics.zones import trip_ends
 from cabtally.functions.clock import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
@@ -18,8 +17,8 @@ from cabtally.functions.clock import (
     slot_number,
     to_micros,
 )
-from cabtally.operators.joins import join_on
 from cabtally.operators.running import next_mark, running_totals
+from cabtally.operators.slicing import with_even_slices
 
 
 def peak_concurrent_trips(silver: DataFrame) -> DataFrame:
@@ -87,16 +86,22 @@ def next_pickup_wait(silver: DataFrame) -> DataFrame:
 
     No cab that stayed in the zone can have waited less. Both are null if no pickup follows.
     """
-    instants = (
-        trip_ends(silver)
-        .groupBy("at", c.ZONE)
-        .agg(F.bool_or("starts").alias("pickup"), F.bool_and("starts").alias("only_pickups"))
+    pickups = silver.select(
+        F.col(c.ORIGIN).alias("zone"), to_micros(c.PICKUP).alias("at"), F.lit(True).alias("starts")
     )
-    hour = slot_number(F.col("at"), MICROS_PER_HOUR)
-    answers = next_mark(instants, [c.ZONE], "at", "pickup", hour, "next").where("NOT only_pickups")
-    arrivals = silver.withColumns({"at": to_micros(c.DROPOFF), c.ZONE: F.col(c.DESTINATION)})
-    return join_on(arrivals, answers, ["at", c.ZONE]).select(
-        *c.TRIP_KEY,
-        from_micros(F.col("next")).alias("next_pickup"),
-        F.expr(f"(next - at) / {MICROS_PER_SECOND} AS wait_seconds"),
+    dropoffs = silver.select(
+        F.col(c.DESTINATION).alias("zone"), to_micros(c.DROPOFF).alias("at"), *c.TRIP_KEY
+    )
+    events = pickups.unionByName(dropoffs, allowMissingColumns=True)
+    # Even one crowded instant may be cut, as long as its pickups come after its dropoffs.
+    position = ["zone", "at", F.isnotnull("starts").cast("int"), F.spark_partition_id()]
+    sliced = with_even_slices(events, position, "slice")
+    return (
+        next_mark(sliced, ["zone"], "at", "starts", F.col("slice"), "next")
+        .where("starts IS NULL")
+        .select(
+            *c.TRIP_KEY,
+            from_micros(F.col("next")).alias("next_pickup"),
+            F.expr(f"(next - at) / {MICROS_PER_SECOND} AS wait_seconds"),
+        )
     )

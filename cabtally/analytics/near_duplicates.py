@@ -49,14 +49,28 @@ def near_duplicate_groups(silver: DataFrame, seconds: int = 30) -> DataFrame:
 
 
 def _with_company(points: DataFrame) -> DataFrame:
-    """Drop the many trips that are alone in their own and the two adjacent columns of the grid.
+    """Drop the many trips that have no other in their own or an adjacent column of the grid.
 
-    Only one number per trip is counted. A hash collision merely keeps a trip too many.
+    The columns of all rides are numbered in one sequence, where a hash collision merely keeps a
+    trip too many. For each strip of 32 columns, a bit mask tells which are occupied, beginning with
+    the column just before the strip.
     """
-    numbered = points.withColumn("strip", F.shiftright(F.xxhash64(*_RIDE), 2) + F.col("i"))
-    seams = numbered.selectExpr("explode(array(strip, strip + 1)) AS seam").groupBy("seam").count()
-    crowded = seams.where("count > 1").selectExpr("explode(array(seam - 1, seam)) AS strip")
-    return join_on(numbered, crowded, ["strip"], "left_semi").drop("strip")
+    numbered = points.withColumn("column", F.shiftright(F.xxhash64(*_RIDE), 2) + F.col("i"))
+    with_neighbour = "mask & ((mask << 1) | (mask >> 1))"
+    crowded = (
+        numbered.selectExpr("column", "explode(sequence(column >> 5, (column + 1) >> 5)) AS strip")
+        .groupBy("strip")
+        .agg(
+            F.expr("bit_or(1L << int(column + 1 - strip * 32)) AS mask"),
+            F.count("*").alias("trips"),
+        )
+        .withColumn("mask", F.expr(f"IF(trips > bit_count(mask), mask, {with_neighbour})"))
+        .where("mask != 0")
+        .selectExpr("*", "explode(sequence(0, 32)) AS bit")
+        .where("bit_get(mask, bit) = 1")
+        .selectExpr("strip * 32 + bit - 1 AS column")
+    )
+    return join_on(numbered, materialize(crowded), ["column"], "left_semi").drop("column")
 
 
 def _touching_cells(points: DataFrame, reach: int) -> DataFrame:
@@ -66,19 +80,19 @@ def _touching_cells(points: DataFrame, reach: int) -> DataFrame:
     is a link exactly if some far point is behind or level with some near point on both axes. One
     sweep along the first axis with a running minimum of the second finds out.
     """
+    # Of a cell's points with the same pickup, only the lowest and the highest can matter.
+    outline = points.groupBy("x", "node").agg(F.min("y").alias("low"), F.max("y").alias("high"))
     views = []
     for di, dj in _DIRECTIONS:
-        u, v = f"{di} * x", f"{dj} * y"
-        views.append(f"i, j, {di}, {dj}, {u}, {v}, NULL")
-        views.append(f"i - ({di}), j - ({dj}), {di}, {dj}, {u} - {reach}, NULL, {v} - {reach}")
-    border = ["i", "j", "di", "dj", "ride"]
-    sweep = Window.partitionBy(border).orderBy("u")
+        u, ends = f"{di} * x", f"({dj} * low, {dj} * high)"
+        near = f"i, j, {di}, {dj}, {u}, greatest{ends}, NULL"
+        far = f"i - ({di}), j - ({dj}), {di}, {dj}, {u} - {reach}, NULL, least{ends} - {reach}"
+        views += [near, far]
+    sweep = Window.partitionBy("i", "j", "di", "dj", "ride").orderBy("u")
     return (
-        points.selectExpr(
-            "node.ride", f"stack({len(views)}, {', '.join(views)}) AS (i, j, di, dj, u, near, far)"
-        )
-        .groupBy(*border, "u")
-        .agg(F.max("near").alias("near"), F.min("far").alias("far"))
+        outline.select("*", "node.*")
+        .selectExpr(f"stack({len(views)}, {', '.join(views)})", "ride")
+        .toDF("i", "j", "di", "dj", "u", "near", "far", "ride")
         .withColumn("far", F.min("far").over(sweep))
         .where("far <= near")
         .selectExpr(

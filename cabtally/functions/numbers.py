@@ -57,6 +57,6 @@ def fingerprint(*values: Column | str, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *values, *map(F.isnull, values))
 
 
-def array_literal(values: Iterable[float], element_type: str) -> Column:
+def array_literal(values: Iterable[float | list[float]], element_type: str) -> Column:
     """A constant array of finite numbers, in one call to the JVM where ``lit`` takes one each."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.numbers import finite, magnitude_band
@@ -14,40 +14,28 @@ from cabtally.sources.scratch import materialize
 def correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Pearson and Spearman correlation of every two ``measures``, over rows where both are finite.
 
-    Equal values share their mean rank. Both figures are null when either side is constant.
+    Equal values share their mean rank. Both figures are null when either side is constant. Only
+    distinct values are ranked; rows look their ranks up and feed one aggregate of plain sums.
     """
     rows = materialize(df.select(*(finite(name).alias(name) for name in measures)), "measures")
-    ranks = materialize(_mean_ranks(rows, measures), "ranks")
+    ranks = materialize(_centred_ranks(rows, measures), "ranks")
+    # Values are taken relative to their median, so that the sums do not cancel each other out.
+    median = F.min_by("value", F.abs(F.array(*(f"rank_with_{x}" for x in measures))[ranks.measure]))
+    medians = dict(ranks.groupBy("measure").agg(median).take(len(measures)))
     for index, name in enumerate(measures):
-        lookup = ranks.where(f"measure = {index}").selectExpr(
-            f"value AS {name}", *(f"rank_with_{other} AS {name}_with_{other}" for other in measures)
+        lookup = ranks.where(ranks.measure == index).select(
+            ranks.value.alias(name),
+            (ranks.value - medians.get(index, 0)).alias(f"{name}_offset"),
+            *(F.col(f"rank_with_{other}").alias(f"{name}_with_{other}") for other in measures),
         )
         rows = rows.join(lookup, name, "left")
 
-    pairs = list(combinations(measures, 2))
-    points = [
-        f"IF({a} IS NULL OR {b} IS NULL, NULL, "
-        f"struct({a} AS x, {b} AS y, {a}_with_{b} AS x_rank, {b}_with_{a} AS y_rank))"
-        for a, b in pairs
-    ]
-    figures = (
-        rows.selectExpr(f"posexplode(array({', '.join(points)})) AS (pair, point)")
-        .select("pair", "point.*")
-        .groupBy("pair")
-        .agg(
-            F.count("x").alias("pair_count"),
-            _pearson("x", "y").alias("pearson"),
-            _pearson("x_rank", "y_rank").alias("spearman"),
-        )
-    )
-    labels = df.sparkSession.tvf.posexplode(F.lit([list(pair) for pair in pairs])).selectExpr(
-        "pos AS pair", "col[0] AS column_a", "col[1] AS column_b"
-    )
-    return labels.join(figures, "pair", "left").drop("pair").fillna(0, "pair_count")
+    pairs = ", ".join(_pair_figures(a, b) for a, b in combinations(measures, 2))
+    return rows.selectExpr(f"array({pairs}) AS pairs").select(F.inline("pairs"))
 
 
-def _mean_ranks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Each distinct value's mean rank, once per partner, among the rows that have the partner."""
+def _centred_ranks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each distinct value's mean rank less the middle rank, among the rows that have a partner."""
     counts = (
         rows.select(F.posexplode(F.array(*measures)).alias("measure", "value"), *measures)
         .where("value IS NOT NULL")
@@ -55,12 +43,26 @@ def _mean_ranks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         .agg(*(F.count(name).alias(name) for name in measures))
     )
     ranked = running_totals(counts, ["measure"], ["value"], measures, magnitude_band("value"))
-    return ranked.selectExpr(
-        "measure", "value", *(f"{x}_so_far - ({x} - 1) / 2 AS rank_with_{x}" for x in measures)
-    )
+    centred = (f"{x}_so_far - ({x} + {x}_overall) / 2 AS rank_with_{x}" for x in measures)
+    return ranked.selectExpr("measure", "value", *centred)
 
 
-def _pearson(x: str, y: str) -> Column:
-    """Like ``corr``, which in ANSI mode fails on a constant column rather than giving null."""
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+def _pair_figures(a: str, b: str) -> str:
+    """The aggregate for one pair. A side is constant exactly if all its centred ranks are 0."""
+    x, y = f"{a}_offset", f"{b}_offset"
+    u, v = f"{a}_with_{b}", f"{b}_with_{a}"
+    count = f"count({x} + {y})"
+
+    def total(term: str) -> str:
+        return f"sum(IF({x} + {y} IS NULL, 0, {term}))"
+
+    def spread(p: str, q: str) -> str:
+        return f"({total(f'{p} * {q}')} - {total(p)} * {total(q)} / {count})"
+
+    rank_norm = f"sqrt({total(f'{u} * {u}')} * {total(f'{v} * {v}')})"
+    pearson = f"try_divide({spread(x, y)}, sqrt({spread(x, x)}) * sqrt({spread(y, y)}))"
+    return (
+        f"struct('{a}' AS column_a, '{b}' AS column_b, {count} AS pair_count, "
+        f"IF({rank_norm} > 0, {pearson}, NULL) AS pearson, "
+        f"try_divide({total(f'{u} * {v}')}, {rank_norm}) AS spearman)"
+    )

@@ -12,6 +12,9 @@ from cabtally.sources.scratch import materialize
 # The most keys that are sent to every executor: some tens of megabytes as a hash table.
 BROADCAST_KEYS = 250_000
 
+# This many hashes fit in the room of one key. They let most other rows be dropped unshuffled.
+HASHES_PER_KEY = 4
+
 # Any key outside the 10,000 heaviest holds less than a ten-thousandth of the rows.
 HEAVY_KEYS = 10_000
 
@@ -36,8 +39,12 @@ def rows_of_keys(
     sent to meet their key; every other key holds a tiny share of the rows.
     """
     keys = materialize(counted_keys, "keys")
-    if keys.count() <= broadcast_keys:
+    count = keys.count()
+    if count <= broadcast_keys:
         return join_on(df, F.broadcast(keys), key, "left_semi")
+    if count <= HASHES_PER_KEY * broadcast_keys:
+        hashes = F.broadcast(keys.select(fingerprint(*key).alias("_hash")))
+        df = df.join(hashes, fingerprint(*key) == F.col("_hash"), "left_semi")
 
     heaviest = top_k(keys, [F.desc("count"), *key], min(broadcast_keys, HEAVY_KEYS))
     heavy = F.broadcast(heaviest.select(*key, F.lit(True).alias("_heavy")))

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabtally.functions.clock import to_micros
+from cabtally.functions.numbers import fingerprint
+from cabtally.operators.joins import join_on
+from cabtally.operators.slicing import with_even_slices
 from cabtally.sources.scratch import materialize
 
 
@@ -12,25 +16,24 @@ def version_history(
     df: DataFrame,
     key: Sequence[str],
     time: str,
-    tie_break: str,
+    record_id: str,
     tracked: Sequence[str],
     slices: int | None = None,
 ) -> DataFrame:
     """The records that change a ``tracked`` value, numbered by ``version_no``.
 
-    Each holds from ``valid_from``, its own time, to ``valid_to``, that of the next version.
-    A key's records are ordered by ``time``, then ``tie_break``. Null equals null and NaN equals
-    NaN, so a redelivered record never opens a version.
+    Each holds from ``valid_from``, its own time, to ``valid_to``, that of the next version. A key's
+    records are ordered by ``time``, then by the integer ``record_id``. Null equals null and NaN
+    equals NaN, so a redelivered record never opens a version.
 
-    The log is cut into ranges of equal size (``slices``; Spark's choice by default), so a key with
-    a huge history spans several tasks. Versions are numbered per range, and the few keys at the
-    ends of ranges are then stitched together.
+    The log is cut into even slices, so a key with a huge history spans several tasks. Versions are
+    numbered per slice, and the few keys at the ends of slices are then stitched together.
     """
-    order = [*key, time, tie_break]
-    ranged = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
-    inside = Window.partitionBy(*key, "_slice").orderBy(time, tie_break)
+    hashed = df.withColumns({"_hash": fingerprint(*key), "_values": F.struct(*tracked)})
+    position = ["_hash", to_micros(time), record_id, F.spark_partition_id()]
+    inside = Window.partitionBy("_hash", "_slice", *key).orderBy(time, record_id)
     local = materialize(
-        ranged.withColumns({"_slice": F.spark_partition_id(), "_values": F.struct(*tracked)})
+        with_even_slices(hashed, position, "_slice", slices)
         .withColumn("_previous", F.lag("_values").over(inside))
         .where("NOT (_values <=> _previous)")
         .withColumns(
@@ -39,9 +42,9 @@ def version_history(
         .withColumnRenamed(time, "valid_from")
         .drop("_values", "_previous"),
         "versions",
-    ).withColumn("_key", F.struct(*key))
+    )
     return (
-        local.join(_seams(local, tracked), ["_key", "_slice"], "left")
+        join_on(local, F.broadcast(_seams(local, key, tracked)), ["_slice", *key], "left")
         .where("version_no > 1 OR _continues IS NOT TRUE")
         .withColumns(
             {
@@ -49,20 +52,19 @@ def version_history(
                 "valid_to": F.coalesce("valid_to", "_next_start"),
             }
         )
-        .drop("_key", "_slice", "_continues", "_shift", "_next_start")
+        .drop("_hash", "_slice", "_continues", "_shift", "_next_start")
     )
 
 
-def _seams(local: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """Corrections for the first and last key of each range: two rows per range, so broadcast.
+def _seams(local: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Corrections for the first and last key of each slice, and so two rows per slice at most.
 
-    ``_continues`` says that the range's first version is only the previous range's last going on.
+    ``_continues`` says that the slice's first version is only the previous slice's last going on.
     """
-    ends = local.groupBy("_slice").agg(F.array(F.min("_key"), F.max("_key")).alias("keys"))
-    end_keys = ends.select("_slice", F.explode("keys").alias("_key"))
+    ends = local.groupBy("_slice").agg(F.array(F.min("_hash"), F.max("_hash")).alias("hashes"))
     pieces = (
-        local.join(F.broadcast(end_keys), ["_key", "_slice"], "left_semi")
-        .groupBy("_key", "_slice")
+        local.join(F.broadcast(ends.selectExpr("explode(hashes) AS _hash")), "_hash", "left_semi")
+        .groupBy("_slice", *key)
         .agg(
             F.count("*").alias("versions"),
             F.min_by(F.struct(*tracked), "version_no").alias("first_values"),
@@ -71,20 +73,14 @@ def _seams(local: DataFrame, tracked: Sequence[str]) -> DataFrame:
             F.min("valid_to").alias("second_start"),
         )
     )
-    forward = Window.partitionBy("_key").orderBy("_slice")
-    backward = Window.partitionBy("_key").orderBy(F.desc("_slice"))
+    forward = Window.partitionBy(*key).orderBy("_slice")
+    later = forward.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.equal_null("first_values", F.lag("last_values").over(forward))
     opened_so_far = F.sum(F.expr("versions - int(_continues)")).over(forward)
-    first_opening = F.min(F.expr("IF(_continues, second_start, first_start)"))
-    return F.broadcast(
-        pieces.withColumn(
-            "_continues", F.equal_null("first_values", F.lag("last_values").over(forward))
-        ).select(
-            "_key",
-            "_slice",
-            "_continues",
-            (opened_so_far - F.col("versions")).alias("_shift"),
-            first_opening.over(backward.rowsBetween(Window.unboundedPreceding, -1)).alias(
-                "_next_start"
-            ),
-        )
+    return pieces.withColumn("_continues", continues).select(
+        "_slice",
+        *key,
+        "_continues",
+        (opened_so_far - F.col("versions")).alias("_shift"),
+        F.min(F.expr("IF(_continues, second_start, first_start)")).over(later).alias("_next_start"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabtally import columns as c
 from cabtally.analytics import audits, cleaning, near_duplicates, providers, quality, refunds
 from cabtally.operators import dedup
-from cabtally.queries.inputs import load, silver_trips
+from cabtally.queries.inputs import load, stored_trips
 from cabtally.reporting import report, report_rows, show
 from cabtally.sources.scratch import materialize, settle
 
@@ -71,7 +71,7 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips that are probably one ride reported again with slightly shifted clocks."""
-    return near_duplicates.near_duplicate_groups(silver_trips(spark, data_dir))
+    return near_duplicates.near_duplicate_groups(stored_trips(spark, data_dir, c.DISTANCE))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

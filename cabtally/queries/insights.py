@@ -100,7 +100,7 @@ def zone_busiest_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trip, the time from its dropoff to the next pickup in that zone."""
-    return fleet.next_pickup_wait(silver_trips(spark, data_dir))
+    return fleet.next_pickup_wait(stored_trips(spark, data_dir))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

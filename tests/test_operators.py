@@ -16,9 +16,10 @@ from cabtally.operators.correlation import correlations
 from cabtally.operators.joins import rows_of_keys
 from cabtally.operators.quantiles import exact_quantiles
 from cabtally.operators.running import next_mark, running_totals
+from cabtally.operators.slicing import with_even_slices
 from cabtally.operators.versions import version_history
 from tests.comparison import tuples
-from tests.records import table
+from tests.records import at, table
 
 _draw = random.Random(0)
 ROWS = [
@@ -68,7 +69,7 @@ def test_null_keys_are_counted_as_repeats_but_their_rows_are_not_listed(rows):
     assert [row.k for row in first.collect()] == keys_in_order[:170]
 
 
-@pytest.mark.parametrize("broadcast_keys", [1000, 2])
+@pytest.mark.parametrize("broadcast_keys", [1000, 10, 2])
 def test_rows_of_keys_with_and_without_room_to_broadcast(rows, broadcast_keys):
     keys = rows.where("x > 10").groupBy("k").count()
     wanted = {row[1] for row in ROWS if row[2] > 10}
@@ -110,6 +111,14 @@ def test_next_mark_looks_across_empty_slices(rows, width):
     assert tuples(found, "id", "next") == expected
 
 
+def test_even_slices_keep_the_order_and_cut_through_a_crowd(spark):
+    crowded = spark.range(30_000).selectExpr("IF(id % 3 = 0, 7, id % 50 - 20) AS x", "id")
+    numbers = [row[2] for row in tuples(with_even_slices(crowded, ["x", "id"], "slice", 100))]
+
+    assert numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) < 3000
+
+
 @pytest.mark.parametrize("few_values", [False, True])
 def test_quantiles_are_the_values_at_their_positions(rows, few_values):
     shares = {"low": Fraction(1, 4), "high": Fraction(9, 10), "top": Fraction(1)}
@@ -125,7 +134,7 @@ def test_quantiles_are_the_values_at_their_positions(rows, few_values):
 @pytest.mark.parametrize("slices", [1, 7, 150])
 def test_versions_do_not_depend_on_where_histories_are_cut(spark, slices):
     states = [None, math.nan, 1.0, 1.0]
-    log = [(k, x // 10, number, states[n]) for number, k, x, n in ROWS]
+    log = [(k, at(seconds=x // 10), number, states[n]) for number, k, x, n in ROWS]
     expected = []
     for key in by_key():
         records = sorted(row[1:] for row in log if row[0] == key)
@@ -133,7 +142,7 @@ def test_versions_do_not_depend_on_where_histories_are_cut(spark, slices):
         ends = [opener[0] for opener in openers[1:]] + [None]
         expected += [(x[1], i + 1, x[0], end) for i, (x, end) in enumerate(zip(openers, ends))]
 
-    redelivered = table(spark, log + log[::5], "k long, time long, id long, value double")
+    redelivered = table(spark, log + log[::5], "k long, time timestamp_ntz, id long, value double")
     found = version_history(redelivered, ["k"], "time", "id", ["value"], slices)
     assert tuples(found, "id", "version_no", "valid_from", "valid_to") == sorted(expected)
 
