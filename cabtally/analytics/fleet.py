@@ -17,6 +17,7 @@ from cabtally.functions.clock import (
     slot_number,
     to_micros,
 )
+from cabtally.functions.numbers import fingerprint
 from cabtally.operators.running import next_mark, running_totals
 from cabtally.operators.slicing import with_even_slices
 
@@ -86,19 +87,19 @@ def next_pickup_wait(silver: DataFrame) -> DataFrame:
 
     No cab that stayed in the zone can have waited less. Both are null if no pickup follows.
     """
-    pickups = silver.select(
-        F.col(c.ORIGIN).alias("zone"), to_micros(c.PICKUP).alias("at"), F.lit(True).alias("starts")
+    trip = fingerprint(*c.TRIP_KEY)
+    pickups = silver.select(c.ORIGIN, to_micros(c.PICKUP), F.lit(True), trip)
+    dropoffs = silver.select(c.DESTINATION, to_micros(c.DROPOFF), F.lit(False), trip, *c.TRIP_KEY)
+    names = ("zone", "at", "starts", "trip")
+    events = pickups.toDF(*names).unionByName(
+        dropoffs.toDF(*names, *c.TRIP_KEY), allowMissingColumns=True
     )
-    dropoffs = silver.select(
-        F.col(c.DESTINATION).alias("zone"), to_micros(c.DROPOFF).alias("at"), *c.TRIP_KEY
-    )
-    events = pickups.unionByName(dropoffs, allowMissingColumns=True)
     # Even one crowded instant may be cut, as long as its pickups come after its dropoffs.
-    position = ["zone", "at", F.isnotnull("starts").cast("int"), F.spark_partition_id()]
+    position = [F.col(name).cast("long") for name in names]
     sliced = with_even_slices(events, position, "slice")
     return (
         next_mark(sliced, ["zone"], "at", "starts", F.col("slice"), "next")
-        .where("starts IS NULL")
+        .where("NOT starts")
         .select(
             *c.TRIP_KEY,
             from_micros(F.col("next")).alias("next_pickup"),

@@ -13,13 +13,13 @@ from cabtally.plans.backfill import backfill_archive
 from cabtally.plans.bronze import BRONZE
 from cabtally.plans.gold import build_gold, refresh_gold
 from cabtally.plans.merges import build_mergeable_silver, merge_into_silver
-from cabtally.plans.reconciliation import reconcile_layers
+from cabtally.plans.reconciliation import ReconciliationError, reconcile_layers
 from cabtally.plans.refresh import full_refresh, inventory
 from cabtally.plans.silver import SILVER, build_silver
 from cabtally.queries.catalog import all_queries
 from cabtally.reporting import log, report
 from cabtally.sources.tables import scan_parquet
-from cabtally.sources.warehouse import Warehouse
+from cabtally.sources.warehouse import MissingTableError, Warehouse
 from cabtally.streaming import demand, flows, layers, monitors
 
 # The streaming jobs by name. All read the feed's layout, of which raw trip files have a subset.
@@ -41,7 +41,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
-    args.run(args)
+    try:
+        args.run(args)
+    except (MissingTableError, ReconciliationError) as problem:
+        raise SystemExit(f"cabtally: {problem}") from problem
 
 
 def _session() -> SparkSession:

@@ -19,7 +19,7 @@ def with_even_slices(
 
     The cuts are the positions of a few random rows, so they only affect how work is shared, never
     a result. ``df`` is read twice to find them. Unlike ``repartitionByRange`` this moves no row,
-    and the number can be grouped by, in any branch of a query.
+    and the same position gets the same number in every branch of a query.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = slices or min(_SLICES_PER_TASK * tasks, SMALL_ROWS // 2)

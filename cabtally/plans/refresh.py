@@ -11,7 +11,7 @@ from cabtally.plans.bronze import BRONZE, build_bronze
 from cabtally.plans.gold import ROUTES, gold_builder
 from cabtally.plans.silver import SILVER, build_silver
 from cabtally.rules import DEFAULT_RULES, CleaningRules
-from cabtally.sources.warehouse import Warehouse
+from cabtally.sources.warehouse import MissingTableError, Warehouse
 
 BUILD_ORDER = (BRONZE, SILVER, *GOLD_TABLES)
 
@@ -71,7 +71,7 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     """One row per table of the latest refresh, as read back: shape, trips, revenue and attempt."""
     built = warehouse.note(_JOURNAL).get("built")
     if not built:
-        raise LookupError(f"no refresh has completed a table in {warehouse.namespace}")
+        raise MissingTableError(f"no refresh has completed a table in {warehouse.namespace}")
     return reduce(DataFrame.union, (_describe(warehouse, *entry) for entry in built.items()))
 
 

@@ -24,6 +24,10 @@ from cabtally.sources.tables import drop_tables, replace_table, scan_table
 _PLAIN_FORMATS = ("parquet", "orc")
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that no earlier job has completed."""
+
+
 class Warehouse:
     """The tables of one namespace, each in its own folder beneath ``location``.
 
@@ -95,7 +99,7 @@ class Warehouse:
         """The table, read by its catalog name, with the columns in the order they were written."""
         layout = self._layout(table)
         if not layout:
-            raise LookupError(f"{self.catalog_name(table)} has not been built")
+            raise MissingTableError(f"{self.catalog_name(table)} has not been built")
         if not self.spark.catalog.tableExists(self.catalog_name(table)):
             self._register(table, layout)
         elif layout.get("catalog_may_lag"):

@@ -83,6 +83,8 @@ def test_a_working_day_on_the_command_line(warehouse, write, tmp_path, sample_di
     archive = write("archive", [archived(), archived("n/a")], schemas.ARCHIVE)
     write("arrivals/1", [received(1, at(days=9), trip(at(days=8)))], schemas.FEED)
 
+    with pytest.raises(SystemExit, match="has not been built"):
+        run("reconcile")
     assert run("refresh", write("raw", RECORDS)) == 2
     assert run("backfill", archive, f"{sample_dir}/trip_codes.parquet") == 2
     assert run("rebuild") == run("reconcile") == 3
