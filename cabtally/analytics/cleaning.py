@@ -28,7 +28,7 @@ def survivor_order(raw: DataFrame) -> Ordering:
     """Best record first. All other columns break ties, which makes the choice repeatable."""
     kinds = dict(raw.dtypes)
 
-    def sortable(name: str):
+    def sortable(name: str) -> Column | str:
         has_order = "map<" not in kinds[name] and "variant" not in kinds[name]
         return quoted(name) if has_order else F.col(quoted(name)).cast("string")
 

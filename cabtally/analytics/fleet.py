@@ -4,13 +4,12 @@ Windows only ever span a thin slice of time, so neither a busy airport nor a bus
 single task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
 from cabtally.functions.clock import (
     MICROS_PER_DAY,
-    MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
     from_micros,
@@ -18,6 +17,7 @@ from cabtally.functions.clock import (
     to_micros,
 )
 from cabtally.functions.numbers import fingerprint
+from cabtally.operators.dedup import deduplicate
 from cabtally.operators.running import next_mark, running_totals
 from cabtally.operators.slicing import with_even_slices
 
@@ -39,15 +39,15 @@ def peak_concurrent_trips(silver: DataFrame) -> DataFrame:
         .groupBy("at", "day")
         .agg(F.sum("trips").alias("trips"))
     )
-    hour = slot_number(F.col("at"), MICROS_PER_HOUR)
-    peak_at = from_micros(-F.col("peak.earliness")).alias("peak_at")
-    return (
-        running_totals(changes, ["day"], ["at"], ["trips"], hour)
-        .groupBy("day")
-        .agg(F.expr("max(struct(trips_so_far AS peak_trips, -at AS earliness)) AS peak"))
-        .where("peak.peak_trips > 0")
-        .select(F.to_date(peak_at).alias("service_date"), "peak.peak_trips", peak_at)
+    five_minutes = slot_number(F.col("at"), 5 * MICROS_PER_MINUTE)
+    levels = (
+        running_totals(changes, ["day"], ["at"], ["trips"], five_minutes)
+        .where("trips_so_far > 0")
+        .groupBy("day", F.col("trips_so_far").alias("peak_trips"))
+        .agg(from_micros(F.min("at")).alias("peak_at"))
     )
+    peaks = deduplicate(levels, ["day"], [F.desc("peak_trips")])
+    return peaks.select(F.to_date("peak_at").alias("service_date"), "peak_trips", "peak_at")
 
 
 def busiest_window(silver: DataFrame, minutes: int = 60) -> DataFrame:
@@ -68,18 +68,19 @@ def busiest_window(silver: DataFrame, minutes: int = 60) -> DataFrame:
     from_start = slot.orderBy("at", "is_next")
     from_end = slot.orderBy(F.desc("at"))
 
-    def in_window(amount: str):
+    def in_window(amount: str) -> Column:
         rest_of_slot = F.expr(f"sum(IF(is_next, 0, {amount}))").over(from_end)
         return rest_of_slot + F.expr(f"sum(IF(is_next, {amount}, 0))").over(from_start)
 
     windows = overlaid.withColumns(
         {"total_trips": in_window("trips"), "total_revenue": in_window("revenue")}
     ).where("NOT is_next")
-    best = windows.groupBy(c.ORIGIN).agg(
-        F.expr("max(struct(total_trips, -at AS earliness, total_revenue)) AS best")
+    earliest_of_each_size = windows.groupBy(c.ORIGIN, "total_trips").agg(
+        from_micros(F.min("at")).alias("window_start"),
+        F.min_by("total_revenue", "at").alias("total_revenue"),
     )
-    window_start = from_micros(-F.col("best.earliness")).alias("window_start")
-    return best.select(c.ORIGIN, window_start, "best.total_trips", "best.total_revenue")
+    best = deduplicate(earliest_of_each_size, [c.ORIGIN], [F.desc("total_trips")])
+    return best.select(c.ORIGIN, "window_start", "total_trips", "total_revenue")
 
 
 def next_pickup_wait(silver: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
@@ -81,7 +81,7 @@ def thin_days(raw: DataFrame, deviations: float = 3) -> DataFrame:
     silent = active_months.selectExpr(c.VENDOR, "explode(sequence(month, last_day(month)))", "0")
     days = sent.union(silent).groupBy(c.VENDOR, c.DATE).agg(F.sum("row_count").alias("row_count"))
 
-    def rows_of(*group_by):
+    def rows_of(*group_by: str) -> Column:
         return F.sum("row_count").over(Window.partitionBy(month, *group_by))
 
     share = rows_of(c.VENDOR) / rows_of()

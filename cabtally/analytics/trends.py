@@ -1,6 +1,6 @@
 """How silver trips develop over days, months and the hours of the week."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
@@ -8,7 +8,7 @@ from cabtally.functions.clock import month_label, month_start
 from cabtally.functions.numbers import cents
 
 
-def _trips_and_revenue():
+def _trips_and_revenue() -> tuple[Column, Column]:
     return F.count("*").alias("total_trips"), F.sum(c.TOTAL).alias("total_revenue")
 
 

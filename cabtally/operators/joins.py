@@ -12,7 +12,7 @@ from cabtally.sources.scratch import materialize
 # The most keys that are sent to every executor: some tens of megabytes as a hash table.
 BROADCAST_KEYS = 250_000
 
-# This many hashes fit in the room of one key. They let most other rows be dropped unshuffled.
+# A hash takes a quarter of the room of a key, and is enough to drop most rows before a shuffle.
 HASHES_PER_KEY = 4
 
 # Any key outside the 10,000 heaviest holds less than a ten-thousandth of the rows.

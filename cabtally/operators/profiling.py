@@ -12,7 +12,7 @@ from cabtally.functions.numbers import fingerprint, finite
 # 2**14 registers per sketch: at most 8 KiB, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
-# Values kept per level of a quantile sketch; positions are off by 0.02% of the rows at most, or so.
+# The size of a quantile sketch whose positions are rarely off by more than 0.02% of the rows.
 QUANTILE_SKETCH_SIZE = 16384
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.numbers import magnitude_band
@@ -29,7 +29,7 @@ def exact_quantiles(
     slice_by = None if few_values else magnitude_band(value)
     ranked = running_totals(counts, group_by, [value], ["n"], slice_by)
 
-    def first_reaching(share: Fraction):
+    def first_reaching(share: Fraction) -> Column:
         reached = F.col("n_so_far") * share.denominator >= F.col("n_overall") * share.numerator
         return F.min(F.when(reached, F.col(value)))
 
