@@ -14,6 +14,7 @@ from cabtally.functions import checks, trip_columns
 from cabtally.functions.names import other_columns, quoted
 from cabtally.functions.reuse import reusable
 from cabtally.operators.dedup import deduplicate, mark_survivors
+from cabtally.operators.joins import rows_of_keys
 from cabtally.operators.ordering import Ordering
 from cabtally.rules import DEFAULT_RULES, CleaningRules
 
@@ -131,3 +132,17 @@ def accepted(judged: DataFrame) -> DataFrame:
 def rejected(judged: DataFrame) -> DataFrame:
     """The other judged rows, with their input columns and ``stage``."""
     return judged.where(F.isnotnull(STAGE)).drop(*c.DERIVED)
+
+
+def rejected_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Every raw row that :func:`clean_trips` leaves out, with the ``stage`` that rejects it.
+
+    Most trips are a single sound record, so only the rows of the other keys are ranked.
+    """
+    troubled_keys = (
+        with_verdict(raw, rules)
+        .groupBy(*c.SHUFFLE_KEY)
+        .agg(F.count("*").alias("count"), F.count(STAGE).alias("faults"))
+        .where("count > 1 OR faults > 0")
+    )
+    return rejected(judge_all(rows_of_keys(raw, troubled_keys, c.SHUFFLE_KEY), rules))

@@ -2,7 +2,6 @@
 
 import re
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from cabtally.functions.names import quoted
 from cabtally.operators.ordering import select_columns
 from cabtally.operators.profiling import with_examples
 from cabtally.plans.bronze import BRONZE
+from cabtally.plans.concurrency import together
 from cabtally.reporting import report, report_rows, show
 from cabtally.rules import DEFAULT_RULES, STAGES, CleaningRules
 from cabtally.sources.warehouse import Warehouse
@@ -66,12 +66,11 @@ def build_silver_with_quarantine(
     warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> None:
     """Replace silver, and quarantine every other raw row with the stage that rejected it."""
-    judged = cleaning.judge_all(raw, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        warehouse.replace(SILVER, cleaning.accepted(judged))
-        warehouse.replace(QUARANTINE, cleaning.rejected(judged))
-    finally:
-        judged.unpersist()
+    together(
+        warehouse.spark,
+        lambda: warehouse.replace(SILVER, cleaning.clean_trips(raw, rules)),
+        lambda: warehouse.replace(QUARANTINE, cleaning.rejected_records(raw, rules)),
+    )
 
 
 def build_monthly_silver(

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,8 +14,6 @@ from cabtally.streaming.flows import Flow, catch_up, read_arrivals
 
 Job = Callable[[DataFrame, Warehouse], Sequence[Flow]]
 
-_BYTES_PER_STATE_PARTITION = 1 << 20
-
 
 def replay(
     records: DataFrame, schema: StructType, job: Job, warehouse: Warehouse, deliveries: int = 3
@@ -31,10 +29,7 @@ def replay(
     dealt = records.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
     dealt.write.parquet(waiting, partitionBy="delivery")
     files.make_folder(spark, arrived)
-
-    # Each state partition costs files in every batch, so a small replay gets only a few.
-    needed = math.ceil(files.folder_bytes(spark, waiting) / _BYTES_PER_STATE_PARTITION)
-    partitions = max(1, min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    partitions = _state_partitions(spark, files.folder_bytes(spark, waiting) / 2**20)
 
     flows = job(read_arrivals(spark, arrived, schema), warehouse)
     parts = files.subfolders(spark, waiting)
@@ -45,3 +40,10 @@ def replay(
     for number, part in enumerate(parts):
         files.move_folder(spark, part, f"{arrived}/{number}")
         catch_up(flows, warehouse, partitions)
+
+
+def _state_partitions(spark: SparkSession, megabytes: float) -> int:
+    """Each partition costs files in every batch, so beyond one per core they hold 32 MB each."""
+    busy_cores = min(megabytes, spark.sparkContext.defaultParallelism)
+    needed = math.ceil(max(1, busy_cores, megabytes / 32))
+    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
