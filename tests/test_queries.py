@@ -1,6 +1,7 @@
 """Every query that SQL can state, against that SQL run by DuckDB."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -22,5 +23,8 @@ def test_query_matches_its_sql(spark, awkward_dir, name):
     assert not re.search("Python|Cartesian|NestedLoop", final_plan(result))
 
 
-def test_every_query_says_what_it_does():
+def test_every_query_is_documented():
+    index = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+
     assert all(query.__doc__ for query in QUERIES.values())
+    assert re.findall(r"^- `(\w+)`", index, re.MULTILINE) == list(QUERIES)

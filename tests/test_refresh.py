@@ -2,15 +2,18 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from cabtally import columns as c
 from cabtally import schemas
 from cabtally.cli import main
 from cabtally.plans.bronze import BRONZE, build_bronze
-from cabtally.plans.gold import DAILY
+from cabtally.plans.gold import DAILY, build_gold
 from cabtally.plans.reconciliation import ReconciliationError, reconcile_layers
 from cabtally.plans.refresh import BUILD_ORDER, full_refresh, inventory
 from cabtally.plans.silver import SILVER, build_silver
 from tests.comparison import data_files, tuples
+from tests.metrics import measure
 from tests.records import archived, as_arrow, at, frame, received, trip
 
 RECORDS = [
@@ -48,6 +51,18 @@ def test_bronze_and_silver_report_what_they_find(warehouse, write, reports):
     assert "777.0" in reports.text.split("Sample of outliers")[1]
 
 
+def test_silver_shuffles_bronze_once_and_gold_scans_silver_twice(spark, warehouse):
+    rows = 20_000
+    shift = F.expr(f"{c.DROPOFF} + make_dt_interval(0, 0, 0, n / 1000)")
+    copies = frame(spark, [trip()]).selectExpr("*", f"explode(sequence(1, {rows})) AS n")
+    warehouse.replace(BRONZE, copies.withColumn(c.DROPOFF, shift))
+
+    silver_work = measure(spark, lambda: build_silver(warehouse))
+    assert silver_work.rows_shuffled == pytest.approx(rows, 0.01)
+    # Spark also books the reported row count as a read, though it comes from the files' footers.
+    assert measure(spark, lambda: build_gold(warehouse)).rows_read == pytest.approx(3 * rows, 0.01)
+
+
 @pytest.mark.parametrize("rows", [[], [trip(miles=0.0)]])
 def test_silver_can_come_out_empty(spark, warehouse, rows):
     warehouse.replace(BRONZE, frame(spark, rows))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cabtally import columns as c
 from cabtally.queries.catalog import all_queries
 from cabtally.queries.inputs import load
+from tests.metrics import measure
 
 ROWS = 30_000
 
@@ -50,25 +51,10 @@ def scaled_down(spark):
     return session
 
 
-def heaviest_task(spark, run) -> int:
-    """The most shuffled rows that one task reads while ``run`` works."""
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
-    run()
-    context.listenerBus().waitUntilEmpty()
-    greatest = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
-    greatest[0] = 1.0
-    summaries = (
-        context.statusStore().taskSummary(stage, 0, greatest)
-        for stage in range(first_stage, context.dagScheduler().nextStageId())
-    )
-    return max(x.get().shuffleReadMetrics().readRecords().head() for x in summaries if x.nonEmpty())
-
-
 def test_the_measure_notices_a_plain_window(scaled_down, skewed_dir):
     numbered = load(scaled_down, skewed_dir).selectExpr(f"count(*) OVER (PARTITION BY {c.PICKUP})")
 
-    assert heaviest_task(scaled_down, numbered.toArrow) >= ROWS / 3
+    assert measure(scaled_down, numbered.toArrow).heaviest_task >= ROWS / 3
 
 
 @pytest.mark.parametrize(
@@ -88,6 +74,6 @@ def test_the_measure_notices_a_plain_window(scaled_down, skewed_dir):
     ],
 )
 def test_no_task_gets_even_half_of_a_heavy_key(scaled_down, skewed_dir, name):
-    query = all_queries()[name]
+    work = measure(scaled_down, lambda: all_queries()[name](scaled_down, skewed_dir).toArrow())
 
-    assert heaviest_task(scaled_down, lambda: query(scaled_down, skewed_dir).toArrow()) < ROWS / 6
+    assert work.heaviest_task < ROWS / 6
