@@ -1,26 +1,26 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 import json
-import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's objects for a path's file system and for the path itself."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out, so that catalog and writers agree on it."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     return system.makeQualified(target).toString()
 
 
 def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Store a small JSON document, replacing an earlier one."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     stream = system.create(target, True)
     try:
         stream.write(json.dumps(content).encode())
@@ -30,7 +30,7 @@ def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
     """The document stored by :func:`write_note`; empty if it is absent or was cut short."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     if not system.exists(target):
         return {}
     stream = system.open(target)
@@ -42,36 +42,27 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new, unique name. It alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    system, target = _locate(spark, path)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
-    return path
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     system.mkdirs(target)
 
 
 def move_folder(spark: SparkSession, source: str, destination: str) -> None:
     """Move a folder to a path that does not exist yet."""
-    system, origin = _locate(spark, source)
-    if not system.rename(origin, _locate(spark, destination)[1]):
+    system, origin = locate(spark, source)
+    if not system.rename(origin, locate(spark, destination)[1]):
         raise OSError(f"could not move {source} to {destination}")
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files beneath a folder."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     return system.getContentSummary(target).getLength()
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The paths of the folders directly beneath a folder, in name order."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     entries = system.listStatus(target)
     return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())

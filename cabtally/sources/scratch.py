@@ -1,14 +1,19 @@
 """Intermediate results that must outlive any one executor."""
 
 import tempfile
+import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from cabtally.sources.files import make_temporary_folder
+from cabtally.sources.files import locate
 
 # The most rows that are ever held in the application's own process.
 SMALL_ROWS = 100_000
 
+# The folder that materialize() made for each of its results.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder beneath ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -17,7 +22,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.gettempdir()
-    return make_temporary_folder(spark, root, f"cabtally-{label}")
+    path = f"{root.rstrip('/')}/cabtally-{label}-{uuid.uuid4().hex}"
+    system, folder = locate(spark, path)
+    system.mkdirs(folder)
+    system.deleteOnExit(folder)
+    return path
 
 
 def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
@@ -27,9 +36,22 @@ def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
     planner learns the true size, which it checks before it broadcasts a side of a join.
     """
     spark = df.sparkSession
-    path = f"{scratch_folder(spark, label)}/data"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    df.write.parquet(f"{folder}/data")
+    stored = spark.read.schema(df.schema).parquet(f"{folder}/data")
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the storage of results of :func:`materialize` that nothing will read again.
+
+    Any other DataFrame is left alone, also one derived from such a result.
+    """
+    for df in stored:
+        if df in _FOLDERS:
+            system, folder = locate(df.sparkSession, _FOLDERS.pop(df))
+            system.delete(folder, True)
 
 
 def settle(df: DataFrame, small_rows: int = SMALL_ROWS) -> DataFrame:
