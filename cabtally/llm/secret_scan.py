@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cabtally.llm.batches import map_texts, matching_texts
 
 # The least marginal compressed bytes of a secret: for each character, and in all.
-MIN_NOVELTY = 0.72
+MIN_NOVELTY = 0.75
 MIN_NEW_BYTES = 12
 
 DICTIONARY_IDENTIFIERS = 2000
@@ -75,7 +75,9 @@ _TRIGGER = "|".join(
     [*(x.pattern for x, _ in _BASE_PATTERNS.values()), "://", f"(?i:{'|'.join(sorted(_SENSITIVE_WORDS))})"]
 )
 
-_BLOCK_HEADER_BYTES = 3
+# Zstandard stores a short input as it is unless it saves several bytes. After this it always does.
+_PADDING = " " * 32
+
 _FINDINGS = "array<struct<kind: string, start: long, end: long, novelty: double>>"
 
 
@@ -122,8 +124,8 @@ def find_secrets(
 
 
 def identifier_dictionary(identifiers: Sequence[str] = ()) -> bytes:
-    """The built-in words in three spellings, then ``identifiers`` with the commonest nearest."""
-    spellings = (str.upper, str.capitalize, str.lower)
+    """The built-in words in two spellings, then ``identifiers`` with the commonest nearest."""
+    spellings = (str.capitalize, str.lower)
     words = "_".join(spell(word) for spell in spellings for word in IDENTIFIER_WORDS)
     return " ".join([words, *reversed(identifiers)]).encode()
 
@@ -134,8 +136,7 @@ class Scanner:
     def __init__(self, dictionary: bytes, min_novelty: float = MIN_NOVELTY):
         primer = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
         # Only the high levels look for matches as short as three bytes.
-        primer.precompute_compress(level=19)
-        self._compressor = zstandard.ZstdCompressor(level=19, dict_data=primer)
+        self._compressor = zstandard.ZstdCompressor(19, primer, write_content_size=False)
         self._min_novelty = min_novelty
 
     def findings_in(self, text: str) -> list[Finding]:
@@ -155,7 +156,7 @@ class Scanner:
         return sorted(found, key=lambda finding: finding.start)
 
     def new_bytes(self, text: str, start: int, end: int) -> int:
-        """The compressed size of ``text[start:end]`` after the dictionary and its surroundings.
+        """What ``text[start:end]`` adds to the compressed size of its surroundings.
 
         Other occurrences of the value are left out of those, or a key used twice would hide itself.
         """
@@ -163,13 +164,15 @@ class Scanner:
         reach = _SURROUNDING_CHARACTERS + len(value)
         before = text[max(0, start - reach) : start].replace(value, "\0" * len(value))
         after = text[end : end + reach].replace(value, "\0" * len(value))
-        near = f"{before[-_SURROUNDING_CHARACTERS:]} {after[:_SURROUNDING_CHARACTERS]}"
-        surroundings = near.replace("\0", "").encode()
-
-        stream = self._compressor.compressobj(size=len(surroundings) + len(value))
-        stream.compress(surroundings)
-        stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        return len(stream.compress(value.encode()) + stream.flush()) - _BLOCK_HEADER_BYTES
+        near = f"{after[:_SURROUNDING_CHARACTERS]}{_PADDING}{before[-_SURROUNDING_CHARACTERS:]}"
+        near = near.replace("\0", "")
+        if value.isupper():
+            # Nothing is lost by this, and the name of a constant then meets the dictionary's words.
+            near, value = near.lower(), value.lower()
+        return self._size(near + value) - self._size(near)
+
+    def _size(self, text: str) -> int:
+        return len(self._compressor.compress(text.encode()))
 
     def _fixed_kinds(self, text: str) -> Iterator[Finding]:
         for kind, (pattern, least) in _BASE_PATTERNS.items():
