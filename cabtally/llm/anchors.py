@@ -33,7 +33,8 @@ def possible_repeats(texts: DataFrame, length: int) -> DataFrame:
     )
     company = F.count("*").over(Window.partitionBy("anchor"))
     suspects = runs.withColumn("company", company).where("repeats OR company > 1")
-    gathered = suspects.groupBy("key").agg(F.collect_list(span(F.col("start"), F.col("end"))).alias("runs"))
+    run = span(F.col("start"), F.col("end"))
+    gathered = suspects.groupBy("key").agg(F.collect_list(run).alias("runs"))
     return gathered.select("key", merged_spans(F.col("runs")).alias("stretches"))
 
 

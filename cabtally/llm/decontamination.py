@@ -59,7 +59,8 @@ def find_contamination(
         stored.append(materialize(searched, "searched"))
         release(*stored[:-1])
         both = _combined(F.col(holder), F.col(latest))
-        searched = stored[-1].withColumn(latest, search(shard)).withColumn(holder, both).drop(latest)
+        searched = stored[-1].withColumn(latest, search(shard))
+        searched = searched.withColumn(holder, both).drop(latest)
     return with_fields(searched, F.col(holder), *_FIELDS).drop(holder)
 
 
@@ -119,11 +120,15 @@ class _Windows:
 
         # A line of n words has n + 1 spaces, so counting spaces gives both the row and the word.
         offsets, windows = found.T
-        spaces = np.searchsorted(np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" ")), offsets)
+        spaces = np.searchsorted(
+            np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" ")), offsets
+        )
         first_spaces = np.cumsum([0, *(len(own) + 1 for own in words)])
         rows = np.searchsorted(first_spaces, spaces, "right") - 1
         starts = spaces - first_spaces[rows]
-        hits = np.stack([rows, starts, starts + self._widths[windows], self._items[windows]], axis=1)
+        hits = np.stack(
+            [rows, starts, starts + self._widths[windows], self._items[windows]], axis=1
+        )
 
         spans, ids = defaultdict(set), defaultdict(set)
         for row, start, end, item in hits.tolist():

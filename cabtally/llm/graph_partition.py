@@ -32,7 +32,7 @@ def balanced_parts(
     """
     nodes = len(points)
     for _ in range(_SMOOTHING_STEPS):
-        points = sum((points[column] for column in neighbours.T), points) / (neighbours.shape[1] + 1)
+        points = sum((points[x] for x in neighbours.T), points) / (neighbours.shape[1] + 1)
     part = np.empty(nodes, np.int64)
     _halve(points, np.arange(nodes), 0, parts, part)
     heads = np.repeat(np.arange(nodes), neighbours.shape[1])

@@ -29,7 +29,7 @@ def word_count(text: Column | str) -> Column:
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: those of ``cycle`` in turn, by code point with null last."""
+    """A ``weight`` for each ``source``: those of ``cycle`` in turn, by code point, null last."""
     order = [F.asc_nulls_last("source")]
     sources = docs.select("source").distinct().repartitionByRange(*order)
     sliced = sources.select("source", F.spark_partition_id().alias("slice"), F.lit(1).alias("one"))
@@ -118,10 +118,15 @@ def budget_thresholds(draws: DataFrame, targets: DataFrame) -> DataFrame:
     pending = goals.where("wanted > 0")
     earlier = Window.partitionBy("source", "target").orderBy("bucket")
     for shift in range(_DRAW_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
-        rows = draws.where("size > 0").withColumn("parent", F.shiftright("draw", shift + _BUCKET_BITS))
+        rows = draws.where("size > 0").withColumn(
+            "parent", F.shiftright("draw", shift + _BUCKET_BITS)
+        )
         if shift + _BUCKET_BITS < _DRAW_BITS:
-            rows = join_on(rows, pending.select("source", "parent"), ["source", "parent"], "left_semi")
-        histogram = rows.groupBy("source", "parent", F.shiftright("draw", shift).alias("bucket")).agg(
+            rows = join_on(
+                rows, pending.select("source", "parent"), ["source", "parent"], "left_semi"
+            )
+        bucket = F.shiftright("draw", shift).alias("bucket")
+        histogram = rows.groupBy("source", "parent", bucket).agg(
             F.sum("size").alias("size"), F.min("draw").alias("low"), F.max("draw").alias("high")
         )
         boundaries = (

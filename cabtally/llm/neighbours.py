@@ -197,7 +197,7 @@ def _measure_probes(
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """One vector per row, each scaled by a power of two: exactly, and so that no square overflows."""
+    """One vector per row, each scaled exactly, by a power of two, so that no square overflows."""
     values = pc.list_flatten(vectors).to_numpy().reshape(-1, dimensions)
     _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
     return np.ldexp(values, -exponents)

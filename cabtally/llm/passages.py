@@ -1,4 +1,4 @@
-"""Removing repeated passages with a suffix array (Lee et al., "Deduplicating Training Data", 2022)."""
+"""Removing repeated passages with a suffix array (after Lee et al., 2022)."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,7 +20,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def remove_repeated_passages(
     docs: DataFrame, length: int = PASSAGE_BYTES, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Add ``removed_spans``, the maximal runs of repeated bytes in ``text``, and the ``kept`` bytes.
+    """Add ``removed_spans``, the maximal runs of repeats in ``text``, and the ``kept`` bytes.
 
     A byte goes if a string of ``length`` bytes covers it that also starts earlier: in a document
     with a smaller id, or earlier in the same one. Strings are judged on the input and never cross
@@ -60,7 +60,8 @@ def remove_repeated_passages(
         .select(F.col("digest").alias("key"), F.struct("doc_id", "spans").alias(holder))
     )
     original = F.col(holder)
-    found = attach(docs, _digest(data), originals, F.col("doc_id"), 32 * F.size(original["spans"]) + 64)
+    row_bytes = 64 + 32 * F.size(original["spans"])
+    found = attach(docs, _digest(data), originals, F.col("doc_id"), row_bytes)
     removed = (
         F.when(original.isNull(), F.array().cast(SPANS))
         .when(original["doc_id"].eqNullSafe(F.col("doc_id")), original["spans"])

@@ -148,7 +148,9 @@ def fit_quality(examples: DataFrame, seed: int = 0) -> QualityModel:
     return QualityModel(vectors, output)
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, keep_score: float = KEEP_SCORE) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, keep_score: float = KEEP_SCORE
+) -> DataFrame:
     """The rows whose ``text`` scores at least ``keep_score``, unchanged."""
     return docs.where(model.score("text") >= keep_score)
 

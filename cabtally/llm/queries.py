@@ -73,8 +73,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
-    found = find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    """How many of each document's words lie in windows of benchmark items, and of which."""
+    found = find_contamination(
+        load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
+    )
     return found.select(
         "doc_id",
         "n_words",

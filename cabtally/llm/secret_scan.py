@@ -72,7 +72,9 @@ _COMPOUND_IDENTIFIER = r"(?<![A-Za-z0-9_])[A-Za-z][a-z]{1,15}+(?:[A-Z_][a-z]{2,1
 
 # No text without a match of this has a finding.
 _TRIGGER = "|".join(
-    [*(x.pattern for x, _ in _BASE_PATTERNS.values()), "://", f"(?i:{'|'.join(sorted(_SENSITIVE_WORDS))})"]
+    [pattern.pattern for pattern, _ in _BASE_PATTERNS.values()]
+    + [f"(?i:{word})" for word in sorted(_SENSITIVE_WORDS)]
+    + ["://"]
 )
 
 # Zstandard stores a short input as it is unless it saves several bytes. After this it always does.
@@ -96,8 +98,8 @@ def common_identifiers(docs: DataFrame, count: int = DICTIONARY_IDENTIFIERS) ->
     Only names made of words count, so a key that is copied everywhere cannot explain itself.
     """
     names = F.regexp_extract_all("text", F.lit(_COMPOUND_IDENTIFIER), 0)
-    usage = docs.select(F.explode_outer(F.array_distinct(names)).alias("name")).groupBy("name").count()
-    shared = usage.where("name IS NOT NULL AND count > 1")
+    uses = docs.select(F.explode_outer(F.array_distinct(names)).alias("name"))
+    shared = uses.groupBy("name").count().where("name IS NOT NULL AND count > 1")
     return [row.name for row in shared.orderBy(F.desc("count"), "name").take(count)]
 
 

@@ -101,14 +101,17 @@ def drop_near_duplicates(
         .where(~F.col(stays) | (F.col("rows") > 1))
     )
     judged = attach(docs, identity, exceptions.drop("rows"), identity)
-    repeated = judged.where(stays).drop(stays).select(identity.alias("key"), F.struct("*").alias("row"))
-    once = deduplicate(repeated, ["key"]).select("row.*")
+    repeated = judged.where(stays).drop(stays)
+    wrapped = repeated.select(identity.alias("key"), F.struct("*").alias("row"))
+    once = deduplicate(wrapped, ["key"]).select("row.*")
     return judged.where(F.isnull(stays)).drop(stays).union(once)
 
 
 def _with_leaders(marked: DataFrame, order: Column, radius: int, tile_rows: int) -> DataFrame:
     """Add ``leader``, the least ``order`` among the rows that a row's fingerprint reaches."""
-    classes = marked.groupBy("fingerprint").agg(F.min(order).alias("least"), F.count("*").alias("rows"))
+    classes = marked.groupBy("fingerprint").agg(
+        F.min(order).alias("least"), F.count("*").alias("rows")
+    )
     classes = materialize(classes, "classes")
     links = fingerprint_links(classes.select("fingerprint"), radius, tile_rows)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
@@ -142,7 +145,9 @@ def fingerprint_links(
 
     # The cells are bounded by the number of parts; a crowded one is dealt into many tiles.
     sizes = celled.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    dealt = attach(celled, F.col("cell"), sizes.withColumnRenamed("cell", "key"), F.col("fingerprint"))
+    dealt = attach(
+        celled, F.col("cell"), sizes.withColumnRenamed("cell", "key"), F.col("fingerprint")
+    )
     tile = F.pmod(F.hash("fingerprint"), "tiles").alias("tile")
     tiles = dealt.groupBy("cell", tile).agg(F.collect_list("fingerprint").alias("members"))
     tiles = materialize(tiles, "tiles")
@@ -194,7 +199,9 @@ def _compare(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Reco
     links, count = [], 0
     for batch in batches:
         for visitors, members in zip(batch["visitors"], batch["members"]):
-            for found in _close_pairs(visitors.values.to_numpy(), members.values.to_numpy(), radius):
+            for found in _close_pairs(
+                visitors.values.to_numpy(), members.values.to_numpy(), radius
+            ):
                 links.append(found)
                 count += found.shape[1]
                 if count >= _LINKS_AT_ONCE:
@@ -207,7 +214,8 @@ def _compare(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Reco
 def _close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[np.ndarray]:
     rows = max(1, _PAIRS_AT_ONCE // len(right))
     for start in range(0, len(left), rows):
-        close = np.flatnonzero(np.bitwise_count(_differences(left[start : start + rows], right)) <= radius)
+        distances = np.bitwise_count(_differences(left[start : start + rows], right))
+        close = np.flatnonzero(distances <= radius)
         if len(close):
             yield np.stack([left[start + close // len(right)], right[close % len(right)]])
 

@@ -31,7 +31,7 @@ class Prefixes:
         return self.depth * self.unit
 
     def sample(self) -> np.ndarray:
-        """Which offsets modulo ``unit`` reach this level: no lower one had them at a multiple of 3."""
+        """Which offsets modulo ``unit`` reach this level: those that every lower one sampled."""
         offsets = np.arange(self.unit)[:, None]
         return (offsets // 3 ** np.arange(self.level) % 3 != 0).all(axis=1)
 
@@ -107,7 +107,7 @@ class Block:
         near = np.flatnonzero((heads >= bounds[buckets.start]) & (heads <= bounds[buckets.stop]))
         starts, heads = starts[near], heads[near]
 
-        # Lane 2b is the inside of bucket b, and lane 2b + 1 its splitter. Eight bytes mostly decide.
+        # Lane 2b is the inside of bucket b, and lane 2b + 1 its splitter. Mostly, heads decide.
         lanes = np.searchsorted(splitters.heads, heads)
         tied = np.flatnonzero(bounds[1:][lanes] == heads)
         lanes *= 2

@@ -181,7 +181,9 @@ def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             )
 
 
-def _sample(length: int, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sample(
+    length: int, rate: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
         block, random = Block(row), np.random.default_rng(row["block"][0].as_py())
         starts = np.flatnonzero(block.has(Prefixes(0, length)))

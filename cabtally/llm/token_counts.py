@@ -55,7 +55,9 @@ def count_tokens(
         for batch in batches:
             for row, block in enumerate(batch.to_pylist()):
                 ends = _document_ends(end_of_document, id_type, block_tokens, **block)
-                yield batch.slice(row, 1).append_column("ends", pa.array([ends], pa.list_(pa.int64())))
+                yield batch.slice(row, 1).append_column(
+                    "ends", pa.array([ends], pa.list_(pa.int64()))
+                )
 
     scanned = blocks.mapInArrow(scan, "file string, file_tokens long, first long, ends array<long>")
     summarized = scanned.selectExpr("*", "size(ends) AS documents", "array_max(ends) AS last_end")

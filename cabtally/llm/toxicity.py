@@ -103,7 +103,9 @@ def fit_toxicity(
     histogram = examples.select(evidence, "label").groupBy("evidence", "label").count()
     points = histogram.toArrow().sort_by([("evidence", "ascending"), ("label", "ascending")])
     release(examples)
-    return ToxicityModel(vocabulary, log_ratios, *_fit_curve(*(x.to_numpy() for x in points.columns)))
+    return ToxicityModel(
+        vocabulary, log_ratios, *_fit_curve(*(x.to_numpy() for x in points.columns))
+    )
 
 
 def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> list[np.ndarray]:
@@ -135,7 +137,8 @@ def _choose_vocabulary(examples: DataFrame, marked_words: int, history_words: in
             coded = words.dictionary_encode()
             uses = pc.unique(pa.array(rows << 32 | coded.indices.to_numpy())).to_numpy()
             slots = 2 * (uses & 0xFFFFFFFF) + labels[uses >> 32]
-            ordinary, toxic = np.bincount(slots, minlength=2 * len(coded.dictionary)).reshape(-1, 2).T
+            counts = np.bincount(slots, minlength=2 * len(coded.dictionary))
+            ordinary, toxic = counts.reshape(-1, 2).T
             yield pa.record_batch({"word": coded.dictionary, "ordinary": ordinary, "toxic": toxic})
 
     partial = examples.mapInArrow(count_uses, "word string, ordinary long, toxic long")

@@ -28,7 +28,7 @@ class WuManber:
         classes = (np.flatnonzero(scale == value) for value in np.unique(scale))
         packed = packed_bytes(source)
         self._tables = [
-            ShiftTables(packed, starts, patterns, int(lengths[patterns].min())) for patterns in classes
+            ShiftTables(packed, starts, own, int(lengths[own].min())) for own in classes
         ]
 
     def occurrences(self, text: bytes) -> Iterator[tuple[int, int]]:
@@ -36,7 +36,8 @@ class WuManber:
         packed = packed_bytes(text)
         for tables in self._tables:
             for offset, pattern in tables.candidates(packed):
-                if text.startswith(self._source[self._starts[pattern] : self._ends[pattern]], offset):
+                spelled = self._source[self._starts[pattern] : self._ends[pattern]]
+                if text.startswith(spelled, offset):
                     yield offset, pattern
 
 

@@ -31,7 +31,9 @@ def stages(spark, sample_dir):
         (JUNK, good[3].upper().replace(" ", "!! ")),
         (BLANK, None),
     ]
-    extra = pa.Table.from_pylist([{"doc_id": x, "text": text} for x, text in planted], sample.schema)
+    extra = pa.Table.from_pylist(
+        [{"doc_id": x, "text": text} for x, text in planted], sample.schema
+    )
     docs = with_clashing_columns(spark.createDataFrame(pa.concat_tables([sample, extra])))
     results = {"input": docs.toPandas()}
     for name, stage in corpus_pipeline.STAGES:

@@ -65,7 +65,9 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 250])
 def test_odd_texts_and_items_in_one_shard_or_several(spark, shard_bytes):
     long = prose(25, seed=1)
-    items = [(10, long), (9, long.upper()), (9, long), (2, "Q"), (None, "x y"), (3, None), (4, "?!")]
+    items = [
+        (10, long), (9, long.upper()), (9, long), (2, "Q"), (None, "x y"), (3, None), (4, "?!")
+    ]
     items.append((5, "la " * 30))
     texts = [
         None,

@@ -21,7 +21,9 @@ def no_broadcasts(spark, monkeypatch):
 
 def attached(spark):
     rows = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, NULL, id % 1000) AS k", "0 AS VALUE")
-    values = table(spark, [(None, -1), *((key, 2 * key) for key in range(900))], "key long, value long")
+    values = table(
+        spark, [(None, -1), *((key, 2 * key) for key in range(900))], "key long, value long"
+    )
     return frames.attach(with_clashing_columns(rows), F.col("k"), values, F.col("id"))
 
 

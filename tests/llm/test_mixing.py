@@ -47,7 +47,9 @@ def test_thresholds_are_those_of_a_sort_and_nest(spark):
     goals = [(None, sum(sizes), share * sum(sizes)) for share in (0, 0.1001, 0.5003, 0.9007, 1)]
 
     found = budget_thresholds(
-        table(spark, [(None, *x) for x in zip(draws, sizes)], "source string, draw long, size long"),
+        table(
+            spark, [(None, *x) for x in zip(draws, sizes)], "source string, draw long, size long"
+        ),
         table(spark, goals, "source string, source_size long, target double"),
     )
 

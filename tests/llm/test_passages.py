@@ -75,7 +75,9 @@ def test_odd_texts_over_many_blocks_and_waves(spark):
     ]
     docs = with_clashing_columns(documents(spark, list(enumerate(texts))[::-1]))
 
-    rows = sorted(remove_repeated_passages(docs, block_bytes=1024).collect(), key=lambda x: x.doc_id)
+    rows = sorted(
+        remove_repeated_passages(docs, block_bytes=1024).collect(), key=lambda x: x.doc_id
+    )
 
     assert outcomes(rows) == brute_force(texts, 100)
     assert_clashing_columns_kept(rows)
@@ -105,12 +107,16 @@ def test_the_sort_alone_finds_every_repeat_at_any_depth_of_recursion(spark, leng
                 expected.add((place, start))
             seen.add(piece[start : start + length])
 
-    runs = repeated_windows(table(spark, enumerate(pieces), "place long, piece binary"), length, 500)
+    runs = repeated_windows(
+        table(spark, enumerate(pieces), "place long, piece binary"), length, 500
+    )
 
     assert {(x.place, at) for x in runs.collect() for at in range(x.start, x.end)} == expected
 
 
-@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2**64 - 1), st.integers(0, 1)), min_size=1))
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2**64 - 1), st.integers(0, 1)), min_size=1)
+)
 def test_the_radix_sort_is_lexicographic_and_stable(rows):
     columns = list(np.array(rows, np.uint64).T)
 
@@ -122,7 +128,9 @@ def test_the_radix_sort_is_lexicographic_and_stable(rows):
 def test_merging_orders_suffixes_as_their_prefixes_are_ordered(symbols, depth):
     layout = Covered(depth)
     sampled = [tuple(symbols[at : at + 3 * layout.sampled_depth]) for at in range(len(symbols))]
-    ranks = [sorted(set(sampled)).index(prefix) if at % 3 else 0 for at, prefix in enumerate(sampled)]
+    ranks = [
+        sorted(set(sampled)).index(prefix) if at % 3 else 0 for at, prefix in enumerate(sampled)
+    ]
     prefixes = [symbols[at : at + depth] for at in range(len(symbols) - depth + 1)]
     arrays = np.array(symbols, np.uint8), np.array(ranks, np.uint32)
 

@@ -62,7 +62,9 @@ def test_the_sample_corpus_matches_the_plain_patterns(spark, sample_dir):
         assert bool(row.spans) == bool(written)
 
 
-FRAGMENTS = [*"a_@.-+ (é", "b.c", "1", "255", "256", "007", "1.2.", "4111 1111 1111 1111", "version "]
+FRAGMENTS = [
+    *"a_@.-+ (é", "b.c", "1", "255", "256", "007", "1.2.", "4111 1111 1111 1111", "version "
+]
 
 
 @settings(max_examples=1000, deadline=None)
@@ -102,7 +104,9 @@ def test_context_moves_the_score():
 
 
 def test_long_runs_take_linear_time():
-    for text in ("a" * 400_000 + "@", "9" * 400_000 + ".1.1.1", "1 " * 200_000, "+1" + " " * 400_000):
+    for text in (
+        "a" * 400_000 + "@", "9" * 400_000 + ".1.1.1", "1 " * 200_000, "+1" + " " * 400_000
+    ):
         assert findings_in(text) == []
 
 
@@ -114,7 +118,9 @@ def test_odd_rows_are_searched_and_masked(spark):
     masked = sorted(mask_personal_data(docs).collect())
 
     assert [len(row.findings) for row in found] == [0, 0, 3, 0, 0]
-    assert [x[:3] for x in found[2].findings] == [("email", 2, 16), ("email", 18, 46), ("card", 18, 34)]
+    assert [x[:3] for x in found[2].findings] == [
+        ("email", 2, 16), ("email", 18, 46), ("card", 18, 34)
+    ]
     assert [row.text for row in masked] == [None, "", "\U0001f600 [EMAIL], [EMAIL].", *texts[3:]]
     assert_clashing_columns_kept(found + masked)
     assert mask_personal_data(docs.limit(0)).collect() == []
