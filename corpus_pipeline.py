@@ -30,7 +30,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter."""
+    """Drop the documents with ten consecutive words of a benchmark item, or all of a shorter."""
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
