@@ -46,8 +46,8 @@ def outcomes(rows):
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     expected = [
-        (len(text.encode()), len(text.encode()) - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for text, (runs, kept) in zip(texts, brute_force(texts, 100))
+        (len(data), len(data) - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        for data, (runs, kept) in zip(map(str.encode, texts), brute_force(texts, 100))
     ]
 
     rows = sorted(repeated_passages(spark, sample_dir).collect())

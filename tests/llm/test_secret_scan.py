@@ -65,7 +65,12 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
 
 @pytest.mark.parametrize(
     "context",
-    ["Authorization: Bearer {}", 'signingKey = "{}"', "db://app:{}@example.com", "key {0} is key {0}"],
+    [
+        "Authorization: Bearer {}",
+        'signingKey = "{}"',
+        "db://app:{}@example.com",
+        "key {0} is key {0}",
+    ],
 )
 @pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits, "0123456789ABCDEF"])
 def test_random_keys_in_a_sensitive_context_are_novel(context, alphabet):
