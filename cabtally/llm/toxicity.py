@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from cabtally.llm.batches import chunks, map_texts, whole_text
 from cabtally.llm.words import word_lists
@@ -35,7 +36,12 @@ HISTORY_WORDS = 256
 _LEAST_RATIO = 3.0
 _LEAST_G = 15.1
 
+# Evidence beyond this many nats a word is damped, so that extreme texts do not bend the curve.
+_STRONG_EVIDENCE = 0.02
+
 _CHUNK_BYTES = 4 << 20
+_CLASSES = ("ordinary", "toxic")
+_FIGURES = (*_CLASSES, "ordinary_follows", "toxic_follows")
 
 
 @dataclass(frozen=True)
@@ -54,8 +60,8 @@ class Vocabulary:
         """For every word of the texts, its row and its place in a flat table of ``shape``."""
         rows, words = word_lists(texts)
         numbers = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64) + 1
-        histories = np.where(np.diff(rows, prepend=-1) == 0, np.roll(numbers, 1), 0)
-        return rows, histories * self.shape[1] + np.where(numbers <= self.marked, numbers, 0)
+        symbols = np.where(numbers <= self.marked, numbers, 0)
+        return rows, _previous(numbers, rows) * self.shape[1] + symbols
 
 
 @dataclass(frozen=True)
@@ -79,7 +85,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic. Null and empty texts score as evidence of 0."""
-        return 1 / (1 + F.exp(-(self.evidence(text) * self.slope + self.intercept)))
+        return 1 / (1 + F.exp(-(_damped(self.evidence(text)) * self.slope + self.intercept)))
 
 
 def fit_toxicity(
@@ -98,9 +104,9 @@ def fit_toxicity(
     ordinary, toxic = kneser_ney(_count_bigrams(examples, vocabulary))
     log_ratios = np.log(toxic / ordinary)
 
-    # Rounded, the evidence of any number of examples falls on some tens of thousands of values.
-    evidence = F.round(ToxicityModel(vocabulary, log_ratios).evidence("text"), 3).alias("evidence")
-    histogram = examples.select(evidence, "label").groupBy("evidence", "label").count()
+    # Rounded, the evidence of any number of examples falls on a few thousand values.
+    evidence = F.round(_damped(ToxicityModel(vocabulary, log_ratios).evidence("text")), 2)
+    histogram = examples.withColumn("evidence", evidence).groupBy("evidence", "label").count()
     points = histogram.toArrow().sort_by([("evidence", "ascending"), ("label", "ascending")])
     release(examples)
     return ToxicityModel(
@@ -122,29 +128,55 @@ def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> list[np.ndarra
     return [interpolate(own, interpolate(np.count_nonzero(own, axis=0), shared)) for own in counts]
 
 
+def _damped(evidence: Column) -> Column:
+    return F.asinh(evidence / _STRONG_EVIDENCE)
+
+
+def _previous(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The value before each one in its row, or 0 for the first."""
+    return np.where(np.diff(rows, prepend=-1) == 0, np.roll(values, 1), 0)
+
+
 def _labelled_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     for batch in batches:
         for rows in chunks(batch["text"], _CHUNK_BYTES):
             yield batch["text"][rows], batch["label"][rows].to_numpy()
 
 
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word and class, the examples that use it and a bit for each word it follows."""
+    for texts, labels in _labelled_chunks(batches):
+        rows, words = word_lists(texts)
+        coded = words.dictionary_encode()
+        codes, slot_count = coded.indices.to_numpy(), 2 * len(coded.dictionary)
+        slots = 2 * codes + labels[rows]
+        once_a_row = pc.unique(pa.array(rows << 32 | slots)).to_numpy() & 0xFFFFFFFF
+        uses = np.bincount(once_a_row, minlength=slot_count)
+
+        spelled = coded.dictionary.cast(pa.binary()).to_pylist()
+        hashes = np.fromiter(map(xxh32_intdigest, spelled), np.int64)
+        follows = np.zeros(slot_count, np.int64)
+        np.bitwise_or.at(follows, slots, 1 << _previous(hashes[codes], rows) % 64)
+        figures = [*uses.reshape(-1, 2).T, *follows.reshape(-1, 2).T]
+        yield pa.record_batch([coded.dictionary, *figures], ["word", *_FIGURES])
+
+
 def _choose_vocabulary(examples: DataFrame, marked_words: int, history_words: int) -> Vocabulary:
-    """Pick words by the number of toxic and of ordinary examples that use them."""
+    """Pick words by the number of toxic and of ordinary examples that use them.
 
-    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, labels in _labelled_chunks(batches):
-            rows, words = word_lists(texts)
-            coded = words.dictionary_encode()
-            uses = pc.unique(pa.array(rows << 32 | coded.indices.to_numpy())).to_numpy()
-            slots = 2 * (uses & 0xFFFFFFFF) + labels[uses >> 32]
-            counts = np.bincount(slots, minlength=2 * len(coded.dictionary))
-            ordinary, toxic = counts.reshape(-1, 2).T
-            yield pa.record_batch({"word": coded.dictionary, "ordinary": ordinary, "toxic": toxic})
-
-    partial = examples.mapInArrow(count_uses, "word string, ordinary long, toxic long")
-    sums = [F.sum(name).alias(name) for name in ("ordinary", "toxic")]
-    uses = materialize(partial.groupBy("word").agg(*sums), "words")
-    all_ordinary, all_toxic = (total or 0 for total in uses.agg(*sums).first())
+    As with continuation counts, a word counts no more often than the different words it follows.
+    So the near copies of one toxic text do not make its harmless words look toxic.
+    """
+
+    def independent_uses(name: str) -> Column:
+        count, histories = F.sum(name), F.bit_count(F.bit_or(f"{name}_follows"))
+        # With half the bits set, they no longer tell how many histories there are.
+        return F.when(histories < 32, F.least(count, histories)).otherwise(count).alias(name)
+
+    columns = ", ".join(["word string", *(f"{name} long" for name in _FIGURES)])
+    partial = examples.mapInArrow(_count_uses, columns)
+    uses = materialize(partial.groupBy("word").agg(*map(independent_uses, _CLASSES)), "words")
+    all_ordinary, all_toxic = (total or 0 for total in uses.agg(*map(F.sum, _CLASSES)).first())
 
     ordinary, toxic = F.col("ordinary"), F.col("toxic")
     share = (all_toxic + 1) / (all_ordinary + all_toxic + 2)
