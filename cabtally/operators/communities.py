@@ -1,16 +1,15 @@
 """Dividing a weighted graph into communities of high modularity.
 
-The edges stay distributed, and Spark finds every node's best move and every community's best
-merge. Only the model, one label per node, is held by the application, behind a check of its size.
+Edges and labels both stay in tables. A pass finds every node's best move, or every community's
+best merge, and makes at once all of those that are sure to gain together.
 """
 
-from collections import Counter
+from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtally.sources.scratch import collect_small, materialize
+from cabtally.sources.scratch import materialize, release
 
 
 def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e-4) -> DataFrame:
@@ -24,128 +23,108 @@ def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e-
     both_ways = edges.where("source != target").selectExpr(
         "stack(2, source, target, target, source) AS (source, target)", "weight"
     )
-    links = materialize(
-        both_ways.groupBy("source", "target").agg(F.sum("weight").alias("weight")), "edges"
-    )
-    degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes = sorted(collect_small(degrees.join(start, "node", "left"), "graph nodes"))
-    numbers: dict[object, int] = {}
-    division = _Division(links, {row.node: row.degree for row in nodes})
-    division.labels = {row.node: numbers.setdefault(row.label, len(numbers)) for row in nodes}
-    if nodes:
-        at_start = division.modularity()
+    weights = both_ways.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    graph = _Graph(materialize(weights, "edges"), min_gain)
+    nodes = graph.links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+
+    started = nodes.join(start, "node", "left").withColumn("label", F.xxhash64("label"))
+    labels = materialize(started, "labels")
+    if graph.total:
+        at_start = graph.modularity(labels)
         if at_start <= min_gain:
-            afresh = _Division(links, division.degrees)
-            afresh.improve(min_gain)
-            division = afresh if afresh.modularity() > at_start else division
-        division.improve(min_gain)
-    least_member = F.min("node").over(Window.partitionBy("label"))
-    return division.as_frame().select("node", least_member.alias("community"))
-
+            afresh = graph.improve(nodes.withColumn("label", F.xxhash64("node")))
+            labels = afresh if graph.modularity(afresh) > at_start else labels
+        labels = graph.improve(labels)
+    names = labels.groupBy("label").agg(F.min("node").alias("community"))
+    return labels.join(names, "label").select("node", "community")
 
-class _Division:
-    """A labelling of the nodes, and the steps that improve it."""
 
-    # Stands for a new community as the destination of a move.
-    ALONE = -1
+class _Graph:
+    """Links in both directions, and steps to improve rows of ``node``, ``degree``, ``label``."""
 
-    def __init__(self, links: DataFrame, degrees: dict[int, int]):
+    def __init__(self, links: DataFrame, min_gain: float):
         self.links = links
-        self.degrees = degrees
-        self.total = float(sum(degrees.values()))
-        self.labels = {node: index for index, node in enumerate(degrees)}
+        self.min_gain = min_gain
+        self.total = float(links.agg(F.sum("weight")).first()[0] or 0)
+
+    def modularity(self, labels: DataFrame) -> float:
+        """The share of weight inside communities, less what chance would put there."""
+        excess = f"sum(weight * (int(home = other) - home_volume / {self.total}D))"
+        return self._labelled_links(labels).selectExpr(excess).first()[0] / self.total
 
-    def improve(self, min_gain: float) -> None:
+    def improve(self, labels: DataFrame) -> DataFrame:
         """Move nodes, and merge communities when no move helps, until nothing gains enough."""
-        while changes := self.best_changes(min_gain):
-            if moves := [change for change in changes if change.node is not None]:
-                self.move(moves, min_gain)
-            else:
-                self.merge(changes)
-
-    def volumes(self) -> Counter:
-        """The summed degree of each community."""
-        volumes: Counter = Counter()
-        for node, label in self.labels.items():
-            volumes[label] += self.degrees[node]
-        return volumes
-
-    def as_frame(self) -> DataFrame:
-        """One row per node with its label, its degree and its community's volume."""
-        volumes = self.volumes()
-        columns = {
-            "node": pa.array(self.labels.keys(), pa.int64()),
-            "label": pa.array(self.labels.values(), pa.int64()),
-            "degree": pa.array([self.degrees[node] for node in self.labels], pa.float64()),
-            "volume": pa.array([volumes[label] for label in self.labels.values()], pa.float64()),
-        }
-        return self.links.sparkSession.createDataFrame(pa.table(columns))
-
-    def labelled_links(self) -> DataFrame:
+        for number in count():
+            changes = materialize(self._best_changes(labels, number), "changes")
+            moves, all_changes = changes.agg(F.count("node"), F.count("*")).first()
+            if not all_changes:
+                return labels
+            mover, chosen = ("node", changes.dropna(subset="node")) if moves else ("label", changes)
+            made = self._compatible(chosen).withColumnRenamed("home", "label")
+            changed = labels.join(made.select(mover, "other"), mover, "left").selectExpr(
+                "node", "degree", "coalesce(other, label) AS label"
+            )
+            earlier, labels = labels, materialize(changed, "labels")
+            release(earlier, changes)
+
+    def _labelled_links(self, labels: DataFrame) -> DataFrame:
         """Each link with the ``home`` of its source and the ``other`` community, its target's."""
-        frame = self.as_frame()
-        sources = frame.toDF("source", "home", "degree", "home_volume")
-        targets = frame.drop("degree").toDF("target", "other", "other_volume")
+        volumes = labels.groupBy("label").agg(F.sum("degree").cast("double").alias("volume"))
+        members = labels.join(volumes, "label").select("node", "label", "volume", "degree")
+        sources = members.toDF("source", "home", "home_volume", "degree")
+        targets = members.drop("degree").toDF("target", "other", "other_volume")
         return self.links.join(sources, "source").join(targets, "target")
 
-    def modularity(self) -> float:
-        """The share of weight inside communities, less what chance would put there."""
-        inside = self.labelled_links().selectExpr("sum(IF(home = other, weight, 0))").first()[0]
-        return inside / self.total - sum((x / self.total) ** 2 for x in self.volumes().values())
+    def _gain(self, crowded_by: Column | int = 0) -> Column:
+        """What a change adds to modularity, after others have tilted the volumes against it."""
+        tilt = F.col("other_volume") - F.col("home_volume") + F.col("degree") + crowded_by
+        return 2 * (F.col("pull") - F.col("degree") * tilt / self.total) / self.total
 
-    def best_changes(self, min_gain: float) -> list[Row]:
-        """The best move per node and merge per community (null ``node``), greatest gain first.
+    def _best_changes(self, labels: DataFrame, number: int) -> DataFrame:
+        """The best move of each node, also into a new community, and merge of each community.
 
-        A merge is the move of a whole community. ``pull`` is the weight of the links that a change
-        brings inside, less that of the links it cuts.
+        A merge is the move of a whole community, and has a null ``node``. ``pull`` is the weight of
+        the links that a change brings inside, less that of the links it cuts.
         """
-        options = self.labelled_links().selectExpr(
+        options = self._labelled_links(labels).selectExpr(
             "home",
             "home_volume",
             f"""stack(3,
-                source, degree, other, other_volume, weight,
-                source, degree, {self.ALONE}L, 0D, 0 * weight,
+                source, double(degree), other, other_volume, weight,
+                source, double(degree), xxhash64(source, {number}), 0D, 0 * weight,
                 NULL, home_volume, other, other_volume, IF(home = other, 0, weight)
             ) AS (node, degree, other, other_volume, weight)""",
         )
+        mover = ["node", "home", "home_volume", "degree"]
         cut = "sum(IF(other = home, weight, 0)) OVER (PARTITION BY node, home)"
-        crowding = f"degree * (other_volume - home_volume + degree) / {self.total}D"
-        best = (
-            options.groupBy("node", "home", "home_volume", "degree", "other", "other_volume")
+        return (
+            options.groupBy(*mover, "other", "other_volume")
             .agg(F.sum("weight").alias("weight"))
             .selectExpr("*", f"weight - {cut} AS pull")
-            .selectExpr("*", f"2 * (pull - {crowding}) / {self.total}D AS gain")
-            .where(f"other != home AND gain > {min_gain}")
-            .groupBy("node", "home")
-            .agg(F.expr("max(struct(gain, other, pull)) AS best"))
-            .select("node", "home", "best.*")
+            .withColumn("gain", self._gain())
+            .where(f"other != home AND gain > {self.min_gain}")
+            .groupBy(mover)
+            .agg(F.expr("max(struct(gain, other, other_volume, pull)) AS best"))
+            .select(*mover, "best.*")
         )
-        changes = collect_small(best, "candidate changes", 2 * len(self.labels))
-        return sorted(changes, key=lambda change: (-change.gain, change.home, change.node or 0))
 
-    def move(self, moves: list[Row], min_gain: float) -> None:
-        """Make as many of the moves as are sure to gain together.
+    def _compatible(self, changes: DataFrame) -> DataFrame:
+        """Those of the changes that are sure to gain together; the best is always among them.
 
-        A community either gives or takes nodes in one pass, so no move weakens another's pull; the
-        volumes are kept current.
+        A community either gives or takes, as its best change has it, so no change weakens another's
+        pull. Each must also gain if all better ones of its two communities have been made.
         """
-        volumes = self.volumes()
-        givers, takers = set(), set()
-        for move in moves:
-            other = max(volumes) + 1 if move.other == self.ALONE else move.other
-            degree = self.degrees[move.node]
-            crowding = degree * (volumes[other] - volumes[move.home] + degree) / self.total
-            still_gains = 2 * (move.pull - crowding) / self.total > min_gain / 2
-            if still_gains and move.home not in takers and other not in givers:
-                self.labels[move.node] = other
-                volumes.update({move.home: -degree, other: degree})
-                givers.add(move.home)
-                takers.add(other)
-
-    def merge(self, merges: list[Row]) -> None:
-        """Make the best merges that have no community in common, so that their gains add up."""
-        renamed: dict[int, int] = {}
-        for merge in merges:
-            if merge.home not in renamed and merge.other not in renamed:
-                renamed[merge.home] = renamed[merge.other] = merge.other
-        self.labels = {node: renamed.get(label, label) for node, label in self.labels.items()}
+        ranked = changes.withColumn("rank", F.expr("struct(gain, xxhash64(node, home) AS tie)"))
+        roles = ranked.selectExpr("stack(2, home, true, other, false) AS (label, gives)", "rank")
+        roles = roles.groupBy("label").agg(F.max_by("gives", "rank").alias("gives"))
+        allowed = (
+            ranked.join(roles.toDF("home", "home_gives"), "home")
+            .join(roles.toDF("other", "other_gives"), "other")
+            .where("home_gives AND NOT other_gives")
+        )
+        crowded_by = sum(
+            F.sum("degree").over(Window.partitionBy(side).orderBy(F.desc("rank"))) - F.col("degree")
+            for side in ("home", "other")
+        )
+        at_worst = allowed.withColumn("gain", self._gain(crowded_by))
+        return at_worst.where(f"gain > {self.min_gain / 2}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.operators.joins import join_on
-from cabtally.sources.scratch import materialize
+from cabtally.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.selectExpr("greatest(source, target) AS node", "least(source, target) AS parent")
     links = materialize(links.where("node != parent").distinct(), "links")
     while not _is_all_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        earlier, links = links, materialize(_small_star(_large_star(links)), "links")
+        release(earlier)
     return links.withColumnRenamed("parent", "component")
 
 

@@ -1,91 +1,59 @@
-"""Weighted PageRank by power iteration, with the edges always distributed."""
+"""Weighted PageRank by power iteration, with edges and scores both kept in tables."""
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtally.functions.numbers import array_literal
-from cabtally.sources.scratch import SMALL_ROWS, materialize
+from cabtally.sources.scratch import materialize, release
 
+# Storing the scores costs more than a pass over a small graph, so several passes make one query.
+_PASSES_PER_QUERY = 6
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, few_nodes: int = SMALL_ROWS
-) -> DataFrame:
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The ``score`` of each ``node`` under a walk from ``source`` to ``target`` by ``weight``.
 
-    From a node without edges the walker always jumps. Iteration stops when the scores change by
-    less than ``tolerance`` in total. Up to ``few_nodes`` scores are sent to the tasks directly;
-    more are kept in a table and joined.
+    From a node without edges the walker always jumps. Iteration stops when a pass changes the
+    scores by less than ``tolerance`` in total.
     """
     edges = materialize(edges, "edges")
-    ends = edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (node, weight)")
-    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outflow"))
-    # The change shrinks by at least the damping factor in every pass, so this many always do.
-    passes = math.ceil(math.log(tolerance / 2, damping)) + 1
-    listed = nodes.limit(few_nodes + 1).toArrow()
-    if not listed.num_rows:
-        return nodes.selectExpr("node", "0D AS score")
-    if listed.num_rows <= few_nodes:
-        return _iterate_vector(edges, listed.sort_by("node"), damping, tolerance, passes)
-    return _iterate_table(edges, nodes, damping, tolerance, passes)
-
-
-def _iterate_vector(
-    edges: DataFrame, nodes: pa.Table, damping: float, tolerance: float, passes: int
-) -> DataFrame:
-    """The edges are cached by target, so that a pass is one stage without a shuffle."""
-    spark, count = edges.sparkSession, nodes.num_rows
-    places = pa.array(range(count), pa.int32())
-    numbered = spark.createDataFrame(nodes.append_column("place", places))
-    steps = (
-        edges.join(numbered.toDF("source", "outflow", "from_place"), "source")
-        .join(numbered.selectExpr("node AS target", "place"), "target")
-        .selectExpr("from_place", "place", "weight / outflow AS share")
-        .repartition(len(edges.inputFiles()), "place")
-        .persist()
+    ends = edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (source, weight)")
+    nodes = ends.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    # A step that carries nothing, from each node to itself, keeps the node in every pass.
+    steps = materialize(
+        edges.join(nodes, "source")
+        .selectExpr("source", "target", "weight / outflow", "false", "true")
+        .union(nodes.selectExpr("source", "source", "0D", "true", "outflow > 0"))
+        .toDF("source", "target", "share", "stays", "walks"),
+        "steps",
     )
-    try:
-        steps.count()
-        by_target = steps.groupBy("place")
-        scores = np.full(count, 1 / count)
-        for _ in range(passes):
-            source_score = array_literal(scores.tolist(), "double")[F.col("from_place")]
-            inflows = by_target.agg(F.sum(F.col("share") * source_score))
-            walked = np.zeros(count)
-            for place, inflow in inflows.collect():
-                walked[place] = damping * inflow
-            before, scores = scores, walked + (1 - walked.sum()) / count
-            if np.abs(scores - before).sum() < tolerance:
-                break
-    finally:
-        steps.unpersist()
-    return spark.createDataFrame(pa.table({"node": nodes["node"], "score": scores}))
-
+    stays = steps.where("stays")
+    count, walking = stays.selectExpr("count(*)", "avg(int(walks))").first()
+    scores = stays.select("source", F.lit(1 / max(count, 1)).alias("score"))
 
-def _iterate_table(
-    edges: DataFrame, nodes: DataFrame, damping: float, tolerance: float, passes: int
-) -> DataFrame:
-    count = nodes.count()
-    scores = nodes.withColumn("score", F.lit(1 / count))
-    walking = F.expr("sum(IF(outflow > 0, score, 0))")
-    share = scores.agg(walking).first()[0]
-    for _ in range(passes):
-        inflows = (
-            edges.join(scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(score * weight / outflow) AS inflow"))
-        )
-        score = (1 - damping * share) / count + damping * F.zeroifnull("inflow")
-        scores = materialize(
-            scores.join(inflows, "node", "left").select(
-                "node", "outflow", F.col("score").alias("before"), score.alias("score")
-            ),
-            "scores",
-        )
-        share, change = scores.agg(walking, F.expr("sum(abs(score - before))")).first()
+    # The change shrinks by at least the damping factor in every pass, so this many always do.
+    passes = math.ceil(math.log(tolerance / 2, damping)) + 1
+    stored = edges
+    for _ in range(0, passes if count else 0, _PASSES_PER_QUERY):
+        # Any constant jump leads to scores in the right proportions; this one also to a sum of 1.
+        jump = (1 - damping * walking) / count
+        for _ in range(_PASSES_PER_QUERY):
+            scores = (
+                steps.join(scores.select("source", "score"), "source")
+                .groupBy(F.col("target").alias("source"))
+                .agg(
+                    (jump + damping * F.expr("sum(score * share)")).alias("score"),
+                    F.expr("sum(IF(stays, score, 0)) AS before"),
+                    F.bool_and("walks").alias("walks"),
+                )
+            )
+        earlier, stored = stored, materialize(scores, "scores")
+        release(earlier)
+        total, walking, change = stored.selectExpr(
+            "sum(score)", "sum(IF(walks, score, 0)) / sum(score)", "sum(abs(score - before))"
+        ).first()
+        scores = stored.withColumn("score", F.col("score") / total)
         if change < tolerance:
             break
-    return scores.select("node", "score")
+    return scores.selectExpr("source AS node", "score")

@@ -68,11 +68,10 @@ def modularity_and_best_gain(edges, labels):
     return np.trace(between), 2 * max(move, np.triu(between, 1).max())
 
 
-@pytest.mark.parametrize("few_nodes", [100, 2])
-def test_page_rank_with_loops_dead_ends_and_unreached_nodes(spark, few_nodes):
+def test_page_rank_with_loops_dead_ends_and_unreached_nodes(spark):
     edges = [(1, 1, 2), (1, 2, 1), (1, -3, 4), (2, 1, 1), (2, -3, 2), (4, 2, 1)]
 
-    found = page_rank(table(spark, edges, WEIGHTED), tolerance=1e-6, few_nodes=few_nodes)
+    found = page_rank(table(spark, edges, WEIGHTED), tolerance=1e-6)
     assert dict(tuples(found)) == pytest.approx(solved_ranks(edges), abs=1e-6)
 
 
@@ -120,6 +119,17 @@ def test_communities_find_planted_groups_from_a_poor_start(spark, start):
     assert tuples(found) == [(node, node // 6 * 6) for node in range(18)]
 
 
+def test_a_graph_of_120_000_nodes_is_divided(spark):
+    nodes = spark.range(120_000)
+    triangles = nodes.selectExpr(
+        "id AS source", "id div 3 * 3 + (id + 1) % 3 AS target", "1 AS weight"
+    )
+    corners_astray = nodes.selectExpr("id AS node", "id div 3 + int(id % 6 = 2) AS label")
+
+    found = refine_communities(triangles, corners_astray, min_gain=1e-7)
+    assert found.selectExpr("count_if(community = node div 3 * 3)").first()[0] == 120_000
+
+
 def test_zone_communities_beat_the_boroughs_and_cannot_be_improved(spark, awkward_dir, trips):
     boroughs = pd.read_parquet(f"{awkward_dir}/zones.parquet").set_index(c.ZONE).borough.to_dict()
     found = tuples(insights.zone_communities(spark, awkward_dir))
