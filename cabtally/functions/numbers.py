@@ -27,7 +27,7 @@ def is_positive(value: Column | str) -> Column:
 
 def cents(dollars: Column | str) -> Column:
     """The nearest whole number of cents, halves away from zero; null unless finite."""
-    whole = F.floor(F.abs(dollars) * 100 + 0.5)
+    whole = F.floor(_hundredths(F.abs(dollars)))
     return F.when(is_finite(dollars), F.signum(dollars).cast("long") * whole)
 
 
@@ -38,8 +38,12 @@ def round_hundredths(value: Column) -> Column:
     form reaches a midpoint such as 1.005 exactly when the double reaches the double nearest to
     that midpoint, so one comparison gives the same answer.
     """
+    return _hundredths(value) / 100
+
+
+def _hundredths(value: Column) -> Column:
     below = F.rint(value * 100 - 0.5)
-    return (below + (value >= (below + 0.5) / 100).cast("double")) / 100
+    return below + (value >= (below + 0.5) / 100).cast("double")
 
 
 def magnitude_band(value: Column | str, per_doubling: int = 32) -> Column:

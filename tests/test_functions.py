@@ -55,9 +55,9 @@ def test_clock_ignores_the_hour_that_the_session_zone_skips(spark):
 
 
 def test_cents_round_halves_away_from_zero_and_skip_non_finite(spark):
-    dollars = [0.125, -0.125, 19.99, -0.004, math.nan, -math.inf, None]
+    dollars = [0.125, -0.125, 19.99, -0.004, 1.005, -1.115, math.nan, -math.inf, None]
 
-    assert evaluate(spark, numbers.cents, dollars) == [13, -13, 1999, 0, None, None, None]
+    assert evaluate(spark, numbers.cents, dollars) == [13, -13, 1999, 0, 101, -112, *[None] * 3]
 
 
 def test_magnitude_bands_keep_the_order(spark):
