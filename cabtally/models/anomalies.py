@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cabtally import columns as c
 from cabtally.functions.numbers import fingerprint, finite
 from cabtally.models.features import distance_band, traffic_hour
+from cabtally.operators.joins import look_up
 from cabtally.operators.quantiles import MEDIAN, exact_quantiles
 from cabtally.sources.scratch import materialize
 
@@ -69,7 +70,7 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
         fallback = citywide.get(index, {"median": 0, "spread": 1})
         median, spread = (F.coalesce(x, F.lit(fallback[x])) for x in ("median", "spread"))
         trips = (
-            trips.join(local, f"{name}_peers", "left")
+            look_up(trips, local, [f"{name}_peers"])
             .withColumn(f"{name}_z", F.zeroifnull((F.col(name) - median) / spread))
             .drop("median", "spread")
         )

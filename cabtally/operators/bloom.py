@@ -1,7 +1,7 @@
 """A Bloom filter kept as a table, so that it can outgrow any one machine.
 
 All bits of a key fall into one 64-bit word. Building is then a ``bit_or`` aggregate and probing
-a single equi-join, which Spark turns into a broadcast while the stored filter is small.
+a single lookup, in which the copies of a heavy key do not meet.
 """
 
 import math
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.numbers import fingerprint
+from cabtally.operators.joins import look_up
 
 # Four keys per word with six bits each give about 0.4% false positives.
 KEYS_PER_WORD = 4
@@ -30,8 +31,7 @@ def probe_filter(df: DataFrame, bloom: DataFrame, key: Sequence[str], flag: str)
     if any_word is None:
         return df.withColumn(flag, F.lit(False))
     return (
-        _placed(df, key, any_word.word_count)
-        .join(bloom.select("word", "bits"), "word", "left")
+        look_up(_placed(df, key, any_word.word_count), bloom.select("word", "bits"), ["word"])
         .withColumn(flag, F.expr("(bits & _mask) <=> _mask"))
         .drop("word", "bits", "_mask")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.numbers import finite, magnitude_band
+from cabtally.operators.joins import look_up
 from cabtally.operators.running import running_totals
 from cabtally.sources.scratch import materialize
 
@@ -16,6 +17,7 @@ def correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     Equal values share their mean rank. Both figures are null when either side is constant. Only
     distinct values are ranked; rows look their ranks up and feed one aggregate of plain sums.
+    Measures in hundredths have few values, so that usually takes no shuffle of the rows at all.
     """
     rows = materialize(df.select(*(finite(name).alias(name) for name in measures)), "measures")
     ranks = materialize(_centred_ranks(rows, measures), "ranks")
@@ -28,7 +30,7 @@ def correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
             (ranks.value - medians.get(index, 0)).alias(f"{name}_offset"),
             *(F.col(f"rank_with_{other}").alias(f"{name}_with_{other}") for other in measures),
         )
-        rows = rows.join(lookup, name, "left")
+        rows = look_up(rows, lookup, [name])
 
     pairs = ", ".join(_pair_figures(a, b) for a, b in combinations(measures, 2))
     return rows.selectExpr(f"array({pairs}) AS pairs").select(F.inline("pairs"))

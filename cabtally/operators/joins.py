@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabtally.functions.names import other_columns
 from cabtally.functions.numbers import fingerprint
 from cabtally.operators.ordering import top_k
 from cabtally.sources.scratch import materialize
@@ -20,7 +21,7 @@ HEAVY_KEYS = 10_000
 
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which null equals null. The key columns appear once.
+    """An inner, left, semi or anti join in which null equals null. The key columns appear once.
 
     Spark shuffles both sides afresh for such a join unless it can broadcast one, which leaves
     adaptive execution free to split the partition of a heavy key.
@@ -30,6 +31,32 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark ``keys`` for a broadcast if their ``count``, or a bound on it, is small enough."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
+
+def look_up(
+    df: DataFrame, table: DataFrame, key: Sequence[str], broadcast_keys: int = BROADCAST_KEYS
+) -> DataFrame:
+    """Add the other columns of a stored ``table`` of numbers that has each key at most once.
+
+    Few keys are broadcast. Of many, only those that are heaviest in ``df`` are, and their rows are
+    scattered instead of sent to meet their key. Rows without a partner get nulls.
+    """
+    if table.count() <= broadcast_keys:
+        return join_on(df, F.broadcast(table), key, "left")
+
+    spares = {name: f"_heavy_{name}" for name in other_columns(table, key)}
+    heaviest = top_k(df.groupBy(*key).count(), [F.desc("count"), *key], HEAVY_KEYS)
+    heavy = join_on(heaviest.select(*key, F.lit(True).alias("_heavy")), table, key, "left")
+    marked = join_on(df, F.broadcast(heavy.withColumnsRenamed(spares)), key, "left")
+    listed = table.withColumn("_lane", fingerprint(*key))
+    found = join_on(marked.withColumn("_lane", _lane(key)), listed, ["_lane", *key], "left")
+    merged = found.withColumns({name: F.coalesce(name, spare) for name, spare in spares.items()})
+    return merged.drop("_lane", "_heavy", *spares.values())
+
+
 def rows_of_keys(
     df: DataFrame, counted_keys: DataFrame, key: Sequence[str], broadcast_keys: int = BROADCAST_KEYS
 ) -> DataFrame:
@@ -49,7 +76,10 @@ def rows_of_keys(
     heaviest = top_k(keys, [F.desc("count"), *key], min(broadcast_keys, HEAVY_KEYS))
     heavy = F.broadcast(heaviest.select(*key, F.lit(True).alias("_heavy")))
     listed = keys.select(fingerprint(*key).alias("_lane"), *key, F.lit(True).alias("_listed"))
-    lane = F.when(F.col("_heavy"), F.spark_partition_id()).otherwise(fingerprint(*key))
-    laned = join_on(df, heavy, key, "left").withColumn("_lane", lane)
+    laned = join_on(df, heavy, key, "left").withColumn("_lane", _lane(key))
     found = join_on(laned, listed, ["_lane", *key], "left").where("_heavy OR _listed")
     return found.drop("_lane", "_heavy", "_listed")
+
+
+def _lane(key: Sequence[str]) -> Column:
+    return F.when(F.col("_heavy"), F.spark_partition_id()).otherwise(fingerprint(*key))

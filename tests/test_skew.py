@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
+from cabtally.operators.joins import look_up
 from cabtally.queries.catalog import all_queries
 from cabtally.queries.inputs import load
 from tests.metrics import measure
@@ -57,6 +58,17 @@ def test_the_measure_notices_a_plain_window(scaled_down, skewed_dir):
     assert measure(scaled_down, numbered.toArrow).heaviest_task >= ROWS / 3
 
 
+def test_a_lookup_too_large_to_broadcast_scatters_a_heavy_key(scaled_down, monkeypatch):
+    monkeypatch.setattr("cabtally.operators.joins.HEAVY_KEYS", 5)
+    rows = scaled_down.range(0, ROWS, 1, 16).selectExpr("IF(id % 3 = 0, NULL, id) AS k")
+    values = scaled_down.range(ROWS - 9).selectExpr("nullif(id, 0) AS k", "id + 1 AS v")
+    found = look_up(rows, values, ["k"], broadcast_keys=10)
+
+    assert measure(scaled_down, found.toArrow).heaviest_task < ROWS / 6
+    right = f"v <=> IF(k >= {ROWS - 9}, NULL, zeroifnull(k) + 1)"
+    assert found.columns == ["k", "v"] and found.where(right).count() == ROWS
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -71,6 +83,11 @@ def test_the_measure_notices_a_plain_window(scaled_down, skewed_dir):
         "next_pickup_wait",
         "peak_concurrent_trips",
         "stream_popular_routes",
+        "measure_correlations",
+        "trip_anomaly_scores",
+        "near_duplicate_groups",
+        "approx_known_key_screen",
+        "stream_refund_matching",
     ],
 )
 def test_no_task_gets_even_half_of_a_heavy_key(scaled_down, skewed_dir, name):
