@@ -14,6 +14,7 @@ from cabtally.functions.clock import (
     slot_number,
     to_micros,
 )
+from cabtally.operators.days import days_of, on_days
 from cabtally.operators.joins import join_on
 from cabtally.operators.quantiles import MEDIAN, exact_quantiles
 from cabtally.operators.running import running_totals
@@ -65,11 +66,13 @@ def reporting_gaps(raw: DataFrame, min_hours: int = 6) -> DataFrame:
     )
 
 
-def thin_days(raw: DataFrame, deviations: float = 3) -> DataFrame:
-    """Days on which a provider sent far fewer records than its share of that month predicts.
+def thin_days(raw: DataFrame, share: float = 0.7, deviations: float = 3) -> DataFrame:
+    """Days on which a provider sent less than ``share`` of the records expected of it.
 
-    This finds partial outages, which leave no gap, and is not misled by holidays, which thin out
-    all providers alike. ``shortfall`` is in binomial standard deviations.
+    This finds partial outages, which leave no gap. The expectation is what the other providers sent
+    that day, times the provider's ratio to them on the month's other days. So an outage does not
+    lower its own expectation, and a holiday, which thins out all alike, is none. The ``shortfall``
+    must also exceed ``deviations`` standard deviations, which keeps small counts out.
     """
     sent = (
         raw.dropna(subset=[c.VENDOR, c.PICKUP])
@@ -84,26 +87,32 @@ def thin_days(raw: DataFrame, deviations: float = 3) -> DataFrame:
     def rows_of(*group_by: str) -> Column:
         return F.sum("row_count").over(Window.partitionBy(month, *group_by))
 
-    share = rows_of(c.VENDOR) / rows_of()
-    shortfall = "try_divide(expected_rows - row_count, sqrt(expected_rows * (1 - share)))"
+    own = F.col("row_count")
+    others = rows_of(c.DATE) - own
+    ratio = F.try_divide(rows_of(c.VENDOR) - own, rows_of() - rows_of(c.VENDOR) - others)
+    shortfall = "try_divide(expected_rows - row_count, sqrt(expected_rows * (1 + ratio)))"
     return (
-        days.withColumns({"share": share, "expected_rows": share * rows_of(c.DATE)})
+        days.withColumns({"ratio": ratio, "expected_rows": ratio * others})
         .withColumn("shortfall", F.expr(shortfall))
-        .where(F.col("shortfall") > deviations)
-        .drop("share")
+        .where((own < share * F.col("expected_rows")) & (F.col("shortfall") > deviations))
+        .drop("ratio")
     )
 
 
-def feed_delays(feed: DataFrame) -> DataFrame:
+def feed_delays(feed: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per provider, how many seconds after the dropoff a trip's first record is received.
 
-    These figures say how long an hour must stay open, and how far back a stream must remember.
+    A trip that has a record among the earlier ``delivered`` ones is left out, since the feed only
+    corrects it. These figures say how long an hour must stay open.
     """
-    trips = (
+    receipts = (
         feed.dropna(subset=c.DROPOFF)
         .groupBy(*c.SHUFFLE_KEY)
         .agg(seconds_between(c.DROPOFF, F.min(c.RECEIVED)).alias("delay"))
     )
+    receipts = materialize(receipts, "receipts")
+    recent = delivered.where(on_days(c.DROPOFF, days_of(receipts, c.DROPOFF)))
+    trips = join_on(receipts, recent.select(*c.SHUFFLE_KEY).distinct(), c.SHUFFLE_KEY, "left_anti")
     shares = {
         "median_seconds": MEDIAN,
         "p90_seconds": Fraction(9, 10),

@@ -1,19 +1,28 @@
 """What cleaning does to the raw records, and what later deliveries would change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
-from cabtally.analytics.cleaning import STAGE, best_records, narrow, plausible_records, with_verdict
+from cabtally.analytics.cleaning import (
+    STAGE,
+    best_records,
+    narrow,
+    outlier_rows,
+    plausible_records,
+    valid_records,
+    with_verdict,
+)
 from cabtally.functions import checks
 from cabtally.functions.clock import month_label, month_start
 from cabtally.functions.names import other_columns, quoted
 from cabtally.operators.joins import rows_of_keys
 from cabtally.operators.ordering import select_columns
-from cabtally.operators.profiling import with_examples
 from cabtally.rules import DEFAULT_RULES, STAGES, CleaningRules
+from cabtally.sources.scratch import materialize
 
-# What is shown of an implausible trip.
+# How many implausible trips are shown, and what of them.
+EXAMPLES = 10
 OUTLIER_FIGURES = (c.DISTANCE, c.MINUTES, c.SPEED, c.TOTAL)
 
 
@@ -41,15 +50,36 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 
 
 def quality_report(enriched: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """One row counting implausible trips, in all and by limit, with up to ten ``examples``."""
-    rows, examples = with_examples(enriched, checks.is_outlier(rules), OUTLIER_FIGURES)
-    return rows.agg(
-        F.count("*").alias("rows_before"),
-        F.count_if(checks.is_outlier(rules)).alias("issues"),
-        F.count_if(~checks.is_outlier(rules)).alias("rows_after"),
-        *(F.count_if(broken).alias(name) for name, broken in checks.broken_limits(rules).items()),
-        examples,
+    """One row counting implausible trips, in all and by limit, with ten ``examples`` or all.
+
+    ``enriched`` is evaluated once: all plausible trips are counted into a single row, which is
+    stored with the figures of the others.
+    """
+    figures = F.when(checks.is_outlier(rules), F.struct(*OUTLIER_FIGURES)).alias("figures")
+    tally = materialize(enriched.groupBy(figures).count(), "issues")
+    is_issue = F.isnotnull("figures")
+
+    def trips(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    repeated = F.array_repeat("figures", F.least("count", F.lit(EXAMPLES)).cast("int"))
+    examples = tally.where(is_issue).select(F.explode(repeated).alias("trip")).limit(EXAMPLES)
+    counts = tally.select("*", "figures.*").agg(
+        trips(F.lit(True)).alias("rows_before"),
+        trips(is_issue).alias("issues"),
+        trips(~is_issue).alias("rows_after"),
+        *(trips(broken).alias(name) for name, broken in checks.broken_limits(rules).items()),
     )
+    return counts.withColumn("examples", examples.agg(F.collect_list("trip")).scalar())
+
+
+def outlier_examples(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The figures of ten implausible trips, or of all. Only trips with such a record are ranked."""
+    records = narrow(raw, *rules.required)
+    suspects = outlier_rows(valid_records(records, rules), rules).groupBy(*c.SHUFFLE_KEY).count()
+    winners = best_records(rows_of_keys(records, suspects, c.SHUFFLE_KEY))
+    outliers = outlier_rows(valid_records(winners, rules), rules)
+    return outliers.select(*OUTLIER_FIGURES).limit(EXAMPLES)
 
 
 def quality_scorecard(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

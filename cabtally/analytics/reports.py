@@ -1,11 +1,15 @@
 """Chart-ready datasets and headline findings, read from the small gold tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
 from cabtally.operators.ordering import top_k
 
+_MILLIONS = "total_revenue / 1000000 AS revenue_millions"
+
 
 def hourly_volume_vs_fare(hourly: DataFrame) -> DataFrame:
     """Trips and mean fare by hour, in hour order whatever order the table was stored in."""
@@ -34,7 +38,7 @@ def vendor_revenue(vendors: DataFrame) -> DataFrame:
     """Revenue in millions by provider, with a label such as ``1,234 trips``."""
     return vendors.selectExpr(
         f"string({c.VENDOR}) AS vendor",
-        "total_revenue / 1000000 AS revenue_millions",
+        _MILLIONS,
         "format_number(total_trips, 0) || ' trips' AS trips_label",
     )
 
@@ -72,5 +76,34 @@ def key_insights(hourly: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
+def whole_report(
+    hourly: DataFrame, periods: DataFrame, weekend: DataFrame, vendors: DataFrame
+) -> DataFrame:
+    """All charts and insights, as rows of ``section``, ``label``, ``measure``, ``figure``."""
+
+    def figures(chart: DataFrame) -> DataFrame:
+        label, *measures = chart.columns
+        rows = chart.selectExpr(
+            f"coalesce(string({label}), 'null') AS label", *(
+                f"double({x}) AS {x}" for x in measures
+            )
+        )
+        return rows.unpivot("label", measures, "measure", "figure")
+
+    sides = weekend_vs_weekday(weekend).toDF("measure", "Weekday", "Weekend")
+    sections = {
+        "hourly_volume_vs_fare": figures(hourly_volume_vs_fare(hourly)),
+        "period_volume_vs_fare": figures(period_volume_vs_fare(periods)),
+        "weekend_vs_weekday": sides.unpivot("measure", None, "label", "figure"),
+        "vendor_revenue": figures(vendors.selectExpr(c.VENDOR, _MILLIONS, "total_trips")),
+        "key_insights": key_insights(hourly, periods).toDF("measure", "label", "figure"),
+    }
+    labelled = (
+        rows.select(F.lit(section).alias("section"), "label", "measure", "figure")
+        for section, rows in sections.items()
+    )
+    return reduce(DataFrame.union, labelled)
+
+
 def _leader(table: DataFrame, group: str, measure: str) -> DataFrame:
     return top_k(table.select(group, measure), [F.desc(measure), group], 1)

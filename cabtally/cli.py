@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 from cabtally import columns as c
 from cabtally import schemas
 from cabtally.plans.backfill import backfill_archive
-from cabtally.plans.bronze import BRONZE
-from cabtally.plans.gold import build_gold, refresh_gold
+from cabtally.plans.bronze import BRONZE, add_delivery, bronze_records
+from cabtally.plans.compaction import compact
+from cabtally.plans.gold import build_gold, gold_report, refresh_gold
 from cabtally.plans.merges import build_mergeable_silver, merge_into_silver
 from cabtally.plans.reconciliation import ReconciliationError, reconcile_layers
 from cabtally.plans.refresh import full_refresh, inventory
+from cabtally.plans.rollback import withdraw_delivery
 from cabtally.plans.silver import SILVER, build_silver
 from cabtally.queries.catalog import all_queries
 from cabtally.reporting import log, report
@@ -76,19 +78,37 @@ def _backfill(args: argparse.Namespace) -> None:
 
 
 def _merge(args: argparse.Namespace) -> None:
-    """Merge late records into silver, and bring gold up to date."""
+    """Add late records to bronze, merge them into silver, and bring gold up to date."""
     warehouse = _warehouse(args)
     records = scan_parquet(warehouse.spark, args.records)
     _make_mergeable(warehouse)
+    label = add_delivery(warehouse, records, args.label)
     days = merge_into_silver(warehouse, records)
-    report("Merged", {"days": len(days)})
+    report("Merged", {"label": label, "days": len(days)})
     refresh_gold(warehouse, warehouse.read(SILVER), days)
 
 
+def _withdraw(args: argparse.Namespace) -> None:
+    """Take a labelled delivery back out of bronze, silver and gold."""
+    warehouse = _warehouse(args)
+    _make_mergeable(warehouse)
+    report("Withdrawn", {"rows": withdraw_delivery(warehouse, args.label)})
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files of a table that is stored by day."""
+    report("Compacted", {"days": compact(_warehouse(args), args.table)})
+
+
+def _report(args: argparse.Namespace) -> None:
+    """Show the chart data and the insights, from the stored gold tables alone."""
+    gold_report(_warehouse(args)).show(1000, truncate=False)
+
+
 def _make_mergeable(warehouse: Warehouse) -> None:
     """The first merge after a refresh lays silver out by day."""
     if warehouse.exists(BRONZE) and warehouse.partition_column(SILVER) != c.DATE:
-        build_mergeable_silver(warehouse, warehouse.read(BRONZE))
+        build_mergeable_silver(warehouse, bronze_records(warehouse))
 
 
 def _reconcile(args: argparse.Namespace) -> None:
@@ -155,9 +175,14 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("codes", help="Parquet file or folder of the code lists")
     backfill.add_argument("--label", default="archive", help="names this delivery within bronze")
 
-    command("merge", _merge).add_argument("records", help="Parquet file or folder of late records")
+    merge = command("merge", _merge)
+    merge.add_argument("records", help="Parquet file or folder of late records")
+    merge.add_argument("--label", help="names this delivery within bronze; by default its hash")
 
+    command("withdraw", _withdraw).add_argument("label", help="the delivery's name within bronze")
+    command("compact", _compact).add_argument("table", help="such as silver or feed_bronze")
     command("reconcile", _reconcile)
+    command("report", _report)
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)

@@ -1,10 +1,12 @@
 """Iterative sigma clipping per group."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.operators.joins import join_on
-from cabtally.sources.scratch import materialize, settle
+from cabtally.sources.scratch import materialize
 
 # Keeps a value that lies exactly on a limit from being lost to floating-point error.
 _SLACK = 1 + 1e-12
@@ -15,17 +17,15 @@ def sigma_clip(df: DataFrame, group: str, value: str, deviations: float = 3) ->
 
     Returns a row per group: ``total`` values, and ``kept``, ``mean``, ``least`` and ``greatest``
     of those left. What is left is always an interval, so a pass is one aggregate over the stored
-    distinct values, and only two limits per group carry over to the next.
+    distinct values, and only two limits per unfinished group carry over to the next.
     """
     counts = materialize(df.groupBy(group, F.col(value).alias("x")).count(), "values")
     # Moments are taken around a central value, so that the variance does not cancel away.
-    state = settle(
-        counts.groupBy(group).agg(
-            F.percentile_approx("x", 0.5, 100).alias("centre"),
-            F.sum("count").alias("total"),
-            F.min("x").alias("low"),
-            F.max("x").alias("high"),
-        )
+    unfinished = counts.groupBy(group).agg(
+        F.percentile_approx("x", 0.5, 100).alias("centre"),
+        F.sum("count").alias("total"),
+        F.min("x").alias("low"),
+        F.max("x").alias("high"),
     )
     moments = [
         F.expr("sum(count) AS kept"),
@@ -35,9 +35,11 @@ def sigma_clip(df: DataFrame, group: str, value: str, deviations: float = 3) ->
         F.expr("sum(count * (x - centre) * (x - centre)) / sum(count) AS square"),
     ]
     reach = f"{deviations * _SLACK}D * sqrt(greatest(square - shift * shift, 0))"
-    while True:
-        state = settle(
-            join_on(counts, state.select(group, "centre", "total", "low", "high"), [group])
+    clips = F.expr("low > least OR high < greatest")
+    finished = []
+    while not finished or not unfinished.isEmpty():
+        state = materialize(
+            join_on(counts, unfinished.select(group, "centre", "total", "low", "high"), [group])
             .where("x >= low AND x <= high")
             .groupBy(group, "centre", "total")
             .agg(*moments)
@@ -47,7 +49,10 @@ def sigma_clip(df: DataFrame, group: str, value: str, deviations: float = 3) ->
                 f"IF(least < greatest AND {reach} > 0, {reach}, NULL) AS reach",
                 "greatest(least, mean - reach) AS low",
                 "least(greatest, mean + reach) AS high",
-            )
+            ),
+            "limits",
         )
-        if state.where("low > least OR high < greatest").isEmpty():
-            return state.select(group, "total", "kept", "mean", "least", "greatest")
+        finished.append(state.where(~clips))
+        unfinished = state.where(clips)
+    groups = reduce(DataFrame.union, finished)
+    return groups.select(group, "total", "kept", "mean", "least", "greatest")

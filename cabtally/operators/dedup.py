@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,23 +20,6 @@ def deduplicate(df: DataFrame, key: Sequence[str], order_by: Ordering | None = N
     return top_k_per_group(df, key, order_by or key[:1], 1, "_place").drop("_place")
 
 
-def thin_out(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row per key within each Arrow batch, without a shuffle; repeats can remain.
-
-    On a stream, ``dropDuplicates`` sends every copy of a key to the one task that holds its state.
-    Placed in front of it, this cuts a heavy key to one row in several thousand.
-    """
-    names = list(key)
-
-    def first_of_each(batches):
-        for batch in batches:
-            keys = pa.table({name: batch[name] for name in names} | {"row": np.arange(len(batch))})
-            firsts = keys.group_by(names, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return df.mapInArrow(first_of_each, df.schema)
-
-
 def mark_survivors(df: DataFrame, key: Sequence[str], order_by: Ordering, flag: str) -> DataFrame:
     """All rows, with ``flag`` true on the one per key that :func:`deduplicate` keeps.
 

@@ -84,6 +84,29 @@ def column_statistics(df: DataFrame) -> DataFrame:
     return of_numbers.unionByName(of_text, allowMissingColumns=True)
 
 
+def column_profiles(df: DataFrame) -> Column:
+    """An aggregate that gives each column's nulls and statistics, to share a pass with others.
+
+    It is an array with one struct per column, in which the minimum and the maximum are text.
+    """
+    numeric, text = _columns_of_type(df, NumericType), _columns_of_type(df, StringType)
+
+    def profile(name: str) -> Column:
+        column = quoted(name)
+        number = column if name in numeric else "double(NULL)"
+        ordered = column if name in numeric + text else "double(NULL)"
+        figures = (
+            f"count(*) - count({column}) AS nulls",
+            f"double(avg({number})) AS mean",
+            f"stddev({number}) AS stddev",
+            f"string(min({ordered})) AS min",
+            f"string(max({ordered})) AS max",
+        )
+        return F.struct(F.lit(name).alias("column_name"), *map(F.expr, figures))
+
+    return F.array(*map(profile, df.columns))
+
+
 def five_number_summary(df: DataFrame) -> DataFrame:
     """Minimum, quartiles and maximum of the finite values of each double column.
 
@@ -117,20 +140,6 @@ def distinct_estimates(df: DataFrame, combinations: Mapping[str, Sequence[str]])
     )
 
 
-def with_examples(
-    df: DataFrame, condition: Column, columns: Sequence[str], most: int = 10
-) -> tuple[DataFrame, Column]:
-    """Let a pass that counts something also bring back up to ``most`` specimens.
-
-    Returns ``df`` with a helper column ``_slot``, and an aggregate over it: an array in which each
-    slot keeps the ``columns`` of the first row that meets ``condition`` and hashes to that slot.
-    """
-    slotted = df.withColumn("_slot", F.when(condition, F.pmod(F.xxhash64(*columns), F.lit(most))))
-    row = f"struct({', '.join(map(quoted, columns))})"
-    kept = ", ".join(f"first(IF(_slot = {slot}, {row}, NULL), true)" for slot in range(most))
-    return slotted, F.expr(f"array_compact(array({kept})) AS examples")
-
-
 def _shape(df: DataFrame) -> list[str]:
     return ["count(*) AS row_count", f"{len(df.columns)} AS column_count"]
 

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.numbers import array_literal
-from cabtally.sources.scratch import SMALL_ROWS, collect_small
 
 # Several slices to a task even out their random sizes.
 _SLICES_PER_TASK = 16
 
+# The cuts become a constant of the plan, so beyond this many the slices grow instead.
+_MOST_SLICES = 50_000
+
 
 def with_even_slices(
     df: DataFrame, position: Sequence[Column | str], output: str, slices: int | None = None
@@ -22,10 +24,10 @@ def with_even_slices(
     and the same position gets the same number in every branch of a query.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = slices or min(_SLICES_PER_TASK * tasks, SMALL_ROWS // 2)
+    wanted = slices or min(_SLICES_PER_TASK * tasks, _MOST_SLICES)
     placed = df.withColumn("_position", F.array(*position).cast("array<bigint>"))
     drawn = placed.sample(min(1.0, (wanted - 1) / max(df.count(), 1)), seed=0).select("_position")
-    points = sorted(point for (point,) in collect_small(drawn.distinct(), "cut points"))
+    points = sorted(point for (point,) in drawn.distinct().collect())
     cuts = array_literal(points, "array<bigint>")
 
     # A binary search for the number of cuts at or before the row, one projection per step.

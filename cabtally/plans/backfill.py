@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtally.plans.bronze import BRONZE
-from cabtally.plans.concurrency import together
+from cabtally.plans.bronze import BRONZE, DELIVERY, FIRST_DELIVERY, add_delivery
 from cabtally.sources.archive import convert_archive, unreadable_records
 from cabtally.sources.warehouse import Warehouse
 
 ARCHIVE_QUARANTINE = "archive_quarantine"
 
-# Records have no id, and equal ones are legitimate. So only a label can tell which rows a backfill
-# brought, and let a second run replace them instead of adding them again.
-DELIVERY = "delivery"
-FIRST_DELIVERY = "initial"
-
 
 def build_labelled_bronze(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace bronze with a table that has one folder per delivery, ``raw`` being the first."""
@@ -30,18 +24,7 @@ def backfill_archive(
     Returns the added rows as read back. Running it again under the same ``delivery`` label adds
     nothing twice. A bronze table without labels is rewritten once to get them.
     """
-    if delivery == FIRST_DELIVERY:
-        raise ValueError(f"the label {delivery!r} belongs to the rows that bronze started with")
     converted, unreadable = convert_archive(archive, codes), unreadable_records(archive)
-    if warehouse.partition_column(BRONZE) != DELIVERY:
-        warehouse.update(
-            BRONZE,
-            compute=lambda: warehouse.read(BRONZE).withColumn(DELIVERY, F.lit(FIRST_DELIVERY)),
-            publish=lambda rows: warehouse.replace(BRONZE, rows, DELIVERY),
-        )
-    together(
-        warehouse.spark,
-        lambda: warehouse.overwrite_partition(BRONZE, converted, DELIVERY, delivery),
-        lambda: warehouse.overwrite_partition(ARCHIVE_QUARANTINE, unreadable, DELIVERY, delivery),
-    )
+    add_delivery(warehouse, converted, delivery)
+    warehouse.overwrite_partition(ARCHIVE_QUARANTINE, unreadable, DELIVERY, delivery)
     return warehouse.read(BRONZE).where(F.col(DELIVERY) == delivery).drop(DELIVERY)

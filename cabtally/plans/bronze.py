@@ -1,18 +1,24 @@
 """The bronze layer: the records exactly as they were delivered."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
-from cabtally.analytics.audits import negative_money_rows, positive_money_count
-from cabtally.functions.checks import is_other_vendor
+from cabtally.analytics.audits import negative_money_rows
+from cabtally.functions.checks import all_money_positive, any_money_negative, is_other_vendor
+from cabtally.functions.clock import month_start
+from cabtally.functions.names import quoted
+from cabtally.functions.numbers import fingerprint
+from cabtally.operators.days import on_days
 from cabtally.operators.dedup import duplicate_keys, first_duplicate_rows
 from cabtally.operators.ordering import preview
-from cabtally.operators.profiling import column_statistics, null_counts
+from cabtally.operators.profiling import column_profiles
 from cabtally.plans.concurrency import together
-from cabtally.reporting import report, show
+from cabtally.reporting import report, report_rows, show
 from cabtally.rules import DEFAULT_RULES, CleaningRules
 from cabtally.sources.scratch import materialize
 from cabtally.sources.tables import scan_parquet
@@ -20,28 +26,83 @@ from cabtally.sources.warehouse import Warehouse
 
 BRONZE = "bronze"
 
+# Records have no id, and equal ones are legitimate. So only a label can tell which rows a later
+# delivery brought, and let a second run replace them instead of adding them again.
+DELIVERY = "delivery"
+FIRST_DELIVERY = "initial"
+
 
 def build_bronze(warehouse: Warehouse, source: str, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Audit the Parquet files at ``source``, then replace bronze with them, unchanged."""
     raw = scan_parquet(warehouse.spark, source)
-    audit_records(raw, rules)
+    rows = audit_records(raw, rules)
     warehouse.replace(BRONZE, raw)
-    report("Bronze written", {"rows": warehouse.read(BRONZE).count()})
-
-
-def audit_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
-    """Report the shape, statistics, nulls, repeated keys and suspect amounts of raw records."""
-    negative = negative_money_rows(raw, rules)
-    together(
-        raw.sparkSession,
-        partial(_audit_duplicates, raw, rules),
-        partial(show, "Shape and null counts", null_counts(raw, with_shape=True)),
-        partial(show, "Column statistics", column_statistics(raw), len(raw.columns)),
-        partial(show, "Sample records", preview(raw)),
-        partial(show, "Records with positive fare, tip and total", positive_money_count(raw)),
-        partial(show, "Unexplained negative amounts", negative.groupBy().count()),
-        partial(show, "Sample of unexplained negative amounts", negative),
-    )
+    report("Bronze written", {"rows": rows})
+
+
+def build_dated_bronze(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Replace bronze with a table from which :func:`bronze_records` can read a few days cheaply.
+
+    It has a folder per pickup month, and each file is in the order of an added ``pickup_date``, by
+    whose statistics Parquet skips the other days. It cannot do so by a time without a zone.
+    """
+    dated = raw.withColumns({c.DATE: F.to_date(c.PICKUP), c.MONTH: month_start(c.PICKUP)})
+    warehouse.replace(BRONZE, dated.sortWithinPartitions(c.MONTH, c.DATE), c.MONTH, gather=False)
+
+
+def bronze_records(warehouse: Warehouse, days: Sequence[date | None] | None = None) -> DataFrame:
+    """Bronze as it was delivered, without the columns of its layout; all or some pickup days."""
+    bronze, layout = warehouse.read(BRONZE), warehouse.partition_column(BRONZE)
+    if days is not None and layout == c.MONTH:
+        months = {day and day.replace(day=1) for day in days}
+        bronze = bronze.where(on_days(c.MONTH, months) & on_days(c.DATE, days))
+    elif days is not None:
+        bronze = bronze.where(on_days(c.PICKUP, days))
+    return bronze.drop(*{c.MONTH: (c.DATE, c.MONTH), DELIVERY: (DELIVERY,)}.get(layout, ()))
+
+
+def add_delivery(warehouse: Warehouse, records: DataFrame, label: str | None = None) -> str:
+    """Store later ``records`` in bronze, so that a rebuild has them too, and return their label.
+
+    A label that is used again replaces its rows; the default is a hash of the records. Columns that
+    bronze lacks are ignored. A bronze table without labels is rewritten once to get them.
+    """
+    if label == FIRST_DELIVERY:
+        raise ValueError(f"the label {label!r} belongs to the rows that bronze started with")
+    stored = bronze_records(warehouse)
+    if warehouse.partition_column(BRONZE) != DELIVERY:
+        labelled = stored.withColumn(DELIVERY, F.lit(FIRST_DELIVERY))
+        warehouse.replace(BRONZE, labelled, DELIVERY, gather=False)
+    if label is None:
+        hashes = fingerprint(*map(quoted, records.columns)).cast("decimal(38, 0)")
+        label = f"records-{int(records.agg(F.sum(hashes)).first()[0] or 0) % 2**64:016x}"
+    warehouse.overwrite_partition(BRONZE, records, DELIVERY, label)
+    return label
+
+
+def audit_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> int:
+    """Report the shape, statistics, nulls, repeated keys and suspect amounts; return the rows.
+
+    It takes three passes: for all figures, for the repeated keys, and for their first records.
+    """
+    audits = (partial(audit, raw, rules) for audit in (_audit_values, _audit_duplicates))
+    return together(raw.sparkSession, *audits)[0]
+
+
+def _audit_values(raw: DataFrame, rules: CleaningRules) -> int:
+    rows, profiles, positive, negative = raw.agg(
+        F.count("*"),
+        column_profiles(raw),
+        F.count_if(all_money_positive()),
+        F.count_if(is_other_vendor(rules) & any_money_negative()),
+    ).first()
+    report("Shape", {"rows": rows, "columns": len(raw.columns)})
+    report_rows("Null counts and column statistics", profiles)
+    show("Sample records", preview(raw))
+    report("Amounts", {"all_positive_rows": positive, "unexplained_negative_rows": negative})
+    if negative:
+        show("Sample of unexplained negative amounts", negative_money_rows(raw, rules))
+    return rows
 
 
 def _audit_duplicates(raw: DataFrame, rules: CleaningRules) -> None:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from cabtally import columns as c
 from cabtally.analytics.gold import GOLD_TABLES, base_totals, daily_metrics, daily_route_totals
+from cabtally.analytics.reports import whole_report
+from cabtally.operators.days import on_days
 from cabtally.plans.concurrency import together
 from cabtally.plans.silver import SILVER
-from cabtally.plans.upserts import on_days, rewrite
-from cabtally.reporting import report
+from cabtally.plans.upserts import rewrite
+from cabtally.reporting import log, report
 from cabtally.sources.scratch import materialize
 from cabtally.sources.warehouse import Warehouse
 
@@ -34,6 +36,12 @@ _GROUP_LABELS = {
     "summary": "'all'",
 }
 
+_SENTENCES = {
+    "busiest_hour": "Most trips start in the hour from {}: {:,.0f}.",
+    "highest_fare_hour": "Fares are highest in the hour from {}: ${:,.2f} on average.",
+    "top_revenue_period": "{} brings in the most: ${:,.2f}.",
+}
+
 
 def build_gold(warehouse: Warehouse) -> None:
     """Drop and rebuild all gold tables from stored silver, which is scanned only twice."""
@@ -42,9 +50,11 @@ def build_gold(warehouse: Warehouse) -> None:
 
 
 def build_gold_table(warehouse: Warehouse, table: str, source: DataFrame | None = None) -> None:
-    """Drop and rebuild one gold table, by default from stored silver; the others stay as is."""
+    """Rebuild one gold table, by default from stored silver; the others stay as they are.
+
+    The earlier table, if there is one, is dropped once its successor has been written.
+    """
     rows = GOLD_TABLES[table](warehouse.read(SILVER) if source is None else source)
-    warehouse.drop(table)
     warehouse.replace(table, rows)
 
 
@@ -97,6 +107,15 @@ def refresh_daily_metrics(
     rewrite(warehouse, DAILY, fresh, combine)
 
 
+def gold_report(warehouse: Warehouse) -> DataFrame:
+    """The data of all charts and insights from four stored gold tables; the insights are logged."""
+    tables = ("hourly_metrics", "time_of_day", "weekend_comparison", "vendor_metrics")
+    rows = whole_report(*map(warehouse.read, tables))
+    for _, winner, insight, figure in rows.where("section = 'key_insights'").collect():
+        log.info(_SENTENCES[insight].format(winner, figure))
+    return rows
+
+
 def gold_overview(warehouse: Warehouse) -> DataFrame:
     """Trips, revenue and mean fare of every stored row of the seven gold tables."""
 

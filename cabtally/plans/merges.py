@@ -1,4 +1,8 @@
-"""Merging later deliveries into stored trips, rewriting only the pickup days they touch."""
+"""Merging later deliveries into stored trips.
+
+Only the records of a delivery's own trips are shuffled. New trips are appended, and a pickup day is
+rewritten only if one of its stored trips is replaced or removed.
+"""
 
 from datetime import date
 
@@ -8,14 +12,14 @@ from pyspark.sql import functions as F
 from cabtally import columns as c
 from cabtally.analytics import cleaning
 from cabtally.functions.clock import month_start
+from cabtally.operators.days import days_of, on_days
 from cabtally.operators.dedup import deduplicate
 from cabtally.operators.ordering import select_columns
 from cabtally.operators.versions import version_history
-from cabtally.plans.concurrency import together
+from cabtally.plans.changes import ASIDE, IN_TABLE, ORIGIN, apply_changes, new_winners
 from cabtally.plans.silver import SILVER
-from cabtally.plans.upserts import days_of, on_days
 from cabtally.rules import DEFAULT_RULES, CleaningRules
-from cabtally.sources.scratch import collect_small
+from cabtally.sources.scratch import materialize, release
 from cabtally.sources.warehouse import Warehouse
 
 # Records that won the duplicate stage but failed a later one. They are not in silver, yet must go
@@ -43,45 +47,34 @@ def merge_into_silver(
     """Insert, update and delete trips so that silver equals a rebuild from all records so far.
 
     The order of deliveries has no effect, and one that is merged again changes no file. Columns
-    that silver lacks are ignored. Returns the pickup days of the records.
+    that silver lacks are ignored. Returns the pickup days of the records. Where silver can be
+    rebuilt from bronze, store the records there too, with ``add_delivery``.
     """
     if warehouse.partition_column(SILVER) != c.DATE:
         raise ValueError("silver is not stored by day; run build_mergeable_silver first")
-    dated = records.where(F.isnotnull(c.PICKUP))
-    days = days_of(dated, c.PICKUP)
-
-    def contest() -> DataFrame:
-        trips = warehouse.read(SILVER).where(on_days(c.DATE, days)).drop(*c.DERIVED)
-        in_months = on_days(c.MONTH, sorted({day.replace(day=1) for day in days}))
-        blockers = warehouse.read(BLOCKERS).where(in_months & on_days(c.PICKUP, days))
-        stored = trips.union(select_columns(blockers, trips.columns))
-        # As the last column, the flag is the last tie-breaker: a mere copy loses to the stored row.
-        incoming = dated.to(stored.schema).withColumn("_new", F.lit(True))
-        entrants = stored.withColumn("_new", F.lit(False)).union(incoming)
-        return cleaning.with_verdict(cleaning.best_records(entrants), rules)
-
-    warehouse.update(SILVER, contest, lambda winners: _publish_winners(warehouse, winners))
+    warehouse.finish_revision(SILVER)
+    trips = warehouse.read(SILVER)
+    layout = trips.drop(*c.DERIVED).schema
+    incoming = cleaning.best_records(records.where(F.isnotnull(c.PICKUP)).to(layout))
+    incoming = materialize(incoming, "incoming")
+    days = days_of(incoming, c.PICKUP)
+
+    def entrants(rows: DataFrame, origin: int) -> DataFrame:
+        return select_columns(rows, layout.names).withColumn(ORIGIN, F.lit(origin))
+
+    in_months = on_days(c.MONTH, {day.replace(day=1) for day in days})
+    blockers = warehouse.read(BLOCKERS).where(in_months & on_days(c.PICKUP, days))
+    stored = entrants(trips.where(on_days(c.DATE, days)), IN_TABLE).union(entrants(blockers, ASIDE))
+    winners = new_winners(stored, incoming, c.SHUFFLE_KEY, cleaning.survivor_order(incoming))
+    changes = materialize(cleaning.with_verdict(winners, rules), "changes")
+
+    # The blockers come last: were they there first, a retry would see nothing left to do.
+    if apply_changes(warehouse, SILVER, changes, c.SHUFFLE_KEY, F.isnull(cleaning.STAGE)):
+        _add_blockers(warehouse, select_columns(cleaning.rejected(changes), layout.names))
+    release(incoming, changes)
     return days
 
 
-def _publish_winners(warehouse: Warehouse, winners: DataFrame) -> None:
-    per_day = winners.groupBy(c.DATE).agg(
-        F.bool_or("_new").alias("changed"), F.bool_or(F.isnull(cleaning.STAGE)).alias("has_trips")
-    )
-    changed = collect_small(per_day.where("changed"), "days")
-    trips = cleaning.accepted(winners).drop("_new")
-    blockers = cleaning.rejected(winners.where("_new")).drop("_new", cleaning.STAGE)
-
-    def write_trips() -> None:
-        for day in (row[c.DATE] for row in changed if not row.has_trips):
-            warehouse.overwrite_partition(SILVER, trips.limit(0), c.DATE, day)
-        days = [row[c.DATE] for row in changed]
-        warehouse.overwrite_partitions(SILVER, trips.where(on_days(c.DATE, days)), c.DATE)
-
-    if changed:
-        together(warehouse.spark, write_trips, lambda: _add_blockers(warehouse, blockers))
-
-
 def _add_blockers(warehouse: Warehouse, records: DataFrame) -> None:
     warehouse.append(BLOCKERS, records.withColumn(c.MONTH, month_start(c.PICKUP)), c.MONTH)
 
@@ -98,20 +91,18 @@ def upsert_corrections(warehouse: Warehouse, feed: DataFrame) -> None:
 
     Columns that only the feed has are added to the table without rewriting untouched days.
     """
-    days = days_of(feed, c.PICKUP)
-
-    def newest() -> DataFrame:
-        warehouse.add_columns(LATEST, feed.schema)
-        stored = warehouse.read(LATEST).where(on_days(c.DATE, days))
-        both = stored.unionByName(
-            feed.withColumn(c.DATE, F.to_date(c.PICKUP)), allowMissingColumns=True
-        )
-        return deduplicate(both, c.SHUFFLE_KEY, [F.desc(c.RECEIVED), F.desc(c.RECORD_ID)])
-
-    def publish(rows: DataFrame) -> None:
-        warehouse.overwrite_partitions(LATEST, rows, c.DATE)
-
-    warehouse.update(LATEST, newest, publish)
+    warehouse.finish_revision(LATEST)
+    warehouse.add_columns(LATEST, feed.schema)
+    table = warehouse.read(LATEST)
+    newest_first = [F.desc(c.RECEIVED), F.desc(c.RECORD_ID)]
+    dated = feed.withColumn(c.DATE, F.to_date(c.PICKUP)).to(table.schema)
+    incoming = materialize(deduplicate(dated, c.SHUFFLE_KEY, newest_first), "incoming")
+
+    stored = table.where(on_days(c.DATE, days_of(incoming, c.DATE)))
+    stored = stored.withColumn(ORIGIN, F.lit(IN_TABLE))
+    changes = materialize(new_winners(stored, incoming, c.SHUFFLE_KEY, newest_first), "changes")
+    apply_changes(warehouse, LATEST, changes, c.SHUFFLE_KEY, F.lit(True))
+    release(incoming, changes)
 
 
 def build_trip_history(warehouse: Warehouse, feed: DataFrame) -> None:

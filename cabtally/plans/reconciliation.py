@@ -8,16 +8,16 @@ from cabtally.functions.numbers import cents
 from cabtally.plans.bronze import BRONZE
 from cabtally.plans.gold import DAILY
 from cabtally.plans.silver import SILVER
-from cabtally.sources.scratch import settle
+from cabtally.sources.scratch import materialize
 from cabtally.sources.warehouse import Warehouse
 
 
 class ReconciliationError(RuntimeError):
-    """Gold does not count the trips that silver holds."""
+    """Gold does not count the trips that silver holds, or silver holds more than bronze."""
 
 
 def reconcile_layers(warehouse: Warehouse) -> DataFrame:
-    """Rows and cents of bronze, silver and daily gold per pickup day; fails if gold is off.
+    """Rows and cents of bronze, silver and daily gold per pickup day; fails if they are off.
 
     Money is summed as whole cents, so the figures do not depend on the order of addition.
     """
@@ -32,12 +32,14 @@ def reconcile_layers(warehouse: Warehouse) -> DataFrame:
     layers = per_day(BRONZE)
     for layer in (per_day(SILVER), gold):
         layers = layers.unionByName(layer, allowMissingColumns=True)
-    ledger = settle(
-        layers.groupBy(c.DATE).agg(*(F.zeroifnull(F.sum(x)).alias(x) for x in layers.columns[1:]))
-    )
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in layers.columns[1:])
+    ledger = materialize(layers.groupBy(c.DATE).agg(*sums), "ledger")
     if wrong := ledger.where("gold_trips != silver_rows").take(5):
         days = (f"{x[c.DATE]} (gold {x.gold_trips}, silver {x.silver_rows})" for x in wrong)
         raise ReconciliationError(f"gold and silver disagree, for example on {', '.join(days)}")
+    if wrong := ledger.where("silver_rows > bronze_rows").take(5):
+        days = (f"{x[c.DATE]} (silver {x.silver_rows}, bronze {x.bronze_rows})" for x in wrong)
+        raise ReconciliationError(f"bronze lacks trips of silver, for example on {', '.join(days)}")
     return ledger.selectExpr(
         c.DATE,
         "bronze_rows",

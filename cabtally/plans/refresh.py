@@ -72,10 +72,11 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     built = warehouse.note(_JOURNAL).get("built")
     if not built:
         raise MissingTableError(f"no refresh has completed a table in {warehouse.namespace}")
-    return reduce(DataFrame.union, (_describe(warehouse, *entry) for entry in built.items()))
+    return reduce(DataFrame.union, (describe_table(warehouse, *entry) for entry in built.items()))
 
 
-def _describe(warehouse: Warehouse, table: str, attempt: int) -> DataFrame:
+def describe_table(warehouse: Warehouse, table: str, attempt: int) -> DataFrame:
+    """One row of :func:`inventory`."""
     rows = warehouse.read(table)
     trips, revenue = {
         BRONZE: ("count(*)", "NULL"),

@@ -1,21 +1,24 @@
 """Rebuilding the silver layer: in full, with a quarantine, or one month at a time."""
 
 import re
+from calendar import monthrange
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
 from cabtally.analytics import cleaning
-from cabtally.analytics.quality import OUTLIER_FIGURES
+from cabtally.analytics.quality import outlier_examples
 from cabtally.functions.clock import month_label
 from cabtally.functions.names import quoted
+from cabtally.operators.days import on_days
 from cabtally.operators.ordering import select_columns
-from cabtally.operators.profiling import with_examples
-from cabtally.plans.bronze import BRONZE
+from cabtally.plans.bronze import bronze_records
 from cabtally.plans.concurrency import together
 from cabtally.reporting import report, report_rows, show
 from cabtally.rules import DEFAULT_RULES, STAGES, CleaningRules
+from cabtally.sources.sessions import sibling_session
 from cabtally.sources.warehouse import Warehouse
 
 SILVER = "silver"
@@ -30,12 +33,16 @@ def build_silver(warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES) ->
 
     All figures for the report are observed while the table is written, so bronze is shuffled once.
     """
-    bronze = warehouse.read(BRONZE)
+    # A session that has observed anything can no longer be serialized, as some MLlib models need.
+    bronze = bronze_records(warehouse.in_session(sibling_session(warehouse.spark)))
     observation = Observation()
     judged = cleaning.with_verdict(cleaning.best_records(bronze), rules)
-    rows, examples = with_examples(judged, F.col(cleaning.STAGE) == "outlier", OUTLIER_FIGURES)
-    observed = rows.observe(observation, *_figures(bronze), examples)
-    warehouse.replace(SILVER, cleaning.accepted(select_columns(observed, judged.columns)))
+    trips = cleaning.accepted(judged.observe(observation, *_figures(bronze)))
+    _, examples = together(
+        warehouse.spark,
+        lambda: warehouse.replace(SILVER, trips),
+        lambda: outlier_examples(bronze, rules).collect(),
+    )
 
     remaining = bronze.count()
     report("Bronze loaded", {"rows": remaining, "columns": len(bronze.columns)})
@@ -48,7 +55,7 @@ def build_silver(warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES) ->
         remaining -= rows
         report(f"Stage {stage}", {"removed": rows, "remaining": remaining})
     show("Sample of clean trips", select_columns(warehouse.read(SILVER), PREVIEW_COLUMNS))
-    report_rows("Sample of outliers", seen["examples"])
+    report_rows("Sample of outliers", examples)
     return removed
 
 
@@ -82,15 +89,19 @@ def build_monthly_silver(
 
 
 def reload_month(
-    warehouse: Warehouse, raw: DataFrame, month: str, rules: CleaningRules = DEFAULT_RULES
+    warehouse: Warehouse, late: DataFrame, month: str, rules: CleaningRules = DEFAULT_RULES
 ) -> None:
-    """Rebuild one month (``yyyy-MM``) of monthly silver from all its records in ``raw``.
+    """Rebuild one month (``yyyy-MM``) of monthly silver from its records in bronze and in ``late``.
 
-    The pickup is part of the trip key, so a month can be cleaned without looking at any other.
+    The pickup is part of the trip key, so a month can be cleaned without looking at any other. Of
+    a bronze table from ``build_dated_bronze``, only that month's folder is read.
     """
     if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month):
         raise ValueError(f"expected a month as yyyy-MM, got {month!r}")
     if warehouse.partition_column(SILVER) != c.MONTH:
         raise ValueError("silver is not stored by month; run build_monthly_silver first")
-    records = raw.where(F.trunc(F.to_date(c.PICKUP), "month") == F.to_date(F.lit(f"{month}-01")))
+    year, number = map(int, month.split("-"))
+    days = [date(year, number, day + 1) for day in range(monthrange(year, number)[1])]
+    stored = bronze_records(warehouse, days)
+    records = stored.union(select_columns(late, stored.columns).where(on_days(c.PICKUP, days)))
     warehouse.overwrite_partition(SILVER, cleaning.clean_trips(records, rules), c.MONTH, month)

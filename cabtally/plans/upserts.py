@@ -3,60 +3,60 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from cabtally.operators.days import on_days
 from cabtally.operators.dedup import deduplicate
-from cabtally.sources.scratch import collect_small
+from cabtally.operators.joins import broadcast_if_few, join_on
 from cabtally.sources.warehouse import Warehouse
 
-
-def days_of(df: DataFrame, time: str) -> list[date | None]:
-    """The distinct days of a column. As literals they let Spark skip all other partitions."""
-    return [day for (day,) in collect_small(df.select(F.to_date(time)).distinct(), "days")]
-
-
-def on_days(time: str, days: Sequence[date | None]) -> Column:
-    """The column's day is one of ``days``, where None stands for a null time."""
-    day = F.to_date(time)
-    listed = day.isin([x for x in days if x is not None])
-    return listed | day.isNull() if None in days else listed
+# Names the folders of a table that has no day among its own columns.
+DAY = "day"
 
 
 def rewrite(
     warehouse: Warehouse, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Replace a small table by ``combine(table)``, or create it from ``rows``."""
-    warehouse.update(
-        table,
-        compute=lambda: combine(warehouse.read(table)) if warehouse.exists(table) else rows,
-        publish=lambda staged: warehouse.replace(table, staged),
-    )
-
-
-def upsert(warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-    """Insert ``rows`` into a small table, replacing stored rows with the same key."""
-
-    def combine(stored: DataFrame) -> DataFrame:
-        both = stored.withColumn("_stored", F.lit(True)).unionByName(rows, allowMissingColumns=True)
-        return deduplicate(both, key, [F.asc_nulls_first("_stored")]).drop("_stored")
-
-    rewrite(warehouse, table, rows, combine)
+    warehouse.replace(table, combine(warehouse.read(table)) if warehouse.exists(table) else rows)
 
 
 def append_new(
     warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], day: str
 ) -> list[date | None]:
-    """Append one row for each non-null key that a table partitioned by ``day`` lacks.
+    """Append one row for each key that a table partitioned by ``day`` lacks; nulls are equal.
 
     Rows with the same key must have the same day, so only the key columns of the days concerned
-    are read. Those days are returned. ``rows`` is evaluated twice.
+    are read. Those days are returned. ``rows`` is evaluated more than once.
     """
-    days = days_of(rows, day)
+    warehouse.finish_revision(table)
+    counts = dict(rows.groupBy(day).count().collect())
     new = deduplicate(rows, key)
     if not warehouse.exists(table):
         warehouse.replace(table, new, day)
-    elif days:
-        stored = warehouse.read(table).where(on_days(day, days))
-        warehouse.append(table, new.join(stored, list(key), "left_anti"), day)
+    elif counts:
+        keys = broadcast_if_few(new.select(*key), sum(counts.values()))
+        stored = warehouse.read(table).where(on_days(day, counts)).select(*key)
+        known = join_on(stored, keys, key, "left_semi")
+        warehouse.append(table, join_on(new, known, key, "left_anti"), day)
+    return list(counts)
+
+
+def summarize_days(
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    day: str,
+    summarize: Callable[[DataFrame], DataFrame],
+) -> list[date | None]:
+    """Keep ``table`` equal to ``summarize`` of one row for every key that was ever passed.
+
+    Those rows are kept in a second table by ``day``, and only the days of ``rows``, which are
+    returned, are summarized again. ``summarize`` must keep days apart and give each some row.
+    """
+    seen = f"{table}_seen"
+    days = append_new(warehouse, seen, rows, key, day)
+    touched = warehouse.read(seen).where(on_days(day, days))
+    warehouse.overwrite_partitions(table, summarize(touched), day)
     return days

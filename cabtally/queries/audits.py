@@ -7,7 +7,7 @@ from cabtally.analytics import audits, cleaning, near_duplicates, providers, qua
 from cabtally.operators import dedup
 from cabtally.queries.inputs import load, stored_trips
 from cabtally.reporting import report, report_rows, show
-from cabtally.sources.scratch import materialize, settle
+from cabtally.sources.scratch import materialize
 
 
 def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def positive_money_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_money_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-positive and negative records per provider, to see who sends negative amounts."""
-    signs = settle(audits.money_signs(load(spark, data_dir)))
+    signs = materialize(audits.money_signs(load(spark, data_dir)), "signs")
     overall = signs.selectExpr("zeroifnull(sum(all_positive_rows)) AS rows").first()
     report("Records with positive fare, tip and total", overall.asDict())
     return signs
@@ -58,10 +58,11 @@ def audit_negative_money_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any one whole record per trip key, with no other cleaning."""
     raw = load(spark, data_dir)
-    keys = raw.groupBy(*c.SHUFFLE_KEY).count()
-    counts = keys.selectExpr("zeroifnull(sum(count - 1)) AS removed", "count(*) AS remaining")
-    report("Deduplication", counts.first().asDict())
-    return dedup.deduplicate(raw, c.SHUFFLE_KEY)
+    trips = materialize(dedup.deduplicate(raw, c.SHUFFLE_KEY), "trips")
+    # Both counts come from the files' footers.
+    remaining = trips.count()
+    report("Deduplication", {"removed": raw.count() - remaining, "remaining": remaining})
+    return trips
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def _valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many otherwise valid trips are implausible, in all and by limit."""
-    figures = settle(quality.quality_report(_valid_trips(spark, data_dir)))
+    figures = quality.quality_report(_valid_trips(spark, data_dir))
     report_rows("Sample of outliers", figures.first().examples)
     return figures.drop("examples")
 
@@ -133,8 +134,8 @@ def vendor_thin_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after the dropoff each provider's trips first reach the feed."""
-    return providers.feed_delays(load(spark, data_dir, "trip_feed"))
+    """How long after the dropoff each provider's new trips first reach the feed."""
+    return providers.feed_delays(load(spark, data_dir, "trip_feed"), load(spark, data_dir))
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:

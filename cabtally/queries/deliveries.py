@@ -1,5 +1,8 @@
 """Taking in older and later deliveries without rebuilding everything."""
 
+import math
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +10,22 @@ from cabtally import columns as c
 from cabtally.analytics.cleaning import clean_trips, narrow
 from cabtally.analytics.gold import daily_metrics
 from cabtally.analytics.quality import rebuild_diff
+from cabtally.operators.days import days_of
+from cabtally.operators.dedup import deduplicate
+from cabtally.operators.joins import join_on
 from cabtally.operators.ordering import select_columns
 from cabtally.plans import merges
 from cabtally.plans.backfill import backfill_archive, build_labelled_bronze
+from cabtally.plans.bronze import BRONZE, DELIVERY, bronze_records, build_dated_bronze
+from cabtally.plans.compaction import compact, file_figures
+from cabtally.plans.concurrency import together
 from cabtally.plans.gold import DAILY, gold_overview, refresh_daily_metrics, refresh_gold
+from cabtally.plans.rollback import withdraw_delivery
 from cabtally.plans.silver import SILVER, build_monthly_silver, reload_month
-from cabtally.plans.upserts import days_of
 from cabtally.queries.inputs import load
+from cabtally.sources.scratch import materialize
 from cabtally.sources.warehouse import Warehouse
+from cabtally.streaming.layers import FEED_BRONZE
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +53,12 @@ def silver_month_reload(spark: SparkSession, data_dir: str, month: str = "2024-0
     """Store silver by month, reload one month with its late records, and sum up every month."""
     raw, feed = load(spark, data_dir), load(spark, data_dir, "trip_feed")
     warehouse = Warehouse.scratch(spark)
-    build_monthly_silver(warehouse, raw)
-    reload_month(warehouse, raw.union(select_columns(feed, raw.columns)), month)
+    together(
+        spark,
+        lambda: build_dated_bronze(warehouse, raw),
+        lambda: build_monthly_silver(warehouse, raw),
+    )
+    reload_month(warehouse, feed, month)
     months = warehouse.read(SILVER).groupBy(c.MONTH)
     return months.agg(
         F.count("*").alias("total_trips"),
@@ -63,8 +78,13 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = narrow(load(spark, data_dir))
     feed = select_columns(load(spark, data_dir, "trip_feed"), raw.columns)
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(DAILY, daily_metrics(clean_trips(raw)))
-    refresh_daily_metrics(warehouse, clean_trips(raw.union(feed)), days_of(feed, c.PICKUP))
+    *_, days = together(
+        spark,
+        lambda: build_dated_bronze(warehouse, raw),
+        lambda: warehouse.replace(DAILY, daily_metrics(clean_trips(raw))),
+        lambda: days_of(feed, c.PICKUP),
+    )
+    refresh_daily_metrics(warehouse, clean_trips(bronze_records(warehouse, days).union(feed)), days)
     return warehouse.read(DAILY)
 
 
@@ -91,3 +111,55 @@ def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     merges.build_trip_history(warehouse, load(spark, data_dir, "trip_feed"))
     return warehouse.read(merges.HISTORY)
+
+
+def delivery_rollback(spark: SparkSession, data_dir: str, faulty: str = "2024-04-05") -> DataFrame:
+    """Load the feed as daily deliveries, withdraw one, and compare each day before and after."""
+    warehouse = Warehouse.scratch(spark)
+    feed = deduplicate(load(spark, data_dir, "trip_feed"), [c.RECORD_ID])
+    deliveries = feed.withColumn(DELIVERY, F.to_date(c.RECEIVED).cast("string"))
+    build_labelled_bronze(warehouse, load(spark, data_dir))
+    warehouse.overwrite_partitions(BRONZE, deliveries, DELIVERY)
+    merges.build_mergeable_silver(warehouse, bronze_records(warehouse))
+    refresh_gold(warehouse, warehouse.read(SILVER), days=[])
+
+    def rows(table: str, name: str) -> DataFrame:
+        return warehouse.read(table).groupBy(F.to_date(c.PICKUP)).count().toDF(c.DATE, name)
+
+    def gold(when: str) -> DataFrame:
+        days = warehouse.read(DAILY).select(F.to_date(c.DATE), "total_trips", "total_revenue")
+        return days.toDF(c.DATE, f"trips_{when}", f"revenue_{when}")
+
+    beside = partial(join_on, key=[c.DATE], how="left")
+    before = materialize(beside(rows(BRONZE, "rows_before"), gold("before")), "before")
+    withdraw_delivery(warehouse, faulty)
+    after = [rows(BRONZE, "bronze_rows"), rows(SILVER, "silver_rows"), gold("after")]
+    figures = ["bronze_rows", "silver_rows", *before.columns[2:], "trips_after", "revenue_after"]
+    return reduce(beside, after, before).selectExpr(
+        c.DATE,
+        "rows_before - zeroifnull(bronze_rows) AS withdrawn_rows",
+        *(f"zeroifnull({name}) AS {name}" for name in figures),
+    )
+
+
+def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feed in hourly files, compact them, and list each day's rows and files."""
+    warehouse = Warehouse.scratch(spark)
+    feed = load(spark, data_dir, "trip_feed").withColumn(c.RECEIVED_DATE, F.to_date(c.RECEIVED))
+    # No task gets two hours of a day, so each hour has files of its own.
+    per_hour = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / 24)
+    task = F.hour(c.RECEIVED) * per_hour + F.spark_partition_id() % per_hour
+    hourly = feed.withColumn("_task", task).repartitionById(24 * per_hour, "_task").drop("_task")
+    warehouse.replace(FEED_BRONZE, hourly, c.RECEIVED_DATE, gather=False)
+
+    before = materialize(file_figures(warehouse, FEED_BRONZE).drop("bytes"), "before")
+    compact(warehouse, FEED_BRONZE)
+    after = file_figures(warehouse, FEED_BRONZE)
+    remark_bytes = F.zeroifnull(F.sum(F.octet_length("remark"))).alias("remark_bytes")
+    return (
+        warehouse.read(FEED_BRONZE)
+        .groupBy(c.RECEIVED_DATE)
+        .agg(F.count("*").alias("row_count"), remark_bytes)
+        .join(before.toDF(c.RECEIVED_DATE, "files_before"), c.RECEIVED_DATE)
+        .join(after.toDF(c.RECEIVED_DATE, "files_after", "bytes_after"), c.RECEIVED_DATE)
+    )

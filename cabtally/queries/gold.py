@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabtally import columns as c
 from cabtally.analytics import reports
-from cabtally.plans.gold import build_gold_table
+from cabtally.plans.gold import build_gold, build_gold_table, gold_report
 from cabtally.plans.silver import SILVER
 from cabtally.queries.inputs import silver_trips
 from cabtally.sources.warehouse import Warehouse
@@ -81,3 +81,11 @@ def report_vendor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest hour, the hour with the highest fares and the day part that earns most."""
     return reports.key_insights(*_stored_gold(spark, data_dir, "hourly_metrics", "time_of_day"))
+
+
+def warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store gold, then give all chart data and insights from the stored gold tables alone."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace(SILVER, silver_trips(spark, data_dir))
+    build_gold(warehouse)
+    return gold_report(warehouse)

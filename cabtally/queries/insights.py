@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtally import columns as c
-from cabtally.analytics import distributions, fleet, gold, network, trends, zones
+from cabtally.analytics import distributions, fleet, gold, network, surges, trends, zones
 from cabtally.queries.inputs import load, silver_trips, stored_trips
 
 
@@ -116,3 +116,8 @@ def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service areas: groups of zones that keep unusually many trips inside them."""
     return network.service_areas(silver_trips(spark, data_dir), load(spark, data_dir, "zones"))
+
+
+def zone_demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's hourly pickups against what is usual then, with the surges that events cause."""
+    return surges.demand_surges(silver_trips(spark, data_dir))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.analytics.cleaning import clean_trips, narrow
+from cabtally.analytics.clock_changes import repaired_trips
+from cabtally.analytics.gold import GOLD_TABLES
 from cabtally.operators.profiling import column_fill, table_schema
 from cabtally.plans import refresh
 from cabtally.plans.bronze import BRONZE, build_bronze
@@ -13,7 +15,9 @@ from cabtally.plans.gold import DAILY, ROUTES, build_gold, build_gold_table, gol
 from cabtally.plans.reconciliation import reconcile_layers
 from cabtally.plans.silver import QUARANTINE, SILVER, build_silver, build_silver_with_quarantine
 from cabtally.queries.inputs import load, silver_trips, table_path
-from cabtally.sources.scratch import settle
+from cabtally.sources.scratch import materialize
+from cabtally.sources.sessions import sibling_session
+from cabtally.sources.tables import stored_format
 from cabtally.sources.warehouse import Warehouse
 
 
@@ -33,7 +37,7 @@ def bronze_replace_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         bronze = warehouse.read(BRONZE)
         schema = table_schema(bronze)
         # Counted now, since the next load replaces the files.
-        described = schema.join(settle(column_fill(bronze)), "column_name")
+        described = schema.join(materialize(column_fill(bronze), "fill"), "column_name")
         columns = [*schema.columns, "row_count", "non_null_count"]
         descriptions.append(described.select(F.lit(load_no).alias("load_no"), *columns))
     return reduce(DataFrame.union, descriptions)
@@ -85,3 +89,38 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.replace(SILVER, clean_trips(warehouse.read(BRONZE)))
     build_gold_table(warehouse, DAILY)
     return reconcile_layers(warehouse)
+
+
+def gold_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold in the session's default format, first Parquet and then ORC, and list it."""
+    # The default is changed in a session of its own, so that the caller's stays as it is.
+    session = sibling_session(spark)
+    stored = Warehouse.scratch(session)
+    stored.replace(SILVER, silver_trips(session, data_dir))
+    warehouse = Warehouse(session, stored.namespace, stored.location, table_format=None)
+
+    def listing(table: str, run_no: int) -> DataFrame:
+        storage = stored_format(session, warehouse.catalog_name(table))
+        return refresh.describe_table(warehouse, table, run_no).select(
+            F.col("attempt").alias("run_no"),
+            "table_name",
+            F.lit(storage).alias("storage_format"),
+            *("row_count", "column_count", "total_trips", "total_revenue"),
+        )
+
+    runs = []
+    for run_no, default in enumerate(("parquet", "orc"), 1):
+        session.conf.set("spark.sql.sources.default", default)
+        build_gold(warehouse)
+        # These seven rows are fetched now, since the next run replaces the tables.
+        rows = reduce(DataFrame.union, (listing(table, run_no) for table in GOLD_TABLES))
+        runs.append(spark.createDataFrame(rows.toArrow()))
+    return reduce(DataFrame.union, runs)
+
+
+def clock_change_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver by elapsed time, so that trips across a clock change get their true duration."""
+    warehouse = Warehouse.scratch(spark)
+    changes = load(spark, data_dir, "clock_changes")
+    warehouse.replace(SILVER, repaired_trips(load(spark, data_dir), changes))
+    return warehouse.read(SILVER)

@@ -4,9 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabtally import columns as c
 from cabtally import schemas
 from cabtally.plans.gold import DAILY
 from cabtally.plans.silver import SILVER
+from cabtally.plans.upserts import DAY
 from cabtally.queries.inputs import load
 from cabtally.sources.warehouse import Warehouse
 from cabtally.streaming import demand, layers, monitors
@@ -16,7 +18,7 @@ from cabtally.streaming.replay import Job, replay
 def _after_feed(spark: SparkSession, data_dir: str, job: Job, table: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     replay(load(spark, data_dir, "trip_feed"), schemas.FEED, job, warehouse)
-    return warehouse.read(table)
+    return warehouse.read(table).drop(DAY)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each week's 20 most frequent routes as raw trip files arrive."""
     warehouse = Warehouse.scratch(spark)
-    replay(load(spark, data_dir), schemas.TRIPS, demand.rank_weekly_routes, warehouse)
+    replay(load(spark, data_dir), schemas.TRIPS, demand.rank_weekly_routes, warehouse, c.DROPOFF)
     return warehouse.read(demand.WEEKLY_ROUTES)
 
 
@@ -54,7 +56,8 @@ def stream_borough_sliding_demand(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect unbroken spells of pickups in each zone."""
-    return _after_feed(spark, data_dir, demand.detect_busy_spells, demand.BUSY_SPELLS)
+    by_day = _after_feed(spark, data_dir, demand.detect_busy_spells, demand.DAILY_SPELLS)
+    return demand.whole_spells(by_day)
 
 
 def stream_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,17 +48,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(target)
 
 
-def move_folder(spark: SparkSession, source: str, destination: str) -> None:
-    """Move a folder to a path that does not exist yet."""
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
     system, origin = locate(spark, source)
     if not system.rename(origin, locate(spark, destination)[1]):
         raise OSError(f"could not move {source} to {destination}")
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files beneath a folder."""
-    system, target = locate(spark, path)
-    return system.getContentSummary(target).getLength()
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of each data file of a partitioned table, by its path within the table's folder."""
+    system, _ = locate(spark, path)
+    sizes = {}
+    for folder in subfolders(spark, path):
+        partition = folder.rpartition("/")[2]
+        for entry in system.listStatus(locate(spark, folder)[1]) if "=" in partition else ():
+            name = entry.getPath().getName()
+            if not name.startswith(("_", ".")):
+                sizes[f"{partition}/{name}"] = entry.getLen()
+    return sizes
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:

@@ -1,5 +1,6 @@
 """Scans and sinks by path or by catalog name."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,12 @@ def overwrite_table(df: DataFrame, name: str, path: str | None = None) -> None:
     replace_table(df, name, table_format=None, path=path)
 
 
+def stored_format(spark: SparkSession, name: str) -> str:
+    """The format that the catalog records for a table, in lower case."""
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name})
+    return json.loads(details.first()[0])["provider"].lower()
+
+
 def drop_tables(spark: SparkSession, names: Iterable[str]) -> None:
     """Drop each table from the catalog. A missing one is no error."""
     for name in names:

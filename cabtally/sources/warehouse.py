@@ -6,9 +6,10 @@ import atexit
 import re
 import secrets
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cabtally.functions.names import quoted
-from cabtally.sources.files import absolute, read_note, write_note
+from cabtally.sources.files import absolute, data_files, move, read_note, write_note
 from cabtally.sources.scratch import scratch_folder
-from cabtally.sources.tables import drop_tables, replace_table, scan_table
+from cabtally.sources.tables import drop_tables, overwrite_table, replace_table, scan_table
 
 # Formats whose partitions are plain folders, which can be changed one at a time.
 _PLAIN_FORMATS = ("parquet", "orc")
@@ -34,6 +35,10 @@ class Warehouse:
     Beside each table lies a note with its layout, written only once the table is whole. So a
     half-written table is never read, and a new session finds the tables again even if its catalog
     does not last. Each table may have one writer at a time.
+
+    A table has two folders that take turns. A replacement is written to the one not in use, so the
+    earlier rows stay readable until it is whole, and may even be its input. New tables are written
+    in ``table_format``; None stands for the session's default format.
     """
 
     def __init__(
@@ -41,7 +46,7 @@ class Warehouse:
         spark: SparkSession,
         namespace: str,
         location: str | None = None,
-        table_format: str = "parquet",
+        table_format: str | None = "parquet",
     ):
         self.spark = spark
         self.namespace = namespace
@@ -68,15 +73,17 @@ class Warehouse:
             atexit.register(forget)
         return cls(spark, namespace, scratch_folder(spark, "warehouse"))
 
+    def in_session(self, spark: SparkSession) -> Warehouse:
+        """The same tables, read and written by another session."""
+        return Warehouse(spark, self.namespace, self.location, self.table_format)
+
     def catalog_name(self, table: str) -> str:
         """The name under which SQL users find the table."""
         return f"{self.namespace}.{table}"
 
     def path(self, table: str) -> str:
-        """The folder that holds the table's files."""
-        if not table.isidentifier() or table.startswith("_"):
-            raise ValueError(f"not a plain table name: {table!r}")
-        return f"{self.location}/{table}"
+        """The folder that now holds the table's files."""
+        return self._folder(table, self._layout(table).get("second", False))
 
     def note(self, name: str) -> dict[str, Any]:
         """A small document kept beside the tables; empty if there is none."""
@@ -152,27 +159,52 @@ class Warehouse:
         if wider != layout["schema"]:
             self.set_note(f"tables/{table}", layout | {"schema": wider})
 
-    def update(
-        self, table: str, compute: Callable[[], DataFrame], publish: Callable[[DataFrame], None]
+    def revise(
+        self,
+        table: str,
+        kept: DataFrame,
+        added: DataFrame,
+        without_additions: Sequence[date] = (),
+        files: Mapping[date | None, int] | None = None,
     ) -> None:
-        """Change a table by rows that are computed from the table itself.
+        """Replace some partitions by the rows ``kept`` of them and ``added`` ones.
 
-        The rows from ``compute`` are staged in full before ``publish`` overwrites anything with
-        them. If an earlier update stopped while publishing, it is finished first, so ``publish``
-        must depend on the staged rows alone and be harmless to repeat.
+        The partitions are those of ``added`` and those named in ``without_additions``. ``kept`` is
+        written once and is not shuffled. Both are staged in full before anything is overwritten,
+        so :meth:`finish_revision` can complete a revision that stopped partway. ``files`` can say
+        into how many files each partition's added rows are dealt.
         """
-        stage, pending = f"{self.location}/_staged/{table}", f"pending/{table}"
-
-        def publish_stage(schema: StructType) -> None:
-            publish(self.spark.read.schema(schema).parquet(stage))
-            self.set_note(pending, {})
-
-        if interrupted := self.note(pending):
-            publish_stage(StructType.fromJson(interrupted))
-        rows = compute()
-        rows.write.parquet(stage, mode="overwrite")
-        self.set_note(pending, rows.schema.jsonValue())
-        publish_stage(rows.schema)
+        stage, layout = self._stage(table), self._layout(table)
+        column, schema = layout["partition_by"], StructType.fromJson(layout["schema"])
+        writer = kept.to(schema).write.option("partitionOverwriteMode", "static")
+        writer.save(f"{stage}/kept", layout["format"], "overwrite", column)
+        added.to(schema).write.parquet(f"{stage}/added", "overwrite")
+        counts = {str(value): count for value, count in (files or {}).items()}
+        emptied = list(map(str, without_additions))
+        self.set_note(f"pending/{table}", {"emptied": emptied, "files": counts})
+        self.finish_revision(table)
+
+    def finish_revision(self, table: str) -> None:
+        """Complete a staged revision, if there is one. Writers call this before they read."""
+        pending = self.note(f"pending/{table}")
+        if not pending:
+            return
+        stage, layout = self._stage(table), self._layout(table)
+        column, folder = layout["partition_by"], self.path(table)
+        if not pending.get("overwritten"):
+            schema = StructType.fromJson(layout["schema"])
+            added = self.spark.read.schema(schema).parquet(f"{stage}/added")
+            for value in pending["emptied"]:
+                self.overwrite_partition(table, added.limit(0), column, value)
+            if pending["files"]:
+                self._write_partitions(table, added, column, "overwrite", pending["files"])
+            else:
+                self.overwrite_partitions(table, added, column)
+            self.set_note(f"pending/{table}", {"overwritten": True})
+        with self._changing_partitions(table, column):
+            for file in data_files(self.spark, f"{stage}/kept"):
+                move(self.spark, f"{stage}/kept/{file}", f"{folder}/{file}")
+        self.set_note(f"pending/{table}", {})
 
     def drop(self, *tables: str) -> None:
         """Drop tables; a missing one is no error. Their files stay until they are rebuilt."""
@@ -184,16 +216,38 @@ class Warehouse:
     def _layout(self, table: str) -> dict[str, Any]:
         return self.note(f"tables/{table}")
 
+    def _folder(self, table: str, second: bool) -> str:
+        if not table.isidentifier() or table.startswith("_"):
+            raise ValueError(f"not a plain table name: {table!r}")
+        return f"{self.location}/{table}{'.2' if second else ''}"
+
+    def _stage(self, table: str) -> str:
+        return f"{self.location}/_staged/{table}"
+
     def _create(self, table: str, df: DataFrame, partition_by: str | None) -> None:
         if partition_by and self.table_format not in _PLAIN_FORMATS:
             raise ValueError(f"partitioned tables must be in one of the formats {_PLAIN_FORMATS}")
-        folder, schema = self.path(table), df.schema.toNullable().jsonValue()
-        self.set_note(f"tables/{table}", {})
-        replace_table(df, self.catalog_name(table), self.table_format, folder, partition_by)
-        layout = {"schema": schema, "format": self.table_format, "partition_by": partition_by}
-        self.set_note(f"tables/{table}", layout)
-        # The table is whole again, so whatever was staged for it is obsolete.
+        earlier = self._layout(table)
+        layout = {
+            "schema": df.schema.toNullable().jsonValue(),
+            "format": self.table_format or df.sparkSession.conf.get("spark.sql.sources.default"),
+            "partition_by": partition_by,
+            "second": bool(earlier) and not earlier.get("second"),
+        }
+        name, folder = self.catalog_name(table), self._folder(table, layout["second"])
+        successor = f"{name}__next" if earlier else name
+        if self.table_format:
+            replace_table(df, successor, self.table_format, folder, partition_by)
+        else:
+            overwrite_table(df, successor, folder)
+
+        # Whatever was staged is for the earlier rows. Without a catalog entry, the note decides.
         self.set_note(f"pending/{table}", {})
+        drop_tables(self.spark, [name] if earlier else [])
+        self.set_note(f"tables/{table}", layout)
+        if earlier:
+            rename = "ALTER TABLE IDENTIFIER(:successor) RENAME TO IDENTIFIER(:name)"
+            self.spark.sql(rename, args={"successor": successor, "name": name})
 
     def _register(self, table: str, layout: dict[str, Any]) -> None:
         columns = StructType.fromJson(layout["schema"]).toDDL()
@@ -218,11 +272,19 @@ class Warehouse:
         self.spark.catalog.recoverPartitions(self.catalog_name(table))
         self.set_note(f"tables/{table}", layout | {"catalog_may_lag": False})
 
-    def _write_partitions(self, table: str, df: DataFrame, partition_by: str, mode: str) -> None:
+    def _write_partitions(
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: str,
+        mode: str,
+        files: Mapping[str, int] | None = None,
+    ) -> None:
         if not self.exists(table):
             self.replace(table, df, partition_by)
             return
-        rows = _gathered(df.to(self.read(table).schema), partition_by)
+        rows = df.to(self.read(table).schema)
+        rows = _dealt(rows, partition_by, files) if files else _gathered(rows, partition_by)
         # A killed job leaves its tasks' files in a pending folder named by the attempt id. Under
         # the same id, this job would commit them along with its own.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
@@ -236,6 +298,16 @@ def _gathered(df: DataFrame, partition_by: str | None) -> DataFrame:
     return df.hint("rebalance", partition_by) if partition_by else df
 
 
+def _dealt(df: DataFrame, partition_by: str, files: Mapping[str, int]) -> DataFrame:
+    """Give each partition, named by its value as text, one task for each of its ``files``."""
+    value = F.coalesce(F.col(partition_by).cast("string"), F.lit(str(None)))
+    *firsts, tasks = accumulate(files.values(), initial=0)
+    place = F.array_position(F.lit(list(files)), value).cast("int")
+    first, count = (F.element_at(F.lit(numbers), place) for numbers in (firsts, [*files.values()]))
+    task = (first + F.monotonically_increasing_id() % count).cast("int")
+    return df.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
+
+
 def _lacking(schema: StructType, fields: Collection[StructField]) -> StructType:
     known = {name.lower() for name in schema.names}
     return StructType([field for field in fields if field.name.lower() not in known]).toNullable()

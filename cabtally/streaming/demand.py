@@ -1,25 +1,27 @@
-"""Live views of demand. Each trip counts once, however many records it has.
+"""Live views of demand. Each trip counts once, however many records it has and however late."""
 
-``horizon`` is that of :func:`cabtally.streaming.flows.first_seen`.
-"""
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
 from cabtally.analytics.cleaning import plausible_records
 from cabtally.analytics.zones import with_borough
 from cabtally.functions.clock import week_start
+from cabtally.operators.days import days_of, on_days
 from cabtally.operators.ordering import top_k_per_group
-from cabtally.plans.upserts import rewrite, upsert
+from cabtally.plans.upserts import DAY, append_new, summarize_days
 from cabtally.rules import DEFAULT_RULES, TOP_ROUTES, CleaningRules
 from cabtally.sources.warehouse import Warehouse
-from cabtally.streaming.flows import Flow, first_seen
+from cabtally.streaming.flows import Flow
 
 WEEKLY_ROUTES = "weekly_popular_routes"
 BOROUGH_DEMAND = "borough_demand"
-PICKUP_SLOTS = "zone_pickup_slots"
-BUSY_SPELLS = "zone_busy_spells"
+BOROUGH_PICKUPS = "borough_demand_seen"
+DAILY_SPELLS = "zone_daily_spells"
+
+GAP_MINUTES = 15
 
 
 def rank_weekly_routes(
@@ -29,83 +31,96 @@ def rank_weekly_routes(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> list[Flow]:
     """Keep each week's ``k`` routes with the most plausible trips, ranked."""
-    trips = first_seen(plausible_records(records, rules).select(*c.TRIP_KEY), c.TRIP_KEY)
-    route_week = ["week_start", *c.ROUTE]
-    counts = (
-        trips.withColumn("week_start", week_start(c.PICKUP))
-        .groupBy(route_week)
-        .agg(F.count("*").alias("trip_count"))
-    )
+    week = week_start(c.PICKUP).alias("week_start")
+    trips = plausible_records(records, rules).select(*c.TRIP_KEY, week)
 
-    def ranked(routes: DataFrame) -> DataFrame:
+    def ranked(seen: DataFrame) -> DataFrame:
+        routes = seen.groupBy("week_start", *c.ROUTE).agg(F.count("*").alias("trip_count"))
         order = [F.desc("trip_count"), *c.ROUTE]
         best = top_k_per_group(routes, ["week_start"], order, k, "route_rank")
         return best.select("week_start", "route_rank", *c.ROUTE, "trip_count")
 
-    def store(changed: DataFrame) -> None:
-        # Counts only grow, so a route that is neither listed nor changed cannot have moved up.
-        def combine(listed: DataFrame) -> DataFrame:
-            both = listed.drop("route_rank").unionByName(changed)
-            return ranked(both.groupBy(route_week).agg(F.max("trip_count").alias("trip_count")))
+    def store(batch: DataFrame) -> None:
+        summarize_days(warehouse, WEEKLY_ROUTES, batch, c.SHUFFLE_KEY, "week_start", ranked)
 
-        rewrite(warehouse, WEEKLY_ROUTES, ranked(changed), combine)
+    return [Flow(WEEKLY_ROUTES, trips, store)]
 
-    return [Flow(WEEKLY_ROUTES, counts, store)]
 
+def follow_borough_demand(feed: DataFrame, warehouse: Warehouse, zones: DataFrame) -> list[Flow]:
+    """Keep each borough's pickups in hour-long windows that start every quarter of an hour.
 
-def follow_borough_demand(
-    feed: DataFrame, warehouse: Warehouse, zones: DataFrame, horizon: str | None = None
-) -> list[Flow]:
-    """Keep each borough's pickups in hour-long windows that start every quarter of an hour."""
-    key = ["window_start", "borough"]
-    counts = (
-        with_borough(_pickups(feed, horizon), zones, c.ORIGIN, "borough")
-        .groupBy("borough", F.window(c.PICKUP, "60 minutes", "15 minutes"))
-        .count()
-        .select("borough", "window.start", "window.end", "count")
-        .toDF("borough", "window_start", "window_end", "total_trips")
-    )
-    return [Flow(BOROUGH_DEMAND, counts, lambda rows: upsert(warehouse, BOROUGH_DEMAND, rows, key))]
+    A window is stored with the day on which it starts, and can hold pickups of the next.
+    """
+    window = F.window(c.PICKUP, "60 minutes", "15 minutes")
+
+    def store(batch: DataFrame) -> None:
+        append_new(warehouse, BOROUGH_PICKUPS, batch, c.SHUFFLE_KEY, DAY)
+        days = days_of(batch.select(window), "window.start")
+        following = [day + timedelta(days=1) for day in days if day < date.max]
+        pickups = warehouse.read(BOROUGH_PICKUPS).where(on_days(DAY, days + following))
+        counts = (
+            with_borough(pickups, zones, c.ORIGIN, "borough")
+            .groupBy("borough", window)
+            .count()
+            .select("borough", "window.start", "window.end", "count", F.to_date("window.start"))
+            .toDF("borough", "window_start", "window_end", "total_trips", DAY)
+        )
+        warehouse.overwrite_partitions(BOROUGH_DEMAND, counts.where(on_days(DAY, days)), DAY)
+
+    return [Flow(BOROUGH_DEMAND, _pickups(feed), store)]
 
 
 def detect_busy_spells(
-    feed: DataFrame, warehouse: Warehouse, gap_minutes: int = 15, horizon: str | None = None
+    feed: DataFrame, warehouse: Warehouse, gap_minutes: int = GAP_MINUTES
 ) -> list[Flow]:
     """Keep each zone's spells of pickups that follow one another within ``gap_minutes``.
 
     A session window would send all of a busy zone's pickups to one task, and without a watermark
     emits nothing early. Here pickups are summed up in slots as long as the gap, within which no
     spell can break, and spells are chained from the slots; a late record can thus join two.
+
+    Spells are stored cut at midnight, so that a batch rewrites only its own days even if a zone
+    never rests. :func:`whole_spells` joins the pieces.
     """
-    slots = (
-        _pickups(feed, horizon)
-        .groupBy(c.ORIGIN, F.window(c.PICKUP, f"{gap_minutes} minutes")["start"].alias("slot"))
-        .agg(
+
+    def spells(seen: DataFrame) -> DataFrame:
+        slots = seen.groupBy(c.ORIGIN, DAY, F.window(c.PICKUP, f"{gap_minutes} minutes")).agg(
             F.min(c.PICKUP).alias("first_pickup"),
             F.max(c.PICKUP).alias("last_pickup"),
             F.count("*").alias("total_trips"),
         )
-    )
+        return _chain(slots, [c.ORIGIN, DAY], gap_minutes)
+
+    def store(batch: DataFrame) -> None:
+        summarize_days(warehouse, DAILY_SPELLS, batch, c.SHUFFLE_KEY, DAY, spells)
+
+    return [Flow(DAILY_SPELLS, _pickups(feed), store)]
+
+
+def whole_spells(daily_spells: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """The stored spells, joined across midnight. Only two a day can be near it in a zone."""
+    pieces, gap = daily_spells.drop(DAY), _minutes(gap_minutes)
+    near_midnight = F.to_date(F.col("first_pickup") - gap) != F.to_date(F.col("last_pickup") + gap)
+    joined = _chain(pieces.where(near_midnight), [c.ORIGIN], gap_minutes)
+    return pieces.where(~near_midnight).unionByName(joined)
 
-    def store(changed: DataFrame) -> None:
-        upsert(warehouse, PICKUP_SLOTS, changed, ["slot", c.ORIGIN])
-        warehouse.replace(BUSY_SPELLS, _chain(warehouse.read(PICKUP_SLOTS), gap_minutes))
 
-    return [Flow(BUSY_SPELLS, slots, store)]
+def _pickups(feed: DataFrame) -> DataFrame:
+    located = feed.dropna(subset=[c.PICKUP, c.ORIGIN])
+    return located.select(*c.TRIP_KEY, F.to_date(c.PICKUP).alias(DAY))
 
 
-def _pickups(feed: DataFrame, horizon: str | None) -> DataFrame:
-    located = feed.dropna(subset=[c.PICKUP, c.ORIGIN]).select(*c.TRIP_KEY, c.RECEIVED)
-    return first_seen(located, c.TRIP_KEY, horizon)
+def _minutes(count: int) -> Column:
+    return F.make_dt_interval(mins=F.lit(count))
 
 
-def _chain(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    in_order = Window.partitionBy(c.ORIGIN).orderBy("slot")
+def _chain(pieces: DataFrame, group_by: list[str], gap_minutes: int) -> DataFrame:
+    in_order = Window.partitionBy(group_by).orderBy("first_pickup")
     pause = F.col("first_pickup") - F.lag("last_pickup").over(in_order)
     return (
-        slots.withColumn("breaks", pause > F.make_dt_interval(mins=F.lit(gap_minutes)))
+        pieces.withColumn("breaks", pause > _minutes(gap_minutes))
         .withColumn("spell", F.count_if("breaks").over(in_order))
-        .groupBy(c.ORIGIN, "spell")
+        .groupBy(*group_by, "spell")
         .agg(
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),

@@ -1,7 +1,10 @@
-"""Describing and running streaming jobs."""
+"""Describing and running streaming jobs.
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+No job holds streaming state, which would either grow for ever or drop late records. What a job
+must remember is in its tables, of which a batch reads and writes only the days that it touches.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cabtally import columns as c
-from cabtally.operators.dedup import thin_out
 from cabtally.sources.warehouse import Warehouse
 
-# State can hold an entry per trip, so it is kept on disk instead of the heap, and each batch
-# uploads only its changes.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Flow:
     """A stream of ``rows`` and the ``sink`` that stores each batch of them.
 
     After a failure Spark hands the last batch over again, so a sink must be harmless to repeat.
-    Of an aggregate, a batch holds the current totals of the groups that changed.
+    It can tell such a batch by its number, if ``batch_column`` names a column to add for that.
     """
 
     name: str
     rows: DataFrame
     sink: Callable[[DataFrame], object]
+    batch_column: str | None = None
 
 
 def read_arrivals(
@@ -45,64 +37,32 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def first_seen(records: DataFrame, key: Sequence[str], horizon: str | None = None) -> DataFrame:
-    """Each key once, however late it is repeated.
+def start(flow: Flow, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Start a flow, or resume it from its progress stored in the warehouse.
 
-    Remembering every key is what makes results exact, and lets the state grow with the keys. A
-    ``horizon`` such as ``"100 days"`` bounds it by time of receipt: keys are forgotten after it,
-    and records stamped longer ago are dropped. Pickup times never drive a watermark, since one
-    stray date in the future would make every real record late.
+    It runs ``every`` interval, or by default until it has caught up.
     """
-    records = thin_out(records, key)
-    if horizon is None:
-        return records.dropDuplicates(list(key))
-    stamped = records.withColumn("_received", F.col(c.RECEIVED).cast("timestamp"))
-    watermarked = stamped.withWatermark("_received", horizon)
-    return watermarked.dropDuplicatesWithinWatermark(list(key)).drop("_received")
 
+    def store(batch: DataFrame, number: int) -> None:
+        if flow.batch_column:
+            batch = batch.withColumn(flow.batch_column, F.lit(number))
+        flow.sink(batch)
 
-def start(
-    flow: Flow, warehouse: Warehouse, every: str | None = None, partitions: int | None = None
-) -> StreamingQuery:
-    """Start a flow, or resume it from its progress stored in the warehouse.
-
-    It runs ``every`` interval, or by default until it has caught up. ``partitions`` fixes the
-    number of state partitions on the first start; the default is the session's shuffle setting.
-    """
-    settings = _STATE_ON_DISK | ({"spark.sql.shuffle.partitions": partitions} if partitions else {})
-    writer = (
-        flow.rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: flow.sink(batch))
+    return (
+        flow.rows.writeStream.foreachBatch(store)
         .option("checkpointLocation", f"{warehouse.location}/_streams/{flow.name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    # A query copies the session's settings when it starts, so they can be restored right away.
-    with _configured(flow.rows.sparkSession, settings):
-        return writer.start()
 
 
-def catch_up(flows: Sequence[Flow], warehouse: Warehouse, partitions: int | None = None) -> None:
+def catch_up(flows: Sequence[Flow], warehouse: Warehouse) -> None:
     """Run flows side by side until they have stored all that has arrived, then stop them."""
     queries = []
     try:
-        queries.extend(start(flow, warehouse, partitions=partitions) for flow in flows)
+        queries.extend(start(flow, warehouse) for flow in flows)
         for query in queries:
             query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -1,8 +1,4 @@
-"""Keeping bronze, silver and daily gold current from the feed.
-
-These jobs hold no streaming state. What they must remember is in the tables they maintain, of
-which a batch reads only the days it touches, so no record is ever too late.
-"""
+"""Keeping bronze, silver and daily gold current from the feed."""
 
 from datetime import date
 
@@ -11,10 +7,12 @@ from pyspark.sql import functions as F
 
 from cabtally import columns as c
 from cabtally import schemas
+from cabtally.operators.days import days_of
+from cabtally.plans.bronze import BRONZE, add_delivery
 from cabtally.plans.gold import refresh_daily_metrics
 from cabtally.plans.merges import build_mergeable_silver, merge_into_silver
 from cabtally.plans.silver import SILVER
-from cabtally.plans.upserts import append_new, days_of
+from cabtally.plans.upserts import append_new
 from cabtally.rules import DEFAULT_RULES, CleaningRules
 from cabtally.sources.warehouse import Warehouse
 from cabtally.streaming.flows import Flow
@@ -56,7 +54,12 @@ def maintain_daily_gold(
 
 
 def _absorb(warehouse: Warehouse, batch: DataFrame, rules: CleaningRules) -> list[date | None]:
-    """Bring a batch into silver, which the first batch creates, and return its pickup days."""
+    """Bring a batch into silver, which the first batch creates, and return its pickup days.
+
+    If the warehouse has a bronze table to rebuild silver from, the batch goes there first.
+    """
+    if warehouse.exists(BRONZE):
+        add_delivery(warehouse, batch)
     if warehouse.exists(SILVER):
         return merge_into_silver(warehouse, batch, rules)
     build_mergeable_silver(warehouse, batch, rules)

@@ -1,7 +1,4 @@
-"""Watching the feed itself: late records, faulty records and reversals.
-
-``horizon`` is that of :func:`cabtally.streaming.flows.first_seen`.
-"""
+"""Watching the feed itself: late records, faulty records and reversals."""
 
 import math
 from datetime import timedelta
@@ -14,10 +11,11 @@ from cabtally.analytics.cleaning import STAGE, plausible_records, with_verdict
 from cabtally.analytics.refunds import REVERSAL_HOURS, money_movements, pair_reversals
 from cabtally.functions.clock import hour_start
 from cabtally.functions.numbers import cents
-from cabtally.plans.upserts import append_new, on_days, upsert
+from cabtally.operators.days import on_days
+from cabtally.plans.upserts import DAY, append_new, summarize_days
 from cabtally.rules import DEFAULT_RULES, STAGES, CleaningRules
 from cabtally.sources.warehouse import Warehouse
-from cabtally.streaming.flows import Flow, first_seen
+from cabtally.streaming.flows import Flow
 
 HOURLY_RECEIPTS = "hourly_receipts"
 LATE_RECORDS = "late_records"
@@ -30,7 +28,6 @@ def publish_hourly_receipts(
     feed: DataFrame,
     warehouse: Warehouse,
     grace_hours: int = 2,
-    horizon: str | None = None,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> list[Flow]:
     """Keep records and cents per pickup hour, apart for those received after the hour closed.
@@ -42,54 +39,62 @@ def publish_hourly_receipts(
     is_late = F.col(c.RECEIVED) > hour + F.make_dt_interval(hours=F.lit(1 + grace_hours))
     records = plausible_records(feed, rules).drop(*c.DERIVED)
     amounts = records.select(
-        c.RECORD_ID, c.RECEIVED, hour, is_late.alias("late"), cents(c.TOTAL).alias("cents")
+        c.RECORD_ID,
+        hour,
+        is_late.alias("late"),
+        cents(c.TOTAL).alias("cents"),
+        F.to_date(c.PICKUP).alias(DAY),
     )
-    hours = (
-        first_seen(amounts, [c.RECORD_ID], horizon)
-        .groupBy("hour_start")
-        .agg(
+    late = records.where(is_late).withColumn(c.RECEIVED_DATE, F.to_date(c.RECEIVED))
+
+    def hours(seen: DataFrame) -> DataFrame:
+        return seen.groupBy("hour_start", DAY).agg(
             F.expr("count_if(NOT late) AS on_time_records"),
             F.expr("zeroifnull(sum(IF(late, 0, cents))) AS on_time_cents"),
             F.expr("count_if(late) AS late_records"),
             F.expr("zeroifnull(sum(IF(late, cents, 0))) AS late_cents"),
         )
-    )
-    late = records.where(is_late).withColumn(c.RECEIVED_DATE, F.to_date(c.RECEIVED))
 
-    def publish(changed: DataFrame) -> None:
-        upsert(warehouse, HOURLY_RECEIPTS, changed, ["hour_start"])
+    def publish(batch: DataFrame) -> None:
+        summarize_days(warehouse, HOURLY_RECEIPTS, batch, [c.RECORD_ID], DAY, hours)
 
     def set_aside(batch: DataFrame) -> None:
         append_new(warehouse, LATE_RECORDS, batch, [c.RECORD_ID], c.RECEIVED_DATE)
 
-    return [Flow(HOURLY_RECEIPTS, hours, publish), Flow(LATE_RECORDS, late, set_aside)]
+    return [Flow(HOURLY_RECEIPTS, amounts, publish), Flow(LATE_RECORDS, late, set_aside)]
 
 
 def monitor_quality(
-    feed: DataFrame,
-    warehouse: Warehouse,
-    horizon: str | None = None,
-    rules: CleaningRules = DEFAULT_RULES,
+    feed: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES
 ) -> list[Flow]:
     """Keep, per hour of receipt and provider, the rows delivered and how the records fare.
 
-    Each record is judged by itself, without the duplicate stage.
+    Each record is judged by itself, without the duplicate stage. Its copies are counted for each
+    batch, so that a redelivery counts and a batch that is handed over again does not.
     """
-    key = ["hour_start", c.VENDOR]
+    group = ["hour_start", c.VENDOR, DAY]
     verdicts = with_verdict(feed, rules).select(
-        c.RECORD_ID, c.RECEIVED, c.VENDOR, F.coalesce(STAGE, F.lit("passed")).alias("verdict")
-    )
-    # Every row enters without a verdict, and each record's first copy once more with its verdict.
-    entries = first_seen(verdicts, [c.RECORD_ID], horizon).unionByName(
-        feed.select(c.RECEIVED, c.VENDOR), allowMissingColumns=True
+        c.RECORD_ID,
+        hour_start(c.RECEIVED).alias("hour_start"),
+        c.VENDOR,
+        F.coalesce(STAGE, F.lit("passed")).alias("verdict"),
+        F.to_date(c.RECEIVED).alias(DAY),
     )
-    verdict = F.col("verdict")
-    counts = entries.groupBy(hour_start(c.RECEIVED).alias("hour_start"), c.VENDOR).agg(
-        F.count_if(verdict.isNull()).alias("delivered_rows"),
-        F.count(verdict).alias("record_count"),
-        *(F.count_if(verdict == x).alias(f"{x}_records") for x in (*STAGES[1:], "passed")),
-    )
-    return [Flow(FEED_QUALITY, counts, lambda rows: upsert(warehouse, FEED_QUALITY, rows, key))]
+
+    def hours(seen: DataFrame) -> DataFrame:
+        records = seen.groupBy(c.RECORD_ID, *group, "verdict").agg(F.sum("count").alias("copies"))
+        verdict = F.col("verdict")
+        return records.groupBy(group).agg(
+            F.sum("copies").alias("delivered_rows"),
+            F.count("*").alias("record_count"),
+            *(F.count_if(verdict == x).alias(f"{x}_records") for x in (*STAGES[1:], "passed")),
+        )
+
+    def publish(batch: DataFrame) -> None:
+        copies = batch.groupBy(batch.columns).count()
+        summarize_days(warehouse, FEED_QUALITY, copies, [c.RECORD_ID, "batch"], DAY, hours)
+
+    return [Flow(FEED_QUALITY, verdicts, publish, batch_column="batch")]
 
 
 def match_reversals(

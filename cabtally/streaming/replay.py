@@ -1,12 +1,13 @@
 """Playing stored records through a streaming job, to backfill its tables or to try it out."""
 
-import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabtally import columns as c
+from cabtally.functions.clock import MICROS_PER_HOUR, to_micros
 from cabtally.sources import files
 from cabtally.sources.scratch import scratch_folder
 from cabtally.sources.warehouse import Warehouse
@@ -14,22 +15,34 @@ from cabtally.streaming.flows import Flow, catch_up, read_arrivals
 
 Job = Callable[[DataFrame, Warehouse], Sequence[Flow]]
 
+# How long a record can be held up on its way into a delivery.
+_HOLD_UP_MICROS = 6 * MICROS_PER_HOUR
+
 
 def replay(
-    records: DataFrame, schema: StructType, job: Job, warehouse: Warehouse, deliveries: int = 3
+    records: DataFrame,
+    schema: StructType,
+    job: Job,
+    warehouse: Warehouse,
+    time: str = c.RECEIVED,
+    deliveries: int = 3,
 ) -> None:
     """Deal all ``records`` into several deliveries of files, and stream them through ``job``.
 
     The job is stopped after each delivery and restarted from its stored progress for the next.
-    Rows are dealt at random, so it meets late records and repeats across batches.
+    Rows arrive roughly in the order of ``time``: each is held up at random for some hours, so the
+    job also meets rows out of order and repeats across batches.
     """
     spark = warehouse.spark
     folder = scratch_folder(spark, "replay")
     waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-    dealt = records.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+    shares = [(number + 1) / deliveries for number in range(deliveries)]
+    ends = records.agg(F.percentile_approx(to_micros(time), shares, 100)).first()[0] or []
+    timed = records.withColumn("_at", to_micros(time) + (F.rand(seed=0) - 0.5) * _HOLD_UP_MICROS)
+    passed = (F.zeroifnull((F.col("_at") > end).cast("int")) for end in ends[:-1])
+    dealt = timed.withColumn("delivery", sum(passed, F.lit(0))).drop("_at")
     dealt.write.parquet(waiting, partitionBy="delivery")
     files.make_folder(spark, arrived)
-    partitions = _state_partitions(spark, files.folder_bytes(spark, waiting) / 2**20)
 
     flows = job(read_arrivals(spark, arrived, schema), warehouse)
     parts = files.subfolders(spark, waiting)
@@ -38,12 +51,5 @@ def replay(
         records.write.parquet(f"{waiting}/empty")
         parts = [f"{waiting}/empty"]
     for number, part in enumerate(parts):
-        files.move_folder(spark, part, f"{arrived}/{number}")
-        catch_up(flows, warehouse, partitions)
-
-
-def _state_partitions(spark: SparkSession, megabytes: float) -> int:
-    """Each partition costs files in every batch, so beyond one per core they hold 32 MB each."""
-    busy_cores = min(megabytes, spark.sparkContext.defaultParallelism)
-    needed = math.ceil(max(1, busy_cores, megabytes / 32))
-    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        files.move(spark, part, f"{arrived}/{number}")
+        catch_up(flows, warehouse)

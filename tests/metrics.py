@@ -31,3 +31,19 @@ def measure(spark: SparkSession, run: Callable[[], object]) -> Work:
             shuffled += totals.shuffleWriteRecords()
             heaviest = max(heaviest, tasks.get().shuffleReadMetrics().readRecords().head())
     return Work(read, shuffled, heaviest)
+
+
+def plans_run_by(spark: SparkSession, run: Callable[[], object]) -> str:
+    """The plans of all queries that some code runs, its writes and stream batches included."""
+    bus = spark.sparkContext._jsc.sc().listenerBus()
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        bus.waitUntilEmpty()
+        count = store.executionsCount()
+        return store.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    first = latest() + 1
+    run()
+    queries = (store.execution(number) for number in range(first, latest() + 1))
+    return "\n".join(query.get().physicalPlanDescription() for query in queries if query.nonEmpty())

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,6 +74,13 @@ def frame(spark: SparkSession, rows: list[dict], schema: StructType = schemas.TR
     return spark.createDataFrame(as_arrow(rows, schema), schema)
 
 
+def many_trips(spark: SparkSession, count: int, days: int = 1) -> DataFrame:
+    """Distinct clean records, dealt evenly over the first ``days`` days of 2024."""
+    copies = frame(spark, [trip()]).selectExpr("*", f"explode(sequence(1, {count})) AS n")
+    shift = F.expr(f"make_dt_interval(n % {days}, 0, 0, n / 1000)")
+    return copies.withColumns({x: F.col(x) + shift for x in (c.PICKUP, c.DROPOFF)}).drop("n")
+
+
 def table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     """Tuples as a DataFrame, without starting Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -12,12 +12,14 @@ from cabtally.analytics.cleaning import clean_trips
 from cabtally.analytics.gold import GOLD_TABLES, daily_metrics
 from cabtally.plans import merges
 from cabtally.plans.backfill import ARCHIVE_QUARANTINE, backfill_archive
-from cabtally.plans.bronze import BRONZE
+from cabtally.plans.bronze import BRONZE, add_delivery, bronze_records, build_dated_bronze
 from cabtally.plans.gold import DAILY, refresh_daily_metrics, refresh_gold
+from cabtally.plans.rollback import withdraw_delivery
 from cabtally.plans.silver import SILVER, build_monthly_silver, reload_month
 from cabtally.sources.archive import convert_archive, unreadable_records
 from tests.comparison import assert_same_rows, data_files, tuples
-from tests.records import archived, at, frame, received, table, trip
+from tests.metrics import measure
+from tests.records import archived, at, frame, many_trips, received, table, trip
 
 HISTORY = [
     trip(at(days=0)),
@@ -53,9 +55,65 @@ def test_a_merge_inserts_updates_deletes_and_blocks(spark, warehouse):
     ]
     assert untouched and untouched == data_files(f"{warehouse.path(SILVER)}/pickup_date=2024-01-01")
 
-    merged = data_files(warehouse.path(SILVER))
+    merged = data_files(warehouse.location)
     merges.merge_into_silver(warehouse, frame(spark, LATE + HISTORY))
-    assert merged == data_files(warehouse.path(SILVER))
+    assert merged == data_files(warehouse.location)
+
+
+@pytest.mark.parametrize(
+    "build, merge, name",
+    [
+        (merges.build_mergeable_silver, merges.merge_into_silver, SILVER),
+        (merges.build_latest_records, merges.upsert_corrections, merges.LATEST),
+    ],
+)
+def test_a_merge_shuffles_the_batch_and_not_the_day(spark, warehouse, build, merge, name):
+    build(warehouse, many_trips(spark, 20_000))
+    late = [received(n, at(), trip(at(milliseconds=n), total=15.0)) for n in range(-4, 6)]
+
+    work = measure(spark, lambda: merge(warehouse, frame(spark, late, schemas.FEED)))
+
+    assert work.rows_shuffled < 100
+    assert tuples(warehouse.read(name).groupBy(c.TOTAL).count()) == [(12.0, 19_995), (15.0, 10)]
+
+
+def test_a_withdrawn_delivery_leaves_no_trace(spark, warehouse):
+    faulty = [*LATE, trip(at(days=3), total=100.0)]
+    following = [trip(at(days=1), total=13.0)]
+    last = [trip(at(days=2), total=14.0), trip(at(days=3))]
+    warehouse.replace(BRONZE, frame(spark, HISTORY))
+    add_delivery(warehouse, frame(spark, faulty), "faulty")
+    add_delivery(warehouse, frame(spark, following))
+    merges.build_mergeable_silver(warehouse, bronze_records(warehouse))
+    refresh_gold(warehouse, warehouse.read(SILVER), [])
+
+    assert withdraw_delivery(warehouse, "faulty") == len(faulty)
+    remaining = frame(spark, HISTORY + following)
+    assert_same_rows(bronze_records(warehouse), remaining)
+    assert_same_rows(warehouse.read(SILVER), clean_trips(remaining))
+    for name, build in GOLD_TABLES.items():
+        assert_same_rows(warehouse.read(name), build(warehouse.read(SILVER)))
+
+    files = data_files(warehouse.location)
+    assert withdraw_delivery(warehouse, "faulty") == 0 and files == data_files(warehouse.location)
+    merges.merge_into_silver(warehouse, frame(spark, last))
+    assert_same_rows(warehouse.read(SILVER), clean_trips(frame(spark, HISTORY + following + last)))
+
+
+def test_a_month_or_two_days_are_read_without_the_rest(spark, warehouse):
+    per_day = 20_000
+    february = frame(spark, [trip(at(days=40))])
+    build_dated_bronze(warehouse, many_trips(spark, 20 * per_day, days=20).union(february))
+    build_monthly_silver(warehouse, february)
+    days = [date(2024, 1, 5), date(2024, 1, 6)]
+
+    def refresh():
+        refresh_daily_metrics(warehouse, clean_trips(bronze_records(warehouse, days)), days)
+
+    assert measure(spark, lambda: reload_month(warehouse, february, "2024-02")).rows_read < 10
+    # Parquet skips whole pages, of which one at each end holds other days too.
+    assert measure(spark, refresh).rows_read <= 4 * per_day
+    assert tuples(warehouse.read(DAILY), "total_trips") == [(per_day,)] * 2
 
 
 def test_a_merge_that_died_while_overwriting_loses_nothing(spark, warehouse, monkeypatch):
@@ -106,11 +164,12 @@ def test_gold_follows_silver_from_the_touched_days_alone(spark, warehouse):
 
 def test_reloading_a_month_can_empty_it_and_touches_no_other(spark, warehouse):
     history = [trip(), trip(at(days=40))]
+    build_dated_bronze(warehouse, frame(spark, history))
     build_monthly_silver(warehouse, frame(spark, history))
     january = data_files(f"{warehouse.path(SILVER)}/pickup_month=2024-01")
 
     late = [trip(at(days=40), total=99.0, miles=0.0), trip(at(days=1))]
-    reload_month(warehouse, frame(spark, history + late), "2024-02")
+    reload_month(warehouse, frame(spark, late), "2024-02")
     assert tuples(warehouse.read(SILVER), c.MONTH) == [("2024-01",)]
     assert january and january == data_files(f"{warehouse.path(SILVER)}/pickup_month=2024-01")
 

@@ -2,11 +2,13 @@
 
 from datetime import date
 
+import pytest
+
 from cabtally import columns as c
 from cabtally.analytics import fleet, providers
 from cabtally.analytics.cleaning import clean_trips
 from tests.comparison import tuples
-from tests.records import at, frame, trip
+from tests.records import at, frame, table, trip
 
 
 def silver(spark, rows):
@@ -72,3 +74,15 @@ def test_a_thin_day_is_one_provider_falling_behind_the_others(spark):
 
     found = tuples(providers.thin_days(frame(spark, rows)), c.VENDOR, c.DATE, "row_count")
     assert found == [(1, date(2024, 1, 5), 0), (2, date(2024, 1, 4), 20)]
+
+
+def test_at_high_volume_only_a_large_dip_is_a_thin_day(spark):
+    sent = [(1, day, 500_000) for day in range(4)]
+    sent += [(2, 0, 500_000), (2, 1, 495_000), (2, 2, 250_000), (2, 3, 500_000)]
+    days = [(vendor, at(days=day), rows) for vendor, day, rows in sent]
+    raw = table(spark, days, f"{c.VENDOR} long, {c.PICKUP} timestamp_ntz, rows int")
+
+    found = providers.thin_days(raw.selectExpr("*", "explode(sequence(1, rows))"))
+    assert tuples(found, c.VENDOR, "row_count", "expected_rows") == [
+        (2, 250_000, pytest.approx(1_495_000 / 3))
+    ]

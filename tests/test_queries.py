@@ -7,7 +7,8 @@ import pytest
 
 from cabtally.queries.catalog import all_queries
 from cabtally.queries.portable_sql import statements
-from tests.comparison import assert_same_rows, final_plan, run_sql
+from tests.comparison import assert_same_rows, run_sql
+from tests.metrics import plans_run_by
 
 QUERIES = all_queries()
 STATEMENTS = statements()
@@ -15,12 +16,14 @@ STATEMENTS = statements()
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    rows = result.toArrow()
+    results = []
+    plans = plans_run_by(spark, lambda: results.append(QUERIES[name](spark, awkward_dir).toArrow()))
 
+    (rows,) = results
     assert rows.num_rows > 0
     assert_same_rows(rows, run_sql(STATEMENTS[name], awkward_dir))
-    assert not re.search("Python|Cartesian|NestedLoop", final_plan(result))
+    assert "Scan" in plans
+    assert not re.search("EvalPython|InArrow|InPandas|StateStore|Cartesian|NestedLoop", plans)
 
 
 def test_every_query_is_documented():

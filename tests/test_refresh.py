@@ -2,19 +2,23 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from cabtally import columns as c
 from cabtally import schemas
+from cabtally.analytics.cleaning import best_records, valid_records
+from cabtally.analytics.quality import quality_report
 from cabtally.cli import main
 from cabtally.plans.bronze import BRONZE, build_bronze
 from cabtally.plans.gold import DAILY, build_gold
 from cabtally.plans.reconciliation import ReconciliationError, reconcile_layers
 from cabtally.plans.refresh import BUILD_ORDER, full_refresh, inventory
 from cabtally.plans.silver import SILVER, build_silver
+from cabtally.queries.audits import dedup_trips
 from tests.comparison import data_files, tuples
 from tests.metrics import measure
-from tests.records import archived, as_arrow, at, frame, received, trip
+from tests.records import archived, as_arrow, at, frame, many_trips, received, trip
 
 RECORDS = [
     trip(),
@@ -43,19 +47,20 @@ def test_bronze_and_silver_report_what_they_find(warehouse, write, reports):
     assert removed == {"duplicate": 1, "missing": 0, "invalid": 1, "outlier": 1}
     for line in (
         "Repeated trip keys: keys=1, records=2, keys_not_explained_by_refunds=1",
+        "Shape: rows=5, columns=19",
+        "Amounts: all_positive_rows=4, unexplained_negative_rows=1",
         "Bronze written: rows=5",
         "Nulls after deduplication: passenger_count=1, extra=4",
         "Stage outlier: removed=1, remaining=2",
     ):
         assert line in reports.text
+    assert "passenger_count 1 1.0 0.0 1 1" in " ".join(reports.text.split())
     assert "777.0" in reports.text.split("Sample of outliers")[1]
 
 
 def test_silver_shuffles_bronze_once_and_gold_scans_silver_twice(spark, warehouse):
     rows = 20_000
-    shift = F.expr(f"{c.DROPOFF} + make_dt_interval(0, 0, 0, n / 1000)")
-    copies = frame(spark, [trip()]).selectExpr("*", f"explode(sequence(1, {rows})) AS n")
-    warehouse.replace(BRONZE, copies.withColumn(c.DROPOFF, shift))
+    warehouse.replace(BRONZE, many_trips(spark, rows))
 
     silver_work = measure(spark, lambda: build_silver(warehouse))
     assert silver_work.rows_shuffled == pytest.approx(rows, 0.01)
@@ -63,6 +68,37 @@ def test_silver_shuffles_bronze_once_and_gold_scans_silver_twice(spark, warehous
     assert measure(spark, lambda: build_gold(warehouse)).rows_read == pytest.approx(3 * rows, 0.01)
 
 
+def test_bronze_reads_its_input_four_times_and_deduplication_shuffles_it_once(
+    spark, warehouse, tmp_path
+):
+    rows, source = 100_000, str(tmp_path / "trips.parquet")
+    many_trips(spark, rows).union(frame(spark, RECORDS)).write.parquet(source)
+
+    assert measure(spark, lambda: build_bronze(warehouse, source)).rows_read < 4.2 * rows
+    work = measure(spark, lambda: dedup_trips(spark, str(tmp_path)).count())
+    assert work.rows_shuffled < 1.01 * rows
+
+
+@pytest.mark.parametrize("outliers", [10, 30])
+def test_ten_outliers_are_shown_whenever_there_are_ten(spark, warehouse, reports, outliers):
+    beaten = [trip(), trip(total=1.0, miles=888.0)]
+    rows = frame(spark, [trip(at(hours=1 + n), miles=777.0) for n in range(outliers)] + beaten)
+    warehouse.replace(BRONZE, rows)
+
+    build_silver(warehouse)
+    assert reports.text.split("Sample of outliers")[1].count("777.0") == 10
+    assert len(quality_report(valid_records(best_records(rows))).first().examples) == 10
+
+
+def test_mllib_still_works_after_silver_was_built(spark, warehouse):
+    warehouse.replace(BRONZE, frame(spark, RECORDS))
+    build_silver(warehouse)
+
+    features = array_to_vector(F.array("label"))
+    rows = spark.range(0, 2, 1, 1).toDF("label").withColumn("features", features)
+    assert len(LogisticRegression(maxIter=1).fit(rows).transform(rows).collect()) == 2
+
+
 @pytest.mark.parametrize("rows", [[], [trip(miles=0.0)]])
 def test_silver_can_come_out_empty(spark, warehouse, rows):
     warehouse.replace(BRONZE, frame(spark, rows))
@@ -103,9 +139,17 @@ def test_a_working_day_on_the_command_line(warehouse, write, tmp_path, sample_di
     assert run("refresh", write("raw", RECORDS)) == 2
     assert run("backfill", archive, f"{sample_dir}/trip_codes.parquet") == 2
     assert run("rebuild") == run("reconcile") == 3
-    assert run("merge", write("late", [trip(at(days=7))])) == 4
+    assert run("merge", write("late", [trip(at(days=7))]), "--label", "late") == 4
     assert run("stream", "daily-gold", str(tmp_path / "arrivals")) == 5
+    assert run("rebuild") == run("reconcile") == 5
+    assert run("withdraw", "late") == run("compact", "silver") == run("report") == 4
     assert "Layers agree: bronze_rows=6, silver_rows=3" in reports.text
+    assert "Layers agree: bronze_rows=8, silver_rows=5" in reports.text
+    assert "Most trips start in the hour from 12:00: 3." in reports.text
+
+    warehouse.replace(BRONZE, warehouse.read(BRONZE).limit(0))
+    with pytest.raises(SystemExit, match="bronze lacks trips of silver"):
+        run("reconcile")
 
 
 def test_queries_can_be_listed_and_run(spark, write, tmp_path, capsys):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from cabtally import Warehouse
-from cabtally.plans.upserts import append_new, upsert
-from cabtally.sources import scratch, tables
+from cabtally.plans.compaction import compact, file_figures
+from cabtally.plans.upserts import append_new
+from cabtally.sources import files, scratch, tables
 from tests.comparison import data_files, tuples
 from tests.records import table
 
@@ -58,38 +59,73 @@ def test_partitions_change_one_by_one_and_survive_a_restart(warehouse, dated, ta
     assert tuples(after_restart(warehouse).read("t")) == [(None, 4, None), (MAY_1, 1, None)]
 
 
-def test_a_table_whose_write_failed_is_not_taken_for_complete(spark, warehouse):
-    warehouse.replace("t", spark.range(5))
+def test_a_failed_write_leaves_the_earlier_table_or_none(spark, warehouse):
+    failing = spark.range(5).where("id < 4 OR raise_error('disk full') IS NULL")
     with pytest.raises(Exception, match="disk full"):
-        warehouse.replace("t", spark.range(5).where("id < 4 OR raise_error('disk full') IS NULL"))
-
+        warehouse.replace("t", failing)
     assert not warehouse.exists("t")
     with pytest.raises(LookupError):
         warehouse.read("t")
 
+    for rows in (2, 3):
+        warehouse.replace("t", spark.range(rows))
+        with pytest.raises(Exception, match="disk full"):
+            warehouse.replace("t", failing)
+        assert spark.table(warehouse.catalog_name("t")).count() == rows
+        assert after_restart(warehouse).read("t").count() == rows
 
-def test_an_interrupted_update_is_finished_by_the_next(warehouse, dated):
-    def add_one():
-        return warehouse.read("t").withColumn("n", F.expr("n + 1"))
-
-    def lose_the_table(_):
-        warehouse.replace("t", dated((MAY_1, 0)).where(F.raise_error("power cut").isNull()))
 
+def test_a_table_can_be_replaced_by_rows_computed_from_itself(warehouse, dated):
     warehouse.replace("t", dated((MAY_1, 1)))
-    with pytest.raises(Exception, match="power cut"):
-        warehouse.update("t", add_one, lose_the_table)
+    for _ in range(3):
+        warehouse.replace("t", warehouse.read("t").withColumn("n", F.expr("n + 1")), "day")
+
+    assert tuples(warehouse.read("t")) == [(MAY_1, 4)]
+
+
+def test_a_revision_that_stopped_between_two_files_is_finished_by_the_next_writer(
+    warehouse, dated, monkeypatch
+):
+    def move_then_die(*arguments):
+        files.move(*arguments)
+        raise OSError("power cut")
+
+    warehouse.replace("t", dated((MAY_1, 1), (MAY_1, 2), (MAY_2, 3), (MAY_2, 4), (None, 5)), "day")
+    kept = warehouse.read("t").where("n IN (1, 3)")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("cabtally.sources.warehouse.move", move_then_die)
+        warehouse.revise("t", kept, dated((MAY_1, 6)), [MAY_2])
 
-    upsert(warehouse, "t", dated((MAY_2, 7)), ["day"])
-    assert tuples(warehouse.read("t")) == [(MAY_1, 2), (MAY_2, 7)]
+    append_new(warehouse, "t", dated((MAY_2, 7)), ["n"], "day")
+    assert tuples(warehouse.read("t"), "n") == [(1,), (3,), (5,), (6,), (7,)]
 
 
-def test_upserts_and_appends_are_harmless_to_repeat(warehouse, dated):
-    for rows in (dated((None, 1), (MAY_1, 2)), dated((None, 3)), dated((None, 3))):
-        upsert(warehouse, "latest", rows, ["day"])
+def test_compaction_keeps_every_row_and_rewrites_only_scattered_days(
+    spark, warehouse, dated, monkeypatch
+):
+    def empty_then_die(name, rows, column, *_):
+        warehouse.overwrite_partition(name, rows.limit(0), column, MAY_1)
+        raise OSError("power cut")
+
+    scattered = spark.range(0, 8000, 1, 16).select(F.lit(MAY_1), F.xxhash64("id")).toDF("day", "n")
+    warehouse.replace("t", scattered.union(dated((MAY_2, 0))), "day", gather=False)
+    rows, tidy = tuples(warehouse.read("t")), data_files(f"{warehouse.path('t')}/day={MAY_2}")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse, "_write_partitions", empty_then_die)
+        compact(warehouse, "t", small_file_bytes=16_000)
+
+    compact(warehouse, "t", small_file_bytes=16_000)
+    assert tuples(warehouse.read("t")) == rows
+    assert tuples(file_figures(warehouse, "t"), "day", "files") == [(MAY_1, 3), (MAY_2, 1)]
+    assert tidy == data_files(f"{warehouse.path('t')}/day={MAY_2}")
+    assert compact(warehouse, "t", small_file_bytes=16_000) == 0
+
+
+def test_appends_are_harmless_to_repeat(warehouse, dated):
+    for rows in (dated((None, 1), (MAY_1, 2)), dated((None, None)), dated((None, None))):
         append_new(warehouse, "each", rows.union(rows), ["n"], "day")
 
-    assert tuples(warehouse.read("latest")) == [(None, 3), (MAY_1, 2)]
-    assert tuples(warehouse.read("each")) == [(None, 1), (None, 3), (MAY_1, 2)]
+    assert tuples(warehouse.read("each")) == [(None, None), (None, 1), (MAY_1, 2)]
 
 
 def test_task_output_left_by_a_killed_append_is_not_committed_by_the_next(warehouse, dated):
@@ -142,12 +178,13 @@ def test_a_lasting_catalog_forgets_scratch_tables_at_exit(spark, monkeypatch):
     assert not spark.catalog.databaseExists(warehouse.namespace)
 
 
-def test_scratch_data_goes_to_the_shared_folder_unless_it_is_small(spark):
+def test_scratch_data_goes_to_the_shared_folder_until_it_is_released(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    small, large = (scratch.settle(spark.range(10), small_rows) for small_rows in (10, 9))
-
-    assert tuples(small) == tuples(large) == [(n,) for n in range(10)]
-    assert not small.inputFiles()
-    assert large.inputFiles() and all(file.startswith(shared) for file in large.inputFiles())
-    with pytest.raises(ValueError, match="at most 9 numbers"):
-        scratch.collect_small(small, "numbers", 9)
+    stored = scratch.materialize(spark.range(0, 10, 1, 1))
+    (file,) = stored.inputFiles()
+    assert file.startswith(shared)
+
+    scratch.release(stored.select("id"), spark.read.parquet(file))
+    assert stored.count() == 10
+    scratch.release(stored)
+    assert not Path(file.removeprefix("file://")).exists()

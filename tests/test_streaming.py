@@ -3,6 +3,7 @@
 import itertools
 import math
 from dataclasses import replace
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +15,8 @@ from cabtally.plans.gold import DAILY
 from cabtally.streaming import demand, layers, monitors
 from cabtally.streaming.flows import catch_up, read_arrivals
 from cabtally.streaming.replay import replay
-from tests.comparison import assert_same_rows, tuples
-from tests.records import as_arrow, at, frame, received, trip
+from tests.comparison import assert_same_rows, data_files, tuples
+from tests.records import as_arrow, at, frame, received, table, trip
 
 
 @pytest.fixture
@@ -33,7 +34,7 @@ def deliver(warehouse, tmp_path):
         if records:
             path = tmp_path / "arrivals" / f"{next(numbers)}.parquet"
             pq.write_table(as_arrow(list(records), schemas.FEED), path)
-        catch_up(flows, warehouse, partitions=2)
+        catch_up(flows, warehouse)
 
     return run
 
@@ -56,7 +57,7 @@ REVERSAL = received(2, at(hours=3, microseconds=1), trip(vendor=2, total=-12.0))
 
 
 @pytest.mark.parametrize(
-    "job, table, columns, expected",
+    "job, result, columns, expected",
     [
         (layers.land_feed, layers.FEED_BRONZE, [c.RECORD_ID], [(1,), (2,)]),
         (monitors.monitor_quality, monitors.FEED_QUALITY, ["delivered_rows"], [(1,), (2,)]),
@@ -65,7 +66,7 @@ REVERSAL = received(2, at(hours=3, microseconds=1), trip(vendor=2, total=-12.0))
     ],
 )
 def test_a_batch_that_is_handed_over_twice_counts_once(
-    warehouse, feed, deliver, job, table, columns, expected
+    warehouse, feed, deliver, job, result, columns, expected
 ):
     flows = job(feed, warehouse)
     deliver(flows, CHARGE)
@@ -73,7 +74,7 @@ def test_a_batch_that_is_handed_over_twice_counts_once(
         deliver(dying_after_storing(flows), CHARGE, REVERSAL)
 
     deliver(flows)
-    assert tuples(warehouse.read(table), *columns) == expected
+    assert tuples(warehouse.read(result), *columns) == expected
 
 
 def test_a_correction_takes_a_day_back_and_goes_on_blocking(warehouse, feed, deliver):
@@ -86,14 +87,15 @@ def test_a_correction_takes_a_day_back_and_goes_on_blocking(warehouse, feed, del
     assert tuples(warehouse.read(DAILY), c.DATE, "total_trips") == [(at(hours=12), 1)]
 
 
-def test_a_late_record_joins_two_spells(warehouse, feed, deliver):
+@pytest.mark.parametrize("start", [0, 700])
+def test_a_late_record_joins_two_spells_also_across_midnight(warehouse, feed, deliver, start):
     flows = demand.detect_busy_spells(feed, warehouse)
-    times = [at(), at(minutes=30), at(minutes=45, microseconds=1)]
+    times = [at(minutes=start), at(minutes=start + 30), at(minutes=start + 45, microseconds=1)]
     deliver(flows, *(received(i, at(), trip(time)) for i, time in enumerate(times)))
-    assert warehouse.read(demand.BUSY_SPELLS).count() == 3
+    assert demand.whole_spells(warehouse.read(demand.DAILY_SPELLS)).count() == 3
 
-    deliver(flows, received(9, at(days=90), trip(at(minutes=15))))
-    assert tuples(warehouse.read(demand.BUSY_SPELLS)) == [
+    deliver(flows, received(9, at(days=90), trip(at(minutes=start + 15))))
+    assert tuples(demand.whole_spells(warehouse.read(demand.DAILY_SPELLS))) == [
         (10, times[0], times[1], 3),
         (10, times[2], times[2], 1),
     ]
@@ -114,17 +116,37 @@ def test_late_records_are_set_aside_unchanged(spark, warehouse, feed, deliver):
     just_in_time = received(3, at(hours=3), trip(at(minutes=59)))
     deliver(monitors.publish_hourly_receipts(feed, warehouse), CHARGE, REVERSAL, just_in_time)
 
-    assert tuples(warehouse.read(monitors.HOURLY_RECEIPTS)) == [(at(), 2, 2400, 1, -1200)]
+    hours = warehouse.read(monitors.HOURLY_RECEIPTS)
+    assert tuples(hours) == [(at(), at().date(), 2, 2400, 1, -1200)]
     late = warehouse.read(monitors.LATE_RECORDS).drop(c.RECEIVED_DATE)
     assert_same_rows(late, frame(spark, [REVERSAL], schemas.FEED))
 
 
-def test_a_horizon_follows_receipt_and_not_stray_pickups(warehouse, feed, deliver):
-    flows = demand.detect_busy_spells(feed, warehouse, horizon="2 days")
-    deliver(flows, CHARGE, received(7, at(), trip(at(days=9000))))
-    deliver(flows, CHARGE, received(8, at(), trip(at(days=-60))))
+@pytest.mark.parametrize(
+    "job, result, count, per_record",
+    [
+        (demand.rank_weekly_routes, demand.WEEKLY_ROUTES, "trip_count", 1),
+        (demand.follow_borough_demand, demand.BOROUGH_DEMAND, "total_trips", 4),
+        (demand.detect_busy_spells, demand.DAILY_SPELLS, "total_trips", 1),
+        (monitors.publish_hourly_receipts, monitors.HOURLY_RECEIPTS, "on_time_records", 1),
+        (monitors.monitor_quality, monitors.FEED_QUALITY, "record_count", 1),
+    ],
+)
+def test_a_record_90_days_late_counts_and_leaves_other_days_alone(
+    spark, warehouse, feed, deliver, job, result, count, per_record
+):
+    def record(number, **offset):
+        return received(number, at(**offset), trip(at(**offset)))
+
+    if job is demand.follow_borough_demand:
+        job = partial(job, zones=table(spark, [], "locationid long, borough string"))
+    flows = job(feed, warehouse)
+    deliver(flows, record(1), record(2, days=90), record(3, days=9000))
+    others = {x: y for x, y in data_files(warehouse.location).items() if "2024-01-01" not in x}
 
-    assert tuples(warehouse.read(demand.BUSY_SPELLS), "total_trips") == [(1,)] * 3
+    deliver(flows, record(1), record(4, seconds=1))
+    assert sum(n for (n,) in tuples(warehouse.read(result), count)) == 4 * per_record
+    assert others and others.items() <= data_files(warehouse.location).items()
 
 
 def test_replaying_nothing_leaves_empty_tables_and_the_session_as_it_was(spark, warehouse):
