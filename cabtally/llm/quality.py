@@ -125,7 +125,7 @@ def fit_quality(examples: DataFrame, seed: int = 0) -> QualityModel:
         whole_text("text").alias("text"), F.col("label").cast("int")
     )
     examples = materialize(examples.withColumn("draw", F.xxhash64("text", "label")), "examples")
-    shards = min(math.ceil(examples.count() / _EXAMPLES_PER_SHARD), _MOST_SHARDS)
+    shards = min(math.ceil(examples.count() / _EXAMPLES_PER_SHARD) or 1, _MOST_SHARDS)
 
     def train(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
@@ -133,11 +133,11 @@ def fit_quality(examples: DataFrame, seed: int = 0) -> QualityModel:
         weights = np.concatenate([model.output, model.vectors]).tobytes()
         return pa.table({"shard": shard["shard"][:1], "weights": [weights]})
 
-    dealt = examples.withColumn("shard", F.pmod("draw", F.lit(max(shards, 1))))
+    dealt = examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
     trained = (
-        dealt.repartition(4 * max(shards, 1), "shard")
+        dealt.repartitionById(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(train, "shard long, weights binary")
+        .applyInArrow(train, "shard int, weights binary")
         .collect()
     )
     release(examples)
