@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabtally.llm import frames
-from tests.comparison import final_plan
-from tests.llm.corpus import assert_clashing_columns_kept, table, with_clashing_columns
+from cabtally.llm.mixing import word_count
+from cabtally.llm.queries import standard_mix
+from cabtally.llm.simhash import drop_near_duplicates
+from tests.comparison import final_plan, tuples
+from tests.llm.corpus import assert_clashing_columns_kept, prose, table, with_clashing_columns
 from tests.metrics import measure
 
 
@@ -48,3 +51,17 @@ def test_a_large_table_meets_a_heavy_key_in_many_tasks(no_broadcasts):
     check(rows)
     assert "Broadcast" not in final_plan(result)
     assert work.heaviest_task < 9000 / 9
+
+
+def test_operators_give_the_same_rows_when_nothing_is_broadcast(spark, monkeypatch):
+    rows = [(number, prose(40, number % 5), f"s{number % 3}") for number in range(12)]
+    docs = table(
+        spark, [*rows, rows[0], (None, None, None)], "doc_id long, text string, source string"
+    )
+
+    def results():
+        return tuples(drop_near_duplicates(docs)), tuples(standard_mix(docs, word_count("text")))
+
+    broadcast = results()
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    assert results() == broadcast
