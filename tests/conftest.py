@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from cabtally import Warehouse, schemas
 from tests.comparison import TABLES
-from tests.records import as_arrow, awkward_feed, awkward_trips
+from tests.records import as_arrow, awkward_feed, awkward_trips, partial_outage
 
 # These only cut the overhead of thousands of tiny jobs.
 SHORT_JOBS = {
@@ -71,7 +71,7 @@ def awkward_dir(tmp_path_factory):
     """The smallest sample data set, with made-up records full of ties and odd values mixed in."""
     folder = tmp_path_factory.mktemp("awkward")
     extra = {
-        "trips": as_arrow(awkward_trips(1200, seed=1)),
+        "trips": as_arrow(awkward_trips(1200, seed=1) + partial_outage()),
         "trip_feed": as_arrow(awkward_feed(600, seed=2), schemas.FEED),
     }
     for name in TABLES:

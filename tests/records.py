@@ -131,6 +131,12 @@ def awkward_trips(count: int, seed: int, specials: tuple = (None, math.nan)) ->
     return rows
 
 
+def partial_outage() -> list[dict]:
+    """Three days of a month of their own, on the last of which one provider sends a tenth."""
+    sent = {(1, 0): 40, (1, 1): 40, (1, 2): 4, (2, 0): 40, (2, 1): 40, (2, 2): 40}
+    return [trip(at(days=day - 730), vendor=v) for (v, day), n in sent.items() for _ in range(n)]
+
+
 def awkward_feed(count: int, seed: int, specials: tuple = (None, math.nan)) -> list[dict]:
     """Awkward records received at a few shared times, some of them more than once."""
     draw = random.Random(seed)
