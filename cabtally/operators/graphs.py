@@ -50,6 +50,27 @@ def _is_all_stars(links: DataFrame) -> bool:
     return degrees.where("inner_node").isEmpty()
 
 
+def list_ranks(links: DataFrame) -> DataFrame:
+    """Give each ``node`` with a ``previous`` the ``head`` of its list and its ``distance``.
+
+    In every pass a node adopts the pointer of the node it points to, so a list of n nodes takes
+    about log n passes.
+    """
+    ranks = links.selectExpr("*", "previous AS head", "1L AS distance", "false AS done")
+    while not ranks.where("NOT done").isEmpty():
+        ahead = ranks.selectExpr("node AS head", "struct(head, distance, done) AS ahead")
+        jumped = {
+            "head": F.coalesce("ahead.head", "head"),
+            "distance": F.col("distance") + F.zeroifnull("ahead.distance"),
+            "done": F.coalesce("ahead.done", F.lit(True)),
+        }
+        moved = ranks.where("NOT done").join(ahead, "head", "left").withColumns(jumped)
+        both = ranks.where("done").unionByName(moved.drop("ahead"))
+        earlier, ranks = ranks, materialize(both, "ranks")
+        release(earlier)
+    return ranks.drop("done")
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total ``cost``, then the fewest ``hops``, between all connected pairs of nodes.
 

@@ -11,7 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabtally.functions.names import other_columns
+from cabtally.operators.joins import join_on
 from cabtally.operators.ordering import Ordering
+from cabtally.sources.scratch import materialize
+
+_RUN_ROWS = 64
 
 
 def running_totals(
@@ -78,6 +83,35 @@ def next_mark(
     return _with_seeds(sliced, seeds, {output: F.min(output).over(inside)})
 
 
+def running_clamp(df: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Follow a number, at first 0, that each row raises to ``low``, then lowers to ``high``.
+
+    ``step`` numbers a group's rows from 0 without gaps, and ``before`` is added as the number that
+    reaches the row. Any run of such rows acts like a single one, so short runs are summed up and
+    the same problem is solved for the summaries.
+    """
+    fields = F.struct("step", *other_columns(df, ["step", *group_by]))
+    runs = df.groupBy(*group_by, F.expr(f"step div {_RUN_ROWS} AS step"))
+    runs = materialize(runs.agg(F.sort_array(F.collect_list(fields)).alias("rows")), "runs")
+
+    def clamp(value: Column, row: Column) -> Column:
+        return F.least(F.greatest(value, row["low"]), row["high"])
+
+    if runs.where("step > 0").isEmpty():
+        started = runs.withColumn("before", F.lit(0).cast("long"))
+    else:
+        low, high = (F.aggregate("rows", F.lit(sign * 2**62), clamp) for sign in (-1, 1))
+        summaries = runs.select(*group_by, "step", low.alias("low"), high.alias("high"))
+        started = join_on(runs, running_clamp(summaries, group_by), ["step", *group_by])
+    values = F.aggregate(
+        "rows", F.array("before"), lambda xs, row: F.array_append(
+            xs, clamp(F.element_at(xs, -1), row)
+        )
+    )
+    rows = F.zip_with("rows", values, lambda row, value: row.withField("before", value))
+    return started.select(*group_by, F.inline(F.array_compact(rows)))
+
+
 def _with_seeds(sliced: DataFrame, seeds: DataFrame, windows: dict[str, Column]) -> DataFrame:
     """Evaluate ``windows`` with the seeds mixed in, whose null ``_real`` sorts them first."""
     mixed = sliced.withColumn("_real", F.lit(True)).unionByName(seeds, allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtally import columns as c
-from cabtally.analytics import distributions, fleet, gold, network, surges, trends, zones
+from cabtally.analytics import chains, distributions, fleet, gold, network, surges, trends, zones
 from cabtally.queries.inputs import load, silver_trips, stored_trips
 
 
@@ -121,3 +121,8 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's hourly pickups against what is usual then, with the surges that events cause."""
     return surges.demand_surges(silver_trips(spark, data_dir))
+
+
+def cab_trip_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of trips that one cab could have driven, to estimate idle time and trips per run."""
+    return chains.trip_chains(silver_trips(spark, data_dir))

@@ -105,7 +105,10 @@ def gold_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("attempt").alias("run_no"),
             "table_name",
             F.lit(storage).alias("storage_format"),
-            *("row_count", "column_count", "total_trips", "total_revenue"),
+            "row_count",
+            "column_count",
+            "total_trips",
+            "total_revenue",
         )
 
     runs = []
