@@ -29,7 +29,7 @@ def possible_repeats(texts: DataFrame, length: int) -> DataFrame:
     """
     runs = texts.select("key", "data").mapInArrow(
         lambda batches: _anchor_runs(batches, length),
-        "anchor long, key long, start int, end int, repeats boolean",
+        "anchor long, key long, repeats boolean, start int, end int",
     )
     company = F.count("*").over(Window.partitionBy("anchor"))
     suspects = runs.withColumn("company", company).where("repeats OR company > 1")
@@ -52,11 +52,16 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         repeats = np.zeros(len(anchors), bool)
         repeats[order[again]] = repeats[order[again + 1]] = True
         # The other runs need no answer, so they are scattered instead of crowding one task.
-        spare = order[again + 1]
+        spare = np.zeros(len(anchors), bool)
+        spare[order[again + 1]] = True
         anchors[spare] = keys[spare] ^ starts[spare]
-        yield pa.record_batch(
-            {"anchor": anchors, "key": keys, "start": starts, "end": ends, "repeats": repeats}
+        # Adjacent ones are joined: a text that repeats one character has a run for every byte.
+        joins = spare[1:] & spare[:-1] & (starts[1:] == ends[:-1])
+        runs = pa.record_batch(
+            {"anchor": anchors, "key": keys, "repeats": repeats, "start": starts}
         )
+        opening, closing = np.append(True, ~joins), np.append(~joins, True)
+        yield runs.filter(opening).append_column("end", pa.array(ends[closing]))
 
 
 def _runs(texts: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cabtally.llm.anchors import possible_repeats
 from cabtally.llm.frames import attach, spare_name
-from cabtally.llm.spans import SPANS, bytes_outside, merged_spans, span
+from cabtally.llm.spans import SPANS, bytes_inside, bytes_outside, merged_spans, span
 from cabtally.llm.suffix_sort import BLOCK_BYTES, repeated_windows
 from cabtally.sources.scratch import materialize, release
 
@@ -68,9 +68,7 @@ def remove_repeated_passages(
         .otherwise(F.array(span(F.lit(0), F.length(data))))
     )
     marked = found.withColumn("removed_spans", removed).drop(holder)
-    return marked.withColumn("kept", data).withColumn(
-        "kept", bytes_outside(F.col("kept"), F.col("removed_spans"))
-    )
+    return marked.withColumn("kept", bytes_outside(data, F.col("removed_spans")))
 
 
 def _digest(data: Column) -> Column:
@@ -83,14 +81,15 @@ def _pieces(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
 
     def cut(stretch: Column) -> Column:
         def piece(offset: Column) -> Column:
-            size = F.least(stretch["end"] - offset, F.lit(step)) + (length - 1)
-            data = F.col("data").substr((offset + 1).cast("int"), size.cast("int"))
-            return F.struct(offset.alias("offset"), data.alias("piece"))
+            return span(offset, F.least(offset + step, stretch["end"]) + (length - 1))
 
         offsets = F.sequence(stretch["start"], stretch["end"] - 1, F.lit(step).cast("long"))
         return F.transform(offsets, piece)
 
-    pieces = texts.select("doc_id", "digest", F.inline(F.flatten(F.transform("stretches", cut))))
+    bounds = F.flatten(F.transform("stretches", cut))
+    parts = bytes_inside(F.col("data"), bounds)
+    placed = F.arrays_zip(bounds["start"].alias("offset"), parts.alias("piece"))
+    pieces = texts.select("doc_id", "digest", F.inline(placed))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest", "offset")
     return pieces.where(F.length("piece") >= length).select(place.alias("place"), "piece")
 

@@ -1,5 +1,7 @@
 """Column expressions over arrays of half-open spans, each a struct with ``start`` and ``end``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def span(start: Column, end: Column) -> Column:
     return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"))
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed or copied once and not for each array element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def covered(spans: Column | str) -> Column:
     """The total length of spans that do not overlap."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
@@ -28,21 +35,27 @@ def merged_spans(spans: Column) -> Column:
         closing = F.filter(ends, lambda x, i: F.coalesce(F.get(starts, i + 1) > x, F.lit(True)))
         return F.zip_with(opening, closing, span)
 
-    # Passed as the argument of a lambda, the arrays are sorted once and not for each element.
     starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
-    return F.transform(F.array(F.struct(starts.alias("starts"), ends.alias("ends"))), runs)[0]
+    return with_value(F.struct(starts.alias("starts"), ends.alias("ends")), runs)
+
+
+def bytes_inside(data: Column, spans: Column) -> Column:
+    """An array of the parts of binary ``data`` that the spans mark."""
+
+    def part(whole: Column, bounds: Column) -> Column:
+        start, end = bounds["start"].cast("int"), bounds["end"].cast("int")
+        return whole.substr(start + 1, end - start)
+
+    return with_value(data, lambda whole: F.transform(spans, lambda bounds: part(whole, bounds)))
 
 
 def bytes_outside(data: Column, spans: Column) -> Column:
     """What is left of binary ``data`` without the ordered, disjoint ``spans``."""
     starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
     ends = F.array_append(spans["start"], F.length(data).cast("long"))
-
-    def piece(start: Column, end: Column) -> Column:
-        return data.substr((start + 1).cast("int"), (end - start).cast("int")).cast("string")
-
+    parts = bytes_inside(data, F.zip_with(starts, ends, span))
     # Spark's casts between binary and string keep every byte, and only strings can be joined.
-    return F.array_join(F.zip_with(starts, ends, piece), "").cast("binary")
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
 
 def span_list(spans: Column) -> Column:

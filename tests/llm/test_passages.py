@@ -91,6 +91,15 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     assert [bytes(row.kept) for row in rows] == [b"f", b"xabcde", b"xabcde", b""]
 
 
+def test_texts_of_megabytes_with_one_span_or_thousands(spark):
+    refrain = prose(20, seed=1).encode()[:110].decode(errors="ignore")
+    texts = ["a" * 1_500_000, "".join(f"{refrain}{prose(20, seed)}" for seed in range(2, 5000))]
+
+    rows = remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+
+    assert outcomes(rows) == [([(1, 1_500_000)], b"a"), *brute_force(texts[1:], 100)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
