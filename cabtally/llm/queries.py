@@ -91,7 +91,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document: counts of the three fixed kinds, and all spans."""
     docs = load(spark, data_dir, "documents")
     found = secret_scan.find_secrets(docs, secret_scan.common_identifiers(docs))
-    return _span_report(found, secret_scan.BASE_KINDS)
+    return _span_report(found, secret_scan.BASE_KINDS, "novelty")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts of the four base kinds, and all spans."""
     found = personal_data.find_personal_data(load(spark, data_dir, "documents"))
-    return _span_report(found, personal_data.BASE_KINDS)
+    return _span_report(found, personal_data.BASE_KINDS, "score")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
@@ -122,7 +122,7 @@ def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+def _span_report(found: DataFrame, base_kinds: Sequence[str], measure: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
@@ -131,4 +131,5 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(span_list(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         span_list(F.col("findings")).alias("spans"),
+        F.array_max(f"findings.{measure}").alias(f"max_{measure}"),
     )
