@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from cabtally import columns as c
 from cabtally import schemas
 from cabtally.plans.backfill import backfill_archive
-from cabtally.plans.bronze import BRONZE, add_delivery, bronze_records
+from cabtally.plans.bronze import BRONZE, DELIVERY, FIRST_DELIVERY, add_delivery, bronze_records
 from cabtally.plans.compaction import compact
 from cabtally.plans.gold import build_gold, gold_report, refresh_gold
 from cabtally.plans.merges import build_mergeable_silver, merge_into_silver
@@ -82,9 +82,12 @@ def _merge(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     records = scan_parquet(warehouse.spark, args.records)
     _make_mergeable(warehouse)
-    label = add_delivery(warehouse, records, args.label)
+    if warehouse.partition_column(BRONZE) == DELIVERY and args.label not in (None, FIRST_DELIVERY):
+        withdraw_delivery(warehouse, args.label)
+    if warehouse.exists(BRONZE):
+        report("Added to bronze", {"label": add_delivery(warehouse, records, args.label)})
     days = merge_into_silver(warehouse, records)
-    report("Merged", {"label": label, "days": len(days)})
+    report("Merged", {"days": len(days)})
     refresh_gold(warehouse, warehouse.read(SILVER), days)
 
 
@@ -177,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
 
     merge = command("merge", _merge)
     merge.add_argument("records", help="Parquet file or folder of late records")
-    merge.add_argument("--label", help="names this delivery within bronze; by default its hash")
+    merge.add_argument("--label", help="names the delivery, and replaces one of that name")
 
     command("withdraw", _withdraw).add_argument("label", help="the delivery's name within bronze")
     command("compact", _compact).add_argument("table", help="such as silver or feed_bronze")

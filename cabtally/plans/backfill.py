@@ -3,19 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtally.plans.bronze import BRONZE, DELIVERY, FIRST_DELIVERY, add_delivery
+from cabtally.plans.bronze import BRONZE, DELIVERY, add_delivery
 from cabtally.sources.archive import convert_archive, unreadable_records
 from cabtally.sources.warehouse import Warehouse
 
 ARCHIVE_QUARANTINE = "archive_quarantine"
 
 
-def build_labelled_bronze(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Replace bronze with a table that has one folder per delivery, ``raw`` being the first."""
-    warehouse.drop(BRONZE, ARCHIVE_QUARANTINE)
-    warehouse.overwrite_partition(BRONZE, raw, DELIVERY, FIRST_DELIVERY)
-
-
 def backfill_archive(
     warehouse: Warehouse, archive: DataFrame, codes: DataFrame, delivery: str = "archive"
 ) -> DataFrame:

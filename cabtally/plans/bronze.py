@@ -40,6 +40,12 @@ def build_bronze(warehouse: Warehouse, source: str, rules: CleaningRules = DEFAU
     report("Bronze written", {"rows": rows})
 
 
+def build_labelled_bronze(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Replace bronze with a table that has one folder per delivery, ``raw`` being the first."""
+    labelled = raw.withColumn(DELIVERY, F.lit(FIRST_DELIVERY))
+    warehouse.replace(BRONZE, labelled, DELIVERY, gather=False)
+
+
 def build_dated_bronze(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace bronze with a table from which :func:`bronze_records` can read a few days cheaply.
 
@@ -69,10 +75,8 @@ def add_delivery(warehouse: Warehouse, records: DataFrame, label: str | None = N
     """
     if label == FIRST_DELIVERY:
         raise ValueError(f"the label {label!r} belongs to the rows that bronze started with")
-    stored = bronze_records(warehouse)
     if warehouse.partition_column(BRONZE) != DELIVERY:
-        labelled = stored.withColumn(DELIVERY, F.lit(FIRST_DELIVERY))
-        warehouse.replace(BRONZE, labelled, DELIVERY, gather=False)
+        build_labelled_bronze(warehouse, bronze_records(warehouse))
     if label is None:
         hashes = fingerprint(*map(quoted, records.columns)).cast("decimal(38, 0)")
         label = f"records-{int(records.agg(F.sum(hashes)).first()[0] or 0) % 2**64:016x}"

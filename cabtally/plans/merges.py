@@ -34,9 +34,11 @@ def build_mergeable_silver(
     warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> None:
     """Replace silver with a table that :func:`merge_into_silver` can keep current."""
-    warehouse.drop(SILVER, BLOCKERS)
+    if warehouse.partition_column(SILVER) == c.DATE:
+        warehouse.drop(SILVER)
+    warehouse.drop(BLOCKERS)
     failing = cleaning.rejected(cleaning.with_verdict(raw.where(F.isnotnull(c.PICKUP)), rules))
-    # Silver comes last, so that its presence vouches for the blockers.
+    # Silver comes last, so that its being stored by day vouches for the blockers.
     _add_blockers(warehouse, cleaning.best_records(failing.drop(cleaning.STAGE)))
     warehouse.replace(SILVER, cleaning.clean_trips(raw, rules), partition_by=c.DATE)
 
@@ -82,7 +84,6 @@ def _add_blockers(warehouse: Warehouse, records: DataFrame) -> None:
 def build_latest_records(warehouse: Warehouse, raw: DataFrame) -> None:
     """Start the table of latest records with the best raw record of each trip, valid or not."""
     rows = cleaning.best_records(raw).withColumn(c.DATE, F.to_date(c.PICKUP))
-    warehouse.drop(LATEST)
     warehouse.replace(LATEST, rows, partition_by=c.DATE)
 
 

@@ -15,8 +15,14 @@ from cabtally.operators.dedup import deduplicate
 from cabtally.operators.joins import join_on
 from cabtally.operators.ordering import select_columns
 from cabtally.plans import merges
-from cabtally.plans.backfill import backfill_archive, build_labelled_bronze
-from cabtally.plans.bronze import BRONZE, DELIVERY, bronze_records, build_dated_bronze
+from cabtally.plans.backfill import backfill_archive
+from cabtally.plans.bronze import (
+    BRONZE,
+    DELIVERY,
+    bronze_records,
+    build_dated_bronze,
+    build_labelled_bronze,
+)
 from cabtally.plans.compaction import compact, file_figures
 from cabtally.plans.concurrency import together
 from cabtally.plans.gold import DAILY, gold_overview, refresh_daily_metrics, refresh_gold
