@@ -156,6 +156,7 @@ def fingerprint_links(
     visitors = tiles.select("*", F.explode(steps).alias("step")).selectExpr(
         "cell + step AS cell", "step", "tile AS home_tile", "members AS visitors"
     )
+    # Joined by tile and never broadcast, the work of a crowded cell is spread over many tasks.
     pairs = (
         visitors.join(tiles.select("cell", "tile"), "cell")
         .where("step > 0 OR home_tile <= tile")

@@ -58,8 +58,8 @@ def repeated_windows(
     """
     place_type = pieces.schema["place"].dataType.simpleString()
     runs_type = f"place {place_type}, start long, end long"
-    windows = pieces.agg(F.sum(F.length("piece") - (length - 1))).first()[0]
-    if not windows:
+    suffixes = pieces.agg(F.sum(F.length("piece"))).first()[0]
+    if not suffixes:
         return pieces.sparkSession.createDataFrame([], runs_type)
 
     numbered = pieces.orderBy("place").withColumn("number", F.monotonically_increasing_id())
@@ -67,8 +67,8 @@ def repeated_windows(
         partial(_pack, block_bytes),
         f"block long, text binary, ends binary, places array<{place_type}>",
     )
-    buckets = min(math.ceil(windows / block_bytes), _MOST_BUCKETS)
-    sort = _SuffixSort(materialize(blocks, "blocks"), length, buckets / windows, waves)
+    buckets = min(math.ceil(suffixes / block_bytes), _MOST_BUCKETS)
+    sort = _SuffixSort(materialize(blocks, "blocks"), length, buckets / suffixes, waves)
 
     all_windows = Prefixes(0, length)
     layout, inputs = sort.prepare(all_windows, Ranking(Prefixes(0, 1), np.dtype(np.uint8)))
@@ -79,11 +79,11 @@ def repeated_windows(
 class _SuffixSort:
     """Runs the recursion. ``blocks`` gains a column for each ranking that is still needed."""
 
-    def __init__(self, blocks: DataFrame, length: int, buckets_per_window: float, waves: int):
+    def __init__(self, blocks: DataFrame, length: int, buckets_per_suffix: float, waves: int):
         self.blocks = blocks
         self._waves = waves
         self._cores = blocks.sparkSession.sparkContext.defaultParallelism
-        rate = _SAMPLES_PER_BUCKET * buckets_per_window
+        rate = _SAMPLES_PER_BUCKET * buckets_per_suffix
         sample = blocks.mapInArrow(partial(_sample, length, rate), "window binary")
         sample = materialize(sample, "sample")
         ordered = sample.orderBy("window").withColumn("number", F.monotonically_increasing_id())
@@ -184,11 +184,11 @@ def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def _sample(
     length: int, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Drawn from all offsets: near a piece's end, where no window starts, triples still do."""
     for row in _rows(batches):
-        block, random = Block(row), np.random.default_rng(row["block"][0].as_py())
-        starts = np.flatnonzero(block.has(Prefixes(0, length)))
-        drawn = random.choice(starts, random.poisson(rate * len(starts))).tolist()
-        windows = [block.text[start : start + length] for start in drawn]
+        text, random = row["text"][0].as_py(), np.random.default_rng(row["block"][0].as_py())
+        drawn = random.integers(len(text), size=random.poisson(rate * len(text))).tolist()
+        windows = [text[start : start + length] for start in drawn]
         yield pa.record_batch({"window": pa.array(windows, pa.binary())})
 
 

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cabtally.llm import suffix_sort
 from cabtally.llm.passages import remove_repeated_passages
 from cabtally.llm.queries import repeated_passages
 from cabtally.llm.suffix_buckets import Covered, stable_order
@@ -123,6 +124,26 @@ def test_the_sort_alone_finds_every_repeat_at_any_depth_of_recursion(spark, leng
     assert {(x.place, at) for x in runs.collect() for at in range(x.start, x.end)} == expected
 
 
+def test_a_line_that_ends_every_piece_crowds_no_bucket(spark, monkeypatch):
+    solve = suffix_sort._solve
+
+    def solve_uncrowded(layout, record_type, ranks, requests):
+        data = b"".join(requests["records"].to_pylist())
+        _, copies = np.unique(np.frombuffer(data, f"V{record_type.itemsize}"), return_counts=True)
+        if copies.max() > 3 * 1024:
+            raise MemoryError(f"{copies.max()} copies of one prefix met in a bucket")
+        return solve(layout, record_type, ranks, requests)
+
+    monkeypatch.setattr(suffix_sort, "_solve", solve_uncrowded)
+    pieces = spark.range(0, 9000, 1, 2).selectExpr(
+        "id AS place", "binary(id || ' all rights reserved by their owners') AS piece"
+    )
+
+    runs = repeated_windows(pieces, 36, block_bytes=2048, waves=1)
+
+    assert runs.select("place").distinct().count() == 8999
+
+
 @given(
     st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2**64 - 1), st.integers(0, 1)), min_size=1)
 )
