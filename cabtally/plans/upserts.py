@@ -4,10 +4,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cabtally.operators.days import on_days
 from cabtally.operators.dedup import deduplicate
-from cabtally.operators.joins import broadcast_if_few, join_on
+from cabtally.operators.joins import BROADCAST_KEYS, join_on
 from cabtally.sources.warehouse import Warehouse
 
 # Names the folders of a table that has no day among its own columns.
@@ -35,9 +36,10 @@ def append_new(
     if not warehouse.exists(table):
         warehouse.replace(table, new, day)
     elif counts:
-        keys = broadcast_if_few(new.select(*key), sum(counts.values()))
-        stored = warehouse.read(table).where(on_days(day, counts)).select(*key)
-        known = join_on(stored, keys, key, "left_semi")
+        known = warehouse.read(table).where(on_days(day, counts)).select(*key)
+        if sum(counts.values()) <= BROADCAST_KEYS:
+            # A small batch goes to the stored keys, so that those are not shuffled.
+            known = F.broadcast(join_on(known, F.broadcast(rows.select(*key)), key, "left_semi"))
         warehouse.append(table, join_on(new, known, key, "left_anti"), day)
     return list(counts)
 
