@@ -6,40 +6,47 @@ anchor occurs nowhere else in the corpus has no repeat. This only ever rules out
 other windows do repeat, and which occurrence is the first, is left to the suffix sort.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtally.llm.batches import SCATTER, chunks, leading_bytes, packed_bytes
+from cabtally.llm.batches import SCATTER, chunks, leading_bytes, messages, packed_bytes, received
 from cabtally.llm.spans import merged_spans, span
 
 # Small enough for the arrays of one chunk to stay in the processor's cache.
 _CHUNK_BYTES = 1 << 15
 
+# The anchors of this much text are compared at a time.
+_BUCKET_TEXT_BYTES = 16 << 20
+
+_RUN = np.dtype([("anchor", "i8"), ("repeats", "?"), ("key", "i8"), ("start", "i4"), ("end", "i4")])
+
 
 def possible_repeats(texts: DataFrame, length: int) -> DataFrame:
     """For each ``key`` of ``texts``, the ``stretches`` of offsets in ``data`` that may repeat.
 
     They hold the start of every window of ``length`` bytes that occurs more than once, in one text
-    or in several. Texts without such a stretch are not listed.
+    or in several. Texts without such a stretch are not listed. ``size`` is a text's length.
     """
+    buckets = math.ceil((texts.agg(F.sum("size")).first()[0] or 1) / _BUCKET_TEXT_BYTES)
     runs = texts.select("key", "data").mapInArrow(
-        lambda batches: _anchor_runs(batches, length),
-        "anchor long, key long, repeats boolean, start int, end int",
+        lambda batches: _deal_runs(batches, length, buckets), "bucket long, runs binary"
     )
-    company = F.count("*").over(Window.partitionBy("anchor"))
-    suspects = runs.withColumn("company", company).where("repeats OR company > 1")
+    suspects = runs.groupBy("bucket").applyInArrow(_suspects, "key long, start int, end int")
     run = span(F.col("start"), F.col("end"))
     gathered = suspects.groupBy("key").agg(F.collect_list(run).alias("runs"))
     return gathered.select("key", merged_spans(F.col("runs")).alias("stretches"))
 
 
-def _anchor_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The runs of each batch. An anchor that ``repeats`` within it goes on under one run only."""
+def _deal_runs(
+    batches: Iterator[pa.RecordBatch], length: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """The runs of each batch by bucket. An anchor that repeats within it goes on with one run."""
     for batch in batches:
         batch = batch.filter(pc.greater_equal(pc.binary_length(batch["data"]), length))
         if not len(batch):
@@ -47,21 +54,36 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         parts = [_runs(batch[rows], length) for rows in chunks(batch["data"], _CHUNK_BYTES)]
         anchors, keys, starts, ends = map(np.concatenate, zip(*parts))
 
-        order = np.argsort(anchors)
-        again = np.flatnonzero(np.diff(anchors[order]) == 0)
-        repeats = np.zeros(len(anchors), bool)
-        repeats[order[again]] = repeats[order[again + 1]] = True
-        # The other runs need no answer, so they are scattered instead of crowding one task.
-        spare = np.zeros(len(anchors), bool)
-        spare[order[again + 1]] = True
+        # The spare runs need no answer, so they are scattered instead of crowding one task.
+        repeats, spare = _repeats(anchors)
         anchors[spare] = keys[spare] ^ starts[spare]
         # Adjacent ones are joined: a text that repeats one character has a run for every byte.
         joins = spare[1:] & spare[:-1] & (starts[1:] == ends[:-1])
-        runs = pa.record_batch(
-            {"anchor": anchors, "key": keys, "repeats": repeats, "start": starts}
-        )
         opening, closing = np.append(True, ~joins), np.append(~joins, True)
-        yield runs.filter(opening).append_column("end", pa.array(ends[closing]))
+        fields = [values[opening] for values in (anchors, repeats, keys, starts)] + [ends[closing]]
+
+        bucket = (fields[0] % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        runs = np.rec.fromarrays([values[order] for values in fields], _RUN)
+        numbers, counts = np.unique(bucket, return_counts=True)
+        yield pa.record_batch({"bucket": numbers.astype(np.int64), "runs": messages(runs, counts)})
+
+
+def _suspects(bucket: pa.Table) -> pa.Table:
+    runs = received(bucket["runs"], _RUN)
+    rows = np.flatnonzero(runs["repeats"] | _repeats(runs["anchor"].copy())[0])
+    return pa.table({name: runs[name][rows] for name in ("key", "start", "end")})
+
+
+def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks for all values that occur more than once, and for all but one of each such value."""
+    order = np.argsort(values)
+    again = np.flatnonzero(np.diff(values[order]) == 0)
+    spare = np.zeros(len(values), bool)
+    spare[order[again + 1]] = True
+    repeats = spare.copy()
+    repeats[order[again]] = True
+    return repeats, spare
 
 
 def _runs(texts: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:

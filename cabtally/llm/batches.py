@@ -65,7 +65,23 @@ def packed_bytes(data: bytes) -> np.ndarray:
 
 def leading_bytes(packed: np.ndarray, count: int) -> np.ndarray:
     """Only the first ``count`` bytes of values of :func:`packed_bytes`, at most all eight."""
-    return packed.astype(np.uint64) >> np.uint64(8 * max(8 - count, 0))
+    numbers = packed.astype(np.uint64, copy=False)
+    return numbers >> np.uint64(8 * (8 - count)) if count < 8 else numbers
+
+
+def messages(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """``values`` cut into binary strings of ``counts`` elements each, without a copy.
+
+    Spark shuffles a few such strings far more cheaply than a row for each element.
+    """
+    offsets = np.append(0, np.cumsum(counts) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
+def received(strings: Iterable[pa.BinaryScalar], dtype: np.dtype) -> np.ndarray:
+    """The elements of some :func:`messages`, end to end."""
+    return np.frombuffer(b"".join(string.as_buffer() for string in strings), dtype)
 
 
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -36,9 +36,9 @@ def remove_repeated_passages(
         texts = (
             docs.select("doc_id", data.alias("data"))
             .where(F.length("data") >= length)
-            .groupBy("data")
+            .groupBy(F.xxhash64("data").alias("key"), "data")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
-            .withColumns({"digest": _digest(F.col("data")), "key": F.xxhash64("data")})
+            .withColumns({"digest": _digest(F.col("data")), "size": F.length("data")})
         )
         texts = materialize(texts, "texts")
         copied = materialize(texts.where("rows > 1").select("digest", "doc_id"), "copied")
@@ -46,7 +46,6 @@ def remove_repeated_passages(
         pieces = materialize(_pieces(texts.join(stretches, "key"), length, block_bytes), "pieces")
         release(texts, stretches)
         runs = repeated_windows(pieces, length, block_bytes)
-        release(pieces)
 
     first = F.col("place.offset") + F.col("start")
     last = F.col("place.offset") + F.col("end") - 1

@@ -61,8 +61,8 @@ class Splitters:
 
     def __init__(self, windows: np.ndarray, span: int):
         self.strings = np.unique(windows.astype(f"S{span}"))
-        self.heads = leading_bytes(packed_bytes(self.strings.tobytes())[::span], span)
         self.buckets = len(self.strings) + 1
+        self.heads = leading_bytes(packed_bytes(self.strings.tobytes())[::span], span)
 
 
 class Block:
@@ -72,7 +72,7 @@ class Block:
         self._row = row
         self.text = row["text"][0].as_py()
         self.ends = np.frombuffer(row["ends"][0].as_py(), np.int32)
-        self._packed = packed_bytes(self.text)
+        self._packed = packed_bytes(self.text).astype(np.uint64)
         piece_ends = np.repeat(self.ends, np.diff(self.ends, prepend=0))
         self._room = piece_ends - np.arange(len(self.text), dtype=np.int32)
 
@@ -101,11 +101,11 @@ class Block:
         A prefix frequent enough to crowd a bucket has become a splitter. A block sends each
         splitter once, however often it has it, so no bucket receives all copies of a passage.
         """
-        starts = np.flatnonzero(self.has(prefixes))
-        heads = leading_bytes(self._packed, prefixes.span)[starts]
+        heads = leading_bytes(self._packed, prefixes.span)
         bounds = np.concatenate([[np.uint64(0)], splitters.heads, [~np.uint64(0)]])
-        near = np.flatnonzero((heads >= bounds[buckets.start]) & (heads <= bounds[buckets.stop]))
-        starts, heads = starts[near], heads[near]
+        near = (heads >= bounds[buckets.start]) & (heads <= bounds[buckets.stop])
+        starts = np.flatnonzero(self.has(prefixes) & near)
+        heads = heads[starts]
 
         # Lane 2b is the inside of bucket b, and lane 2b + 1 its splitter. Mostly, heads decide.
         lanes = np.searchsorted(splitters.heads, heads)

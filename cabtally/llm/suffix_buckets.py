@@ -64,7 +64,8 @@ class Covered:
         records = np.empty(len(starts), self.record_type(symbols.dtype, ranks.dtype))
         for column, place in enumerate(self._edge_places()):
             records["edges"][:, column] = symbols[place * unit :][starts]
-        records["gap"] = gap = -(starts // unit) % 3
+        places = starts // unit
+        records["gap"] = gap = (places + 2) // 3 * 3 - places
         records["ranks"][:, 0] = ranks[starts + unit * (gap == 0)]
         records["ranks"][:, 1] = ranks[starts + unit * (2 - (gap == 2))]
         return records
@@ -117,25 +118,28 @@ def stable_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     """
     rows = np.arange(len(columns[0]), dtype=np.uint64)
     row_bits = len(rows).bit_length()
-    order = rows.view(np.int64)
+    order = None
     for digit in _digits(columns, 64 - row_bits):
-        words = digit[order] << np.uint64(row_bits) | rows
+        words = digit if order is None else digit[order]
+        words <<= np.uint64(row_bits)
+        words |= rows
         words.sort()
-        order = order[(words & np.uint64((1 << row_bits) - 1)).view(np.int64)]
-    return order
+        words &= np.uint64((1 << row_bits) - 1)
+        order = words.view(np.int64) if order is None else order[words.view(np.int64)]
+    return rows.view(np.int64) if order is None else order
 
 
 def _digits(columns: Sequence[np.ndarray], room: int) -> Iterator[np.ndarray]:
     """The columns' bits in digits of ``room`` bits, the least significant first."""
     digit, filled = np.uint64(0), 0
     for column in reversed(columns):
-        values = column.astype(np.uint64)
-        values -= values.min(initial=np.iinfo(np.uint64).max)
+        values = np.array(column)
+        values -= values.min(initial=np.iinfo(values.dtype).max)
         left = int(values.max(initial=0)).bit_length()
         while left:
             taken = min(left, room - filled)
-            digit = digit | (values & np.uint64((1 << taken) - 1)) << np.uint64(filled)
-            values >>= np.uint64(taken)
+            digit |= np.left_shift(values & (1 << taken) - 1, filled, dtype=np.uint64)
+            values >>= taken
             left, filled = left - taken, filled + taken
             if filled == room:
                 yield digit

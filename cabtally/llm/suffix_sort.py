@@ -26,16 +26,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtally.llm.batches import chunks
+from cabtally.llm.batches import chunks, messages, received
 from cabtally.llm.suffix_blocks import Block, Prefixes, Ranking, Splitters
 from cabtally.llm.suffix_buckets import Covered, Spelled
 from cabtally.sources.scratch import materialize, release
 
 BLOCK_BYTES = 1 << 19
 
-# A sort moves some ten times the bytes of its text. It takes the buckets in this many waves, so
-# that only one wave's records are on disk at a time.
-WAVES = 4
+# A sort moves up to 18 times the bytes of its text. It takes the buckets in waves, so that no more
+# than this multiple is on disk at a time.
+WAVE_FACTOR = 8.5
 
 # Every task holds the splitters, so beyond this many the buckets grow instead.
 _MOST_BUCKETS = 1 << 20
@@ -48,13 +48,14 @@ Layout = Spelled | Covered
 
 
 def repeated_windows(
-    pieces: DataFrame, length: int, block_bytes: int = BLOCK_BYTES, waves: int = WAVES
+    pieces: DataFrame, length: int, block_bytes: int = BLOCK_BYTES, wave_factor: float = WAVE_FACTOR
 ) -> DataFrame:
     """The runs of offsets (``place``, ``start``, ``end``) whose window also starts earlier.
 
     ``pieces`` has a unique, orderable ``place`` for each binary ``piece`` of at least ``length``
-    bytes, and is read several times. Earlier means at a smaller place, or at a smaller offset of
-    the same piece. A block and a bucket each hold about ``block_bytes`` suffixes.
+    bytes. It is read several times and, if it was materialized, then released. Earlier means at a
+    smaller place, or at a smaller offset of the same piece. A block and a bucket each hold about
+    ``block_bytes`` suffixes.
     """
     place_type = pieces.schema["place"].dataType.simpleString()
     runs_type = f"place {place_type}, start long, end long"
@@ -68,7 +69,8 @@ def repeated_windows(
         f"block long, text binary, ends binary, places array<{place_type}>",
     )
     buckets = min(math.ceil(suffixes / block_bytes), _MOST_BUCKETS)
-    sort = _SuffixSort(materialize(blocks, "blocks"), length, buckets / suffixes, waves)
+    sort = _SuffixSort(materialize(blocks, "blocks"), length, buckets / suffixes, wave_factor)
+    release(pieces)
 
     all_windows = Prefixes(0, length)
     layout, inputs = sort.prepare(all_windows, Ranking(Prefixes(0, 1), np.dtype(np.uint8)))
@@ -79,9 +81,11 @@ def repeated_windows(
 class _SuffixSort:
     """Runs the recursion. ``blocks`` gains a column for each ranking that is still needed."""
 
-    def __init__(self, blocks: DataFrame, length: int, buckets_per_suffix: float, waves: int):
+    def __init__(
+        self, blocks: DataFrame, length: int, buckets_per_suffix: float, wave_factor: float
+    ):
         self.blocks = blocks
-        self._waves = waves
+        self._wave_factor = wave_factor
         self._cores = blocks.sparkSession.sparkContext.defaultParallelism
         rate = _SAMPLES_PER_BUCKET * buckets_per_suffix
         sample = blocks.mapInArrow(partial(_sample, length, rate), "window binary")
@@ -124,7 +128,8 @@ class _SuffixSort:
         def solve(requests: pa.Table) -> pa.Table:
             return _solve(layout, record_type, ranks, requests)
 
-        waves = min(self._waves, math.ceil(splitters.buckets / (4 * self._cores)))
+        volume = record_type.itemsize * prefixes.sample().mean()
+        waves = math.ceil(min(volume / self._wave_factor, splitters.buckets / self._cores))
         edges = [splitters.buckets * wave // waves for wave in range(waves + 1)]
         stored = []
         for first, end in pairwise(edges):
@@ -158,13 +163,6 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
-def _messages(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """``values`` cut into binary strings of ``counts`` elements each, without a copy."""
-    offsets = np.append(0, np.cumsum(counts) * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
-    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
-
-
 def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lay ordered pieces end to end. Blocks are numbered in that order too."""
     for batch in batches:
@@ -206,33 +204,35 @@ def _ask(
         routes = block.routes(prefixes, splitters, wave)
         starts = routes.starts[routes.sent]
         records = layout.records(starts, inputs[0].prefixes.unit, *map(block.numbers, inputs))
-        buckets, counts = np.unique(routes.buckets[routes.sent], return_counts=True)
+        buckets = routes.buckets[routes.sent]
+        firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
+        buckets, counts = buckets[firsts], np.diff(firsts, append=len(buckets))
         yield pa.record_batch(
             {
                 "bucket": buckets.astype(np.int32),
                 "block": pa.repeat(row["block"][0], len(buckets)),
-                "records": _messages(records, counts),
+                "records": messages(records, counts),
             }
         )
 
 
 def _solve(layout: Layout, record_type: np.dtype, ranks: bool, requests: pa.Table) -> pa.Table:
     """Sort one bucket and compare neighbours. Of equal prefixes the earliest comes first."""
-    requests = requests.sort_by("block")
-    records = np.frombuffer(b"".join(x.as_buffer() for x in requests["records"]), record_type)
+    by_block = np.argsort(requests["block"].to_numpy())
+    records = received((requests["records"][row] for row in by_block), record_type)
     order = layout.order(records)
     is_repeat = np.append(False, layout.equals_previous(records, order))
     in_order = np.cumsum(~is_repeat, dtype=np.uint32) - 1 if ranks else is_repeat
     answers = np.empty_like(in_order)
     answers[order] = in_order
 
-    counts = pc.binary_length(requests["records"]).to_numpy() // record_type.itemsize
+    counts = pc.binary_length(requests["records"]).to_numpy()[by_block] // record_type.itemsize
     return pa.table(
         {
-            "bucket": requests["bucket"],
-            "block": requests["block"],
+            "bucket": requests["bucket"].take(by_block),
+            "block": requests["block"].take(by_block),
             "distinct": np.full(len(requests), np.count_nonzero(~is_repeat)),
-            "answers": _messages(answers, counts),
+            "answers": messages(answers, counts),
         }
     )
 
@@ -248,7 +248,7 @@ def _receive(
     """Put the answers to a block back in the order of its text."""
     block = Block(row)
     routes = block.routes(result.prefixes, splitters, range(splitters.buckets))
-    answers = np.frombuffer(b"".join(replies.sort_by("bucket")["answers"].to_pylist()), answer_type)
+    answers = received(replies.sort_by("bucket")["answers"], answer_type)
     numbers = np.empty(len(block.text), result.dtype)
     answers = answers[np.cumsum(routes.sent) - 1]
     if answer_type == bool:

@@ -139,7 +139,7 @@ def test_a_line_that_ends_every_piece_crowds_no_bucket(spark, monkeypatch):
         "id AS place", "binary(id || ' all rights reserved by their owners') AS piece"
     )
 
-    runs = repeated_windows(pieces, 36, block_bytes=2048, waves=1)
+    runs = repeated_windows(pieces, 36, block_bytes=2048)
 
     assert runs.select("place").distinct().count() == 8999
 
