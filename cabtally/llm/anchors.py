@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.llm.batches import SCATTER, chunks, leading_bytes, messages, packed_bytes, received
+from cabtally.llm.frames import shuffle_tasks
 from cabtally.llm.spans import merged_spans, span
 
 # Small enough for the arrays of one chunk to stay in the processor's cache.
 _CHUNK_BYTES = 1 << 15
 
-# The anchors of this much text are compared at a time.
+# The anchors of at most this much text are compared at a time.
 _BUCKET_TEXT_BYTES = 16 << 20
 
 _RUN = np.dtype([("anchor", "i8"), ("repeats", "?"), ("key", "i8"), ("start", "i4"), ("end", "i4")])
@@ -33,7 +34,8 @@ def possible_repeats(texts: DataFrame, length: int) -> DataFrame:
     They hold the start of every window of ``length`` bytes that occurs more than once, in one text
     or in several. Texts without such a stretch are not listed. ``size`` is a text's length.
     """
-    buckets = math.ceil((texts.agg(F.sum("size")).first()[0] or 1) / _BUCKET_TEXT_BYTES)
+    size = texts.agg(F.sum("size")).first()[0] or 0
+    buckets = max(math.ceil(size / _BUCKET_TEXT_BYTES), 2 * shuffle_tasks(texts.sparkSession))
     runs = texts.select("key", "data").mapInArrow(
         lambda batches: _deal_runs(batches, length, buckets), "bucket long, runs binary"
     )
