@@ -17,7 +17,7 @@ from cabtally.llm.neighbours import build_index, nearest_neighbours
 from cabtally.llm.passages import remove_repeated_passages
 from cabtally.llm.simhash import near_duplicate_groups
 from cabtally.llm.spans import covered, span_list
-from cabtally.llm.toxicity import fit_toxicity
+from cabtally.llm.toxicity import fit_toxicity, score_toxicity
 from cabtally.queries.inputs import load
 from cabtally.sources.scratch import materialize
 
@@ -69,7 +69,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, learned from the labels not held out."""
     docs = load(spark, data_dir, "documents")
     model = fit_toxicity(training_examples(docs, load(spark, data_dir, "labels"), "toxic"))
-    return _predictions(docs, model.score("text"), TOXIC_SCORE)
+    return _predictions(score_toxicity(docs, model), F.col("score"), TOXIC_SCORE)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

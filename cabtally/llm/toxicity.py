@@ -2,7 +2,8 @@
 
 One interpolated word-bigram model is counted over all toxic examples and one over all ordinary
 ones. A text's evidence is the difference of its two log-likelihoods per word, which a logistic
-curve turns into a probability.
+curve turns into a probability. The models are tables that grow with the examples. The vocabulary
+goes to the texts in shards of a bounded size, and only its marked words are joined to the bigrams.
 
 Whatever the classes cannot estimate apart, they share. A rare expression backs off through its
 class's continuation counts to the continuation counts of both classes together. Words that both
@@ -10,8 +11,10 @@ classes use alike are predicted as one symbol: which of them it is has the same
 models and cancels, so that the language or topic of a few toxic examples is not taken for toxicity.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,136 +23,267 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from cabtally.llm.batches import chunks, map_texts, whole_text
+from cabtally.llm.batches import chunks, whole_text
+from cabtally.llm.frames import attach, spare_name
 from cabtally.llm.words import word_lists
 from cabtally.sources.scratch import materialize, release
 
 DISCOUNT = 0.75
 
-# The size of the vocabulary, which bounds the model: words that are predicted, and common words
-# that only serve as the history of the next.
-MARKED_WORDS = 2048
-HISTORY_WORDS = 256
+# The symbol for every word that is not told apart, and for the start of a text.
+OTHER = ""
+
+# Vocabulary that is looked for in one scan of the texts: about 300,000 words.
+SHARD_BYTES = 8 << 20
 
 # A word is marked if one class uses it this many times as often, and the G statistic of that
 # difference is as high as chance makes it for one word in ten thousand.
 _LEAST_RATIO = 3.0
 _LEAST_G = 15.1
 
+# Any other word is a history of its own once this many examples of each class show what follows it.
+_LEAST_HISTORY_USES = 30
+
 # Evidence beyond this many nats a word is damped, so that extreme texts do not bend the curve.
 _STRONG_EVIDENCE = 0.02
 
+# Weights are multiples of this, so that their sums are exact in any order.
+_WEIGHT_STEP = 2.0**-24
+
 _CHUNK_BYTES = 4 << 20
 _CLASSES = ("ordinary", "toxic")
 _FIGURES = (*_CLASSES, "ordinary_follows", "toxic_follows")
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Numbers the ``marked`` words from 1 and the other ``words`` after them; the rest are 0."""
-
-    words: pa.Array
-    marked: int
-
-    @property
-    def shape(self) -> tuple[int, int]:
-        """The numbers of histories and of predicted symbols."""
-        return len(self.words) + 1, self.marked + 1
-
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For every word of the texts, its row and its place in a flat table of ``shape``."""
-        rows, words = word_lists(texts)
-        numbers = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64) + 1
-        symbols = np.where(numbers <= self.marked, numbers, 0)
-        return rows, _previous(numbers, rows) * self.shape[1] + symbols
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each bigram's log-probability as toxic less that as ordinary, and the logistic curve."""
+    """Log-probabilities as toxic less those as ordinary, in backoff form, and the logistic curve.
+
+    After a ``history``, a ``word`` of ``words`` weighs its ``word_weight``, plus the
+    ``backoff_weight`` in ``histories``, plus the pair's ``bigram_weight`` if ``bigrams`` has one.
+    Any other word weighs the history's ``other_weight``.
+    """
 
-    vocabulary: Vocabulary
-    log_ratios: np.ndarray
+    words: DataFrame
+    histories: DataFrame
+    bigrams: DataFrame
     slope: float = 0.0
     intercept: float = float("-inf")
 
-    def evidence(self, text: Column | str) -> Column:
-        """The toxic less the ordinary log-likelihood per word; 0 for a text without words."""
-
-        def mean_log_ratio(texts: pa.Array) -> np.ndarray:
-            rows, bigrams = self.vocabulary.bigrams(texts)
-            totals = np.bincount(rows, self.log_ratios.take(bigrams), len(texts))
-            return totals / np.maximum(np.bincount(rows, minlength=len(texts)), 1)
-
-        return map_texts(mean_log_ratio, "double", text)
-
-    def score(self, text: Column | str) -> Column:
-        """The probability that a text is toxic. Null and empty texts score as evidence of 0."""
-        return 1 / (1 + F.exp(-(_damped(self.evidence(text)) * self.slope + self.intercept)))
-
 
-def fit_toxicity(
-    examples: DataFrame, marked_words: int = MARKED_WORDS, history_words: int = HISTORY_WORDS
-) -> ToxicityModel:
+def fit_toxicity(examples: DataFrame) -> ToxicityModel:
     """Count both models over all rows of ``text`` and ``label`` (1 is toxic, 0 ordinary).
 
     Rows with another label are ignored and a null text is empty. With no toxic example, every
     text scores 0.
     """
     examples = examples.where("label IN (0, 1)").select(
-        whole_text("text").alias("text"), F.col("label").cast("int")
+        F.xxhash64("text").alias("doc_id"),
+        whole_text("text").alias("text"),
+        F.col("label").cast("int"),
     )
     examples = materialize(examples, "examples")
-    vocabulary = _choose_vocabulary(examples, marked_words, history_words)
-    ordinary, toxic = kneser_ney(_count_bigrams(examples, vocabulary))
-    log_ratios = np.log(toxic / ordinary)
+    vocabulary = _choose_vocabulary(examples)
+    counts = materialize(_count_bigrams(examples, vocabulary), "bigrams")
+    model = kneser_ney(counts)
 
     # Rounded, the evidence of any number of examples falls on a few thousand values.
-    evidence = F.round(_damped(ToxicityModel(vocabulary, log_ratios).evidence("text")), 2)
-    histogram = examples.withColumn("evidence", evidence).groupBy("evidence", "label").count()
+    evidence = F.round(_damped(F.col("evidence")), 2).alias("evidence")
+    histogram = _with_evidence(examples, model, SHARD_BYTES).groupBy(evidence, "label").count()
     points = histogram.toArrow().sort_by([("evidence", "ascending"), ("label", "ascending")])
-    release(examples)
+    release(examples, vocabulary, counts)
+    slope, intercept = _fit_curve(*(column.to_numpy() for column in points.columns))
+    return replace(model, slope=slope, intercept=intercept)
+
+
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Add the ``evidence`` of ``text`` and its ``score``, the probability that it is toxic.
+
+    Evidence is the toxic less the ordinary log-likelihood per word, and 0 for a null text or one
+    without words. ``doc_id`` only spreads the work: it may be null or repeat, and equal texts
+    always score alike. Input columns with the two names are replaced.
+    """
+    logit = _damped(F.col("evidence")) * model.slope + model.intercept
+    return _with_evidence(docs, model, shard_bytes).withColumn("score", 1 / (1 + F.exp(-logit)))
+
+
+def kneser_ney(counts: DataFrame, discount: float = DISCOUNT) -> ToxicityModel:
+    """The tables for rows of ``history``, ``word`` and their ``ordinary`` and ``toxic`` counts.
+
+    After a word that nothing follows in a class, that class backs off entirely.
+    """
+    words = counts.select("word").union(counts.sparkSession.range(1).select(F.lit(OTHER)))
+    uncounted = words.select("word", *map(F.lit, (OTHER, 0, 0)))
+    counts = counts.select("history", "word", *_CLASSES).union(uncounted)
+    counts = materialize(_sum_pairs(counts), "counts")
+    unigrams = _continuation_probabilities(counts, discount)
+    histories = materialize(counts.groupBy("history").agg(*_totals(*_CLASSES)), "histories")
+
+    def backoff(name: str) -> Column:
+        return F.coalesce(
+            F.try_divide(discount * F.col(f"{name}_kinds"), f"{name}_total"), F.lit(1.0)
+        )
+
+    def gain(name: str) -> Column:
+        """How many times as probable its own count makes a pair as backing off alone does."""
+        backed_off = discount * F.col(f"{name}_kinds") * F.col(f"{name}_unigram")
+        return 1 + F.when(F.col(name) > 0, (F.col(name) - discount) / backed_off).otherwise(0)
+
+    weights = {
+        "word_weight": _log_ratio(lambda name: F.col(f"{name}_unigram")),
+        "backoff_weight": _log_ratio(backoff),
+        "bigram_weight": _log_ratio(gain),
+    }
+    pairs = _look_up(counts, "word", unigrams, F.col("history"))
+    pairs = _look_up(pairs, "history", histories, F.col("word"))
+    pairs = materialize(pairs.withColumns(weights).select("history", "word", *weights), "weights")
+    release(counts, unigrams, histories)
+
+    is_other = F.col("word") == OTHER
+    other_word = pairs.where(is_other).first().word_weight
+    other_gain = F.zeroifnull(F.max(F.when(is_other, F.col("bigram_weight"))))
     return ToxicityModel(
-        vocabulary, log_ratios, *_fit_curve(*(x.to_numpy() for x in points.columns))
+        words=pairs.where(~is_other).select("word", "word_weight").distinct(),
+        histories=pairs.groupBy("history", "backoff_weight").agg(
+            (F.col("backoff_weight") + other_word + other_gain).alias("other_weight")
+        ),
+        bigrams=pairs.where(~is_other).select("history", "word", "bigram_weight"),
     )
 
 
-def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> list[np.ndarray]:
-    """Each class's table of P(symbol | history), from ``counts`` by class, history and symbol."""
+def _continuation_probabilities(counts: DataFrame, discount: float) -> DataFrame:
+    """Each class's probability of a ``word``, by how many different histories it follows."""
+    seen = counts.withColumn("shared", F.col("ordinary") + F.col("toxic"))
+    names = ("shared", *_CLASSES)
+    follows = seen.groupBy("word").agg(*(F.count_if(F.col(x) > 0).alias(x) for x in names))
+    totals = follows.agg(F.count("*").alias("words"), *_totals(*names)).first()
+
+    def interpolate(name: str, lower: Column) -> Column:
+        total, kinds = totals[f"{name}_total"], totals[f"{name}_kinds"]
+        own = F.greatest(F.col(name) - discount, F.lit(0.0))
+        return (own + discount * kinds * lower) / total if total else lower
+
+    shared = interpolate("shared", F.lit(1 / totals.words))
+    unigrams = (interpolate(name, shared).alias(f"{name}_unigram") for name in _CLASSES)
+    return materialize(follows.select("word", *unigrams), "unigrams")
 
-    def interpolate(own: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        own = own.astype(np.float32)
-        total = own.sum(axis=-1, keepdims=True)
-        freed = np.minimum(own, discount).sum(axis=-1, keepdims=True) + (total == 0)
-        return (np.maximum(own - discount, 0) + freed * lower) / np.maximum(total, 1)
 
-    uniform = np.full(counts.shape[-1], 1 / counts.shape[-1], np.float32)
-    shared = interpolate(np.count_nonzero(counts.any(axis=0), axis=0), uniform)
-    return [interpolate(own, interpolate(np.count_nonzero(own, axis=0), shared)) for own in counts]
+def _totals(*names: str) -> list[Column]:
+    """For each column of counts, their sum and how many of them are not 0."""
+    sums = [F.sum(name).alias(f"{name}_total") for name in names]
+    return sums + [F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in names]
+
+
+def _log_ratio(of_class: Callable[[str], Column]) -> Column:
+    return F.rint(F.log(of_class("toxic") / of_class("ordinary")) / _WEIGHT_STEP) * _WEIGHT_STEP
 
 
 def _damped(evidence: Column) -> Column:
     return F.asinh(evidence / _STRONG_EVIDENCE)
 
 
+def _look_up(rows: DataFrame, name: str, table: DataFrame, spread_by: Column) -> DataFrame:
+    """Add what ``table`` holds for the word in column ``name``; one it lacks becomes ``OTHER``."""
+    keyed = table.withColumn("key", F.col(name))
+    found = attach(rows, F.col(name), keyed, spread_by, 2 * F.octet_length("key"))
+    return found.fillna({name: OTHER})
+
+
+def _with_evidence(docs: DataFrame, model: ToxicityModel, shard_bytes: int) -> DataFrame:
+    """Add the mean weight of each text's words as its ``evidence``.
+
+    Every word first counts as ``OTHER`` after ``OTHER``. The scan adds what known histories change
+    about that, and the marked words that it finds add the rest.
+    """
+    key = spare_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    texts = keyed.select(F.col(key).alias("text_key"), whole_text("text").alias("text"))
+    unknown = model.histories.where(F.col("history") == OTHER).first()
+    changes = model.histories.select(
+        F.col("history").alias("word"),
+        (F.col("other_weight") - unknown.other_weight).alias("change"),
+    )
+    vocabulary = changes.join(model.words, "word", "full").selectExpr(
+        "word", "zeroifnull(change) AS change", "word_weight IS NOT NULL AS marked"
+    )
+    scans = _scan_in_shards(texts, vocabulary, shard_bytes)
+    found = reduce(DataFrame.union, scans)
+
+    text_key, pair = F.col("text_key"), F.concat_ws(" ", "history", "word")
+    marks = _look_up(found.where("word IS NOT NULL"), "word", model.words, text_key)
+    marks = _look_up(marks, "history", model.histories, text_key).fillna(unknown.asDict())
+    pairs = model.bigrams.select(pair.alias("key"), "bigram_weight")
+    marks = attach(marks, pair, pairs, text_key, F.octet_length("key")).withColumn(
+        "weight", F.expr("word_weight + backoff_weight + zeroifnull(bigram_weight) - other_weight")
+    )
+    weights = found.where("word IS NULL").union(marks.select(found.columns))
+    mean = unknown.other_weight + F.try_divide(F.sum("weight"), F.sum("words") / len(scans))
+    means = weights.groupBy(text_key.alias("key")).agg(F.zeroifnull(mean).alias("evidence"))
+    weighed = attach(keyed, F.col(key), means, F.col(key))
+    release(*scans)
+    return weighed.drop(key)
+
+
+def _scan_in_shards(texts: DataFrame, vocabulary: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    """The stored result of :func:`_scan` for each shard of the vocabulary."""
+    vocabulary = materialize(vocabulary, "vocabulary")
+    size = vocabulary.agg(F.sum(F.octet_length("word") + 16)).first()[0]
+    shards = math.ceil(size / shard_bytes)
+    key_type = texts.schema["text_key"].dataType.simpleString()
+    columns = f"text_key {key_type}, words long, weight double, history string, word string"
+
+    def scan(shard: int) -> DataFrame:
+        own = vocabulary.where(F.pmod(F.xxhash64("word"), F.lit(shards)) == shard).toArrow()
+        return materialize(texts.mapInArrow(partial(_scan, own), columns), "scan")
+
+    scans = [scan(shard) for shard in range(shards)]
+    release(vocabulary)
+    return scans
+
+
+def _scan(vocabulary: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each text with the sum of its histories' changes, and one for each marked word."""
+    changes = np.append(vocabulary["change"].to_numpy(), 0.0)
+    is_marked = np.append(vocabulary["marked"].to_numpy(), False)
+    for chunk in _chunks(batches):
+        rows, words = word_lists(chunk["text"])
+        entries = pc.index_in(words, vocabulary["word"]).fill_null(-1).to_numpy()
+        counts = np.bincount(rows, minlength=len(chunk))
+        weights = np.bincount(rows, _previous(changes[entries], rows), len(chunk))
+
+        marks = np.flatnonzero(is_marked[entries])
+        opens_text = np.diff(rows, prepend=-1)[marks] != 0
+        histories = pc.if_else(opens_text, OTHER, words.take(np.maximum(marks - 1, 0)))
+        no_words = pa.nulls(len(chunk), pa.string())
+        yield pa.record_batch(
+            {
+                "text_key": chunk["text_key"].take(np.append(np.arange(len(chunk)), rows[marks])),
+                "words": np.pad(counts, (0, len(marks))),
+                "weight": np.append(weights, np.zeros(len(marks))),
+                "history": pa.concat_arrays([no_words, histories]),
+                "word": pa.concat_arrays([no_words, words.take(marks)]),
+            }
+        )
+
+
 def _previous(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The value before each one in its row, or 0 for the first."""
     return np.where(np.diff(rows, prepend=-1) == 0, np.roll(values, 1), 0)
 
 
-def _labelled_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    for batch in batches:
-        for rows in chunks(batch["text"], _CHUNK_BYTES):
-            yield batch["text"][rows], batch["label"][rows].to_numpy()
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES))
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word and class, the examples that use it and a bit for each word it follows."""
-    for texts, labels in _labelled_chunks(batches):
-        rows, words = word_lists(texts)
+    for chunk in _chunks(batches):
+        rows, words = word_lists(chunk["text"])
         coded = words.dictionary_encode()
         codes, slot_count = coded.indices.to_numpy(), 2 * len(coded.dictionary)
-        slots = 2 * codes + labels[rows]
+        slots = 2 * codes + chunk["label"].to_numpy()[rows]
         once_a_row = pc.unique(pa.array(rows << 32 | slots)).to_numpy() & 0xFFFFFFFF
         uses = np.bincount(once_a_row, minlength=slot_count)
 
@@ -161,11 +295,12 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([coded.dictionary, *figures], ["word", *_FIGURES])
 
 
-def _choose_vocabulary(examples: DataFrame, marked_words: int, history_words: int) -> Vocabulary:
-    """Pick words by the number of toxic and of ordinary examples that use them.
+def _choose_vocabulary(examples: DataFrame) -> DataFrame:
+    """Every ``word`` that is a history of its own, and whether it is ``marked`` to be predicted.
 
-    As with continuation counts, a word counts no more often than the different words it follows.
-    So the near copies of one toxic text do not make its harmless words look toxic.
+    Words count by the examples of each class that use them and, as with continuation counts, no
+    more often than the different words they follow. So the near copies of one toxic text do not
+    make its harmless words look toxic.
     """
 
     def independent_uses(name: str) -> Column:
@@ -174,8 +309,8 @@ def _choose_vocabulary(examples: DataFrame, marked_words: int, history_words: in
         return F.when(histories < 32, F.least(count, histories)).otherwise(count).alias(name)
 
     columns = ", ".join(["word string", *(f"{name} long" for name in _FIGURES)])
-    partial = examples.mapInArrow(_count_uses, columns)
-    uses = materialize(partial.groupBy("word").agg(*map(independent_uses, _CLASSES)), "words")
+    by_chunk = examples.mapInArrow(_count_uses, columns)
+    uses = materialize(by_chunk.groupBy("word").agg(*map(independent_uses, _CLASSES)), "words")
     all_ordinary, all_toxic = (total or 0 for total in uses.agg(*map(F.sum, _CLASSES)).first())
 
     ordinary, toxic = F.col("ordinary"), F.col("toxic")
@@ -185,29 +320,41 @@ def _choose_vocabulary(examples: DataFrame, marked_words: int, history_words: in
         for own, expected in ((ordinary, 1 - share), (toxic, share))
     )
     rates = ordinary / (1 - share), toxic / share
-    differs = (F.greatest(*rates) >= _LEAST_RATIO * F.least(*rates)) & (g >= _LEAST_G)
-    marked = uses.where(differs).orderBy(g.desc(), "word").take(marked_words)
-    common = uses.orderBy((ordinary + toxic).desc(), "word").take(history_words)
+    marked = (F.greatest(*rates) >= _LEAST_RATIO * F.least(*rates)) & (g >= _LEAST_G)
+    chosen = uses.where(marked | (F.least(ordinary, toxic) >= _LEAST_HISTORY_USES))
+    vocabulary = materialize(chosen.select("word", marked.alias("marked")), "vocabulary")
     release(uses)
-    words = dict.fromkeys(row.word for row in marked + common)
-    return Vocabulary(pa.array(list(words), pa.string()), len(marked))
-
+    return vocabulary
 
-def _count_bigrams(examples: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each symbol follows each history, by class."""
-    size = int(np.prod(vocabulary.shape))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, labels in _labelled_chunks(batches):
-            rows, bigrams = vocabulary.bigrams(texts)
-            slots, times = np.unique(labels[rows] * np.int64(size) + bigrams, return_counts=True)
-            yield pa.record_batch({"slot": slots, "times": times})
-
-    partial = examples.mapInArrow(count, "slot long, times long")
-    slots, times = partial.groupBy("slot").sum("times").toArrow().columns
-    counts = np.zeros(2 * size, np.float32)
-    counts[slots.to_numpy()] = times.to_numpy()
-    return counts.reshape(2, *vocabulary.shape)
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each chunk has each word after each other, by class."""
+    for chunk in _chunks(batches):
+        rows, words = word_lists(chunk["text"])
+        coded = words.dictionary_encode()
+        spelled = pa.concat_arrays([pa.array([OTHER]), coded.dictionary])
+        codes = coded.indices.to_numpy() + 1
+        shape = (len(spelled), len(spelled), len(_CLASSES))
+        triples = _previous(codes, rows), codes, chunk["label"].to_numpy()[rows]
+        slots, times = np.unique(np.ravel_multi_index(triples, shape), return_counts=True)
+        history, word, label = np.unravel_index(slots, shape)
+        columns = [spelled.take(history), spelled.take(word), times * (1 - label), times * label]
+        yield pa.record_batch(columns, ["history", "word", *_CLASSES])
+
+
+def _count_bigrams(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """How often each marked ``word``, or ``OTHER``, follows each ``history`` in each class."""
+    columns = "history string, word string, ordinary long, toxic long"
+    pairs = examples.select("text", "label").mapInArrow(_count_pairs, columns)
+    pairs = pairs.withColumn("pair_hash", F.xxhash64("history", "word"))
+    spread_by = F.col("pair_hash")
+    pairs = _look_up(pairs, "word", vocabulary.where("marked").select("word"), spread_by)
+    pairs = _look_up(pairs, "history", vocabulary.selectExpr("word AS history"), spread_by)
+    return _sum_pairs(pairs)
+
+
+def _sum_pairs(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("history", "word").agg(*(F.sum(name).alias(name) for name in _CLASSES))
 
 
 def _fit_curve(evidence: np.ndarray, label: np.ndarray, count: np.ndarray) -> tuple[float, float]:

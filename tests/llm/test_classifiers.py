@@ -8,10 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cabtally.llm import frames
 from cabtally.llm.labels import training_examples
 from cabtally.llm.quality import drop_low_quality, fit_quality
 from cabtally.llm.queries import quality_scores, toxicity_scores
-from cabtally.llm.toxicity import fit_toxicity, kneser_ney
+from cabtally.llm.toxicity import OTHER, ToxicityModel, fit_toxicity, kneser_ney, score_toxicity
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     documents,
@@ -29,8 +30,12 @@ def is_held_out(doc_id):
 
 
 def scores(spark, model, texts):
-    scored = documents(spark, texts).select("doc_id", model.score("text"))
-    return [score for _, score in sorted(scored.collect())]
+    docs = documents(spark, texts)
+    if isinstance(model, ToxicityModel):
+        scored = score_toxicity(docs, model)
+    else:
+        scored = docs.withColumn("score", model.score("text"))
+    return [score for _, score in sorted(scored.select("doc_id", "score").collect())]
 
 
 @pytest.mark.parametrize(
@@ -63,16 +68,57 @@ def test_examples_leave_out_held_out_and_unusable_labels(spark):
     assert training_examples(docs, labels.where("doc_id != 40"), "toxic", 7).count() == 7
 
 
-def test_kneser_ney_by_hand():
-    counts = np.array([[[3, 1, 0], [2, 0, 0], [0, 0, 0]], [[0, 0, 4], [0, 0, 0], [0, 0, 0]]])
+@pytest.fixture(scope="module")
+def small_model(spark):
+    counts = [(OTHER, OTHER, 3, 0), (OTHER, "a", 1, 0), ("a", OTHER, 2, 0), (OTHER, "b", 0, 4)]
+    columns = "history string, word string, ordinary long, toxic long"
+    return kneser_ney(table(spark, counts, columns), discount=0.5)
 
-    ordinary, toxic = kneser_ney(counts, discount=0.5)
 
+def small_model_evidence(text):
+    """From full tables of P(word | history), both in the order OTHER, a, b."""
     shared = np.array([1.5, 0.5, 0.5]) / 4 + 1.5 / 4 / 3
-    continuation = np.array([1.5, 0.5, 0]) / 3 + shared / 3
-    assert ordinary[0] == pytest.approx(np.array([2.5, 0.5, 0]) / 4 + continuation / 4)
-    assert ordinary[2] == pytest.approx(continuation)
+    lower = np.array([1.5, 0.5, 0]) / 3 + shared / 3
+    ordinary = np.array([([2.5, 0.5, 0] + lower) / 4, ([1.5, 0, 0] + lower / 2) / 2, lower])
+    lower = np.array([0, 0, 0.5]) + shared / 2
+    toxic = np.array([([0, 0, 3.5] + lower / 2) / 4, lower, lower])
     assert np.vstack([ordinary, toxic]).sum(axis=1) == pytest.approx(1)
+    words = [{"a": 1, "b": 2}.get(word, 0) for word in (text or "").lower().split()]
+    return np.log(toxic / ordinary)[[0, *words[:-1]], words].mean() if words else 0
+
+
+def test_kneser_ney_by_hand(spark, small_model):
+    texts = ["x", "a", "B", "a x", "x b b a a y z a b", None, "", (0, "x"), (0, "b x"), (None, "a")]
+    docs = with_clashing_columns(documents(spark, texts)).withColumn("word", F.lit("b"))
+
+    rows = score_toxicity(docs.withColumn("score", F.lit("old")), small_model).collect()
+
+    assert len(rows) == len(texts)
+    expected = [small_model_evidence(row.text) for row in rows]
+    assert [row.evidence for row in rows] == pytest.approx(expected, abs=1e-6)
+    assert_clashing_columns_kept(rows)
+
+
+def test_a_model_too_large_to_send_at_once_gives_the_same_evidence(spark, small_model, monkeypatch):
+    docs = documents(spark, ["x b b a a y z a b", "a b " * 5000, "b", None])
+    at_once = sorted(score_toxicity(docs, small_model).collect())
+
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+
+    assert sorted(score_toxicity(docs, small_model, shard_bytes=20).collect()) == at_once
+
+
+def test_the_toxicity_model_grows_with_its_examples(spark):
+    # 3,000 insults made up for the test, each used by 24 toxic examples after different words.
+    word = "IF(label = 1, 'blorp', 'kind') || (id % 300 * 50 + place)"
+    words = f"transform(sequence(0, 49), place -> 'word' || (id div 300) || ' ' || {word})"
+    labelled = spark.range(300 * 24).selectExpr("id", "int(id % 300 < 60) AS label")
+    examples = labelled.selectExpr(f"array_join({words}, ' ') AS text", "label")
+
+    model = fit_toxicity(examples)
+
+    assert model.words.where("word LIKE 'blorp%'").count() == 3000
+    assert model.bigrams.where("word LIKE 'blorp%'").count() == 3000 * 24
 
 
 def test_toxicity_is_per_word_and_ignores_the_topic(spark):
