@@ -1,7 +1,7 @@
 """Questions about silver trips along the time axis, answered at full timestamp precision.
 
-Windows only ever span a thin slice of time, so neither a busy airport nor a busy day lands in a
-single task.
+Windows only ever span one slice of time, and slices are cut to hold similar numbers of rows, so
+neither a busy airport nor a busy minute lands in a single task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +18,10 @@ from cabtally.functions.clock import (
 )
 from cabtally.functions.numbers import fingerprint
 from cabtally.operators.dedup import deduplicate
+from cabtally.operators.joins import look_up
 from cabtally.operators.running import next_mark, running_totals
 from cabtally.operators.slicing import with_even_slices
+from cabtally.sources.scratch import materialize
 
 
 def peak_concurrent_trips(silver: DataFrame) -> DataFrame:
@@ -39,9 +41,9 @@ def peak_concurrent_trips(silver: DataFrame) -> DataFrame:
         .groupBy("at", "day")
         .agg(F.sum("trips").alias("trips"))
     )
-    five_minutes = slot_number(F.col("at"), 5 * MICROS_PER_MINUTE)
+    sliced = with_even_slices(materialize(changes, "changes"), ["at"], "slice")
     levels = (
-        running_totals(changes, ["day"], ["at"], ["trips"], five_minutes)
+        running_totals(sliced, ["day"], ["at"], ["trips"], F.col("slice"))
         .where("trips_so_far > 0")
         .groupBy("day", F.col("trips_so_far").alias("peak_trips"))
         .agg(from_micros(F.min("at")).alias("peak_at"))
@@ -53,34 +55,32 @@ def peak_concurrent_trips(silver: DataFrame) -> DataFrame:
 def busiest_window(silver: DataFrame, minutes: int = 60) -> DataFrame:
     """Each zone's window of ``minutes`` with the most pickups, starting at one; earliest of ties.
 
-    Time is cut into slots as long as the window. A window starting some way into a slot holds the
-    rest of that slot and the next slot up to the same offset: two running sums, where a sliding
-    frame would add up every window afresh.
+    As a window's start moves on, a pickup enters one length before its time and leaves after it.
+    So one running sum counts every window, where a sliding frame would add up each afresh. Revenue
+    is added up for the winners only, since a huge amount would spoil a running sum of doubles.
     """
     length = minutes * MICROS_PER_MINUTE
     instants = silver.groupBy(to_micros(c.PICKUP).alias("at"), c.ORIGIN).agg(
         F.count("*").alias("trips"), F.sum(c.TOTAL).alias("revenue")
     )
-    overlaid = instants.selectExpr(
-        c.ORIGIN, "trips", "revenue", f"stack(2, at, false, at - {length}, true) AS (at, is_next)"
-    ).withColumn("slot", slot_number(F.col("at"), length))
-    slot = Window.partitionBy("slot", c.ORIGIN).rowsBetween(Window.unboundedPreceding, 0)
-    from_start = slot.orderBy("at", "is_next")
-    from_end = slot.orderBy(F.desc("at"))
-
-    def in_window(amount: str) -> Column:
-        rest_of_slot = F.expr(f"sum(IF(is_next, 0, {amount}))").over(from_end)
-        return rest_of_slot + F.expr(f"sum(IF(is_next, {amount}, 0))").over(from_start)
-
-    windows = overlaid.withColumns(
-        {"total_trips": in_window("trips"), "total_revenue": in_window("revenue")}
-    ).where("NOT is_next")
-    earliest_of_each_size = windows.groupBy(c.ORIGIN, "total_trips").agg(
-        from_micros(F.min("at")).alias("window_start"),
-        F.min_by("total_revenue", "at").alias("total_revenue"),
+    instants = materialize(instants, "instants")
+    changes = instants.selectExpr(
+        c.ORIGIN, f"stack(2, at - {length}, trips, at, -trips) AS (at, change)"
+    )
+    sliced = with_even_slices(changes, [c.ORIGIN, "at"], "slice")
+    earliest_of_each_size = (
+        running_totals(sliced, [c.ORIGIN], ["at", "change"], ["change"], F.col("slice"))
+        .where("change < 0")
+        .groupBy(c.ORIGIN, F.expr("change_so_far - change AS total_trips"))
+        .agg(F.min("at").alias("start"))
     )
     best = deduplicate(earliest_of_each_size, [c.ORIGIN], [F.desc("total_trips")])
-    return best.select(c.ORIGIN, "window_start", "total_trips", "total_revenue")
+    return (
+        look_up(instants, materialize(best, "windows"), [c.ORIGIN])
+        .where(f"at >= start AND at < start + {length}")
+        .groupBy(c.ORIGIN, from_micros(F.col("start")).alias("window_start"), "total_trips")
+        .agg(F.sum("revenue").alias("total_revenue"))
+    )
 
 
 def next_pickup_wait(silver: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabtally import columns as c
+from cabtally.analytics.fleet import busiest_window, peak_concurrent_trips
+from cabtally.functions.clock import MICROS_PER_MINUTE, from_micros
 from cabtally.operators.joins import look_up
 from cabtally.queries.catalog import all_queries
 from cabtally.queries.inputs import load
@@ -69,6 +71,24 @@ def test_a_lookup_too_large_to_broadcast_scatters_a_heavy_key(scaled_down, monke
     assert found.columns == ["k", "v"] and found.where(right).count() == ROWS
 
 
+@pytest.mark.parametrize(
+    "question, answer", [(busiest_window, "total_trips"), (peak_concurrent_trips, "peak_trips")]
+)
+def test_the_instants_of_one_crowded_second_are_shared_out(scaled_down, question, answer):
+    trips = scaled_down.range(0, ROWS, 1, 16).select(
+        F.lit(117).alias(c.ORIGIN),
+        from_micros(F.col("id")).alias(c.PICKUP),
+        from_micros(F.col("id") + MICROS_PER_MINUTE).alias(c.DROPOFF),
+        F.lit(1.0).alias(c.TOTAL),
+    )
+    rows = []
+
+    work = measure(scaled_down, lambda: rows.extend(question(trips).collect()))
+
+    assert [row[answer] for row in rows] == [ROWS]
+    assert work.heaviest_task < ROWS / 4
+
+
 @pytest.mark.parametrize(
     "name",
     [
