@@ -96,11 +96,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         reach *= 2
         # Packed into one number, cost and hops stay in Spark's fast hash aggregate.
         scale = reach + 1
-        best = paths.union(extended).groupBy("source", "target")
-        paths = materialize(
-            best.agg(F.expr(f"min(cost * {scale}L + hops) AS best")).selectExpr(
-                "source", "target", f"best div {scale} AS cost", f"int(best % {scale}) AS hops"
-            ),
-            "paths",
+        packed = F.expr(f"min(cost * {scale}L + hops) AS best")
+        best = paths.union(extended).groupBy("source", "target").agg(packed)
+        unpacked = best.selectExpr(
+            "source", "target", f"best div {scale} AS cost", f"int(best % {scale}) AS hops"
         )
+        earlier, paths = paths, materialize(unpacked, "paths")
+        release(earlier)
     return paths

@@ -97,17 +97,16 @@ def running_clamp(df: DataFrame, group_by: Sequence[str]) -> DataFrame:
     def clamp(value: Column, row: Column) -> Column:
         return F.least(F.greatest(value, row["low"]), row["high"])
 
+    def extend(values: Column, row: Column) -> Column:
+        return F.array_append(values, clamp(F.element_at(values, -1), row))
+
     if runs.where("step > 0").isEmpty():
         started = runs.withColumn("before", F.lit(0).cast("long"))
     else:
         low, high = (F.aggregate("rows", F.lit(sign * 2**62), clamp) for sign in (-1, 1))
         summaries = runs.select(*group_by, "step", low.alias("low"), high.alias("high"))
         started = join_on(runs, running_clamp(summaries, group_by), ["step", *group_by])
-    values = F.aggregate(
-        "rows", F.array("before"), lambda xs, row: F.array_append(
-            xs, clamp(F.element_at(xs, -1), row)
-        )
-    )
+    values = F.aggregate("rows", F.array("before"), extend)
     rows = F.zip_with("rows", values, lambda row, value: row.withField("before", value))
     return started.select(*group_by, F.inline(F.array_compact(rows)))
 
