@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from cabtally.functions.numbers import array_literal
 from cabtally.sources.scratch import materialize
 
+# Levels are hashed into this many slots, which bounds the model however many stray codes occur.
+_SLOTS_PER_FACTOR = 1 << 20
+
 
 def fit_effects(
     training: DataFrame, factors: Sequence[str], target: Column, prior_rows: float
@@ -26,7 +29,7 @@ def fit_effects(
     Rows with equal factors become one weighted row first, which gives the same solution. MLlib
     then solves the normal equations in one pass, or iterates if there are thousands of levels.
     """
-    levels = [F.xxhash64(name).alias(name) for name in factors]
+    levels = [_slot(name).alias(name) for name in factors]
     cells = materialize(
         training.groupBy(levels).agg(F.avg(target).alias("label"), F.count("*").alias("rows")),
         "cells",
@@ -56,5 +59,9 @@ def fit_effects(
             array_literal(map(int, labels), "bigint"),
             array_literal(islice(coefficients, len(labels)), "double"),
         )
-        prediction += F.coalesce(F.try_element_at(effects, F.xxhash64(name)), F.lit(0.0))
+        prediction += F.coalesce(F.try_element_at(effects, _slot(name)), F.lit(0.0))
     return prediction
+
+
+def _slot(factor: str) -> Column:
+    return F.pmod(F.xxhash64(factor), F.lit(_SLOTS_PER_FACTOR))
