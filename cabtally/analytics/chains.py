@@ -1,90 +1,167 @@
-"""Chaining trips into runs that one cab could have driven, although records name no cab."""
+"""Chaining trips into runs that one cab could have driven, although records name no cab.
 
-from pyspark.sql import DataFrame, Window
+A cab's next trip begins soon after its last, so most handovers fall within one slice of time. A
+task chains one provider's trips of one slice into legs. Only a summary of each queue, and the legs
+that reach into another slice, are then followed across slices.
+"""
+
+import math
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cabtally import columns as c
-from cabtally.functions.clock import MICROS_PER_MINUTE, MICROS_PER_SECOND, to_micros
+from cabtally.analytics.cab_queues import KINDS, chain_legs, queue_summaries
+from cabtally.functions.clock import MICROS_PER_MINUTE, seconds_between, to_micros
 from cabtally.operators.graphs import list_ranks
 from cabtally.operators.joins import join_on
 from cabtally.operators.running import running_clamp, running_totals
-from cabtally.operators.slicing import with_even_slices
-from cabtally.sources.scratch import materialize
+from cabtally.operators.slicing import even_cuts, with_slices_of
+from cabtally.sources.scratch import materialize, release
+
+SLICE_TRIPS = 500_000
+
+# A slice must fit into a task's memory, so its size is left less to chance than by a single draw.
+_DRAWS_PER_SLICE = 16
 
-# A queue of waiting cabs.
+# A queue of waiting cabs, and the trips that are chained in one go.
 _QUEUE = ["zone", c.VENDOR]
+_GROUP = ["slice", c.VENDOR]
 
 
-def trip_chains(silver: DataFrame, wait_minutes: int = 30) -> DataFrame:
+def trip_chains(
+    silver: DataFrame, wait_minutes: int = 30, slice_trips: int = SLICE_TRIPS
+) -> DataFrame:
     """Each trip's chain, its place in it, and how long the cab stood idle before it.
 
     A trip frees a cab of its provider in its destination zone. Pickups there take the cab that has
     waited longest, up to ``wait_minutes``, and continue its chain; without one they start a chain.
     Ties go to the trip with the least pickup, then dropoff, origin and destination. ``chain_id`` is
-    the key of the chain's first trip.
+    the key of the chain's first trip. A task holds about ``slice_trips`` trips at a time, which
+    does not affect the result.
     """
-    numbered = silver.select(*c.TRIP_KEY, F.monotonically_increasing_id().alias("node"))
+    numbered = silver.select(*c.TRIP_KEY, F.monotonically_increasing_id().alias("trip"))
     trips = materialize(numbered, "trips")
-    links = materialize(_handovers(trips, wait_minutes * MICROS_PER_MINUTE), "handovers")
+    legs = materialize(_legs(trips, wait_minutes * MICROS_PER_MINUTE, slice_trips), "legs")
+    release(trips)
 
-    # A chain is one cab's work, so its length is bounded by time and not by the size of the data.
-    chain = Window.partitionBy(F.coalesce("head", "node"))
-    first_key = F.when(F.isnull("head"), F.concat_ws("|", *c.SHUFFLE_KEY))
-    return trips.join(list_ranks(links), "node", "left").select(
+    whole = legs.where("place > 0 AND leg IS NULL").select(
         *c.TRIP_KEY,
-        F.max(first_key).over(chain).alias("chain_id"),
-        (F.zeroifnull("distance") + 1).alias("trip_no"),
-        F.count("*").over(chain).alias("chain_trips"),
-        F.min(c.PICKUP).over(chain).alias("chain_start"),
+        _first_key().alias("chain_id"),
+        F.col("place").alias("trip_no"),
+        F.col("leg_trips").alias("chain_trips"),
+        F.col(f"first_{c.PICKUP}").alias("chain_start"),
         "idle_seconds",
     )
+    joined = legs.join(_joined_legs(legs), "leg").select(
+        *c.TRIP_KEY,
+        "chain_id",
+        (F.col("trips_before") + F.col("place")).alias("trip_no"),
+        "chain_trips",
+        "chain_start",
+        F.coalesce("idle_seconds", "idle_before").alias("idle_seconds"),
+    )
+    return whole.unionByName(joined)
+
+
+def _first_key() -> Column:
+    return F.concat_ws("|", *(f"first_{name}" for name in c.SHUFFLE_KEY))
+
+
+def _visits(trips: DataFrame, wait_micros: int, slice_trips: int) -> DataFrame:
+    """Each trip once for every ``slice`` that has events of it; the bits of ``kinds`` say which."""
+    timed = trips.withColumns({"start": to_micros(c.PICKUP), "end": to_micros(c.DROPOFF)})
+    moments = ("end", "start", F.col("end") + wait_micros)
+    orders = (F.array(at, F.lit(kind), "start", "end", *c.ROUTE) for kind, at in enumerate(moments))
+    positions = F.array(*orders)
+    tasks = trips.sparkSession.sparkContext.defaultParallelism
+    slices = max(math.ceil(trips.count() / slice_trips), 2 * tasks)
+    events = timed.select(F.explode(positions).alias("position"))
+    cuts = even_cuts(events, F.col("position"), slices, _DRAWS_PER_SLICE)
+
+    sliced = with_slices_of(timed, positions, cuts, "slices")
+    visits = sliced.withColumn("slice", F.explode(F.array_distinct("slices")))
+    kinds = sum(F.expr(f"IF(slices[{n}] = slice, {1 << n}, 0)") for n in range(len(KINDS)))
+    return visits.withColumn("kinds", kinds).drop("slices")
+
+
+def _queue_counts(visits: DataFrame) -> DataFrame:
+    """The events of each queue in each slice and up to its end; ``step`` numbers its slices."""
+    events = visits.selectExpr(
+        *_GROUP,
+        "kinds",
+        f"posexplode(array({c.DESTINATION}, {c.ORIGIN}, {c.DESTINATION})) AS (kind, zone)",
+    )
+    counts = (
+        events.where("getbit(kinds, kind) = 1")
+        .groupBy("slice", *_QUEUE)
+        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(KINDS)))
+    )
+    step = F.row_number().over(Window.partitionBy(_QUEUE).orderBy("slice")) - 1
+    totals = running_totals(counts, _QUEUE, ["slice"], KINDS, slice_by=None)
+    return totals.withColumn("step", step).drop(*(f"{name}_overall" for name in KINDS))
 
 
-def _handovers(trips: DataFrame, wait_micros: int) -> DataFrame:
-    """Each ``node`` that finds a cab, with the ``previous`` trip of that cab and ``idle_seconds``.
+def _legs(trips: DataFrame, wait_micros: int, slice_trips: int) -> DataFrame:
+    """The rows of :func:`chain_legs` for all slices.
 
     Cabs leave a queue in the order they came, whether taken or tired of waiting, so the queue is
     just the count of those gone. A pickup raises that by one, to at least one more than have given
     up and at most as many as were freed. Less the pickups so far, this is a running clamp, which
     needs no task to walk through a busy zone from end to end.
     """
-    timed = trips.select("*", to_micros(c.PICKUP).alias("start"), to_micros(c.DROPOFF).alias("end"))
-    events = timed.selectExpr(
-        "node",
-        c.VENDOR,
-        f"array(start, end, {c.ORIGIN}, {c.DESTINATION}) AS tie",
-        f"""stack(3,
-            {c.DESTINATION}, end, 0,
-            {c.ORIGIN}, start, 1,
-            {c.DESTINATION}, end + {wait_micros}, 2
-        ) AS (zone, at, kind)""",
+    visits = _visits(trips, wait_micros, slice_trips)
+    counts = materialize(_queue_counts(visits), "queues")
+    numbers = ("trip", "leg", "place", "leg_trips", "takes", "frees")
+    schema = trips.select(
+        *c.TRIP_KEY,
+        *(F.col(name).alias(f"first_{name}") for name in c.TRIP_KEY),
+        *(F.lit(None).cast("long").alias(name) for name in numbers),
+        F.lit(None).cast("double").alias("idle_seconds"),
+    ).schema
+
+    def summarize(visits: pa.Table, queues: pa.Table) -> pa.Table:
+        return queue_summaries(visits, queues, wait_micros)
+
+    def chain(visits: pa.Table, queues: pa.Table) -> pa.Table:
+        return pa.table(chain_legs(visits, queues, wait_micros), to_arrow_schema(schema))
+
+    anonymous = visits.drop("trip", c.PICKUP, c.DROPOFF).groupBy(_GROUP)
+    summaries = anonymous.cogroup(counts.groupBy(_GROUP)).applyInArrow(
+        summarize, f"{counts.schema.toDDL()}, low long, high long"
     )
-    kinds = {
-        name: F.expr(f"int(kind = {n})") for n, name in enumerate(("freed", "asked", "gave_up"))
-    }
-    sliced = with_even_slices(events, ["zone", "at", "kind", F.col("tie")[0]], "slice")
-    counted = running_totals(
-        sliced.withColumns(kinds), _QUEUE, ["at", "kind", "tie"], list(kinds), F.col("slice")
+    queues = materialize(running_clamp(summaries, _QUEUE), "queues")
+    release(counts)
+    return visits.groupBy(_GROUP).cogroup(queues.groupBy(_GROUP)).applyInArrow(chain, schema)
+
+
+def _joined_legs(legs: DataFrame) -> DataFrame:
+    """The chain of each named ``leg``, with the trips and the idle seconds before the leg."""
+    openings = legs.where("leg IS NOT NULL AND place = 1").withColumnRenamed("leg", "node")
+    endings = legs.where("leg IS NOT NULL AND place = leg_trips")
+    pickups = openings.where("takes IS NOT NULL").selectExpr(
+        "node", c.PICKUP, c.VENDOR, f"{c.ORIGIN} AS zone", "takes AS cab"
     )
-    counted = materialize(counted.where("gave_up = 0").drop("tie"), "queues")
-
-    pickups = counted.where("asked = 1").selectExpr(
-        *_QUEUE,
-        "node",
-        "at",
-        "freed_so_far",
-        "gave_up_so_far",
-        "asked_so_far - 1 AS step",
-        "gave_up_so_far + 1 - asked_so_far AS low",
-        "freed_so_far - asked_so_far AS high",
+    cabs = legs.where("frees IS NOT NULL").selectExpr(
+        "trip", c.DROPOFF, c.VENDOR, f"{c.DESTINATION} AS zone", "frees AS cab"
     )
-    served = (
-        running_clamp(pickups, _QUEUE)
-        .withColumn("cab", F.expr("greatest(before + step, gave_up_so_far) + 1"))
-        .where("cab <= freed_so_far")
+    idle = seconds_between(c.DROPOFF, c.PICKUP).alias("idle_before")
+    links = (
+        join_on(pickups, cabs, ["cab", *_QUEUE])
+        .join(endings.selectExpr("trip", "leg AS previous", "leg_trips AS length"), "trip")
+        .select("node", "previous", "length", idle)
     )
-    cabs = counted.where("freed = 1").selectExpr(
-        *_QUEUE, "freed_so_far AS cab", "node AS previous", "at AS freed_at"
+    ranks = list_ranks(materialize(links, "handovers"), "length")
+
+    # A chain is one cab's work, so its length is bounded by time and not by the size of the data.
+    chain = Window.partitionBy(F.coalesce("head", "node"))
+    return openings.join(ranks, "node", "left").select(
+        F.col("node").alias("leg"),
+        F.max(F.when(F.isnull("head"), _first_key())).over(chain).alias("chain_id"),
+        F.zeroifnull("distance").alias("trips_before"),
+        F.sum("leg_trips").over(chain).alias("chain_trips"),
+        F.min(c.PICKUP).over(chain).alias("chain_start"),
+        "idle_before",
     )
-    idle = ((F.col("at") - F.col("freed_at")) / MICROS_PER_SECOND).alias("idle_seconds")
-    return join_on(served, cabs, ["cab", *_QUEUE]).select("node", "previous", idle)

@@ -50,13 +50,13 @@ def _is_all_stars(links: DataFrame) -> bool:
     return degrees.where("inner_node").isEmpty()
 
 
-def list_ranks(links: DataFrame) -> DataFrame:
+def list_ranks(links: DataFrame, length: str = "1L") -> DataFrame:
     """Give each ``node`` with a ``previous`` the ``head`` of its list and its ``distance``.
 
     In every pass a node adopts the pointer of the node it points to, so a list of n nodes takes
-    about log n passes.
+    about log n passes. ``length`` is the column or expression for how far back ``previous`` lies.
     """
-    ranks = links.selectExpr("*", "previous AS head", "1L AS distance", "false AS done")
+    ranks = links.selectExpr("*", "previous AS head", f"{length} AS distance", "false AS done")
     while not ranks.where("NOT done").isEmpty():
         ahead = ranks.selectExpr("node AS head", "struct(head, distance, done) AS ahead")
         jumped = {

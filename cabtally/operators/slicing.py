@@ -24,10 +24,8 @@ def with_even_slices(
     and the same position gets the same number in every branch of a query.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = slices or min(_SLICES_PER_TASK * tasks, _MOST_SLICES)
     placed = df.withColumn("_position", F.array(*position).cast("array<bigint>"))
-    drawn = placed.sample(min(1.0, (wanted - 1) / max(df.count(), 1)), seed=0).select("_position")
-    points = sorted(point for (point,) in drawn.distinct().collect())
+    points = even_cuts(placed, F.col("_position"), slices or _SLICES_PER_TASK * tasks)
     cuts = array_literal(points, "array<bigint>")
 
     # A binary search for the number of cuts at or before the row, one projection per step.
@@ -37,3 +35,38 @@ def with_even_slices(
         passed = F.get(cuts, found + (2**bit - 1)) <= F.col("_position")
         placed = placed.withColumn(output, F.when(passed, found + 2**bit).otherwise(found))
     return placed.drop("_position")
+
+
+def even_cuts(df: DataFrame, position: Column, slices: int, draws: int = 1) -> list[list[int]]:
+    """Values of ``position``, an array of longs, that cut ``df`` into about so many ``slices``.
+
+    The more random rows it ``draws`` for each slice, the more alike are their sizes.
+    """
+    wanted = draws * min(slices, _MOST_SLICES)
+    drawn = df.sample(min(1.0, (wanted - 1) / max(df.count(), 1)), seed=0).select(position)
+    return sorted(point for (point,) in drawn.distinct().collect())[draws - 1 :: draws]
+
+
+def with_slices_of(
+    df: DataFrame, positions: Column, points: list[list[int]], output: str
+) -> DataFrame:
+    """Add the slice numbers of an array of ``positions``, for ``points`` of :func:`even_cuts`.
+
+    A row whose positions share a slice takes a single search.
+    """
+    cuts = array_literal(points, "array<bigint>")
+    strides = array_literal([2**bit for bit in reversed(range(len(points).bit_length()))], "int")
+
+    def search(position: Column) -> Column:
+        def advance(found: Column, stride: Column) -> Column:
+            passed = F.get(cuts, found + stride - 1) <= position
+            return F.when(passed, found + stride).otherwise(found)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    placed = df.withColumn("_positions", positions)
+    placed = placed.withColumn(output, F.transform(F.array(F.array_min("_positions")), search)[0])
+    is_cut = F.get(cuts, F.col(output)) <= F.array_max("_positions")
+    shared = F.array_repeat(output, F.size("_positions"))
+    numbers = F.when(is_cut, F.transform("_positions", search)).otherwise(shared)
+    return placed.withColumn(output, numbers).drop("_positions")

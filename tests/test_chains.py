@@ -4,9 +4,12 @@ import random
 from collections import Counter, defaultdict, deque
 from datetime import timedelta
 
+import pytest
+
 from cabtally import columns as c
 from cabtally.analytics.chains import trip_chains
 from tests.comparison import tuples
+from tests.metrics import measure
 from tests.records import at, table
 
 LAYOUT = ", ".join(f"{x} {'timestamp_ntz' if 'time' in x else 'long'}" for x in c.SHUFFLE_KEY)
@@ -52,5 +55,45 @@ def test_chains_with_ties_expiries_and_long_queues(spark):
     assert len(names) == len({name for _, name in names}) == len(lengths)
 
 
+@pytest.mark.parametrize("slice_trips", [3, 200])
+def test_chains_do_not_depend_on_the_slices(spark, slice_trips):
+    draw = random.Random(1)
+
+    def made_up_trip():
+        pickup = at(minutes=10 * draw.randrange(40))
+        dropoff = pickup + timedelta(minutes=draw.choice([10, 20, 200]), seconds=draw.randrange(2))
+        return pickup, dropoff, *draw.choices([1, 1, 2, 3], k=2), draw.choice([2, 2, None])
+
+    trips = list({made_up_trip() for _ in range(700)})
+    expected = replayed(trips)
+    lengths = Counter(head for head, _, _ in expected.values())
+
+    rows = trip_chains(table(spark, trips, LAYOUT), slice_trips=slice_trips).collect()
+
+    assert len(rows) == len(trips)
+    for row in rows:
+        head, place, idle = expected[tuple(row[name] for name in c.SHUFFLE_KEY)]
+        name = "|".join(str(part) for part in head if part is not None)
+        assert row[5:] == (name, place, lengths[head], head[0], idle)
+
+
+def test_long_chains_shuffle_each_trip_only_a_few_times(spark):
+    count, cabs = 40_000, 4
+    pickup = f"TIMESTAMP_NTZ '2024-01-01' + INTERVAL 10 MINUTES * (id div {cabs})"
+    trips = spark.range(count).selectExpr(
+        f"{pickup} AS {c.PICKUP}",
+        f"{pickup} + INTERVAL 9 MINUTES AS {c.DROPOFF}",
+        *(f"id % {cabs} AS {zone}" for zone in c.ROUTE),
+        f"1L AS {c.VENDOR}",
+    )
+    rows = []
+
+    work = measure(spark, lambda: rows.extend(trip_chains(trips).collect()))
+
+    assert Counter(row.trip_no for row in rows) == dict.fromkeys(range(1, count // cabs + 1), cabs)
+    assert {row.chain_trips for row in rows} == {count // cabs}
+    assert work.rows_shuffled < 4 * count
+
+
 def test_no_trips_give_no_chains(spark):
     assert tuples(trip_chains(table(spark, [], LAYOUT))) == []
