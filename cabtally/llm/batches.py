@@ -69,6 +69,12 @@ def leading_bytes(packed: np.ndarray, count: int) -> np.ndarray:
     return numbers >> np.uint64(8 * (8 - count)) if count < 8 else numbers
 
 
+def ranges(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of several half-open ranges, end to end."""
+    sizes = ends - firsts
+    return np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
+
+
 def messages(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """``values`` cut into binary strings of ``counts`` elements each, without a copy.
 

@@ -5,13 +5,14 @@ the byte offsets where they begin, so the text is dealt to blocks once and never
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cabtally.llm.batches import leading_bytes, packed_bytes
+from cabtally.llm.batches import leading_bytes, packed_bytes, ranges
 
 
 @dataclass(frozen=True)
@@ -49,11 +50,15 @@ class Ranking:
 
 
 class Routes(NamedTuple):
-    """Prefixes by bucket. One that is not ``sent`` equals the last one before it that is."""
+    """The ``starts`` of the prefixes that are sent, bucket by bucket, and each bucket's count.
+
+    The prefixes at ``copies`` are not sent: they equal the earlier ones at ``originals``.
+    """
 
     starts: np.ndarray
-    buckets: np.ndarray
-    sent: np.ndarray
+    counts: np.ndarray
+    copies: np.ndarray
+    originals: np.ndarray
 
 
 class Splitters:
@@ -62,7 +67,7 @@ class Splitters:
     def __init__(self, windows: np.ndarray, span: int):
         self.strings = np.unique(windows.astype(f"S{span}"))
         self.buckets = len(self.strings) + 1
-        self.heads = leading_bytes(packed_bytes(self.strings.tobytes())[::span], span)
+        self.heads = packed_bytes(self.strings.tobytes())[::span].astype(np.uint64)
 
 
 class Block:
@@ -72,14 +77,18 @@ class Block:
         self._row = row
         self.text = row["text"][0].as_py()
         self.ends = np.frombuffer(row["ends"][0].as_py(), np.int32)
-        self._packed = packed_bytes(self.text).astype(np.uint64)
-        piece_ends = np.repeat(self.ends, np.diff(self.ends, prepend=0))
-        self._room = piece_ends - np.arange(len(self.text), dtype=np.int32)
+
+    @cached_property
+    def _packed(self) -> np.ndarray:
+        return packed_bytes(self.text).astype(np.uint64)
 
     def has(self, prefixes: Prefixes) -> np.ndarray:
         """For each offset, whether one of the prefixes starts there; none crosses a piece's end."""
         sampled = np.tile(prefixes.sample(), len(self.text) // prefixes.unit + 1)
-        return sampled[: len(self.text)] & (self._room >= prefixes.span)
+        sizes = np.diff(self.ends, prepend=0)
+        tails = np.minimum(sizes, prefixes.span - 1)
+        lengths = np.column_stack([sizes - tails, tails]).ravel()
+        return sampled[: len(self.text)] & np.tile([True, False], len(sizes)).repeat(lengths)
 
     def strings(self, starts: np.ndarray, span: int) -> np.ndarray:
         """The ``span`` bytes at each of ``starts``."""
@@ -101,22 +110,44 @@ class Block:
         A prefix frequent enough to crowd a bucket has become a splitter. A block sends each
         splitter once, however often it has it, so no bucket receives all copies of a passage.
         """
-        heads = leading_bytes(self._packed, prefixes.span)
-        bounds = np.concatenate([[np.uint64(0)], splitters.heads, [~np.uint64(0)]])
-        near = (heads >= bounds[buckets.start]) & (heads <= bounds[buckets.stop])
-        starts = np.flatnonzero(self.has(prefixes) & near)
-        heads = heads[starts]
-
-        # Lane 2b is the inside of bucket b, and lane 2b + 1 its splitter. Mostly, heads decide.
-        lanes = np.searchsorted(splitters.heads, heads)
-        tied = np.flatnonzero(bounds[1:][lanes] == heads)
-        lanes *= 2
+        # A word is a prefix's first bits, its head, followed by its offset. Sorting the words and
+        # finding the splitters in them is far cheaper than a search for every prefix.
+        low_bits = max(len(self.text).bit_length(), 64 - 8 * prefixes.span)
+        low = np.uint64((1 << low_bits) - 1)
+        wanted = self.has(prefixes)
+        if buckets.start > 0:
+            wanted &= self._packed >= splitters.heads[buckets.start - 1] & ~low
+        if buckets.stop < splitters.buckets:
+            wanted &= self._packed <= splitters.heads[buckets.stop - 1] | low
+        starts = np.flatnonzero(wanted)
+        words = self._packed.take(starts)
+        words &= ~low
+        words |= starts.view(np.uint64)
+        words.sort()
+        firsts = np.searchsorted(words, splitters.heads & ~low)
+        ends = np.searchsorted(words, splitters.heads | low, "right")
+        words &= low
+        starts = words.view(np.int64)
+
+        # Only prefixes with the head of a splitter need their text compared. Lane 2b is the inside
+        # of bucket b, and lane 2b + 1 its splitter.
+        after_ties = np.append(0, ends)
+        firsts = np.maximum(firsts, after_ties[:-1])
+        tied = ranges(firsts, ends)
         strings = self.strings(starts[tied], prefixes.span)
-        lanes[tied] = sum(np.searchsorted(splitters.strings, strings, x) for x in ("left", "right"))
-
+        lanes = np.searchsorted(splitters.strings, strings)
+        lanes = 2 * lanes + (splitters.strings.take(lanes, mode="clip") == strings)
         order = np.argsort(lanes.astype(np.min_scalar_type(2 * splitters.buckets)), kind="stable")
-        lanes = lanes[order]
-        own = slice(*np.searchsorted(lanes, [2 * buckets.start, 2 * buckets.stop]))
-        lanes = lanes[own]
+        starts[tied], lanes = starts[tied[order]], lanes[order]
+
         sent = (lanes & 1 == 0) | (np.diff(lanes, prepend=-1) != 0)
-        return Routes(starts[order[own]], lanes >> 1, sent)
+        counts = np.append(firsts, len(starts)) - after_ties
+        counts += np.bincount(lanes[sent] >> 1, minlength=splitters.buckets)
+        own = slice(counts[: buckets.start].sum(), counts[: buckets.stop].sum())
+        copied = ~sent & (lanes >> 1 >= buckets.start) & (lanes >> 1 < buckets.stop)
+        return Routes(
+            np.delete(starts, tied[~sent])[own],
+            counts[buckets.start : buckets.stop],
+            starts[tied[copied]],
+            starts[tied[np.searchsorted(lanes, lanes[copied])]],
+        )

@@ -4,10 +4,14 @@ A layout says what is sent for a prefix of ``depth`` symbols, how such records a
 neighbours in that order are compared. Both layouts keep equal prefixes in order of arrival.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from cabtally.llm.batches import ranges
 
 
 @dataclass(frozen=True)
@@ -21,17 +25,15 @@ class Spelled:
 
     def records(self, starts: np.ndarray, unit: int, symbols: np.ndarray) -> np.ndarray:
         """The prefixes at ``starts``, whose symbols lie ``unit`` apart."""
-        records = np.empty(len(starts), self.record_type(symbols.dtype))
-        for place in range(self.depth):
-            records["symbols"][:, place] = symbols[place * unit :][starts]
-        return records
+        prefixes = sliding_window_view(symbols, (self.depth - 1) * unit + 1)[:, ::unit]
+        return prefixes[starts].ravel().view(self.record_type(symbols.dtype))
 
     def order(self, records: np.ndarray) -> np.ndarray:
         return stable_order(list(records["symbols"].T))
 
     def equals_previous(self, records: np.ndarray, order: np.ndarray) -> np.ndarray:
         """For each record in ``order`` but the first, whether it equals the one before."""
-        return _equal_rows(records["symbols"], order)
+        return _equal_neighbours(records.take(order)["symbols"])
 
 
 @dataclass(frozen=True)
@@ -63,11 +65,11 @@ class Covered:
         """The prefixes at ``starts``, whose symbols lie ``unit`` apart."""
         records = np.empty(len(starts), self.record_type(symbols.dtype, ranks.dtype))
         for column, place in enumerate(self._edge_places()):
-            records["edges"][:, column] = symbols[place * unit :][starts]
-        places = starts // unit
-        records["gap"] = gap = (places + 2) // 3 * 3 - places
-        records["ranks"][:, 0] = ranks[starts + unit * (gap == 0)]
-        records["ranks"][:, 1] = ranks[starts + unit * (2 - (gap == 2))]
+            records["edges"][:, column] = symbols[place * unit :].take(starts)
+        places = starts.astype(np.uint32) // unit
+        records["gap"] = gap = ((places + 2) // 3 * 3 - places).astype(np.uint8)
+        records["ranks"][:, 0] = ranks.take(starts + np.int32(unit) * (gap == 0))
+        records["ranks"][:, 1] = ranks[unit:].take(starts + np.int32(unit) * (gap != 2))
         return records
 
     def order(self, records: np.ndarray) -> np.ndarray:
@@ -77,45 +79,91 @@ class Covered:
         place in its own class, which both of them include.
         """
         gap = records["gap"].copy()
-        edges, ranks = records["edges"].T.copy(), records["ranks"].T.copy()
-        places = np.zeros(len(records), np.int64)
-        for shift in range(3):
+        edges, ranks = ([column.copy() for column in records[x].T] for x in ("edges", "ranks"))
+        numbers = np.arange(len(records), dtype=np.uint32)
+        places = np.zeros_like(numbers)
+        for shift, rank in enumerate([ranks[0], np.where(gap == 0, *ranks), ranks[1]]):
             rows = np.flatnonzero(gap != shift)
-            rank = np.where(shift - (gap < shift) == 0, *ranks)
             key = [*edges[:shift], rank, *edges[2 + shift :]]
-            rows = rows[stable_order([column[rows] for column in key])]
-            in_pair = np.arange(len(rows))
-            one_class = np.flatnonzero(gap[rows] == (shift + 1) % 3)
-            in_pair[one_class] -= np.arange(len(one_class))
-            places[rows] += in_pair
+            rows = rows.take(stable_order([column.take(rows) for column in key]))
+            in_pair = numbers[: len(rows)].copy()
+            one_class = np.flatnonzero(gap.take(rows) == (shift + 1) % 3)
+            in_pair[one_class] = one_class - numbers[: len(one_class)]
+            np.add.at(places, rows, in_pair)
         order = np.empty_like(places)
-        order[places] = np.arange(len(places))
-        return order
+        order[places.astype(np.int64)] = numbers
+        return order.astype(np.int64)
 
     def equals_previous(self, records: np.ndarray, order: np.ndarray) -> np.ndarray:
         """For each record in ``order`` but the first, whether it equals the one before."""
-        equal = _equal_rows(records["edges"], order)
-        pairs = np.flatnonzero(equal)
-        before, after = order[pairs], order[pairs + 1]
-        gaps = records["gap"][before].astype(int), records["gap"][after].astype(int)
-        shift = np.where(gaps[0] == gaps[1], (gaps[0] + 1) % 3, 3 - gaps[0] - gaps[1])
-        ranks = records["ranks"]
-        slots = [shift - (gap < shift) for gap in gaps]
-        equal[pairs] = ranks[before, slots[0]] == ranks[after, slots[1]]
-        return equal
+        ordered = records.take(order)
+        first, second = (column.copy() for column in ordered["ranks"].T)
+        gap = ordered["gap"].copy()
+        at_0, at_2 = gap != 0, gap != 2
+        same_rank = at_0[1:] & at_0[:-1] & (first[1:] == first[:-1])
+        same_rank |= at_2[1:] & at_2[:-1] & (second[1:] == second[:-1])
+        # Gaps 0 and 2 share only shift 1, which is the first rank of one and the other's second.
+        same_rank |= ~at_0[1:] & ~at_2[:-1] & (first[1:] == second[:-1])
+        same_rank |= ~at_2[1:] & ~at_0[:-1] & (second[1:] == first[:-1])
+        return same_rank & _equal_neighbours(ordered["edges"])
 
 
-def _equal_rows(matrix: np.ndarray, order: np.ndarray) -> np.ndarray:
-    columns = np.ascontiguousarray(matrix).take(order, axis=0).T
-    return np.logical_and.reduce([column[1:] == column[:-1] for column in columns])
+def _equal_neighbours(matrix: np.ndarray) -> np.ndarray:
+    """For each row but the first, whether it equals the one before; compared in wide words."""
+    words = matrix.view(f"u{math.gcd(matrix.shape[1] * matrix.itemsize, 8)}")
+    return np.logical_and.reduce([column[1:] == column[:-1] for column in words.T])
 
 
 def stable_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     """The rows in the order of unsigned ``columns``, the first deciding; ties stay as they are.
 
-    A radix sort whose digits share a 64-bit word with the row number: numpy sorts plain words many
-    times faster than ``lexsort`` orders rows.
+    Rows are sorted by their leading bits, which share a 64-bit word with the row number: numpy
+    sorts plain words many times faster than ``lexsort`` orders rows. Only the runs of rows that tie
+    in those bits and differ later are sorted again, by all bits.
     """
+    row_bits = len(columns[0]).bit_length()
+    words, undecided = _leading_digit(columns, 64 - row_bits)
+    words <<= np.uint64(row_bits)
+    words |= np.arange(len(words), dtype=np.uint64)
+    words.sort()
+    order = (words & np.uint64((1 << row_bits) - 1)).view(np.int64)
+    if not undecided:
+        return order
+
+    words >>= np.uint64(row_bits)
+    tied = words[1:] == words[:-1]
+    differs = np.zeros_like(tied)
+    for column in undecided:
+        values = column.take(order)
+        differs |= values[1:] != values[:-1]
+    digits = words[1:][tied & differs]
+    if len(digits):
+        digits = digits[np.append(True, digits[1:] != digits[:-1])]
+        again = ranges(*(np.searchsorted(words, digits, side) for side in ("left", "right")))
+        rows = order[again]
+        order[again] = rows[_radix_order([words[again], *(x[rows] for x in undecided)])]
+    return order
+
+
+def _leading_digit(
+    columns: Sequence[np.ndarray], room: int
+) -> tuple[np.ndarray, Sequence[np.ndarray]]:
+    """The first ``room`` bits in which rows can differ, and the columns that did not fit whole."""
+    digit = np.zeros(len(columns[0]), np.uint64)
+    for number, column in enumerate(columns):
+        values = column - column.min(initial=np.iinfo(column.dtype).max)
+        bits = int(values.max(initial=0)).bit_length()
+        if taken := min(bits, room):
+            digit <<= np.uint64(taken)
+            digit |= values >> (bits - taken)
+            room -= taken
+        if taken < bits:
+            return digit, columns[number:]
+    return digit, []
+
+
+def _radix_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The same order as :func:`stable_order`, by one sort for each digit from the last."""
     rows = np.arange(len(columns[0]), dtype=np.uint64)
     row_bits = len(rows).bit_length()
     order = None

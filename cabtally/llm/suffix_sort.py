@@ -202,16 +202,14 @@ def _ask(
     for row in _rows(batches):
         block = Block(row)
         routes = block.routes(prefixes, splitters, wave)
-        starts = routes.starts[routes.sent]
-        records = layout.records(starts, inputs[0].prefixes.unit, *map(block.numbers, inputs))
-        buckets = routes.buckets[routes.sent]
-        firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        buckets, counts = buckets[firsts], np.diff(firsts, append=len(buckets))
+        unit = inputs[0].prefixes.unit
+        records = layout.records(routes.starts, unit, *map(block.numbers, inputs))
+        asked = np.flatnonzero(routes.counts)
         yield pa.record_batch(
             {
-                "bucket": buckets.astype(np.int32),
-                "block": pa.repeat(row["block"][0], len(buckets)),
-                "records": messages(records, counts),
+                "bucket": (wave.start + asked).astype(np.int32),
+                "block": pa.repeat(row["block"][0], len(asked)),
+                "records": messages(records, routes.counts[asked]),
             }
         )
 
@@ -250,12 +248,15 @@ def _receive(
     routes = block.routes(result.prefixes, splitters, range(splitters.buckets))
     answers = received(replies.sort_by("bucket")["answers"], answer_type)
     numbers = np.empty(len(block.text), result.dtype)
-    answers = answers[np.cumsum(routes.sent) - 1]
     if answer_type == bool:
-        numbers[routes.starts] = answers | ~routes.sent
+        numbers[routes.starts] = answers
+        numbers[routes.copies] = True
     else:
-        numbers[routes.starts] = routes.buckets * spacing + answers
-    return row.append_column(result.column, [[numbers[block.has(result.prefixes)].tobytes()]])
+        bases = (np.arange(splitters.buckets) * spacing).astype(result.dtype)
+        numbers[routes.starts] = bases.repeat(routes.counts) + answers
+        numbers[routes.copies] = numbers[routes.originals]
+    stored = numbers.compress(block.has(result.prefixes))
+    return row.append_column(result.column, [[stored.tobytes()]])
 
 
 def _runs(repeats: Ranking, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,16 +2,19 @@
 
 import hashlib
 import random
+from bisect import bisect_left
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cabtally.llm import suffix_sort
+from cabtally.llm import suffix_buckets, suffix_sort
 from cabtally.llm.passages import remove_repeated_passages
 from cabtally.llm.queries import repeated_passages
+from cabtally.llm.suffix_blocks import Block, Prefixes, Splitters
 from cabtally.llm.suffix_buckets import Covered, stable_order
 from cabtally.llm.suffix_sort import repeated_windows
 from tests.llm.corpus import (
@@ -153,6 +156,43 @@ def test_the_radix_sort_is_lexicographic_and_stable(rows):
     assert stable_order(columns).tolist() == sorted(range(len(rows)), key=rows.__getitem__)
 
 
+def test_only_rows_that_their_first_bits_leave_open_are_sorted_again(monkeypatch):
+    rows = np.random.default_rng(0).integers(2**32, size=(1000, 10), dtype=np.uint32).repeat(3, 0)
+    rows[0, -1] ^= 1
+    digits, sorted_again = suffix_buckets._digits, []
+
+    def counted_digits(columns, room):
+        sorted_again.append(len(columns[0]))
+        return digits(columns, room)
+
+    monkeypatch.setattr(suffix_buckets, "_digits", counted_digits)
+
+    assert stable_order(list(rows.T)).tolist() == np.lexsort(rows.T[::-1]).tolist()
+    assert sorted_again == [3]
+
+
+@pytest.mark.parametrize("span", [1, 5, 9, 20])
+@pytest.mark.parametrize("drawn", [0, 40])
+def test_prefixes_take_the_same_routes_in_waves_as_all_at_once(span, drawn):
+    rng = random.Random(span)
+    text = b"".join(rng.choices([b"\0" * 9, b"\xff" * 9, b"abcdefghi", b"b"], k=300))
+    windows = [text[start : start + span] for start in range(len(text) - span + 1)]
+    strings = sorted(set(rng.sample(windows, drawn)))
+    splitters = Splitters(np.array(strings, f"S{span}"), span)
+    block = Block(pa.record_batch({"text": [text], "ends": [np.int32(len(text)).tobytes()]}))
+    buckets = range(splitters.buckets)
+
+    whole = block.routes(Prefixes(0, span), splitters, buckets)
+    waves = [block.routes(Prefixes(0, span), splitters, range(x, x + 1)) for x in buckets]
+
+    assert [x.tolist() for x in whole] == [np.concatenate(x).tolist() for x in zip(*waves)]
+    assert sorted([*whole.starts, *whole.copies]) == list(range(len(windows)))
+    sent = [windows[start] for start in whole.starts]
+    assert [bisect_left(strings, x) for x in sent] == np.repeat(buckets, whole.counts).tolist()
+    assert all(sent.count(string) == 1 for string in strings)
+    assert whole.originals.tolist() == [windows.index(windows[start]) for start in whole.copies]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 1), min_size=14, max_size=80), st.integers(5, 13))
 def test_merging_orders_suffixes_as_their_prefixes_are_ordered(symbols, depth):
