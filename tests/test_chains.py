@@ -92,7 +92,7 @@ def test_long_chains_shuffle_each_trip_only_a_few_times(spark):
 
     assert Counter(row.trip_no for row in rows) == dict.fromkeys(range(1, count // cabs + 1), cabs)
     assert {row.chain_trips for row in rows} == {count // cabs}
-    assert work.rows_shuffled < 4 * count
+    assert work.rows_shuffled < 3 * count
 
 
 def test_no_trips_give_no_chains(spark):

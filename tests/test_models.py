@@ -18,6 +18,7 @@ from cabtally.models.tips import predict_tipping
 from cabtally.operators.regression import fit_effects
 from cabtally.queries import models
 from cabtally.queries.inputs import silver_trips
+from cabtally.sources.sessions import sibling_session
 from tests.comparison import assert_same_rows, tuples
 from tests.records import at, frame, table, trip
 
@@ -35,6 +36,8 @@ def silver(spark, rows):
 
 def test_effects_are_the_ridge_solution_also_after_an_observation(spark):
     # Using an Observation leaves a Spark 4.1 session unserialisable, which some models trip over.
+    # That cannot be undone, so it is done to a session that no other test shares.
+    spark = sibling_session(spark)
     spark.range(1).observe(Observation(), F.count("*")).collect()
     rows = [(i % 3 or None, i % 4, (i % 3) * 2.0 + (i % 5)) for i in range(50)]
     design = np.array([[1, *np.eye(3)[a or 0], *np.eye(4)[b]] for a, b, _ in rows])
